@@ -1,0 +1,164 @@
+"""The study's three classifiers, fitted with MLlib."""
+
+import math
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
+
+from pyspark.ml.classification import (
+    GBTClassifier,
+    LogisticRegression,
+    ProbabilisticClassificationModel,
+    RandomForestClassifier,
+)
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from bounceback.functions.clinical import threshold_predict
+from bounceback.operators.cohort import LABEL
+from bounceback.operators.features import FEATURES
+from bounceback.operators.ranking import top_k
+from bounceback.operators.scaling import Scaler
+from bounceback.operators.splitting import SEED, balanced_weight
+from bounceback.workspace import shared_folder, small_table
+
+# A fit runs hundreds of short stages, so a task must get enough rows to repay its own launch.
+# A forest pass works on all trees at once and repays it far sooner.
+_MIN_ROWS_PER_TASK = 25_000
+_MIN_ROWS_PER_FOREST_TASK = 1_000
+_MAX_ROWS_PER_TASK = 1_000_000
+
+
+@dataclass(frozen=True)
+class RiskModel:
+    """A fitted classifier with the order and scaling of its inputs."""
+
+    classifier: ProbabilisticClassificationModel
+    features: Sequence[str]
+    scaler: Scaler | None = None
+
+    def score(self, rows: DataFrame) -> DataFrame:
+        """Add ``score``, the probability of readmission, and the ``prediction`` made from it."""
+        inputs = rows.withColumn("features", _feature_vector(self.features, self.scaler))
+        return (
+            self.classifier.transform(inputs)
+            .select(*rows.columns, vector_to_array(F.col("probability"))[1].alias("score"))
+            .withColumn("prediction", threshold_predict(F.col("score")))
+        )
+
+
+Fitter = Callable[[DataFrame], RiskModel]
+
+
+def fit_logistic(
+    train: DataFrame, c: float = 1.0, max_iterations: int = 1000, features: Sequence[str] = FEATURES
+) -> RiskModel:
+    """Class-weighted logistic regression on standardized features.
+
+    It minimizes the weighted sum of log losses plus ``|coefficients|**2 / (2 * c)``. MLlib
+    divides the loss by the total weight, here the row count, so the penalty is divided too.
+    """
+    rows, weight = _size_and_weight(train)
+    scaler = Scaler.fit(train, features)
+    estimator = LogisticRegression(
+        maxIter=max_iterations, regParam=1 / (c * rows), standardization=False, weightCol="weight"
+    )
+    examples = _examples(train, rows, _MIN_ROWS_PER_TASK, _feature_vector(features, scaler), weight)
+    return RiskModel(estimator.fit(examples), features, scaler)
+
+
+def fit_forest(
+    train: DataFrame,
+    trees: int = 100,
+    depth: int = 10,
+    seed: int = SEED,
+    features: Sequence[str] = FEATURES,
+) -> RiskModel:
+    """Class-weighted random forest that tries the square root of the features at each node."""
+    rows, weight = _size_and_weight(train)
+    estimator = RandomForestClassifier(
+        numTrees=trees,
+        maxDepth=depth,
+        featureSubsetStrategy=str(math.isqrt(len(features))),
+        weightCol="weight",
+        cacheNodeIds=True,
+        seed=seed,
+    )
+    examples = _examples(train, rows, _MIN_ROWS_PER_FOREST_TASK, _feature_vector(features), weight)
+    return RiskModel(estimator.fit(examples), features)
+
+
+def fit_boosted(
+    train: DataFrame,
+    trees: int = 100,
+    depth: int = 5,
+    rate: float = 0.1,
+    seed: int = SEED,
+    features: Sequence[str] = FEATURES,
+) -> RiskModel:
+    """Unweighted gradient-boosted trees under log loss, so that scores are true to the rate."""
+    rows, _ = _size_and_weight(train)
+    estimator = GBTClassifier(maxIter=trees, maxDepth=depth, stepSize=rate, seed=seed)
+    examples = _examples(train, rows, _MIN_ROWS_PER_TASK, _feature_vector(features), F.lit(1.0))
+    return RiskModel(estimator.fit(examples), features)
+
+
+STUDY_MODELS: dict[str, Fitter] = {
+    "gradient_boosting": fit_boosted,
+    "random_forest": fit_forest,
+    "logistic_regression": fit_logistic,
+}
+
+
+def feature_importance(spark: SparkSession, model: RiskModel, k: int = 10) -> DataFrame:
+    """A tree model's ``k`` features with the largest share of its impurity decrease."""
+    shares = zip(model.features, model.classifier.featureImportances.toArray().tolist())
+    importances = small_table(spark, list(shares), "feature string, importance double")
+    return top_k(importances, [F.desc("importance"), F.asc("feature")], k)
+
+
+def coefficient_table(spark: SparkSession, model: RiskModel) -> DataFrame:
+    """A logistic model's terms, each with its scaling, coefficient and odds ratio."""
+    terms = [
+        (name, model.scaler.means[name], model.scaler.divisors[name], coefficient)
+        for name, coefficient in zip(model.features, model.classifier.coefficients.toArray())
+    ]
+    return small_table(
+        spark,
+        [*terms, ("intercept", None, None, model.classifier.intercept)],
+        "term string, mean double, divisor double, coefficient double",
+    ).withColumn("odds_ratio", F.exp("coefficient"))
+
+
+def _feature_vector(features: Sequence[str], scaler: Scaler | None = None) -> Column:
+    """The vector carries no category metadata, so trees treat the codes as ordered numbers."""
+    inputs = scaler.standard_scores().values() if scaler else features
+    return array_to_vector(F.array(*inputs))
+
+
+def _size_and_weight(train: DataFrame) -> tuple[int, Column]:
+    rows, positives = train.agg(F.count("*"), F.count_if(F.col(LABEL) == 1)).first()
+    if not 0 < positives < rows:
+        raise ValueError(f"training needs both labels, but {positives} of {rows} rows are positive")
+    rows_of_label = F.when(F.col(LABEL) == 1, positives).otherwise(rows - positives)
+    return rows, balanced_weight(rows, rows_of_label)
+
+
+def _examples(
+    train: DataFrame, rows: int, min_rows_per_task: int, vector: Column, weight: Column
+) -> DataFrame:
+    """The training rows laid out by id, so that a seeded fit ignores how they were stored.
+
+    Registering the shared folder lets MLlib checkpoint its long lineages there.
+    """
+    spark = train.sparkSession
+    shared_folder(spark)
+    tasks = max(
+        min(math.ceil(rows / min_rows_per_task), spark.sparkContext.defaultParallelism),
+        math.ceil(rows / _MAX_ROWS_PER_TASK),
+    )
+    return (
+        train.repartition(tasks, "id")
+        .sortWithinPartitions("id")
+        .select(vector.alias("features"), F.col(LABEL).alias("label"), weight.alias("weight"))
+    )

@@ -1,0 +1,120 @@
+"""Finding the groups that are too large for one task, and where to cut them.
+
+Cuts are chosen from a random probe of the rows, as for a range partitioning. They decide only how
+the work is spread: any set of cuts gives the same results, and every row is processed.
+"""
+
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
+from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
+
+MIN_SLICE_ROWS_SETTING = "spark.bounceback.minSliceRows"
+DEFAULT_MIN_SLICE_ROWS = 10_000
+
+_SLICES_PER_TASK = 4
+_PROBES_PER_SLICE = 32
+_PROBE_SEED = 7
+
+
+@dataclass(frozen=True)
+class Cuts:
+    """Sorted ``(group, place)`` points that divide the oversized groups into slices.
+
+    There are a few points per shuffle partition whatever the size of the data, so they travel
+    inside the plan as one constant array.
+    """
+
+    keys: Sequence[str]
+    points: Column
+    count: int
+    is_cut: Column
+
+    def slice_at(self, *place: Column) -> Column:
+        """The slice that holds ``place`` in the row's group. Slice numbers rise with place."""
+        point = _point(self.keys, place)
+        return F.when(self.is_cut, self._leading(lambda cut: cut <= point)).otherwise(0)
+
+    def slices_of_group(self) -> Column:
+        """The numbers of all slices of the row's group."""
+        group = F.struct(*self.keys)
+        first = self._leading(lambda cut: cut["group"] < group)
+        last = self._leading(lambda cut: cut["group"] <= group)
+        return F.when(self.is_cut, F.sequence(first, last)).otherwise(F.array(F.lit(0)))
+
+    def _leading(self, passes: Callable[[Column], Column]) -> Column:
+        """How many points at the front of the array pass, by binary search."""
+        steps = F.lit([1 << bit for bit in reversed(range(self.count.bit_length()))])
+
+        def advance(passed: Column, step: Column) -> Column:
+            further = passed + step
+            return F.when(passes(F.get(self.points, further - 1)), further).otherwise(passed)
+
+        return F.aggregate(steps, F.lit(0), advance)
+
+
+def plan_cuts(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Cuts | None:
+    """Cuts that leave no slice above a fraction of one task's share; ``None`` if none is needed."""
+    slice_rows, oversized = _oversized_groups(rows, keys)
+    if not oversized:
+        return None
+
+    is_cut = _is_among(oversized, keys)
+    stride = min(_PROBES_PER_SLICE, slice_rows)
+    points = (
+        rows.where(is_cut)
+        .sample(stride / slice_rows, _PROBE_SEED)
+        .withColumn("_probe", F.row_number().over(Window.partitionBy(*keys).orderBy(*order)))
+        .where(F.col("_probe") % stride == 0)
+        .select(_point(keys, [F.col(name) for name in order]).alias("point"))
+    )
+    as_json = points.select(F.to_json("point")).toArrow().column(0).to_pylist()
+    if not as_json:
+        return None
+    constant = F.from_json(F.lit(f"[{','.join(as_json)}]"), ArrayType(points.schema[0].dataType))
+    return Cuts(keys, F.sort_array(constant), len(as_json), is_cut)
+
+
+def _oversized_groups(rows: DataFrame, keys: Sequence[str]) -> tuple[int, list[Row]]:
+    """The rows one slice should hold, and the groups that are estimated to hold more."""
+    spark = rows.sparkSession
+    least = int(spark.conf.get(MIN_SLICE_ROWS_SETTING, str(DEFAULT_MIN_SLICE_ROWS)))
+    most_slices = _SLICES_PER_TASK * _shuffle_tasks(spark)
+    rate = min(1.0, _PROBES_PER_SLICE / least)
+    largest = (
+        rows.sample(rate, _PROBE_SEED)
+        .groupingSets([list(keys), []], *keys)
+        .agg((F.count("*") / rate).alias("_size"), F.grouping_id().alias("_is_total"))
+        .where(F.col("_size") > least)
+        .withColumn("_hash", F.xxhash64(*keys))
+        .orderBy(F.desc("_is_total"), F.desc("_size"))
+        .take(most_slices + 1)
+    )
+    if not largest:
+        return least, []
+    total, *groups = largest
+    slice_rows = max(least, int(total["_size"] / most_slices))
+    return slice_rows, [group for group in groups if group["_size"] > slice_rows]
+
+
+def _shuffle_tasks(spark: SparkSession) -> int:
+    initial = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    partitions = int(initial or spark.conf.get("spark.sql.shuffle.partitions"))
+    return max(partitions, spark.sparkContext.defaultParallelism)
+
+
+def _is_among(groups: Sequence[Row], keys: Sequence[str]) -> Column:
+    """A never-null membership test whose per-column lists can be pushed down to the files."""
+    test = F.lit(True)
+    for key in keys:
+        test &= F.col(key).isNotNull() & F.col(key).isin([group[key] for group in groups])
+    if len(keys) > 1:
+        test &= F.xxhash64(*keys).isin([group["_hash"] for group in groups])
+    return test
+
+
+def _point(keys: Sequence[str], place: Sequence[Column]) -> Column:
+    fields = (column.alias(f"place_{depth}") for depth, column in enumerate(place))
+    return F.struct(F.struct(*keys).alias("group"), *fields)

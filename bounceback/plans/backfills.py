@@ -1,0 +1,84 @@
+"""Jobs that back-fill the streaming tables by playing a stored table through them in batches.
+
+Given the same output folder again, a back-fill resumes where it stopped.
+"""
+
+from pyspark.sql import DataFrame, SparkSession
+
+from bounceback.models.deployment import Scorer
+from bounceback.operators.encoding import fit_codes
+from bounceback.operators.features import describe_admissions, patient_profiles
+from bounceback.sources import files
+from bounceback.sources.tables import read_clinical_tables, read_table
+from bounceback.sources.versions import VersionedFolder
+from bounceback.streaming.admissions import AdmissionRiskFactors, DischargeScores, ReadmissionLabels
+from bounceback.streaming.base import StreamJob
+from bounceback.streaming.counts import DailyClassCounts, ScoreMonitor
+from bounceback.streaming.feed import CurrentEncounters
+from bounceback.streaming.inputs import replay_table
+from bounceback.workspace import materialize, output_folder
+
+
+def stream_feed_current_encounters(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Stream the feed into a table that holds each visit's newest accepted message."""
+    folder = output_folder(spark, output_dir, "current-encounters")
+    return _backfill(CurrentEncounters(spark, folder), data_dir)
+
+
+def stream_daily_class_counts(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Stream the encounters into running counts per day and class."""
+    folder = output_folder(spark, output_dir, "daily-counts")
+    return _backfill(DailyClassCounts(spark, folder), data_dir)
+
+
+def stream_readmission_labels(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Stream the encounters into a label table that late admissions keep correcting."""
+    folder = output_folder(spark, output_dir, "live-labels")
+    return _backfill(ReadmissionLabels(spark, folder), data_dir)
+
+
+def stream_admission_risk_factors(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Stream the admissions into a table of their age, comorbidity and medication factors."""
+    folder = output_folder(spark, output_dir, "risk-factors")
+    profiles = patient_profiles(
+        *(read_table(spark, data_dir, name) for name in ("patients", "conditions", "medications"))
+    )
+    return _backfill(AdmissionRiskFactors(spark, folder, profiles), data_dir)
+
+
+def stream_discharge_scoring(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Stream the discharges through the scorer saved under ``model``, training it if missing."""
+    folder = output_folder(spark, output_dir, "discharge-scores")
+    tables = read_clinical_tables(spark, data_dir)
+    model_folder = files.join(folder, "model")
+    if not VersionedFolder(spark, model_folder).versions():
+        codes = fit_codes(tables.encounters, tables.patients)
+        Scorer.fit(materialize(describe_admissions(tables)), codes).save(model_folder)
+    profiles = patient_profiles(tables.patients, tables.conditions, tables.medications)
+    scorer = Scorer.load(spark, model_folder)
+    job = DischargeScores(spark, folder, scorer, profiles, tables.procedure_records)
+    return _backfill(job, data_dir)
+
+
+def stream_score_monitor(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Stream the logged scores into monthly confusion counts per model."""
+    folder = output_folder(spark, output_dir, "score-monitor")
+    job = ScoreMonitor(spark, folder, read_table(spark, data_dir, "encounters"))
+    return _backfill(job, data_dir)
+
+
+def _backfill(job: StreamJob, data_dir: str) -> DataFrame:
+    landing = files.join(job.folder, "landing")
+    return job.catch_up(replay_table(job.spark, data_dir, job.source_table, landing))
