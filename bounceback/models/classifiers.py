@@ -24,7 +24,7 @@ from bounceback.workspace import shared_folder, small_table
 
 # A fit runs hundreds of short stages, so a task must get enough rows to repay its own launch.
 # A forest pass works on all trees at once and repays it far sooner.
-_MIN_ROWS_PER_TASK = 25_000
+_MIN_ROWS_PER_TASK = 5_000
 _MIN_ROWS_PER_FOREST_TASK = 1_000
 _MAX_ROWS_PER_TASK = 1_000_000
 

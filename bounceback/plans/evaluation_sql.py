@@ -2,10 +2,13 @@
 
 from bounceback.plans.cohort_sql import ADMISSIONS, INDEX_ADMISSIONS
 
+# Parquet statistics ignore NaN, so DuckDB may skip the range test that would exclude it.
+_IS_VALID = "model_name IS NOT NULL AND score BETWEEN 0 AND 1 AND NOT isnan(score)"
+
 CASES = f"""
 SELECT s.*, a.patient, a.readmitted_30 AS actual, (score >= 0.5)::INT AS predicted
 FROM risk_scores s JOIN ({INDEX_ADMISSIONS}) a ON a.id = s.encounter
-WHERE model_name IS NOT NULL AND score BETWEEN 0 AND 1
+WHERE {_IS_VALID}
 """
 
 _THRESHOLDS = f"""
@@ -155,8 +158,7 @@ WITH best_per_patient AS (
     SELECT model_name, organization, date_trunc('month', stop_time)::DATE AS discharge_month,
            patient, encounter, score
     FROM risk_scores s JOIN ({ADMISSIONS}) a ON a.id = s.encounter
-    WHERE model_name IS NOT NULL AND score BETWEEN 0 AND 1
-      AND organization IS NOT NULL AND stop_time IS NOT NULL
+    WHERE {_IS_VALID} AND organization IS NOT NULL AND stop_time IS NOT NULL
     QUALIFY row_number() OVER (PARTITION BY model_name, organization, discharge_month, patient
                                ORDER BY score DESC, encounter) = 1
 )

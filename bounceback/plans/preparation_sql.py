@@ -1,5 +1,7 @@
 """The results of the preparation jobs that involve no random draw, stated in DuckDB SQL."""
 
+from itertools import combinations
+
 from bounceback.operators.features import FEATURES
 from bounceback.plans.cohort_sql import INDEX_ADMISSIONS
 from bounceback.plans.features_sql import ADMISSION_FEATURES
@@ -13,12 +15,9 @@ SELECT * REPLACE (
 FROM ({ADMISSION_FEATURES})
 """
 
-_NUMERIC_COLUMNS = [*FEATURES, "readmitted_30"]
-
 _CELLS = f"""
-SELECT id, readmitted_30, unnest({_NUMERIC_COLUMNS}) AS feature,
-       unnest(range({len(_NUMERIC_COLUMNS)})) AS slot,
-       unnest([{", ".join(_NUMERIC_COLUMNS)}]) AS value
+SELECT id, readmitted_30,
+       unnest({list(FEATURES)}) AS feature, unnest([{", ".join(FEATURES)}]) AS value
 FROM ({MODELING_TABLE})
 """
 
@@ -60,23 +59,24 @@ FEATURE_SUMMARY_BY_LABEL = f"""
 SELECT feature, readmitted_30, count(*) AS row_count, count(*) FILTER (value = 0) AS zero_count,
        avg(value) AS mean, stddev_pop(value) AS deviation,
        min(value) AS minimum, median(value) AS median, max(value) AS maximum
-FROM ({_CELLS}) WHERE feature <> 'readmitted_30' GROUP BY feature, readmitted_30
+FROM ({_CELLS}) GROUP BY feature, readmitted_30
 """
 
+_PAIRS = ", ".join(
+    f"""struct_pack(feature_a := '{a}', feature_b := '{b}', correlation := CASE
+        WHEN min({a}) < max({a}) AND min({b}) < max({b}) THEN corr({a}, {b}) END)"""
+    for a, b in combinations([*FEATURES, "readmitted_30"], 2)
+)
+
 FEATURE_CORRELATIONS = f"""
-WITH cells AS ({_CELLS})
-SELECT a.feature AS feature_a, b.feature AS feature_b,
-       CASE WHEN min(a.value) < max(a.value) AND min(b.value) < max(b.value)
-            THEN corr(a.value, b.value) END AS correlation
-FROM cells a JOIN cells b ON a.id = b.id AND a.slot < b.slot
-GROUP BY a.feature, b.feature
+SELECT unnest(pairs, recursive := true) FROM (SELECT [{_PAIRS}] AS pairs FROM ({MODELING_TABLE}))
 """
 
 YEARLY_FEATURE_DRIFT = f"""
 WITH dated AS (
     SELECT feature, value, year(start_time)::INT AS admission_year
     FROM ({_CELLS}) JOIN encounters USING (id)
-    WHERE feature <> 'readmitted_30' AND start_time IS NOT NULL
+    WHERE start_time IS NOT NULL
 ), pooled AS (
     SELECT *, 1 AS is_now FROM dated
     UNION ALL

@@ -1,6 +1,8 @@
-"""Jobs that back-fill the streaming tables by playing a stored table through them in batches.
+"""Jobs that bring a streaming table up to date and return it.
 
-Given the same output folder again, a back-fill resumes where it stopped.
+Each consumes the Parquet files that have arrived in ``landing`` since its last run on the same
+output folder. Without ``landing`` it back-fills instead, playing the table stored in ``data_dir``
+through the stream in several batches.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,47 +17,47 @@ from bounceback.streaming.admissions import AdmissionRiskFactors, DischargeScore
 from bounceback.streaming.base import StreamJob
 from bounceback.streaming.counts import DailyClassCounts, ScoreMonitor
 from bounceback.streaming.feed import CurrentEncounters
-from bounceback.streaming.inputs import replay_table
+from bounceback.streaming.inputs import read_stream, replay_table
 from bounceback.workspace import materialize, output_folder
 
 
 def stream_feed_current_encounters(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, landing: str | None = None
 ) -> DataFrame:
     """Stream the feed into a table that holds each visit's newest accepted message."""
     folder = output_folder(spark, output_dir, "current-encounters")
-    return _backfill(CurrentEncounters(spark, folder), data_dir)
+    return _catch_up(CurrentEncounters(spark, folder), data_dir, landing)
 
 
 def stream_daily_class_counts(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, landing: str | None = None
 ) -> DataFrame:
     """Stream the encounters into running counts per day and class."""
     folder = output_folder(spark, output_dir, "daily-counts")
-    return _backfill(DailyClassCounts(spark, folder), data_dir)
+    return _catch_up(DailyClassCounts(spark, folder), data_dir, landing)
 
 
 def stream_readmission_labels(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, landing: str | None = None
 ) -> DataFrame:
     """Stream the encounters into a label table that late admissions keep correcting."""
     folder = output_folder(spark, output_dir, "live-labels")
-    return _backfill(ReadmissionLabels(spark, folder), data_dir)
+    return _catch_up(ReadmissionLabels(spark, folder), data_dir, landing)
 
 
 def stream_admission_risk_factors(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, landing: str | None = None
 ) -> DataFrame:
     """Stream the admissions into a table of their age, comorbidity and medication factors."""
     folder = output_folder(spark, output_dir, "risk-factors")
     profiles = patient_profiles(
         *(read_table(spark, data_dir, name) for name in ("patients", "conditions", "medications"))
     )
-    return _backfill(AdmissionRiskFactors(spark, folder, profiles), data_dir)
+    return _catch_up(AdmissionRiskFactors(spark, folder, profiles), data_dir, landing)
 
 
 def stream_discharge_scoring(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, landing: str | None = None
 ) -> DataFrame:
     """Stream the discharges through the scorer saved under ``model``, training it if missing."""
     folder = output_folder(spark, output_dir, "discharge-scores")
@@ -67,18 +69,20 @@ def stream_discharge_scoring(
     profiles = patient_profiles(tables.patients, tables.conditions, tables.medications)
     scorer = Scorer.load(spark, model_folder)
     job = DischargeScores(spark, folder, scorer, profiles, tables.procedure_records)
-    return _backfill(job, data_dir)
+    return _catch_up(job, data_dir, landing)
 
 
 def stream_score_monitor(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, landing: str | None = None
 ) -> DataFrame:
     """Stream the logged scores into monthly confusion counts per model."""
     folder = output_folder(spark, output_dir, "score-monitor")
     job = ScoreMonitor(spark, folder, read_table(spark, data_dir, "encounters"))
-    return _backfill(job, data_dir)
+    return _catch_up(job, data_dir, landing)
 
 
-def _backfill(job: StreamJob, data_dir: str) -> DataFrame:
-    landing = files.join(job.folder, "landing")
-    return job.catch_up(replay_table(job.spark, data_dir, job.source_table, landing))
+def _catch_up(job: StreamJob, data_dir: str, landing: str | None) -> DataFrame:
+    if landing:
+        return job.catch_up(read_stream(job.spark, landing, job.source_table))
+    replay = files.join(job.folder, "replay")
+    return job.catch_up(replay_table(job.spark, data_dir, job.source_table, replay))

@@ -6,6 +6,7 @@ _ISO_TIME = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS'Z'"
 _CSV = {
     "header": "true",
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "timestampNTZFormat": _ISO_TIME,

@@ -12,6 +12,7 @@ from bounceback.functions.times import parse_naive_timestamp
 from bounceback.sources import files
 from bounceback.sources.formats import READ_OPTIONS
 from bounceback.sources.schemas import EXPORT_TABLES, TABLES, TEXT, TIME
+from bounceback.sources.versions import VersionedFolder
 
 MULTILINE_CSV_SETTING = "spark.bounceback.multilineCsv"
 
@@ -35,7 +36,13 @@ class ClinicalTables(NamedTuple):
 
 
 def find_table(spark: SparkSession, folder: str, name: str) -> tuple[str, str]:
-    """The path and format of a table: a file, or a folder of parts, named ``<name>.<format>``."""
+    """The path and format of a table: a file, or a folder of parts, named ``<name>.<format>``.
+
+    ``folder`` may also be one that tables were published to.
+    """
+    published = VersionedFolder(spark, folder)
+    if published.versions():
+        folder = published.latest()
     for stem in (name, *TABLES[name].other_names):
         for suffix, file_format in _FORMAT_OF_SUFFIX.items():
             path = files.join(folder, f"{stem}.{suffix}")
@@ -57,7 +64,7 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     path, file_format = find_table(spark, folder, name)
     reader = spark.read.format(file_format).options(**READ_OPTIONS[file_format])
     if file_format == "csv":
-        reader = reader.option("multiLine", spark.conf.get(MULTILINE_CSV_SETTING, "true"))
+        reader = reader.options(**_csv_line_options(spark, path))
     return conform(reader.load(path), name, has_missing_marks=file_format == "csv")
 
 
@@ -94,6 +101,14 @@ def _read_all(spark: SparkSession, folder: str, names: tuple[str, ...]) -> dict[
     return side_by_side(spark, lambda name: read_table(spark, folder, name), names)
 
 
+def _csv_line_options(spark: SparkSession, path: str) -> dict[str, str]:
+    """Left to detect Windows line ends itself, Spark would also rewrite those inside quotes."""
+    if spark.conf.get(MULTILINE_CSV_SETTING, "true").lower() == "false":
+        return {"multiLine": "false"}
+    header = spark.read.text(path, lineSep="\n").first()
+    return {"lineSep": "\r\n"} if header and header.value.endswith("\r") else {}
+
+
 def _typed(
     source: StructField | None, kind: DataType, table: str, has_missing_marks: bool
 ) -> Column:
@@ -105,4 +120,4 @@ def _typed(
     if (source.dataType, kind) != (TEXT, TIME):
         return cell.cast(kind)
     complaint = F.concat(F.lit(f"malformed time in {table}.{source.name}: "), cell)
-    return F.coalesce(parse_naive_timestamp(cell), F.when(cell.isNotNull(), F.raise_error(complaint)))
+    return F.when(cell.isNotNull(), F.nvl(parse_naive_timestamp(cell), F.raise_error(complaint)))

@@ -8,17 +8,16 @@ from bounceback.sources.schemas import TABLES
 from bounceback.sources.tables import read_table
 from bounceback.sources.versions import VersionedFolder
 
+FILES_PER_BATCH = 1000
 REPLAY_BATCHES = 3
 
 
 def read_stream(
-    spark: SparkSession, landing: str, table: str, files_per_batch: int | None = None
+    spark: SparkSession, landing: str, table: str, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
     """The Parquet files that arrive in ``landing``, under the declared schema of ``table``."""
     reader = spark.readStream.schema(TABLES[table].schema)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(landing)
+    return reader.option("maxFilesPerTrigger", files_per_batch).parquet(landing)
 
 
 def replay_table(
