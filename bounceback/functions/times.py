@@ -35,7 +35,7 @@ def parse_naive_timestamp(text: Column) -> Column:
 
 def elapsed_micros(start: Column, end: Column) -> Column:
     """Microseconds from ``start`` to ``end``."""
-    return ((end - start).cast("decimal(18,6)") * 1_000_000).cast("long")
+    return F.call_function("div", end - start, F.expr("INTERVAL '0.000001' SECOND"))
 
 
 def elapsed_hours(start: Column, end: Column) -> Column:

@@ -39,21 +39,23 @@ def patient_timelines(admissions: DataFrame) -> OrderedGroups:
 
 
 def with_next_admission(
-    timelines: OrderedGroups, window: int = READMISSION_WINDOW_DAYS
+    timelines: OrderedGroups, window: int = READMISSION_WINDOW_DAYS, also: Sequence[str] = ()
 ) -> OrderedGroups:
     """Add ``next_id``, ``next_admission``, ``is_last``, ``days_to_next`` and the label.
 
     Only the very next admission counts: if it overlaps or follows within a day, the label is 0
     even when a later one falls inside the window. The label keeps its name for any ``window``.
+    Each column in ``also`` is fetched from the next admission too, as ``next_<name>``.
     """
     following = F.col("_next")
     return (
-        timelines.scan(_next=next_row("id", "start_time"))
+        timelines.scan(_next=next_row("id", "start_time", *also))
         .with_columns(
             next_id=following["id"],
             next_admission=following["start_time"],
             is_last=following.isNull(),
             days_to_next=whole_days(F.col("stop_time"), following["start_time"]),
+            **{f"next_{name}": following[name] for name in also},
         )
         .with_columns(**{LABEL: readmission_flag(F.col("days_to_next"), window)})
     )

@@ -27,11 +27,12 @@ def keyword_onsets(
 ) -> DataFrame:
     """Per patient and keyword, the first dated diagnosis and the number of dated ones."""
     matches = (F.when(contains_keyword(F.col("description"), word), word) for word in keywords)
+    # A plain explode would make Spark test for an empty list first, and so search the text twice.
     return (
-        conditions.where(F.col("patient").isNotNull() & F.col("start_time").isNotNull())
+        conditions.where(F.isnotnull("patient") & F.isnotnull("start_time"))
         .select("patient", "start_time", F.array(*matches).alias("matches"))
-        .withColumn("keyword", F.explode("matches"))
-        .where(F.col("keyword").isNotNull())
+        .withColumn("keyword", F.explode_outer("matches"))
+        .where(F.isnotnull("keyword"))
         .groupBy("patient", "keyword")
         .agg(F.min("start_time").alias("onset"), F.count("*").alias("matching_rows"))
     )

@@ -4,55 +4,63 @@ Cuts are chosen from a random probe of the rows, as for a range partitioning. Th
 the work is spread: any set of cuts gives the same results, and every row is processed.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import pairwise
 
-from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
 
+SLICE = "_slice"
 MIN_SLICE_ROWS_SETTING = "spark.bounceback.minSliceRows"
 DEFAULT_MIN_SLICE_ROWS = 10_000
 
 _SLICES_PER_TASK = 4
+_MAX_SLICES = 2**15
 _PROBES_PER_SLICE = 32
 _PROBE_SEED = 7
 
 
 @dataclass(frozen=True)
 class Cuts:
-    """Sorted ``(group, place)`` points that divide the oversized groups into slices.
-
-    There are a few points per shuffle partition whatever the size of the data, so they travel
-    inside the plan as one constant array.
+    """The places at which the oversized groups are divided into slices.
+
+    Attributes:
+        table: one row per cut group, with its sorted ``_cuts``. There are a few cuts per shuffle
+            partition, up to a fixed limit, whatever the size of the data; so it is broadcast.
+        longest: the most cuts that any group has.
+        is_cut: whether a row's group is oversized.
+        has_heavy_ties: whether the rows at some single place fill a slice on their own.
     """
 
-    keys: Sequence[str]
-    points: Column
-    count: int
+    keys: list[str]
+    table: DataFrame
+    longest: int
     is_cut: Column
-
-    def slice_at(self, *place: Column) -> Column:
-        """The slice that holds ``place`` in the row's group. Slice numbers rise with place."""
-        point = _point(self.keys, place)
-        return F.when(self.is_cut, self._leading(lambda cut: cut <= point)).otherwise(0)
-
-    def slices_of_group(self) -> Column:
-        """The numbers of all slices of the row's group."""
-        group = F.struct(*self.keys)
-        first = self._leading(lambda cut: cut["group"] < group)
-        last = self._leading(lambda cut: cut["group"] <= group)
-        return F.when(self.is_cut, F.sequence(first, last)).otherwise(F.array(F.lit(0)))
-
-    def _leading(self, passes: Callable[[Column], Column]) -> Column:
-        """How many points at the front of the array pass, by binary search."""
-        steps = F.lit([1 << bit for bit in reversed(range(self.count.bit_length()))])
-
-        def advance(passed: Column, step: Column) -> Column:
-            further = passed + step
-            return F.when(passes(F.get(self.points, further - 1)), further).otherwise(passed)
-
-        return F.aggregate(steps, F.lit(0), advance)
+    has_heavy_ties: bool
+
+    def assign(self, rows: DataFrame, place: Sequence[Column]) -> DataFrame:
+        """Add the slice that holds ``place``: the number of the group's cuts at or before it.
+
+        The binary search is unrolled into plain projections, which Spark compiles; a higher-order
+        function would be interpreted, at many times the cost.
+        """
+        rows = rows.join(F.broadcast(self.table), self.keys, "left")
+        rows = rows.withColumns({"_place": _place(place), SLICE: F.lit(0)})
+        for bit in reversed(range(self.longest.bit_length())):
+            step = 1 << bit
+            is_passed = F.get("_cuts", F.col(SLICE) + (step - 1)) <= F.col("_place")
+            rows = rows.withColumn(SLICE, F.col(SLICE) + F.when(is_passed, step).otherwise(0))
+        return rows.drop("_cuts", "_place")
+
+    def copy_to_slices(self, per_group: DataFrame) -> DataFrame:
+        """Repeat each group's row once for each of its slices."""
+        sizes = self.table.select(*self.keys, F.size("_cuts").alias("_last"))
+        return (
+            per_group.join(F.broadcast(sizes), self.keys, "left")
+            .withColumn(SLICE, F.explode(F.sequence(F.lit(0), F.coalesce("_last", F.lit(0)))))
+            .drop("_last")
+        )
 
 
 def plan_cuts(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Cuts | None:
@@ -63,25 +71,30 @@ def plan_cuts(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Cut
 
     is_cut = _is_among(oversized, keys)
     stride = min(_PROBES_PER_SLICE, slice_rows)
-    points = (
+    probes = F.sort_array(F.collect_list(_place([F.col(name) for name in order])))
+    planned = (
         rows.where(is_cut)
         .sample(stride / slice_rows, _PROBE_SEED)
-        .withColumn("_probe", F.row_number().over(Window.partitionBy(*keys).orderBy(*order)))
-        .where(F.col("_probe") % stride == 0)
-        .select(_point(keys, [F.col(name) for name in order]).alias("point"))
+        .groupBy(*keys)
+        .agg(F.filter(probes, lambda _, index: (index + 1) % stride == 0).alias("_cuts"))
+    )
+    # Collecting fixes the draw: every later step, and every retry, must see the same cuts.
+    table = planned.toArrow()
+    places = table["_cuts"].to_pylist()
+    return Cuts(
+        keys=list(keys),
+        table=rows.sparkSession.createDataFrame(table, planned.schema),
+        longest=max(map(len, places), default=0),
+        is_cut=is_cut,
+        has_heavy_ties=any(a == b for cuts in places for a, b in pairwise(cuts)),
     )
-    as_json = points.select(F.to_json("point")).toArrow().column(0).to_pylist()
-    if not as_json:
-        return None
-    constant = F.from_json(F.lit(f"[{','.join(as_json)}]"), ArrayType(points.schema[0].dataType))
-    return Cuts(keys, F.sort_array(constant), len(as_json), is_cut)
 
 
 def _oversized_groups(rows: DataFrame, keys: Sequence[str]) -> tuple[int, list[Row]]:
     """The rows one slice should hold, and the groups that are estimated to hold more."""
     spark = rows.sparkSession
     least = int(spark.conf.get(MIN_SLICE_ROWS_SETTING, str(DEFAULT_MIN_SLICE_ROWS)))
-    most_slices = _SLICES_PER_TASK * _shuffle_tasks(spark)
+    most_slices = min(_SLICES_PER_TASK * _shuffle_tasks(spark), _MAX_SLICES)
     rate = min(1.0, _PROBES_PER_SLICE / least)
     largest = (
         rows.sample(rate, _PROBE_SEED)
@@ -115,6 +128,5 @@ def _is_among(groups: Sequence[Row], keys: Sequence[str]) -> Column:
     return test
 
 
-def _point(keys: Sequence[str], place: Sequence[Column]) -> Column:
-    fields = (column.alias(f"place_{depth}") for depth, column in enumerate(place))
-    return F.struct(F.struct(*keys).alias("group"), *fields)
+def _place(columns: Sequence[Column]) -> Column:
+    return F.struct(*(column.alias(f"place_{depth}") for depth, column in enumerate(columns)))

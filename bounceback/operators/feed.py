@@ -71,17 +71,30 @@ def open_encounter_store(encounters: DataFrame, path: str) -> KeyedTable:
 
 
 def apply_feed(store: KeyedTable, feed: DataFrame) -> None:
-    """Write the visits for which ``feed`` has a newer message than the store has seen."""
-    stored = store.read().drop(*VISIT_FIELDS).withColumnRenamed("last_message_id", "applied")
+    """Write the visits for which ``feed`` has a newer message than the store has seen.
+
+    Spark knows the size of the materialized winners, so a small feed shuffles no stored rows.
+    """
+    winners = materialize(winning_messages(feed))
+    stored = (
+        store.read()
+        .join(winners, "id", "left_semi")
+        .drop(*VISIT_FIELDS)
+        .withColumnRenamed("last_message_id", "applied")
+    )
     is_news = F.isnull("applied") | (F.col("last_message_id") > F.col("applied"))
-    changes = winning_messages(feed).join(stored, "id", "left").where(is_news)
-    store.merge(store.next_batch(), changes)
+    store.merge(store.next_batch(), winners.join(stored, "id", "left").where(is_news))
 
 
-def merge_results(merged: DataFrame, original: DataFrame) -> DataFrame:
-    """Add ``merge_result`` to stored encounters; only those with a message are compared."""
+def merge_results(store: KeyedTable) -> DataFrame:
+    """The stored encounters with ``merge_result``: what the feed did to each since first load."""
+    merged, visit = store.read(), F.struct(*VISIT_FIELDS)
+    replaced = (
+        store.read(before=1)
+        .join(store.changed_keys(since=1), "id", "left_semi")
+        .select("id", visit.alias("before"))
+    )
     has_message = F.isnotnull("last_message_id")
-    visit = F.struct(*VISIT_FIELDS)
     result = (
         F.when(F.isnull("before"), "inserted")
         .when(visit.eqNullSafe(F.col("before")), "unchanged")
@@ -89,7 +102,7 @@ def merge_results(merged: DataFrame, original: DataFrame) -> DataFrame:
     )
     compared = (
         merged.where(has_message)
-        .join(original.select("id", visit.alias("before")), "id", "left")
+        .join(replaced, "id", "left")
         .select(*merged.columns, result.alias("merge_result"))
     )
     untouched = merged.where(~has_message).withColumn("merge_result", F.lit("unchanged"))

@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from bounceback.functions.rows import stack_rows
+from bounceback.operators.cohort import patient_timelines
 from bounceback.operators.features import CATEGORIES
 
 _RECORD_TABLES = ("conditions", "medications", "procedure_records", "observations")
@@ -63,9 +64,10 @@ def _repeated(name: str, table: DataFrame) -> DataFrame:
 
 
 def _before_birth(encounters: DataFrame, patients: DataFrame) -> DataFrame:
-    """Both sides come straight from a shuffle, so adaptive execution splits a hot patient."""
     births = patients.select(F.col("id").alias("patient"), "birthdate")
-    early = encounters.join(births, "patient").where(F.col("start_time") < F.col("birthdate"))
+    dated = encounters.where(F.isnotnull("patient") & F.isnotnull("start_time"))
+    visits = patient_timelines(dated).attach(births, "inner").rows
+    early = visits.where(F.col("start_time") < F.col("birthdate"))
     return _findings("encounters", early, {"start_before_birth": F.count("*")})
 
 

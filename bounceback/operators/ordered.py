@@ -13,10 +13,9 @@ from typing import Self
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from bounceback.operators.cuts import Cuts, plan_cuts
+from bounceback.operators.cuts import SLICE, Cuts, plan_cuts
 from bounceback.operators.scans import Scan, lagging_sum
 
-_SLICE = "_slice"
 _DELAY = "_delay"
 
 TieMerges = Mapping[str, Callable[[str], Column]]
@@ -45,20 +44,20 @@ class OrderedGroups:
 
         Args:
             merge_ties: needed when ``order`` is not unique in a group, because no cut can part
-                tied rows. In oversized groups, rows that differ only in these columns are first
-                merged with the given aggregate functions.
+                tied rows. If ties are many enough to fill a slice, rows that differ only in these
+                columns are first merged with the given aggregate functions.
         """
         cuts = plan_cuts(rows, keys, order)
         if cuts:
-            if merge_ties:
+            if merge_ties and cuts.has_heavy_ties:
                 rows = _merge_ties(rows, cuts.is_cut, merge_ties)
-            rows = rows.withColumn(_SLICE, cuts.slice_at(*map(F.col, order)))
+            rows = cuts.assign(rows, [F.col(name) for name in order])
         return cls(rows, keys, order, cuts)
 
     @property
     def rows(self) -> DataFrame:
         """The rows as a plain DataFrame."""
-        return self.sliced_rows.drop(_SLICE)
+        return self.sliced_rows.drop(SLICE)
 
     def where(self, condition: Column) -> Self:
         """Keep the matching rows; later scans see only those."""
@@ -75,7 +74,7 @@ class OrderedGroups:
         join is balanced and reuses the partitioning of the windows.
         """
         if self.cuts:
-            per_group = per_group.withColumn(_SLICE, F.explode(self.cuts.slices_of_group()))
+            per_group = self.cuts.copy_to_slices(per_group)
         return self._holding(self.sliced_rows.join(per_group, self._partition, how))
 
     def scan(self, **scans: Scan) -> Self:
@@ -116,14 +115,14 @@ class OrderedGroups:
 
     @property
     def _partition(self) -> list[str]:
-        return [*self.keys, _SLICE] if self.cuts else list(self.keys)
+        return [*self.keys, SLICE] if self.cuts else list(self.keys)
 
     def _holding(self, sliced_rows: DataFrame) -> Self:
         return replace(self, sliced_rows=sliced_rows)
 
     def _carried_across_cuts(self, scans: Mapping[str, Scan]) -> DataFrame:
         place = F.struct(*self.order)
-        slices = Window.partitionBy(*self.keys).orderBy(_SLICE)
+        slices = Window.partitionBy(*self.keys).orderBy(SLICE)
         carried = (scan.carried(F.col(name), slices).alias(name) for name, scan in scans.items())
         return (
             self.sliced_rows.where(self.cuts.is_cut)
@@ -145,12 +144,11 @@ class OrderedGroups:
         position, *tie_breakers = map(F.col, self.order)
         copies = F.when(self.cuts.is_cut, F.array(original, *map(F.lit, delays)))
         payload = [name for name in self.rows.columns if name not in (*self.keys, self.order[0])]
-        due = position + F.coalesce(_DELAY, F.lit(0))
-        return self._holding(
-            self.rows.withColumn(_DELAY, F.explode_outer(copies))
-            .withColumns({name: F.when(F.isnull(_DELAY), F.col(name)) for name in payload})
-            .withColumn(_SLICE, self.cuts.slice_at(due, *tie_breakers))
+        marked = self.rows.withColumn(_DELAY, F.explode_outer(copies)).withColumns(
+            {name: F.when(F.isnull(_DELAY), F.col(name)) for name in payload}
         )
+        due = position + F.coalesce(_DELAY, F.lit(0))
+        return self._holding(self.cuts.assign(marked, [due, *tie_breakers]))
 
     def _stands_for(self, delay: int) -> Column:
         """1 for the markers of ``delay``, and for rows of uncut groups, which need none."""

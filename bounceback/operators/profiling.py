@@ -5,8 +5,8 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField
 
-from bounceback.functions.rows import stack_rows
 from bounceback.operators.ordered import OrderedGroups
 from bounceback.operators.scans import row_number
 from bounceback.sources.schemas import TEXT, TIME
@@ -56,23 +56,13 @@ def profile_export(tables: Mapping[str, DataFrame]) -> DataFrame:
 
 def profile_columns(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Nulls, exact distinct values, and total length or range of each text and time column."""
-    cells = reduce(DataFrame.unionByName, (_cells(name, table) for name, table in tables.items()))
-    is_filled = F.isnotnull("text") | F.isnotnull("time")
-    copies = F.col("copies")
-    characters = F.zeroifnull(F.sum(F.length("text") * copies))
-    return (
-        cells.groupBy("table_name", "column_name", "is_text", "text", "time")
-        .agg(F.sum(copies).alias("copies"))
-        .groupBy("table_name", "column_name")
-        .agg(
-            F.sum(copies).alias("row_count"),
-            F.sum(F.when(is_filled, 0).otherwise(copies)).alias("null_count"),
-            F.count_if(is_filled).alias("distinct_count"),
-            F.when(F.bool_and("is_text"), characters).alias("total_chars"),
-            F.min("time").alias("earliest"),
-            F.max("time").alias("latest"),
-        )
+    profiles = (
+        _profile_column(name, table, field)
+        for name, table in tables.items()
+        for field in table.schema
+        if field.dataType in (TEXT, TIME)
     )
+    return reduce(DataFrame.unionByName, profiles)
 
 
 def estimate_patients(encounters: DataFrame) -> DataFrame:
@@ -116,24 +106,21 @@ def estimate_percentiles(
     )
 
 
-def _cells(name: str, table: DataFrame) -> DataFrame:
-    """A row per text or time cell, and a weightless null per column so that none goes unlisted."""
-    kinds = {field.name: field.dataType for field in table.schema if field.dataType in (TEXT, TIME)}
-    placeholder = table.sparkSession.range(1).select(F.lit(0).alias("copies"))
+def _profile_column(name: str, table: DataFrame, field: StructField) -> DataFrame:
+    """Reads that one column, and shuffles only its distinct values."""
+    cell, copies, is_text = F.col("cell"), F.col("count"), field.dataType == TEXT
+    characters = F.zeroifnull(F.sum(F.length(cell) * copies)) if is_text else F.lit(None)
+    time = F.lit(None).cast(TIME) if is_text else cell
     return (
-        table.select(*kinds, F.lit(1).alias("copies"))
-        .unionByName(placeholder, allowMissingColumns=True)
-        .select(
-            F.lit(name).alias("table_name"),
-            "copies",
-            stack_rows(
-                {
-                    "column_name": column,
-                    "is_text": kind == TEXT,
-                    "text": F.col(column) if kind == TEXT else F.lit(None).cast(TEXT),
-                    "time": F.col(column) if kind == TIME else F.lit(None).cast(TIME),
-                }
-                for column, kind in kinds.items()
-            ),
+        table.groupBy(F.col(field.name).alias("cell"))
+        .count()
+        .agg(
+            F.zeroifnull(F.sum(copies)).alias("row_count"),
+            F.zeroifnull(F.sum(F.when(cell.isNull(), copies))).alias("null_count"),
+            F.count(cell).alias("distinct_count"),
+            characters.cast("long").alias("total_chars"),
+            F.min(time).alias("earliest"),
+            F.max(time).alias("latest"),
         )
+        .select(F.lit(name).alias("table_name"), F.lit(field.name).alias("column_name"), "*")
     )

@@ -46,6 +46,8 @@ JOBS = (
     features.active_medications_at_discharge,
     features.latest_observations_at_discharge,
     preparation.modeling_table,
+    preparation.study_table_shapes,
+    preparation.label_counts,
     preparation.category_codes,
     preparation.stratified_split,
     preparation.split_balance_and_weights,

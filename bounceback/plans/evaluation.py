@@ -15,7 +15,7 @@ from bounceback.operators.cohort import (
 from bounceback.operators.features import CATEGORIES, count_by, fill_zero, project_demographics
 from bounceback.sources.reports import publish
 from bounceback.sources.tables import read_table
-from bounceback.workspace import output_folder
+from bounceback.workspace import materialize, output_folder
 
 
 def roc_curve_points(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -102,7 +102,7 @@ def publish_evaluation_report(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, file_format: str = "parquet"
 ) -> DataFrame:
     """Publish both curves, the areas, confusion matrix and class report; sum up what was stored."""
-    thresholds = _thresholds(spark, data_dir)
+    thresholds = materialize(_thresholds(spark, data_dir))
     cells = confusion.cells_of_thresholds(thresholds)
     stored = publish(
         {

@@ -37,7 +37,7 @@ def upsert_encounter_feed(
     encounters = read_table(spark, data_dir, "encounters")
     store = _encounter_store(encounters, output_folder(spark, output_dir, "encounters"))
     feed.apply_feed(store, read_table(spark, data_dir, "encounter_feed"))
-    return feed.merge_results(store.read(), encounters).select(
+    return feed.merge_results(store).select(
         "id", *VISIT_FIELDS, "organization", "last_message_id", "merge_result"
     )
 

@@ -4,14 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bounceback.operators import distributions, splitting
-from bounceback.operators.cohort import LABEL, index_admissions
+from bounceback.operators.cohort import LABEL, filter_cohort, index_admissions
 from bounceback.operators.encoding import fit_codes, numeric_table
-from bounceback.operators.features import FEATURES
+from bounceback.operators.features import FEATURES, feature_table
 from bounceback.operators.profiling import table_shapes, value_counts
 from bounceback.operators.scaling import Scaler
 from bounceback.sources import files
 from bounceback.sources.reports import publish
-from bounceback.sources.tables import read_clinical_tables, read_table
+from bounceback.sources.tables import ClinicalTables, read_clinical_tables, read_export, read_table
 from bounceback.workspace import materialize, output_folder
 
 
@@ -28,6 +28,21 @@ def modeling_table(spark: SparkSession, data_dir: str, output_dir: str | None =
     return stored
 
 
+def study_table_shapes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give the rows and columns of every table on the way from the export to the models."""
+    export = read_export(spark, data_dir)
+    derived = {
+        "admissions": filter_cohort(export["encounters"]),
+        "modeling_table": feature_table(ClinicalTables.among(export)).select(*FEATURES, LABEL),
+    }
+    return table_shapes({**export, **derived})
+
+
+def label_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count the index admissions of each label, to show how unbalanced the target is."""
+    return value_counts(index_admissions(read_table(spark, data_dir, "encounters")), LABEL)
+
+
 def category_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the number that stands for each gender, race and ethnicity in the modelling table."""
     return fit_codes(

@@ -3,8 +3,9 @@
 from itertools import combinations
 
 from bounceback.operators.features import FEATURES
-from bounceback.plans.cohort_sql import INDEX_ADMISSIONS
+from bounceback.plans.cohort_sql import ADMISSIONS, INDEX_ADMISSIONS
 from bounceback.plans.features_sql import ADMISSION_FEATURES
+from bounceback.sources.schemas import EXPORT_TABLES
 
 MODELING_TABLE = f"""
 SELECT * REPLACE (
@@ -21,6 +22,24 @@ SELECT id, readmitted_30,
 FROM ({MODELING_TABLE})
 """
 
+_STUDY_TABLES = {
+    **{name: f"FROM {name}" for name in EXPORT_TABLES},
+    "admissions": ADMISSIONS,
+    "modeling_table": f"SELECT * EXCLUDE (id) FROM ({MODELING_TABLE})",
+}
+
+STUDY_TABLE_SHAPES = "UNION ALL".join(
+    f"""
+    SELECT '{name}' AS table_name, (SELECT count(*) FROM ({rows})) AS row_count,
+           (SELECT count(*) FROM (DESCRIBE {rows}))::INT AS column_count
+    """
+    for name, rows in _STUDY_TABLES.items()
+)
+
+LABEL_COUNTS = f"""
+SELECT readmitted_30, count(*) AS row_count FROM ({INDEX_ADMISSIONS}) GROUP BY readmitted_30
+"""
+
 CATEGORY_CODES = f"""
 SELECT feature, category,
        (row_number() OVER (PARTITION BY feature ORDER BY category) - 1)::INT AS code,

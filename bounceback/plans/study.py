@@ -30,7 +30,7 @@ def readmission_study(
     which is also returned.
     """
     export = read_export(spark, data_dir)
-    tables = ClinicalTables(*(export[name] for name in ClinicalTables._fields))
+    tables = ClinicalTables.among(export)
     modelled = materialize(numeric_table(tables).select("id", *FEATURES, LABEL))
     rows = splitting.stratified_split(modelled)
     report = {

@@ -1,6 +1,7 @@
 """Reading a folder of clinical tables into typed DataFrames."""
 
-from typing import NamedTuple
+from collections.abc import Mapping
+from typing import NamedTuple, Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -34,6 +35,11 @@ class ClinicalTables(NamedTuple):
     medications: DataFrame
     procedure_records: DataFrame
 
+    @classmethod
+    def among(cls, tables: Mapping[str, DataFrame]) -> Self:
+        """Pick the five out of a whole export."""
+        return cls(*(tables[name] for name in cls._fields))
+
 
 def find_table(spark: SparkSession, folder: str, name: str) -> tuple[str, str]:
     """The path and format of a table: a file, or a folder of parts, named ``<name>.<format>``.

@@ -18,7 +18,6 @@ from bounceback.operators.cohort import (
     patient_timelines,
     with_next_admission,
 )
-from bounceback.operators.scans import next_row
 from bounceback.streaming.base import StreamJob
 from bounceback.workspace import materialize
 
@@ -53,8 +52,8 @@ class ReadmissionLabels(_AdmissionJob):
         touched = patient_timelines(arrived.unionByName(earlier)).attach(
             arrived.select("patient").distinct(), "inner"
         )
-        labelled = with_next_admission(touched).scan(following=next_row("is_new")).rows
-        revised = labelled.where(F.col("is_new") | F.col("following.is_new"))
+        labelled = with_next_admission(touched, also=["is_new"]).rows
+        revised = labelled.where(F.col("is_new") | F.col("next_is_new"))
         self._labels.merge(number, drop_last_admission(revised))
 
     def result(self) -> DataFrame:

@@ -11,6 +11,8 @@ from bounceback.sources.versions import VersionedFolder
 FILES_PER_BATCH = 1000
 REPLAY_BATCHES = 3
 
+_MIN_ROWS_PER_FILE = 50_000
+
 
 def read_stream(
     spark: SparkSession, landing: str, table: str, files_per_batch: int = FILES_PER_BATCH
@@ -31,7 +33,9 @@ def replay_table(
     folder = VersionedFolder(spark, landing)
     if not folder.versions():
         rows = read_table(spark, data_dir, table)
+        batch_rows = math.ceil(rows.count() / batches)
+        task_rows = max(batch_rows // spark.sparkContext.defaultParallelism, _MIN_ROWS_PER_FILE)
         with folder.writing() as path:
-            rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / batches)).parquet(path)
+            rows.write.option("maxRecordsPerFile", min(batch_rows, task_rows)).parquet(path)
     parts = spark.read.schema(TABLES[table].schema).parquet(folder.latest()).inputFiles()
     return read_stream(spark, folder.latest(), table, math.ceil(len(parts) / batches))

@@ -51,6 +51,8 @@ STATEMENTS = {
     features.active_medications_at_discharge: features_sql.ACTIVE_MEDICATIONS_AT_DISCHARGE,
     features.latest_observations_at_discharge: features_sql.LATEST_OBSERVATIONS_AT_DISCHARGE,
     preparation.modeling_table: preparation_sql.MODELING_TABLE,
+    preparation.study_table_shapes: preparation_sql.STUDY_TABLE_SHAPES,
+    preparation.label_counts: preparation_sql.LABEL_COUNTS,
     preparation.category_codes: preparation_sql.CATEGORY_CODES,
     preparation.split_balance_and_weights: preparation_sql.SPLIT_BALANCE_AND_WEIGHTS,
     preparation.feature_summary_by_label: preparation_sql.FEATURE_SUMMARY_BY_LABEL,
