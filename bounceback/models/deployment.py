@@ -7,16 +7,18 @@ from typing import Self
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 
-from bounceback.models.classifiers import Fitter, RiskModel, fit_boosted
+from bounceback.models.base import Fitter, RiskModel
+from bounceback.models.logistic import LogisticModel
+from bounceback.models.trees import TreeModel, fit_boosted
 from bounceback.operators.cohort import drop_last_admission
 from bounceback.operators.encoding import label_encode
 from bounceback.operators.scaling import Scaler
 from bounceback.sources import files
 from bounceback.sources.versions import VersionedFolder
 
-_CLASSIFIER = "classifier"
 _CODES = "category_codes.parquet"
-_INPUTS = "inputs.json"
+_DESCRIPTION = "model.json"
+_ENSEMBLE = "ensemble"
 
 
 @dataclass(frozen=True)
@@ -35,22 +37,32 @@ class Scorer:
     def load(cls, spark: SparkSession, folder: str) -> Self:
         """The scorer last saved to ``folder``."""
         version = VersionedFolder(spark, folder).latest()
-        inputs = json.loads(files.read_text(spark, files.join(version, _INPUTS)))
-        (classifier,) = PipelineModel.load(files.join(version, _CLASSIFIER)).stages
-        scaler = Scaler(**inputs["scaler"]) if inputs["scaler"] else None
-        model = RiskModel(classifier, tuple(inputs["features"]), scaler)
-        return cls(model, spark.read.parquet(files.join(version, _CODES)))
+        return cls(_load_model(spark, version), spark.read.parquet(files.join(version, _CODES)))
 
     def save(self, folder: str) -> None:
-        """Store the classifier, its feature order and scaling, and the codes as one version."""
+        """Store the model, its feature order and scaling, and the codes as one version."""
         spark = self.codes.sparkSession
-        scaler = self.model.scaler
-        inputs = {"features": self.model.features, "scaler": asdict(scaler) if scaler else None}
         with VersionedFolder(spark, folder).writing() as version:
-            PipelineModel([self.model.classifier]).save(files.join(version, _CLASSIFIER))
+            _save_model(spark, self.model, version)
             self.codes.write.parquet(files.join(version, _CODES))
-            files.write_text(spark, files.join(version, _INPUTS), json.dumps(inputs))
 
     def score(self, admissions: DataFrame) -> DataFrame:
         """Encode and score admissions whose categories are still text."""
         return self.model.score(label_encode(admissions, self.codes))
+
+
+def _save_model(spark: SparkSession, model: RiskModel, folder: str) -> None:
+    if isinstance(model, TreeModel):
+        PipelineModel([model.ensemble]).save(files.join(folder, _ENSEMBLE))
+        description = {"kind": "trees", "features": model.features}
+    else:
+        description = {"kind": "logistic", **asdict(model)}
+    files.write_text(spark, files.join(folder, _DESCRIPTION), json.dumps(description))
+
+
+def _load_model(spark: SparkSession, folder: str) -> RiskModel:
+    saved = json.loads(files.read_text(spark, files.join(folder, _DESCRIPTION)))
+    if saved["kind"] == "logistic":
+        return LogisticModel(Scaler(**saved["scaler"]), saved["intercept"], saved["coefficients"])
+    (ensemble,) = PipelineModel.load(files.join(folder, _ENSEMBLE)).stages
+    return TreeModel(ensemble, tuple(saved["features"]))

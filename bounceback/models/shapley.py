@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from bounceback.functions.rows import stack_rows
-from bounceback.models.classifiers import RiskModel
+from bounceback.models.trees import TreeModel
 from bounceback.sources import files
 from bounceback.workspace import scratch_folder
 
@@ -37,13 +37,13 @@ class _Leaf(NamedTuple):
     path: Mapping[int, _Condition]
 
 
-def explain(model: RiskModel, rows: DataFrame, key: str = "id") -> DataFrame:
+def explain(model: TreeModel, rows: DataFrame, key: str = "id") -> DataFrame:
     """One row per ``key`` and feature, with the feature's value and ``contribution``.
 
     A row's contributions and ``base_log_odds`` add up to the log odds of its ``score``.
     """
     spark = rows.sparkSession
-    leaves = _leaves(spark, model.classifier)
+    leaves = _leaves(spark, model.ensemble)
     if sum(len(leaf.path) << len(leaf.path) for leaf in leaves) > _MAX_PAYOFFS:
         raise ValueError("the trees are too deep to explain; fit shallower or fewer trees")
     base = sum(leaf.log_odds * np.prod([c.share for c in leaf.path.values()]) for leaf in leaves)
@@ -82,15 +82,15 @@ def explain(model: RiskModel, rows: DataFrame, key: str = "id") -> DataFrame:
     )
 
 
-def _leaves(spark: SparkSession, classifier: GBTClassificationModel) -> list[_Leaf]:
+def _leaves(spark: SparkSession, ensemble: GBTClassificationModel) -> list[_Leaf]:
     """All leaves of the ensemble, read from its saved form. MLlib's margin is half the log odds."""
     with scratch_folder(spark) as saved:
-        classifier.save(saved)
+        ensemble.save(saved)
     nodes = {
         (row.treeID, row.nodeData.id): row.nodeData
         for row in spark.read.parquet(files.join(saved, "data")).collect()
     }
-    weights = classifier.treeWeights
+    weights = ensemble.treeWeights
 
     def descend(tree: int, node: Row, path: Mapping[int, _Condition]) -> Iterator[_Leaf]:
         if node.leftChild < 0:

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from bounceback.concurrency import side_by_side
 from bounceback.functions.clinical import READMISSION_WINDOW_DAYS
 from bounceback.functions.times import shift_days, wall_clock
-from bounceback.models.classifiers import Fitter
+from bounceback.models.base import Fitter
 from bounceback.operators.cohort import LABEL
 from bounceback.operators.curves import roc_auc, threshold_counts
 from bounceback.operators.splitting import FOLDS, SEED, TEST, TRAIN, stratified_folds

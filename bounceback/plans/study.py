@@ -6,11 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bounceback.concurrency import side_by_side
-from bounceback.models.classifiers import STUDY_MODELS, RiskModel, feature_importance
+from bounceback.models.base import RiskModel
 from bounceback.operators import confusion, curves, profiling, rates, splitting
 from bounceback.operators.cohort import LABEL
 from bounceback.operators.encoding import numeric_table
 from bounceback.operators.features import FEATURES
+from bounceback.plans.training import STUDY_MODELS
 from bounceback.sources.reports import publish
 from bounceback.sources.tables import ClinicalTables, read_export
 from bounceback.workspace import materialize, output_folder
@@ -61,7 +62,7 @@ def _train_and_evaluate(train: DataFrame, test: DataFrame) -> dict[str, DataFram
         "pr_curve": curves.pr_curve(thresholds),
         "confusion_matrix": confusion.confusion_matrix(final_cells),
         "class_report": confusion.classification_report(final_cells),
-        "top_features": feature_importance(spark, models[IMPORTANCE_MODEL]),
+        "top_features": models[IMPORTANCE_MODEL].top_features(spark),
         "models": curves.curve_areas(thresholds).select(
             "model_name",
             F.lit(train.count()).cast("long").alias("train_rows"),

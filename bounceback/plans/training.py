@@ -7,16 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bounceback.models import shapley, validation
-from bounceback.models.classifiers import (
-    STUDY_MODELS,
-    Fitter,
-    coefficient_table,
-    feature_importance,
-    fit_boosted,
-    fit_forest,
-    fit_logistic,
-)
+from bounceback.models.base import Fitter
 from bounceback.models.deployment import Scorer
+from bounceback.models.logistic import fit_logistic
+from bounceback.models.trees import fit_boosted, fit_forest
 from bounceback.operators.as_of import totals_at_admission
 from bounceback.operators.cohort import LABEL, filter_cohort
 from bounceback.operators.curves import compare_models, threshold_counts
@@ -29,6 +23,13 @@ from bounceback.sources.reports import publish
 from bounceback.sources.tables import read_clinical_tables
 from bounceback.workspace import materialize, output_folder
 
+# Slowest first, so that side by side they finish soonest.
+STUDY_MODELS: dict[str, Fitter] = {
+    "gradient_boosting": fit_boosted,
+    "random_forest": fit_forest,
+    "logistic_regression": fit_logistic,
+}
+
 # Inverse strengths of the logistic penalty, strongest penalty first.
 PENALTY_GRID = (0.01, 0.1, 1.0, 10.0)
 BACKTEST_YEARS = (2022, 2023, 2024)
@@ -59,13 +60,13 @@ def gradient_boosting_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def forest_top_features(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     """Rank the features that the random forest leans on most."""
     train, _ = train_and_test(split_rows(spark, data_dir))
-    return feature_importance(spark, fit_forest(train), k)
+    return fit_forest(train).top_features(spark, k)
 
 
 def logistic_risk_factors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each feature's odds ratio per standard deviation, fitted on all index admissions."""
     rows = materialize(numeric_rows(spark, data_dir).select("id", *FEATURES, LABEL))
-    return coefficient_table(spark, fit_logistic(rows))
+    return fit_logistic(rows).terms(spark)
 
 
 def explain_boosted_scores(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,8 +11,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from bounceback.models import shapley, validation
-from bounceback.models.classifiers import feature_importance, fit_boosted, fit_forest, fit_logistic
 from bounceback.models.deployment import Scorer
+from bounceback.models.logistic import fit_logistic
+from bounceback.models.trees import fit_boosted, fit_forest
 from bounceback.operators.encoding import fit_codes
 from bounceback.operators.features import describe_admissions
 from bounceback.operators.splitting import stratified_folds, stratified_split, train_and_test
@@ -44,11 +45,19 @@ def planted(spark):
 
 
 @pytest.mark.parametrize("c", [0.001, 1.0])
-def test_logistic_scores_are_those_of_the_exact_minimizer(planted, c):
+@pytest.mark.parametrize(("steps", "error"), [(25, 1e-8), (1, 1e-4)], ids=["newton", "fallback"])
+def test_logistic_scores_are_those_of_the_exact_minimizer(planted, c, steps, error):
     train, test = train_and_test(planted)
-    scored = to_pandas(logistic(train, c=c).score(test))
+    scored = to_pandas(logistic(train, c=c, newton_steps=steps).score(test))
     expected = balanced_logistic(to_pandas(train), INPUTS, c)(scored)
-    np.testing.assert_allclose(scored["score"], expected, atol=1e-4)
+    np.testing.assert_allclose(scored["score"], expected, atol=error)
+
+
+def test_the_penalty_keeps_a_fit_to_separable_rows_finite(planted):
+    separable = planted.withColumn("readmitted_30", (F.col("helper") > 2).cast("int"))
+    scored = to_pandas(logistic(separable, c=10.0).score(separable))
+    expected = balanced_logistic(scored, INPUTS, c=10.0)(scored)
+    np.testing.assert_allclose(scored["score"], expected, atol=1e-8)
 
 
 @pytest.mark.parametrize("fitter", [forest, boosted], ids=["forest", "boosted"])
@@ -59,7 +68,7 @@ def test_trees_find_the_signal_whatever_the_layout(spark, planted, fitter):
     assert scored["score"].between(0, 1).all()
     assert pairwise_roc_auc(scored["readmitted_30"], scored["score"]) > 0.8
 
-    ranking = tuples(feature_importance(spark, model))
+    ranking = tuples(model.top_features(spark))
     assert (ranking[0][1], ranking[-1][1:]) == ("signal", ("constant", 0.0))
     assert sum(row[2] for row in ranking) == pytest.approx(1)
 
@@ -120,10 +129,10 @@ def test_saving_and_loading_changes_no_score(spark, messy_dir, tmp_path, fitter)
 def test_contributions_are_the_shapley_values_over_all_coalitions(spark, planted, tmp_path):
     model = boosted(planted)
     explained = to_pandas(shapley.explain(model, planted.where("id < 25")))
-    model.classifier.save(str(tmp_path / "trees"))
+    model.ensemble.save(str(tmp_path / "trees"))
     saved = spark.read.parquet(str(tmp_path / "trees" / "data")).collect()
     nodes = {(row.treeID, row.nodeData.id): row.nodeData for row in saved}
-    weights = model.classifier.treeWeights
+    weights = model.ensemble.treeWeights
 
     def expected_leaf(tree, number, known):
         node = nodes[tree, number]
