@@ -12,6 +12,9 @@ from pyspark.sql import functions as F
 MICROS_PER_HOUR = 3_600_000_000
 MICROS_PER_DAY = 24 * MICROS_PER_HOUR
 
+_EPOCH = datetime(1970, 1, 1)
+_MICROSECOND = "INTERVAL '0.000001' SECOND"
+
 # Later than any real time, with room left to add a look-back span without overflow.
 _NEVER = 2**62
 
@@ -35,7 +38,7 @@ def parse_naive_timestamp(text: Column) -> Column:
 
 def elapsed_micros(start: Column, end: Column) -> Column:
     """Microseconds from ``start`` to ``end``."""
-    return F.call_function("div", end - start, F.expr("INTERVAL '0.000001' SECOND"))
+    return F.call_function("div", end - start, F.expr(_MICROSECOND))
 
 
 def elapsed_hours(start: Column, end: Column) -> Column:
@@ -60,9 +63,14 @@ def month_start(moment: Column) -> Column:
     return F.trunc(moment.cast("date"), "month")
 
 
+def utc_wall_clock(instant: Column) -> Column:
+    """A zoned ``timestamp`` as a clock in UTC would show it."""
+    return wall_clock(_EPOCH) + F.expr(_MICROSECOND) * F.unix_micros(instant)
+
+
 def epoch_micros(moment: Column) -> Column:
     """A time as a number that sorts and subtracts like it."""
-    return elapsed_micros(wall_clock(datetime(1970, 1, 1)), moment)
+    return elapsed_micros(wall_clock(_EPOCH), moment)
 
 
 def epoch_micros_nulls_last(moment: Column) -> Column:

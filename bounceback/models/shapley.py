@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from bounceback.functions.rows import stack_rows
 from bounceback.models.trees import TreeModel
 from bounceback.sources import files
-from bounceback.workspace import scratch_folder
+from bounceback.workspace import scratch_path
 
 # The payoff tables are shipped to every executor, and grow fourfold with each level of depth.
 _MAX_PAYOFFS = 20_000_000
@@ -84,8 +84,8 @@ def explain(model: TreeModel, rows: DataFrame, key: str = "id") -> DataFrame:
 
 def _leaves(spark: SparkSession, ensemble: GBTClassificationModel) -> list[_Leaf]:
     """All leaves of the ensemble, read from its saved form. MLlib's margin is half the log odds."""
-    with scratch_folder(spark) as saved:
-        ensemble.save(saved)
+    saved = scratch_path(spark)
+    ensemble.save(saved)
     nodes = {
         (row.treeID, row.nodeData.id): row.nodeData
         for row in spark.read.parquet(files.join(saved, "data")).collect()

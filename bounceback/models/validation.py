@@ -83,14 +83,13 @@ def grid_search(
         .groupBy("model_name")
         .agg(
             F.sum("test_rows").alias("train_rows"),
-            F.avg("roc_auc").alias("mean_roc_auc"),
+            # Means that differ only by the order of their summation must come out as a tie.
+            F.round(F.avg("roc_auc"), 14).alias("mean_roc_auc"),
             F.stddev_pop("roc_auc").alias("sd_roc_auc"),
         )
     )
-    # Means that differ only by the order of their summation are a tie.
-    merit = F.round("mean_roc_auc", 14).desc_nulls_last()
     position = F.array_position(F.lit(list(candidates)), F.col("model_name"))
-    best = results.orderBy(merit, position).first().model_name
+    best = results.orderBy(F.desc("mean_roc_auc"), position).first().model_name
     tested = run_trials(rows, {best: candidates[best]}, {0: final})
     return results.withColumn("is_best", F.col("model_name") == best).join(
         tested.select("model_name", F.col("roc_auc").alias("test_roc_auc")), "model_name", "left"

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from bounceback.functions.times import month_start
 from bounceback.operators.cohort import filter_cohort
 from bounceback.operators.ranking import top_k_per_group
+from bounceback.operators.skew import lookup
 
 BY_MODEL = ("model_name",)
 
@@ -20,13 +21,9 @@ def valid_scores(risk_scores: DataFrame) -> DataFrame:
 
 
 def scored_admissions(risk_scores: DataFrame, admissions: DataFrame) -> DataFrame:
-    """Each valid score with the columns of its admission; rescored visits count every time.
-
-    Both sides come straight from a shuffle, so adaptive execution splits a heavily scored visit.
-    """
-    return valid_scores(risk_scores).join(
-        admissions.withColumnRenamed("id", "encounter"), "encounter"
-    )
+    """Each valid score with the columns of its admission; rescored visits count every time."""
+    by_encounter = admissions.withColumnRenamed("id", "encounter")
+    return lookup(valid_scores(risk_scores), by_encounter, "encounter")
 
 
 def riskiest_discharges(risk_scores: DataFrame, encounters: DataFrame, k: int = 5) -> DataFrame:

@@ -21,6 +21,7 @@ from bounceback.operators.cohort import (
 )
 from bounceback.operators.comorbidity import condition_history, high_risk_count
 from bounceback.operators.ordered import OrderedGroups
+from bounceback.operators.trailing import trailing_counts
 from bounceback.sources.tables import ClinicalTables
 
 LOOKBACK_DAYS = (30, 90, 180, 365)
@@ -80,9 +81,8 @@ def with_prior_admissions(
     timelines: OrderedGroups, lookback_days: Sequence[int] = LOOKBACK_DAYS
 ) -> OrderedGroups:
     """Add ``prior_admits_N``: admissions that began strictly earlier, by at most N days."""
-    return timelines.trailing_counts(
-        **{f"prior_admits_{days}": days * MICROS_PER_DAY for days in lookback_days}
-    )
+    spans = {f"prior_admits_{days}": days * MICROS_PER_DAY for days in lookback_days}
+    return trailing_counts(timelines, spans)
 
 
 def age_at_admission() -> Column:

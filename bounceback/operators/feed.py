@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from bounceback.functions.text import null_if_missing
 from bounceback.functions.times import parse_naive_timestamp
 from bounceback.operators.cohort import LABEL, filter_cohort, index_admissions
+from bounceback.operators.skew import lookup
 from bounceback.sources.stored import KeyedTable
 from bounceback.workspace import materialize
 
@@ -134,11 +135,10 @@ def refresh_labels(label_store: KeyedTable, encounter_store: KeyedTable) -> None
         .select("patient")
         .distinct()
     )
-    admissions = materialize(
-        filter_cohort(encounters).select("id", *VISIT_FIELDS).join(patients, "patient", "left_semi")
-    )
-    stale = label_store.read().join(patients, "patient", "left_semi")
-    differences = materialize(_differences(stale, index_admissions(admissions), LABEL_FIELDS))
+    admissions = filter_cohort(encounters).select("id", *VISIT_FIELDS)
+    fresh = index_admissions(materialize(lookup(admissions, patients, "patient", "left_semi")))
+    stale = lookup(label_store.read(), patients, "patient", "left_semi")
+    differences = materialize(_differences(stale, fresh, LABEL_FIELDS))
     label_store.merge(
         current,
         upserts=differences.where(F.isnotnull("new")).select("id", "new.*"),

@@ -7,8 +7,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from bounceback.functions.rows import stack_rows
-from bounceback.operators.cohort import patient_timelines
 from bounceback.operators.features import CATEGORIES
+from bounceback.operators.skew import lookup
 
 _RECORD_TABLES = ("conditions", "medications", "procedure_records", "observations")
 _PERIOD_TABLES = ("encounters", "conditions", "medications")
@@ -65,9 +65,7 @@ def _repeated(name: str, table: DataFrame) -> DataFrame:
 
 def _before_birth(encounters: DataFrame, patients: DataFrame) -> DataFrame:
     births = patients.select(F.col("id").alias("patient"), "birthdate")
-    dated = encounters.where(F.isnotnull("patient") & F.isnotnull("start_time"))
-    visits = patient_timelines(dated).attach(births, "inner").rows
-    early = visits.where(F.col("start_time") < F.col("birthdate"))
+    early = lookup(encounters, births, "patient").where(F.col("start_time") < F.col("birthdate"))
     return _findings("encounters", early, {"start_before_birth": F.count("*")})
 
 

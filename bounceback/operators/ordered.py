@@ -13,10 +13,8 @@ from typing import Self
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from bounceback.operators.cuts import SLICE, Cuts, plan_cuts
-from bounceback.operators.scans import Scan, lagging_sum
-
-_DELAY = "_delay"
+from bounceback.operators.scans import Scan
+from bounceback.operators.skew import SLICE, Cuts, HotGroups
 
 TieMerges = Mapping[str, Callable[[str], Column]]
 
@@ -38,7 +36,7 @@ class OrderedGroups:
         order: Sequence[str],
         merge_ties: TieMerges | None = None,
     ) -> Self:
-        """Probe ``rows`` for oversized groups and cut those.
+        """Probe ``rows`` for hot groups and cut those.
 
         The probe and the slice summaries read ``rows`` again, so materialize a costly input.
 
@@ -47,12 +45,14 @@ class OrderedGroups:
                 tied rows. If ties are many enough to fill a slice, rows that differ only in these
                 columns are first merged with the given aggregate functions.
         """
-        cuts = plan_cuts(rows, keys, order)
-        if cuts:
-            if merge_ties and cuts.has_heavy_ties:
-                rows = _merge_ties(rows, cuts.is_cut, merge_ties)
-            rows = cuts.assign(rows, [F.col(name) for name in order])
-        return cls(rows, keys, order, cuts)
+        hot = HotGroups.find(rows, keys)
+        if not hot:
+            return cls(rows, keys, order, None)
+        place = [F.col(name) for name in order]
+        cuts = Cuts.plan(hot, rows, place)
+        if merge_ties and cuts.has_heavy_ties:
+            rows = _merge_ties(rows, hot.is_hot, merge_ties)
+        return cls(cuts.assign(rows, place), keys, order, cuts)
 
     @property
     def rows(self) -> DataFrame:
@@ -67,6 +67,10 @@ class OrderedGroups:
         """Add columns computed from each row alone."""
         return self._holding(self.sliced_rows.withColumns(columns))
 
+    def drop(self, *names: str) -> Self:
+        """Remove columns other than the keys and the order."""
+        return self._holding(self.sliced_rows.drop(*names))
+
     def attach(self, per_group: DataFrame, how: str = "left") -> Self:
         """Join a table with at most one row per group.
 
@@ -93,26 +97,6 @@ class OrderedGroups:
             rows = rows.join(carried, self._partition, "left").withColumns(completed)
         return self._holding(rows.drop("_carried"))
 
-    def trailing_counts(self, **spans: int) -> Self:
-        """Count the group's rows in ``[position - span, position)``, once per named span.
-
-        The position is the first order column, a non-null whole number. Each count is the
-        difference of two running counts, which takes linear time where a sliding frame takes
-        quadratic time. Call this before any other step to keep to a single shuffle.
-        """
-        delays = sorted({1, *(span + 1 for span in spans.values())})
-        reached = {
-            f"_reached_{delay}": lagging_sum(self._stands_for(delay), self.order[0], delay)
-            for delay in delays
-        }
-        counts = {
-            name: F.col("_reached_1") - F.col(f"_reached_{span + 1}")
-            for name, span in spans.items()
-        }
-        counted = self._with_markers(delays).scan(**reached).with_columns(**counts)
-        originals = counted.sliced_rows.where(F.col(_DELAY).isNull())
-        return self._holding(originals.drop(_DELAY, *reached))
-
     @property
     def _partition(self) -> list[str]:
         return [*self.keys, SLICE] if self.cuts else list(self.keys)
@@ -125,42 +109,17 @@ class OrderedGroups:
         slices = Window.partitionBy(*self.keys).orderBy(SLICE)
         carried = (scan.carried(F.col(name), slices).alias(name) for name, scan in scans.items())
         return (
-            self.sliced_rows.where(self.cuts.is_cut)
+            self.sliced_rows.where(self.cuts.groups.is_hot)
             .groupBy(*self._partition)
             .agg(*(scan.summary(place).alias(name) for name, scan in scans.items()))
             .select(*self._partition, F.struct(*carried).alias("_carried"))
         )
 
-    def _with_markers(self, delays: Sequence[int]) -> Self:
-        """Send a bare marker of each row of a cut group to the slice at ``position + delay``.
-
-        From that slice on, the row counts as lying at least ``delay`` back. A marker's other
-        order columns are null, so it goes to the first slice that holds such a position.
-        """
-        original = F.lit(None).cast("long")
-        if not self.cuts:
-            return self.with_columns(**{_DELAY: original})
-
-        position, *tie_breakers = map(F.col, self.order)
-        copies = F.when(self.cuts.is_cut, F.array(original, *map(F.lit, delays)))
-        payload = [name for name in self.rows.columns if name not in (*self.keys, self.order[0])]
-        marked = self.rows.withColumn(_DELAY, F.explode_outer(copies)).withColumns(
-            {name: F.when(F.isnull(_DELAY), F.col(name)) for name in payload}
-        )
-        due = position + F.coalesce(_DELAY, F.lit(0))
-        return self._holding(self.cuts.assign(marked, [due, *tie_breakers]))
-
-    def _stands_for(self, delay: int) -> Column:
-        """1 for the markers of ``delay``, and for rows of uncut groups, which need none."""
-        if not self.cuts:
-            return F.lit(1)
-        return F.when(~self.cuts.is_cut | (F.col(_DELAY) == delay), 1)
-
 
-def _merge_ties(rows: DataFrame, is_cut: Column, merges: TieMerges) -> DataFrame:
+def _merge_ties(rows: DataFrame, is_hot: Column, merges: TieMerges) -> DataFrame:
     merged = (
-        rows.where(is_cut)
+        rows.where(is_hot)
         .groupBy(*(name for name in rows.columns if name not in merges))
         .agg(*(merge(name).alias(name) for name, merge in merges.items()))
     )
-    return rows.where(~is_cut).unionByName(merged)
+    return rows.where(~is_hot).unionByName(merged)

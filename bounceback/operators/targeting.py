@@ -20,13 +20,15 @@ def capture_by_decile(
 ) -> DataFrame:
     """Cases, positives, cumulative capture and lift in each tenth by descending score.
 
-    Ties go by ``key``, which must determine the label. Identical cases are ranked as one run,
+    Ties go by ``key``, which must determine the label. Identical cases may be ranked as one run,
     and a run that crosses a border is shared out between the tenths.
     """
-    runs = materialize(cases.groupBy(*by, "score", key, LABEL).agg(F.count("*").alias("length")))
-    ranked = OrderedGroups.of(
-        runs.withColumn("descending", -F.col("score")), by, ["descending", key]
-    ).scan(end=scans.running_sum("length"), total=scans.group_sum("length"))
+    runs = materialize(cases.select(*by, "score", key, LABEL)).withColumns(
+        {"descending": -F.col("score"), "length": F.lit(1)}
+    )
+    ranked = OrderedGroups.of(runs, by, ["descending", key], merge_ties={"length": F.sum}).scan(
+        end=scans.running_sum("length"), total=scans.group_sum("length")
+    )
 
     end, total, tenth = F.col("end"), F.col("total"), F.col("tenth")
     start = end - F.col("length")

@@ -1,5 +1,7 @@
 """Small file operations through Hadoop, so that any path Spark can read works here too."""
 
+import uuid
+
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
@@ -43,10 +45,13 @@ def read_text(spark: SparkSession, path: str) -> str:
         stream.close()
 
 
-def remove_at_exit(spark: SparkSession, scratch: str) -> None:
-    """Have a scratch folder that this application just created removed when it ends."""
+def make_scratch_folder(spark: SparkSession, parent: str) -> str:
+    """Create a uniquely named folder in ``parent``; it is removed when the application ends."""
+    scratch = join(parent, f"scratch-{uuid.uuid4().hex}")
     system, location = _locate(spark, scratch)
+    system.mkdirs(location)
     system.deleteOnExit(location)
+    return scratch
 
 
 def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:

@@ -5,11 +5,11 @@ from typing import NamedTuple, Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, StructField
+from pyspark.sql.types import DataType, StructField, TimestampType
 
 from bounceback.concurrency import side_by_side
 from bounceback.functions.text import null_if_missing
-from bounceback.functions.times import parse_naive_timestamp
+from bounceback.functions.times import parse_naive_timestamp, utc_wall_clock
 from bounceback.sources import files
 from bounceback.sources.formats import READ_OPTIONS
 from bounceback.sources.schemas import EXPORT_TABLES, TABLES, TEXT, TIME
@@ -123,6 +123,8 @@ def _typed(
     cell = null_if_missing(F.col(source.name)) if has_missing_marks else F.col(source.name)
     if source.dataType == kind:
         return cell
+    if (source.dataType, kind) == (TimestampType(), TIME):
+        return utc_wall_clock(cell)
     if (source.dataType, kind) != (TEXT, TIME):
         return cell.cast(kind)
     complaint = F.concat(F.lit(f"malformed time in {table}.{source.name}: "), cell)

@@ -18,6 +18,7 @@ from bounceback.operators.cohort import (
     patient_timelines,
     with_next_admission,
 )
+from bounceback.operators.skew import lookup
 from bounceback.streaming.base import StreamJob
 from bounceback.workspace import materialize
 
@@ -73,7 +74,7 @@ class AdmissionRiskFactors(_AdmissionJob):
         )
 
     def absorb(self, batch: DataFrame, number: int) -> None:
-        admissions = patient_timelines(batch).attach(self._profiles).rows
+        admissions = lookup(batch, self._profiles, "patient", "left")
         self._enriched.append(
             number, features.fill_zero(admissions.withColumns(features.risk_factors()))
         )

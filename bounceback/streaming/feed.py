@@ -49,7 +49,7 @@ class CurrentEncounters(StreamJob):
             .select(*stored.columns)
         )
         visits = (
-            news.unionByName(stored.join(news, "id", "left_semi"))
+            news.unionByName(stored.join(news.select("id").distinct(), "id", "left_semi"))
             .groupBy("id")
             .agg(
                 F.max("last_message_id").alias("last_message_id"),

@@ -3,8 +3,7 @@
 import tempfile
 import threading
 import uuid
-from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Sequence
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -41,22 +40,16 @@ def output_folder(spark: SparkSession, chosen: str | None, purpose: str) -> str:
     return chosen or files.join(shared_folder(spark), f"{purpose}-{uuid.uuid4().hex}")
 
 
-@contextmanager
-def scratch_folder(spark: SparkSession) -> Iterator[str]:
-    """Yield a new path to write to. What is written there lasts until the application ends."""
-    scratch = output_folder(spark, None, "scratch")
-    try:
-        yield scratch
-    finally:
-        files.remove_at_exit(spark, scratch)
+def scratch_path(spark: SparkSession) -> str:
+    """A new path in the shared folder, for data that is needed until the application ends."""
+    return files.join(files.make_scratch_folder(spark, shared_folder(spark)), "content")
 
 
 def materialize(frame: DataFrame) -> DataFrame:
     """Compute ``frame`` once, into a scratch table, and continue from that table."""
-    spark = frame.sparkSession
-    with scratch_folder(spark) as scratch:
-        frame.write.parquet(scratch)
-    return spark.read.schema(frame.schema).parquet(scratch)
+    scratch = scratch_path(frame.sparkSession)
+    frame.write.parquet(scratch)
+    return frame.sparkSession.read.schema(frame.schema).parquet(scratch)
 
 
 def settle(frame: DataFrame, max_rows: int = SMALL_TABLE_ROWS) -> DataFrame:

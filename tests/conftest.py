@@ -5,7 +5,7 @@ from pathlib import Path
 
 import pytest
 
-from bounceback.operators.cuts import MIN_SLICE_ROWS_SETTING
+from bounceback.operators.skew import MIN_SLICE_ROWS_SETTING
 from bounceback.session import build_session
 from tests import samples
 from tests.support import settings, write_hospital
@@ -29,7 +29,7 @@ def spark(tmp_path_factory):
 
 @pytest.fixture
 def tiny_slices(spark):
-    """Makes groups of a few dozen rows count as oversized."""
+    """Makes groups of a few dozen rows count as hot."""
     with settings(spark, {MIN_SLICE_ROWS_SETTING: "2"}):
         yield
 

@@ -7,8 +7,10 @@ from pyspark.sql import functions as F
 
 from bounceback.operators import scans
 from bounceback.operators.ordered import OrderedGroups
+from bounceback.operators.skew import lookup
+from bounceback.operators.trailing import trailing_counts, with_markers
 from bounceback.workspace import small_table
-from tests.support import tuples
+from tests.support import settings, tuples
 
 SCHEMA = "key string, position long, id int, value long"
 
@@ -85,13 +87,14 @@ def test_scans_match_a_plain_loop(spark, is_cut, seed):
 @pytest.mark.parametrize("seed", range(2))
 def test_trailing_counts_match_a_plain_loop(spark, is_cut, seed):
     rows = random_rows(seed)
-    counted = ordered(spark, rows).trailing_counts(none=0, near=1, mid=12, far=1000).rows
+    spans = {"none": 0, "near": 1, "mid": 12, "far": 1000}
+    counted = trailing_counts(ordered(spark, rows), spans).rows
 
     def trailing(row, span):
         return sum(row[1] - span <= other[1] < row[1] for other in group_of(rows, row))
 
-    assert tuples(counted.select("id", "value", "none", "near", "mid", "far")) == [
-        (*row[2:], *(trailing(row, span) for span in (0, 1, 12, 1000))) for row in rows
+    assert tuples(counted.select("id", "value", *spans)) == [
+        (*row[2:], *(trailing(row, span) for span in spans.values())) for row in rows
     ]
 
 
@@ -116,7 +119,25 @@ def test_a_key_with_a_third_of_the_rows_is_spread_evenly(spark, position):
     rows = spark.range(total).selectExpr(
         "if(id < 200000, -1, id div 5) AS key", f"{position} AS position", "id"
     )
-    assert largest_slice(OrderedGroups.of(rows, ["key"], ["position", "id"])) < total / 16
+    groups = OrderedGroups.of(rows, ["key"], ["position", "id"])
+    assert largest_slice(groups) < total / 16
+    assert largest_slice(with_markers(groups, delays=[1, 100_000, 10**9])) < total / 16
+
+
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_a_lookup_equals_the_plain_join_even_when_null_is_hot(spark, tiny_slices, how):
+    rows = small_table(spark, random_rows(seed=2) + [(None, 0, 0, 0)] * 100, SCHEMA)
+    per_key = small_table(spark, [("hot", 1), ("cold3", 2), ("absent", 3)], "key string, note int")
+    assert tuples(lookup(rows, per_key, "key", how)) == tuples(rows.join(per_key, "key", how))
+
+
+def test_a_lookup_leaves_no_task_with_all_copies_of_a_row(spark):
+    rows = spark.range(600_000, numPartitions=8).selectExpr("if(id % 3 = 0, 0, id) AS id")
+    unaided = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
+    with settings(spark, unaided):
+        joined = lookup(rows, spark.range(600_000), "id")
+        per_task = [count for _, count in tuples(joined.groupBy(F.spark_partition_id()).count())]
+    assert sum(per_task) == 600_000 and max(per_task) < 600_000 / 8
 
 
 def test_identical_rows_of_a_hot_group_are_merged_before_the_window(spark):

@@ -94,6 +94,13 @@ def test_loading_stores_typed_tables_and_profiles_them(spark, export, tmp_path):
     assert read_table(spark, loaded, "conditions").first().description == 'Stroke, "old"\nnote'
 
 
+def test_stored_instants_are_read_in_utc_and_numeric_keys_as_text(spark, tmp_path):
+    stored = spark.sql("SELECT 7 AS patient, TIMESTAMP '2020-03-08T02:30:00Z' AS start")
+    write_tables({"medications": stored}, str(tmp_path))
+    loaded = read_table(spark, str(tmp_path), "medications").select("patient", "start_time")
+    assert tuples(loaded) == [("7", datetime(2020, 3, 8, 2, 30))]
+
+
 def test_a_missing_file_or_column_is_named(spark, export):
     (export / "patients.csv").write_text("Id,BIRTHDATE,GENDER,ETHNICITY\n")
     with pytest.raises(ValueError, match="patients lacks required columns: race"):
