@@ -5,7 +5,7 @@ tasks (Hanley and MacGibbon, 2006). The scores are sorted once. Every block of c
 thresholds then draws all resamples at once and reports three numbers for each.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 import numpy as np
 import pandas as pd
@@ -37,15 +37,6 @@ def roc_auc_interval(
     Blocks grow with the square root of a group's size, so that neither a block nor the list of
     blocks gets large. They depend on the data alone, which makes the interval repeatable.
     """
-
-    def resample(block: pd.DataFrame) -> pd.DataFrame:
-        block = block.sort_values("place")
-        generator = np.random.default_rng(int(block["entropy"].iat[0]) % 2**64)
-        sums = _resample_block(
-            block["pos"].to_numpy(), block["neg"].to_numpy(), resamples, generator
-        )
-        return sums.assign(**{name: block[name].iat[0] for name in (*by, "block")})
-
     cases = F.col("positives") + F.col("negatives")
     block_size = F.greatest(F.ceil(F.sqrt(cases)), F.lit(_MIN_BLOCK_THRESHOLDS))
     schema = StructType([*thresholds.select(*by).schema, *StructType.fromDDL(_BLOCK_SUMS)])
@@ -54,7 +45,7 @@ def roc_auc_interval(
         .select(*by, "place", "pos", "neg", floor_div(F.col("place"), block_size).alias("block"))
         .withColumn("entropy", F.xxhash64(F.lit(seed), *by, "block"))
         .groupBy(*by, "block")
-        .applyInPandas(resample, schema)
+        .applyInPandas(_block_resampler(by, resamples), schema)
     )
 
     down_to_here = Window.partitionBy(*by, "resample").orderBy("block")
@@ -79,25 +70,32 @@ def roc_auc_interval(
     )
 
 
-def _resample_block(
-    pos: np.ndarray, neg: np.ndarray, resamples: int, generator: np.random.Generator
-) -> pd.DataFrame:
-    """Label totals and won pairs of one block: first as observed, then in each resample."""
-    # Neighbouring thresholds that hold one and the same label never meet in a pair.
-    kind = np.sign(pos) - np.sign(neg)
-    run_starts = np.flatnonzero(np.r_[True, (kind[1:] != kind[:-1]) | (kind[1:] == 0)])
-    counts = np.add.reduceat(np.stack([pos, neg]), run_starts, axis=1)
-
-    step = max(1, _DRAWS_AT_ONCE // counts.size)
-    sums = [_pair_sums(counts[np.newaxis])]
-    for drawn in range(0, resamples, step):
-        shape = (min(step, resamples - drawn), *counts.shape)
-        sums.append(_pair_sums(generator.poisson(counts, shape)))
-    table = pd.DataFrame(np.concatenate(sums), columns=["pos", "neg", "wins"])
-    return table.rename_axis("resample").reset_index()
-
-
-def _pair_sums(counts: np.ndarray) -> np.ndarray:
-    pos, neg = counts[:, 0], counts[:, 1]
-    wins = (neg * (pos.cumsum(axis=1) - pos / 2)).sum(axis=1)
-    return np.column_stack([pos.sum(axis=1), neg.sum(axis=1), wins])
+def _block_resampler(by: Sequence[str], resamples: int) -> Callable[[pd.DataFrame], pd.DataFrame]:
+    """Gives a block's label totals and won pairs: first as observed, then in each resample.
+
+    The function is self-contained, so executors need not have this package installed.
+    """
+
+    def pair_sums(counts: np.ndarray) -> np.ndarray:
+        pos, neg = counts[:, 0], counts[:, 1]
+        wins = (neg * (pos.cumsum(axis=1) - pos / 2)).sum(axis=1)
+        return np.column_stack([pos.sum(axis=1), neg.sum(axis=1), wins])
+
+    def resample(block: pd.DataFrame) -> pd.DataFrame:
+        counts = block.sort_values("place")[["pos", "neg"]].to_numpy().T
+        # Neighbouring thresholds that hold one and the same label can be drawn as one.
+        kind = np.sign(counts[0]) - np.sign(counts[1])
+        run_starts = np.flatnonzero(np.r_[True, (kind[1:] != kind[:-1]) | (kind[1:] == 0)])
+        counts = np.add.reduceat(counts, run_starts, axis=1)
+
+        generator = np.random.default_rng(int(block["entropy"].iat[0]) % 2**64)
+        step = max(1, _DRAWS_AT_ONCE // counts.size)
+        sums = [pair_sums(counts[np.newaxis])]
+        for drawn in range(0, resamples, step):
+            shape = (min(step, resamples - drawn), *counts.shape)
+            sums.append(pair_sums(generator.poisson(counts, shape)))
+        table = pd.DataFrame(np.concatenate(sums), columns=["pos", "neg", "wins"])
+        keys = {name: block[name].iat[0] for name in (*by, "block")}
+        return table.rename_axis("resample").reset_index().assign(**keys)
+
+    return resample

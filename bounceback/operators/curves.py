@@ -139,7 +139,8 @@ def roc_by_percent(thresholds: DataFrame, by: Sequence[str] = BY_MODEL) -> DataF
     percent = F.col("fpr_percent")
     along = (percent * negatives - 100 * (fp - neg)) / (100 * neg)
     tpr = F.when(percent == 100, 1.0).otherwise((tp - pos + pos * along) / F.col("positives"))
-    spanned = F.when((neg > 0) & (F.col("positives") > 0) & (first <= last), F.sequence(first, last))
+    has_width = (neg > 0) & (F.col("positives") > 0)
+    spanned = F.when(has_width, F.when(first <= last, F.sequence(first, last)))
     return thresholds.withColumn("fpr_percent", F.explode(spanned)).select(
         *by,
         percent.cast("int").alias("fpr_percent"),

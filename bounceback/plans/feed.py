@@ -34,8 +34,7 @@ def upsert_encounter_feed(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Merge the feed into a stored copy of the encounters, and say what became of each visit."""
-    encounters = read_table(spark, data_dir, "encounters")
-    store = _encounter_store(encounters, output_folder(spark, output_dir, "encounters"))
+    store = _encounter_store(spark, data_dir, output_folder(spark, output_dir, "encounters"))
     feed.apply_feed(store, read_table(spark, data_dir, "encounter_feed"))
     return feed.merge_results(store).select(
         "id", *VISIT_FIELDS, "organization", "last_message_id", "merge_result"
@@ -47,12 +46,13 @@ def refresh_labels_from_feed(
 ) -> DataFrame:
     """Relabel only the patients the feed touches, and list the labels that differ as a result."""
     folder = output_folder(spark, output_dir, "labels")
-    encounter_store = _encounter_store(read_table(spark, data_dir, "encounters"), folder)
+    encounter_store = _encounter_store(spark, data_dir, folder)
     label_store = feed.open_label_store(encounter_store, files.join(folder, "labels"))
     feed.apply_feed(encounter_store, read_table(spark, data_dir, "encounter_feed"))
     feed.refresh_labels(label_store, encounter_store)
     return feed.label_changes(label_store)
 
 
-def _encounter_store(encounters: DataFrame, folder: str) -> KeyedTable:
+def _encounter_store(spark: SparkSession, data_dir: str, folder: str) -> KeyedTable:
+    encounters = read_table(spark, data_dir, "encounters", keep_extra=True)
     return feed.open_encounter_store(encounters, files.join(folder, "encounters"))

@@ -58,11 +58,12 @@ def find_table(spark: SparkSession, folder: str, name: str) -> tuple[str, str]:
     raise FileNotFoundError(f"table {name} is missing from {folder}: expected one of {expected}")
 
 
-def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+def read_table(spark: SparkSession, folder: str, name: str, keep_extra: bool = False) -> DataFrame:
     """One table with its declared columns and types, whatever its format and column order.
 
-    Extra columns are ignored. A missing table or required column raises at once, and a malformed
-    time or number fails the job that reads it. In CSV, missing marks such as ``NA`` become null.
+    Other columns are left out unless ``keep_extra`` is set. A missing table or required column
+    raises at once, and a malformed time or number fails the job that reads it. In CSV, missing
+    marks such as ``NA`` become null.
 
     A CSV file that may hold quoted line breaks can only be read by one task. Deliver large tables
     in parts, or set ``spark.bounceback.multilineCsv`` to false if their fields hold none.
@@ -71,7 +72,7 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     reader = spark.read.format(file_format).options(**READ_OPTIONS[file_format])
     if file_format == "csv":
         reader = reader.options(**_csv_line_options(spark, path))
-    return conform(reader.load(path), name, has_missing_marks=file_format == "csv")
+    return _conform(reader.load(path), name, keep_extra, has_missing_marks=file_format == "csv")
 
 
 def read_clinical_tables(spark: SparkSession, folder: str) -> ClinicalTables:
@@ -84,7 +85,7 @@ def read_export(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
     return _read_all(spark, folder, EXPORT_TABLES)
 
 
-def conform(stored: DataFrame, name: str, has_missing_marks: bool = False) -> DataFrame:
+def _conform(stored: DataFrame, name: str, keep_extra: bool, has_missing_marks: bool) -> DataFrame:
     """Pick a table's declared columns out of ``stored`` by header, and give them their types."""
     spec = TABLES[name]
     headers = {field.name.lower(): field for field in stored.schema}
@@ -95,12 +96,12 @@ def conform(stored: DataFrame, name: str, has_missing_marks: bool = False) -> Da
     missing = [column for column in spec.required if sources[column] is None]
     if missing:
         raise ValueError(f"table {name} lacks required columns: {', '.join(missing)}")
-    return stored.select(
-        *(
-            _typed(sources[column], kind, name, has_missing_marks).alias(column)
-            for column, kind in spec.columns.items()
-        )
-    )
+    declared = [
+        _typed(sources[column], kind, name, has_missing_marks).alias(column)
+        for column, kind in spec.columns.items()
+    ]
+    extra = [f"`{field.name}`" for field in stored.schema if field not in sources.values()]
+    return stored.select(declared + extra if keep_extra else declared)
 
 
 def _read_all(spark: SparkSession, folder: str, names: tuple[str, ...]) -> dict[str, DataFrame]:

@@ -5,7 +5,7 @@ import math
 from pyspark.sql import DataFrame, SparkSession
 
 from bounceback.sources.schemas import TABLES
-from bounceback.sources.tables import read_table
+from bounceback.sources.tables import find_table, read_table
 from bounceback.sources.versions import VersionedFolder
 
 FILES_PER_BATCH = 1000
@@ -23,19 +23,31 @@ def read_stream(
 
 
 def replay_table(
-    spark: SparkSession, data_dir: str, table: str, landing: str, batches: int = REPLAY_BATCHES
+    spark: SparkSession, data_dir: str, table: str, parts_dir: str, batches: int = REPLAY_BATCHES
 ) -> DataFrame:
     """A stored table as a stream of about ``batches`` batches, for back-filling a job.
 
-    A file stream cannot divide a file, so the rows are first laid out in ``landing``, unchanged
-    and without a shuffle. A resumed back-fill finds them there and goes on where it stopped.
+    A table of enough Parquet parts is streamed where it lies. Any other is first copied to
+    ``parts_dir``, because a stream cannot divide a file; a resumed back-fill reuses that copy.
     """
-    folder = VersionedFolder(spark, landing)
+    rows = read_table(spark, data_dir, table)
+    path, file_format = find_table(spark, data_dir, table)
+    is_streamable = (
+        file_format == "parquet"
+        and len(rows.inputFiles()) >= batches
+        and set(rows.dtypes) <= set(spark.read.parquet(path).dtypes)
+    )
+    if not is_streamable:
+        path = _copy_in_parts(rows, VersionedFolder(spark, parts_dir), batches)
+    parts = spark.read.schema(rows.schema).parquet(path).inputFiles()
+    return read_stream(spark, path, table, math.ceil(len(parts) / batches))
+
+
+def _copy_in_parts(rows: DataFrame, folder: VersionedFolder, batches: int) -> str:
     if not folder.versions():
-        rows = read_table(spark, data_dir, table)
         batch_rows = math.ceil(rows.count() / batches)
-        task_rows = max(batch_rows // spark.sparkContext.defaultParallelism, _MIN_ROWS_PER_FILE)
+        cores = rows.sparkSession.sparkContext.defaultParallelism
+        file_rows = min(batch_rows, max(batch_rows // cores, _MIN_ROWS_PER_FILE))
         with folder.writing() as path:
-            rows.write.option("maxRecordsPerFile", min(batch_rows, task_rows)).parquet(path)
-    parts = spark.read.schema(TABLES[table].schema).parquet(folder.latest()).inputFiles()
-    return read_stream(spark, folder.latest(), table, math.ceil(len(parts) / batches))
+            rows.write.option("maxRecordsPerFile", file_rows).parquet(path)
+    return folder.latest()

@@ -1,7 +1,10 @@
 """Every job with an exact result gives the same table as its plain SQL statement."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
+from bounceback.operators.skew import MIN_SLICE_ROWS_SETTING
 from bounceback.plans import (
     cohort,
     cohort_sql,
@@ -20,7 +23,7 @@ from bounceback.plans import (
     streams,
     streams_sql,
 )
-from tests.support import assert_same_table, run_sql
+from tests.support import assert_same_table, run_sql, settings
 
 STATEMENTS = {
     exports.export_profile: exports_sql.EXPORT_PROFILE,
@@ -79,19 +82,29 @@ STATEMENTS = {
     streams.stream_score_monitor: streams_sql.MONTHLY_SCORE_OUTCOMES,
 }
 
-every_job = pytest.mark.parametrize("job", STATEMENTS, ids=lambda job: job.__name__)
+INPUTS = {
+    "stored": ("small_dir", {}),
+    "messy_with_hot_keys": ("messy_dir", {MIN_SLICE_ROWS_SETTING: "2"}),
+    "empty": ("empty_dir", {}),
+}
 
 
-@every_job
-def test_on_stored_tables(spark, small_dir, job):
-    assert_same_table(job(spark, small_dir), run_sql(small_dir, STATEMENTS[job]))
+@pytest.fixture(scope="module", params=INPUTS)
+def runs(request, spark):
+    """The input folder, and all selected jobs started on it; tiny jobs mostly wait, so overlap."""
+    fixture, overrides = INPUTS[request.param]
+    data_dir = request.getfixturevalue(fixture)
+    cases = (item.callspec.params for item in request.session.items if "runs" in item.fixturenames)
+    jobs = [case["job"] for case in cases if case["runs"] == request.param]
 
+    def run(job):
+        return job(spark, data_dir).toArrow()
 
-@every_job
-def test_on_messy_rows_with_hot_keys_cut_into_slices(spark, messy_dir, tiny_slices, job):
-    assert_same_table(job(spark, messy_dir), run_sql(messy_dir, STATEMENTS[job]))
+    with settings(spark, overrides), ThreadPoolExecutor(5) as pool:
+        yield data_dir, {job: pool.submit(run, job) for job in jobs}
 
 
-@every_job
-def test_on_empty_tables(spark, empty_dir, job):
-    assert_same_table(job(spark, empty_dir), run_sql(empty_dir, STATEMENTS[job]))
+@pytest.mark.parametrize("job", STATEMENTS, ids=lambda job: job.__name__)
+def test_job_matches_its_statement(runs, job):
+    data_dir, results = runs
+    assert_same_table(results[job].result(), run_sql(data_dir, STATEMENTS[job]))

@@ -79,16 +79,16 @@ def test_trees_find_the_signal_whatever_the_layout(spark, planted, fitter):
 def test_only_the_forest_is_class_weighted(planted):
     rate = planted.agg(F.avg("readmitted_30")).first()[0]
     weighted, plain = (
-        fitter(planted).score(planted).agg(F.avg("score")).first()[0] for fitter in (forest, boosted)
+        fit(planted).score(planted).agg(F.avg("score")).first()[0] for fit in (forest, boosted)
     )
     assert weighted > rate + 0.07
     assert plain == pytest.approx(rate, abs=0.05)
 
 
-@pytest.mark.parametrize("fitter", [logistic, forest, boosted], ids=["logistic", "forest", "boosted"])
-def test_a_single_label_is_refused(planted, fitter):
-    with pytest.raises(ValueError, match="both labels"):
-        fitter(planted.where("readmitted_30 = 0"))
+def test_a_single_label_is_refused(planted):
+    for fitter in (logistic, forest, boosted):
+        with pytest.raises(ValueError, match="both labels"):
+            fitter(planted.where("readmitted_30 = 0"))
 
 
 def test_the_grid_search_matches_a_plain_loop(planted):

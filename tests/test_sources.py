@@ -81,6 +81,11 @@ def test_columns_are_found_by_header_in_any_order_and_case(spark, export):
     ]
 
 
+def test_extra_columns_are_kept_only_on_request(spark, export):
+    assert "UNUSED" not in read_table(spark, str(export), "patients").columns
+    assert read_table(spark, str(export), "patients", keep_extra=True).first().UNUSED == "x"
+
+
 def test_loading_stores_typed_tables_and_profiles_them(spark, export, tmp_path):
     loaded = str(tmp_path / "loaded")
     profile = {row[:2]: row[2:] for row in tuples(load_clinical_export(spark, str(export), loaded))}

@@ -5,6 +5,8 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from bounceback.plans import feed_sql, streams, streams_sql
+from bounceback.sources.reports import write_tables
+from bounceback.sources.tables import read_table
 from bounceback.streaming.feed import CurrentEncounters
 from bounceback.streaming.inputs import read_stream
 from tests.samples import message, visit
@@ -44,13 +46,21 @@ def deliver(landing, table, *rows):
     ids=["feed", "counts", "labels", "risk_factors", "monitor"],
 )
 def test_restarts_neither_lose_nor_double_rows(spark, messy_dir, tmp_path, job, table, statement):
-    with stop_before_commit(table, batch=1), pytest.raises(StreamingQueryException, match="stopped"):
-        job(spark, messy_dir, str(tmp_path))
-    with stop_after_commit(table, batch=1), pytest.raises(StreamingQueryException, match="stopped"):
-        job(spark, messy_dir, str(tmp_path))
+    for stop in (stop_before_commit, stop_after_commit):
+        with stop(table, batch=1), pytest.raises(StreamingQueryException, match="stopped"):
+            job(spark, messy_dir, str(tmp_path))
     assert_same_table(job(spark, messy_dir, str(tmp_path)), run_sql(messy_dir, statement))
 
 
+def test_a_table_in_parts_is_replayed_in_batches_without_a_copy(spark, messy_dir, tmp_path):
+    encounters = read_table(spark, messy_dir, "encounters")
+    write_tables({"encounters": encounters.repartition(6)}, str(tmp_path))
+    counts = streams.stream_daily_class_counts(spark, str(tmp_path), str(tmp_path / "out"))
+    assert_same_table(counts, run_sql(messy_dir, streams_sql.DAILY_CLASS_COUNTS))
+    assert len(list(tmp_path.glob("out/checkpoint/commits/[0-9]*"))) == 3
+    assert not (tmp_path / "out" / "replay").exists()
+
+
 def test_a_late_admission_revises_the_label_before_it(spark, landing, tmp_path):
     def labels():
         table = streams.stream_readmission_labels(spark, "", str(tmp_path / "out"), str(landing))

@@ -122,7 +122,8 @@ def test_codes_are_alphabetical_and_cover_only_index_admissions(spark, hospital)
 def test_an_unseen_category_gets_the_code_after_the_highest(spark, hospital):
     schema = "gender string, race string, ethnicity string"
     newcomer = small_table(spark, [("M", "asian", "Hispanic")], schema)
-    assert tuples(label_encode(newcomer, preparation.category_codes(spark, hospital))) == [(2, 3, 3)]
+    codes = preparation.category_codes(spark, hospital)
+    assert tuples(label_encode(newcomer, codes)) == [(2, 3, 3)]
 
 
 def test_stays_merge_across_overlaps_and_same_day_returns(spark, hospital):

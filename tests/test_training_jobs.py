@@ -56,7 +56,7 @@ def test_the_study_publishes_an_evaluation_that_agrees_with_itself(spark, medium
 
 
 def test_the_study_stops_without_both_labels_or_without_an_input(spark, tmp_path):
-    yearly = [visit(f"e{year}", "p", f"{year}-01-01", f"{year}-01-02") for year in range(2010, 2020)]
+    yearly = [visit(f"e{n}", "p", f"201{n}-01-01", f"201{n}-01-02") for n in range(10)]
     data_dir = write_hospital(tmp_path, encounters=yearly)
     with pytest.raises(ValueError, match="both labels"):
         study.readmission_study(spark, data_dir)
