@@ -3,6 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from bounceback.functions.integers import flag
 from bounceback.functions.times import whole_days
 
 READMISSION_WINDOW_DAYS = 30
@@ -13,11 +14,6 @@ DAYS_PER_YEAR = 365.25
 _SATURDAY = 5
 
 
-def flag(condition: Column) -> Column:
-    """1 where ``condition`` holds, 0 where it is false or unknown."""
-    return F.when(condition, 1).otherwise(0)
-
-
 def readmission_flag(days_to_next: Column, window: int = READMISSION_WINDOW_DAYS) -> Column:
     """1 for a return 1 to ``window`` whole days after discharge; same-day returns are 0."""
     return flag(days_to_next.between(1, window))

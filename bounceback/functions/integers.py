@@ -1,14 +1,19 @@
-"""Exact division of non-negative whole numbers; Spark's ``/`` goes through floating point."""
+"""Whole-number expressions. Division is exact, where Spark's ``/`` goes through floating point."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+def flag(condition: Column) -> Column:
+    """1 where ``condition`` holds, 0 where it is false or unknown."""
+    return F.when(condition, 1).otherwise(0)
+
+
 def floor_div(dividend: Column, divisor: Column | int) -> Column:
-    """The largest whole number not above the quotient."""
+    """The largest whole number not above the quotient of two non-negative numbers."""
     return F.call_function("div", dividend, F.lit(divisor))
 
 
 def ceil_div(dividend: Column, divisor: Column | int) -> Column:
-    """The smallest whole number not below the quotient."""
+    """The smallest whole number not below the quotient of two non-negative numbers."""
     return floor_div(dividend + divisor - 1, divisor)

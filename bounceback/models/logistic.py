@@ -9,7 +9,7 @@ from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bounceback.functions.clinical import flag
+from bounceback.functions.integers import flag
 from bounceback.models.base import LabelCounts, RiskModel
 from bounceback.operators.cohort import LABEL
 from bounceback.operators.features import FEATURES

@@ -10,7 +10,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from bounceback.functions.clinical import flag, polypharmacy_flag
+from bounceback.functions.clinical import polypharmacy_flag
+from bounceback.functions.integers import flag
 from bounceback.functions.rows import stack_rows
 from bounceback.functions.text import plain_decimal
 from bounceback.functions.times import epoch_micros, epoch_micros_nulls_last

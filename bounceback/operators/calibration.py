@@ -39,10 +39,7 @@ def fit_recalibration(cases: DataFrame, by: Sequence[str] = BY_MODEL) -> DataFra
     All groups take their Newton steps in the same passes over the distinct scores. Where the
     scores separate the labels no minimum exists, and the correction is null.
     """
-    low, high = SCORE_BOUNDS
-    bounded = cases.withColumn("score", F.greatest(F.least("score", F.lit(high)), F.lit(low)))
-    log_odds = F.log(F.col("score") / (1 - F.col("score")))
-    tallies = materialize(tally_scores(bounded, by).select(*by, log_odds.alias("x"), "pos", "neg"))
+    tallies = materialize(tally_scores(cases, by).select(*by, _log_odds().alias("x"), "pos", "neg"))
 
     x, weight = F.col("x"), F.col("pos") + F.col("neg")
     x_positive, x_negative = F.when(F.col("pos") > 0, x), F.when(F.col("neg") > 0, x)
@@ -65,18 +62,37 @@ def fit_recalibration(cases: DataFrame, by: Sequence[str] = BY_MODEL) -> DataFra
     else:
         raise RuntimeError(f"recalibration did not converge in {_MAX_PASSES} passes")
 
-    return groups.join(search.drop("centre"), list(by), "left").select(
+    # Leaving the scores alone is one of the candidate lines, so only float error could exceed it.
+    loss = F.when(F.isnotnull("best"), F.least("best.loss", "log_loss_before"))
+    corrections = groups.join(search.drop("centre"), list(by), "left").select(
         *by,
         "cases",
         (F.col("best.level") - F.col("best.slope") * F.col("centre")).alias("intercept"),
         "best.slope",
         "log_loss_before",
-        F.least("best.loss", F.when(F.isnotnull("best"), F.col("log_loss_before"))).alias(
-            "log_loss_after"
-        ),
+        loss.alias("log_loss_after"),
+    )
+    return settle(corrections)
+
+
+def apply_recalibration(
+    scores: DataFrame, corrections: DataFrame, by: Sequence[str] = BY_MODEL
+) -> DataFrame:
+    """Add ``calibrated_score``; a group without a correction keeps its scores as they are."""
+    margin = F.col("intercept") + F.col("slope") * _log_odds()
+    calibrated = F.coalesce(1 / (1 + F.exp(-margin)), "score")
+    lines = corrections.select(*by, "intercept", "slope")
+    return scores.join(lines, list(by), "left").select(
+        *scores.columns, calibrated.alias("calibrated_score")
     )
 
 
+def _log_odds() -> Column:
+    low, high = SCORE_BOUNDS
+    chance = F.greatest(F.least("score", F.lit(high)), F.lit(low))
+    return F.log(chance / (1 - chance))
+
+
 def _start_search(groups: DataFrame, by: Sequence[str]) -> DataFrame:
     """Begin at the flat line through the base rate. Lines pivot on the mean log odds."""
     return groups.select(

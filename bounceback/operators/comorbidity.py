@@ -7,7 +7,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from bounceback.functions.clinical import flag
+from bounceback.functions.integers import flag
 from bounceback.functions.text import contains_keyword
 
 # Phrases that mark a diagnosis as high-risk wherever they occur, so "Prediabetes" counts.

@@ -5,12 +5,11 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField
 
 from bounceback.operators.ordered import OrderedGroups
 from bounceback.operators.scans import row_number
 from bounceback.sources.schemas import TEXT, TIME
-from bounceback.workspace import settle
+from bounceback.workspace import settle, small_table
 
 PERCENTILES = (25, 50, 75, 90, 99)
 
@@ -55,14 +54,45 @@ def profile_export(tables: Mapping[str, DataFrame]) -> DataFrame:
 
 
 def profile_columns(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """Nulls, exact distinct values, and total length or range of each text and time column."""
-    profiles = (
-        _profile_column(name, table, field)
+    """Nulls, exact distinct values, and total length or range of each text and time column.
+
+    Every column is read on its own, and only its distinct values are shuffled.
+    """
+    columns = [
+        (name, field.name, field.dataType == TEXT)
         for name, table in tables.items()
         for field in table.schema
         if field.dataType in (TEXT, TIME)
+    ]
+    cells = reduce(
+        DataFrame.union,
+        (_cells(tables[name], slot, *column) for slot, (name, *column) in enumerate(columns)),
+    )
+    copies, is_filled = F.col("count"), F.isnotnull("text") | F.isnotnull("time")
+    measured = (
+        cells.groupBy("slot", "text", "time")
+        .count()
+        .groupBy("slot")
+        .agg(
+            F.sum(copies).alias("row_count"),
+            F.sum(F.when(~is_filled, copies)).alias("null_count"),
+            F.count_if(is_filled).alias("distinct_count"),
+            F.sum(F.length("text") * copies).alias("total_chars"),
+            F.min("time").alias("earliest"),
+            F.max("time").alias("latest"),
+        )
+    )
+    listing = small_table(
+        cells.sparkSession,
+        [(slot, *column) for slot, column in enumerate(columns)],
+        "slot int, table_name string, column_name string, is_text boolean",
+    )
+    return (
+        listing.join(measured, "slot", "left")
+        .fillna(0)
+        .withColumn("total_chars", F.when(F.col("is_text"), F.col("total_chars")))
+        .drop("slot", "is_text")
     )
-    return reduce(DataFrame.unionByName, profiles)
 
 
 def estimate_patients(encounters: DataFrame) -> DataFrame:
@@ -106,21 +136,8 @@ def estimate_percentiles(
     )
 
 
-def _profile_column(name: str, table: DataFrame, field: StructField) -> DataFrame:
-    """Reads that one column, and shuffles only its distinct values."""
-    cell, copies, is_text = F.col("cell"), F.col("count"), field.dataType == TEXT
-    characters = F.zeroifnull(F.sum(F.length(cell) * copies)) if is_text else F.lit(None)
-    time = F.lit(None).cast(TIME) if is_text else cell
-    return (
-        table.groupBy(F.col(field.name).alias("cell"))
-        .count()
-        .agg(
-            F.zeroifnull(F.sum(copies)).alias("row_count"),
-            F.zeroifnull(F.sum(F.when(cell.isNull(), copies))).alias("null_count"),
-            F.count(cell).alias("distinct_count"),
-            characters.cast("long").alias("total_chars"),
-            F.min(time).alias("earliest"),
-            F.max(time).alias("latest"),
-        )
-        .select(F.lit(name).alias("table_name"), F.lit(field.name).alias("column_name"), "*")
+def _cells(table: DataFrame, slot: int, column: str, is_text: bool) -> DataFrame:
+    text, time = (f"`{column}`", "NULL") if is_text else ("NULL", f"`{column}`")
+    return table.selectExpr(
+        f"{slot} AS slot", f"string({text}) AS text", f"cast({time} AS timestamp_ntz) AS time"
     )

@@ -4,6 +4,9 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from typing import Self
 
+import numpy as np
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -24,16 +27,17 @@ class Scaler:
     @classmethod
     def fit(cls, rows: DataFrame, features: Sequence[str] = FEATURES) -> Self:
         """Measure ``features`` in one pass over ``rows``."""
-        # A constant feature takes its own value as the mean, which a long sum could miss by a bit.
-        means = (
-            F.when(F.stddev_pop(name) == 0, F.min(name)).otherwise(F.avg(name)) for name in features
-        )
-        measured_means, deviations = rows.agg(
-            F.array(*means), F.array(*map(F.stddev_pop, features))
-        ).first()
+        vector = array_to_vector(F.array(*features))
+        moments = Summarizer.metrics("count", "mean", "variance").summary(vector)
+        # Grouping by a constant gives no row, rather than an error, for an empty table.
+        measured = rows.groupBy(F.lit("all")).agg(moments.alias("moments")).first()
+        if not measured:
+            return cls(dict.fromkeys(features, 0.0), dict.fromkeys(features, 1.0))
+        count, means, sample_variances = measured.moments
+        deviations = np.sqrt(sample_variances.toArray() * (count - 1) / count)
         return cls(
-            {name: mean or 0.0 for name, mean in zip(features, measured_means)},
-            {name: deviation or 1.0 for name, deviation in zip(features, deviations)},
+            dict(zip(features, means.toArray().tolist())),
+            {name: deviation or 1.0 for name, deviation in zip(features, deviations.tolist())},
         )
 
     def standard_scores(self) -> dict[str, Column]:

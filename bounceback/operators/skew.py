@@ -19,6 +19,7 @@ DEFAULT_MIN_SLICE_ROWS = 10_000
 
 _SLICES_PER_TASK = 4
 _MAX_SLICES = 2**15
+_MAX_CUTS = 2**18
 _PROBES_PER_SLICE = 32
 _PROBE_SEED = 7
 
@@ -64,7 +65,8 @@ class Cuts:
     """The places at which the hot groups are divided into consecutive slices.
 
     Attributes:
-        table: one row per hot group with its sorted ``_cuts``; as bounded as the slices are.
+        table: one row per hot group with its sorted ``_cuts``. Their total has a fixed limit,
+            which makes this table, and any with a row per slice, safe to broadcast.
         longest: the most cuts that any group has.
         has_heavy_ties: whether the rows at some single place fill a slice on their own.
     """
@@ -85,6 +87,7 @@ class Cuts:
             .withColumn("_place", _as_struct(place))
             .withColumn("_probe", F.row_number().over(in_order))
             .where(F.col("_probe") % stride == 0)
+            .limit(_MAX_CUTS)
             .groupBy(*groups.keys)
             .agg(F.sort_array(F.collect_list("_place")).alias("_cuts"))
         )

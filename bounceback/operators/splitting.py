@@ -13,7 +13,7 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from bounceback.functions.clinical import flag
+from bounceback.functions.integers import flag
 from bounceback.operators.cohort import LABEL
 from bounceback.workspace import small_table
 

@@ -1,4 +1,4 @@
-"""How many readmissions a programme reaches by working down a model's ranking."""
+"""What an outreach programme gains by acting on a model's scores."""
 
 from collections.abc import Sequence
 
@@ -12,6 +12,9 @@ from bounceback.operators.cohort import LABEL
 from bounceback.operators.ordered import OrderedGroups
 from bounceback.workspace import materialize
 
+# The risks at which a programme might judge an intervention worth its cost.
+RISK_THRESHOLDS = (0.05, 0.1, 0.15, 0.2, 0.25, 0.3, 0.4, 0.5)
+
 _TENTHS = 10
 
 
@@ -55,3 +58,34 @@ def capture_by_decile(
             "lift": F.try_divide(F.col("positives") / F.col("cases"), base_rate),
         }
     )
+
+
+def net_benefit(
+    cases: DataFrame, by: Sequence[str] = BY_MODEL, thresholds: Sequence[float] = RISK_THRESHOLDS
+) -> DataFrame:
+    """The decision curve (Vickers and Elkin, 2006), beside that of intervening for everyone.
+
+    Net benefit is true alarms per case, less false alarms weighted by the odds of the threshold.
+    A model is useful at a threshold only if it beats both that baseline and 0.
+    """
+    if not all(0 <= threshold < 1 for threshold in thresholds):
+        raise ValueError(f"thresholds must be at least 0 and below 1, not {thresholds}")
+    is_positive = F.col(LABEL) == 1
+    alarms = (
+        F.struct(
+            F.lit(float(threshold)).alias("threshold"),
+            F.count_if((F.col("score") >= threshold) & is_positive).alias("tp"),
+            F.count_if((F.col("score") >= threshold) & ~is_positive).alias("fp"),
+        )
+        for threshold in thresholds
+    )
+    odds = F.col("threshold") / (1 - F.col("threshold"))
+    rate = F.col("rate")
+    return (
+        cases.groupBy(*by)
+        .agg(F.count("*").alias("cases"), F.avg(LABEL).alias("rate"), F.array(*alarms).alias("at"))
+        .select(*by, F.inline("at"), "cases", "rate")
+        .withColumn("net_benefit", (F.col("tp") - F.col("fp") * odds) / F.col("cases"))
+        .withColumn("treat_all_benefit", rate - (1 - rate) * odds)
+        .drop("rate")
+    )

@@ -76,7 +76,9 @@ JOBS = (
     evaluation.per_class_report,
     evaluation.score_calibration,
     evaluation.recalibrate_scores,
+    evaluation.calibrated_risk_scores,
     evaluation.risk_capture_by_decile,
+    evaluation.outreach_net_benefit,
     evaluation.subgroup_model_performance,
     evaluation.outreach_worklist,
     evaluation.publish_evaluation_report,

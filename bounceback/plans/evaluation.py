@@ -1,11 +1,13 @@
 """Jobs that judge the scores logged by risk tools against the readmissions that followed."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bounceback.functions.clinical import DECISION_THRESHOLD
 from bounceback.operators import bootstrap, calibration, confusion, curves, targeting
-from bounceback.operators.cases import riskiest_discharges, scored_admissions
+from bounceback.operators.cases import riskiest_discharges, scored_admissions, valid_scores
 from bounceback.operators.cohort import (
     LABEL,
     drop_last_admission,
@@ -74,11 +76,24 @@ def recalibrate_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return calibration.fit_recalibration(_cases(spark, data_dir))
 
 
+def calibrated_risk_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Apply each model's correction to all its valid scores, also those with no outcome yet."""
+    scores = valid_scores(read_table(spark, data_dir, "risk_scores"))
+    return calibration.apply_recalibration(scores, recalibrate_scores(spark, data_dir))
+
+
 def risk_capture_by_decile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the readmissions reached by each further tenth of a model's ranking."""
     return targeting.capture_by_decile(_cases(spark, data_dir))
 
 
+def outreach_net_benefit(
+    spark: SparkSession, data_dir: str, thresholds: Sequence[float] = targeting.RISK_THRESHOLDS
+) -> DataFrame:
+    """Weigh true against false alarms, to show where a model beats calling everyone or no one."""
+    return targeting.net_benefit(_cases(spark, data_dir), thresholds=thresholds)
+
+
 def subgroup_model_performance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Judge each model within every gender, race and ethnicity, as a fairness check."""
     demographics = project_demographics(read_table(spark, data_dir, "patients"))

@@ -140,6 +140,20 @@ FROM deciles
 WINDOW model AS (PARTITION BY model_name), so_far AS (PARTITION BY model_name ORDER BY decile)
 """
 
+OUTREACH_NET_BENEFIT = f"""
+WITH weighed AS (
+    SELECT *, if(actual = 1, 1, -threshold / (1 - threshold)) AS gain
+    FROM (
+        SELECT *, unnest([0.05, 0.1, 0.15, 0.2, 0.25, 0.3, 0.4, 0.5])::DOUBLE AS threshold
+        FROM ({CASES})
+    )
+)
+SELECT model_name, threshold, count(*) FILTER (score >= threshold AND actual = 1) AS tp,
+       count(*) FILTER (score >= threshold AND actual = 0) AS fp, count(*) AS cases,
+       avg(if(score >= threshold, gain, 0)) AS net_benefit, avg(gain) AS treat_all_benefit
+FROM weighed GROUP BY model_name, threshold
+"""
+
 _SUBGROUP_CASES = f"""
 SELECT c.*, unnest(['gender', 'race', 'ethnicity']) AS attribute,
        coalesce(unnest([gender, race, ethnicity]), '0') AS category

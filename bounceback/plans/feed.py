@@ -8,24 +8,19 @@ from bounceback.sources import files
 from bounceback.sources.reports import publish
 from bounceback.sources.stored import KeyedTable
 from bounceback.sources.tables import read_table
-from bounceback.workspace import output_folder
+from bounceback.workspace import materialize, output_folder
 
 
 def ingest_encounter_feed(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Type the feed's messages, storing the valid ones and quarantining the rest with a reason."""
-    messages = feed.distinct_messages(read_table(spark, data_dir, "encounter_feed")).persist()
-    try:
-        stored = publish(
-            {
-                "accepted": messages.where(feed.is_accepted()).drop("raw"),
-                "quarantine": messages.where(~feed.is_accepted()),
-            },
-            output_folder(spark, output_dir, "feed"),
-        )
-    finally:
-        messages.unpersist()
+    messages = materialize(feed.distinct_messages(read_table(spark, data_dir, "encounter_feed")))
+    sorted_out = {
+        "accepted": messages.where(feed.is_accepted()).drop("raw"),
+        "quarantine": messages.where(~feed.is_accepted()),
+    }
+    stored = publish(sorted_out, output_folder(spark, output_dir, "feed"))
     everything = stored["accepted"].unionByName(stored["quarantine"].drop("raw"))
     return everything.select("message_id", "id", *VISIT_FIELDS, "status")
 

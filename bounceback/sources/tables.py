@@ -11,12 +11,11 @@ from bounceback.concurrency import side_by_side
 from bounceback.functions.text import null_if_missing
 from bounceback.functions.times import parse_naive_timestamp, utc_wall_clock
 from bounceback.sources import files
+from bounceback.sources.csv_files import read_csv
 from bounceback.sources.formats import READ_OPTIONS
 from bounceback.sources.schemas import EXPORT_TABLES, TABLES, TEXT, TIME
 from bounceback.sources.versions import VersionedFolder
 
-MULTILINE_CSV_SETTING = "spark.bounceback.multilineCsv"
-
 _FORMAT_OF_SUFFIX = {
     "parquet": "parquet",
     "orc": "orc",
@@ -64,15 +63,12 @@ def read_table(spark: SparkSession, folder: str, name: str, keep_extra: bool = F
     Other columns are left out unless ``keep_extra`` is set. A missing table or required column
     raises at once, and a malformed time or number fails the job that reads it. In CSV, missing
     marks such as ``NA`` become null.
-
-    A CSV file that may hold quoted line breaks can only be read by one task. Deliver large tables
-    in parts, or set ``spark.bounceback.multilineCsv`` to false if their fields hold none.
     """
     path, file_format = find_table(spark, folder, name)
-    reader = spark.read.format(file_format).options(**READ_OPTIONS[file_format])
     if file_format == "csv":
-        reader = reader.options(**_csv_line_options(spark, path))
-    return _conform(reader.load(path), name, keep_extra, has_missing_marks=file_format == "csv")
+        return _conform(read_csv(spark, path), name, keep_extra, has_missing_marks=True)
+    stored = spark.read.load(path, file_format, **READ_OPTIONS[file_format])
+    return _conform(stored, name, keep_extra, has_missing_marks=False)
 
 
 def read_clinical_tables(spark: SparkSession, folder: str) -> ClinicalTables:
@@ -108,14 +104,6 @@ def _read_all(spark: SparkSession, folder: str, names: tuple[str, ...]) -> dict[
     return side_by_side(spark, lambda name: read_table(spark, folder, name), names)
 
 
-def _csv_line_options(spark: SparkSession, path: str) -> dict[str, str]:
-    """Left to detect Windows line ends itself, Spark would also rewrite those inside quotes."""
-    if spark.conf.get(MULTILINE_CSV_SETTING, "true").lower() == "false":
-        return {"multiLine": "false"}
-    header = spark.read.text(path, lineSep="\n").first()
-    return {"lineSep": "\r\n"} if header and header.value.endswith("\r") else {}
-
-
 def _typed(
     source: StructField | None, kind: DataType, table: str, has_missing_marks: bool
 ) -> Column:

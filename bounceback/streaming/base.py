@@ -26,7 +26,7 @@ class StreamJob(ABC):
         self.folder = folder
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        """The part of the job that runs as a streaming query."""
+        """The rows and columns of the stream that the job needs."""
         return stream
 
     @abstractmethod
@@ -42,8 +42,7 @@ class StreamJob(ABC):
         trigger = {"processingTime": every} if every else {"availableNow": True}
         return (
             self.prepare(stream)
-            .writeStream.outputMode("update")
-            .foreachBatch(self.absorb)
+            .writeStream.foreachBatch(self.absorb)
             .option("checkpointLocation", files.join(self.folder, "checkpoint"))
             .trigger(**trigger)
             .start()

@@ -1,5 +1,7 @@
 """Running counts of visits and of prediction outcomes."""
 
+from abc import abstractmethod
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,76 +13,83 @@ from bounceback.streaming.base import StreamJob
 from bounceback.workspace import materialize
 
 
-class DailyClassCounts(StreamJob):
-    """Encounters, and those still open, per day and class. State is one row for each of these."""
+class RunningTotals(StreamJob):
+    """A small table of sums, to which each batch adds its own.
 
-    source_table = "encounters"
+    Keeping the sums in the table rather than in streaming state leaves adaptive execution on, and
+    does not tie the checkpoint to one number of shuffle partitions.
+    """
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, name: str, columns: str, *key: str):
         super().__init__(spark, folder)
-        self._counts = self._keyed_table(
-            "daily_counts",
-            "visit_date date, encounterclass string, encounter_count long, open_count long",
-            "visit_date",
-            "encounterclass",
-        )
+        self._key = list(key)
+        self._totals = self._keyed_table(name, columns, *key)
 
-    def prepare(self, stream: DataFrame) -> DataFrame:
-        return (
-            stream.where(F.isnotnull("start_time") & F.isnotnull("encounterclass"))
-            .groupBy(F.col("start_time").cast("date").alias("visit_date"), "encounterclass")
-            .agg(
-                F.count("*").alias("encounter_count"),
-                F.count_if(F.isnull("stop_time")).alias("open_count"),
-            )
-        )
+    @abstractmethod
+    def tally(self, batch: DataFrame) -> DataFrame:
+        """The sums of one batch, by key."""
 
     def absorb(self, batch: DataFrame, number: int) -> None:
-        if number < self._counts.next_batch():
-            # The table has this batch, but Spark's state advances only when the batch is run.
-            batch.write.format("noop").mode("append").save()
-        self._counts.merge(number, batch)
+        stored = self._totals.read(before=number)
+        sums = (F.sum(name).alias(name) for name in stored.columns if name not in self._key)
+        totals = (
+            self.tally(batch)
+            .withColumn("is_touched", F.lit(True))
+            .unionByName(stored, allowMissingColumns=True)
+            .groupBy(*self._key)
+            .agg(*sums, F.bool_or("is_touched").alias("is_touched"))
+        )
+        self._totals.merge(number, totals.where("is_touched"))
 
     def result(self) -> DataFrame:
-        return self._counts.read()
+        return self._totals.read()
 
 
-class ScoreMonitor(StreamJob):
-    """Each model's hits and misses per month of scoring, against fixed ``encounters``.
+class DailyClassCounts(RunningTotals):
+    """Encounters, and those still open, per day and class."""
 
-    The join runs per batch, where adaptive execution can split a heavily scored visit; a stateful
-    streaming query would switch that off.
-    """
+    source_table = "encounters"
+
+    def __init__(self, spark: SparkSession, folder: str):
+        columns = "visit_date date, encounterclass string, encounter_count long, open_count long"
+        super().__init__(spark, folder, "daily_counts", columns, "visit_date", "encounterclass")
+
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        return stream.where(F.isnotnull("start_time") & F.isnotnull("encounterclass")).select(
+            F.col("start_time").cast("date").alias("visit_date"), "encounterclass", "stop_time"
+        )
+
+    def tally(self, batch: DataFrame) -> DataFrame:
+        return batch.groupBy("visit_date", "encounterclass").agg(
+            F.count("*").alias("encounter_count"),
+            F.count_if(F.isnull("stop_time")).alias("open_count"),
+        )
+
+
+class ScoreMonitor(RunningTotals):
+    """Each model's hits and misses per month of scoring, against fixed ``encounters``."""
 
     source_table = "risk_scores"
-    _KEY = ("model_name", "score_month")
 
     def __init__(self, spark: SparkSession, folder: str, encounters: DataFrame):
-        super().__init__(spark, folder)
-        self._labels = materialize(index_admissions(encounters).select("id", LABEL))
-        self._totals = self._keyed_table(
-            "monthly_outcomes",
+        columns = (
             "model_name string, score_month date, "
-            "tp long, fp long, fn long, tn long, score_sum double",
-            *self._KEY,
+            "tp long, fp long, fn long, tn long, score_sum double"
         )
+        super().__init__(spark, folder, "monthly_outcomes", columns, "model_name", "score_month")
+        self._labels = materialize(index_admissions(encounters).select("id", LABEL))
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return stream.where(F.isnotnull("scored_at"))
+        dated = stream.where(F.isnotnull("scored_at"))
+        return dated.withColumn("score_month", month_start(F.col("scored_at")))
 
-    def absorb(self, batch: DataFrame, number: int) -> None:
-        added = (
+    def tally(self, batch: DataFrame) -> DataFrame:
+        return (
             scored_admissions(batch, self._labels)
-            .groupBy("model_name", month_start(F.col("scored_at")).alias("score_month"))
+            .groupBy("model_name", "score_month")
             .agg(*cell_counts(), F.sum("score").alias("score_sum"))
         )
-        totals = (
-            added.unionByName(self._totals.read(before=number))
-            .groupBy(*self._KEY)
-            .agg(*(F.sum(name).alias(name) for name in (*CELLS, "score_sum")))
-        )
-        self._totals.merge(number, totals)
 
     def result(self) -> DataFrame:
         mean_score = F.col("score_sum") / sum(map(F.col, CELLS))
-        return self._totals.read().select(*self._KEY, *CELLS, mean_score.alias("mean_score"))
+        return super().result().withColumn("mean_score", mean_score).drop("score_sum")

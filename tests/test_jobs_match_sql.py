@@ -69,6 +69,7 @@ STATEMENTS = {
     evaluation.per_class_report: evaluation_sql.PER_CLASS_REPORT,
     evaluation.score_calibration: evaluation_sql.SCORE_CALIBRATION,
     evaluation.risk_capture_by_decile: evaluation_sql.RISK_CAPTURE_BY_DECILE,
+    evaluation.outreach_net_benefit: evaluation_sql.OUTREACH_NET_BENEFIT,
     evaluation.subgroup_model_performance: evaluation_sql.SUBGROUP_MODEL_PERFORMANCE,
     evaluation.outreach_worklist: evaluation_sql.OUTREACH_WORKLIST,
     evaluation.publish_evaluation_report: evaluation_sql.EVALUATION_REPORT_SUMMARY,

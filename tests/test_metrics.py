@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 
 from bounceback.operators import bootstrap, calibration, confusion, curves
-from bounceback.plans import evaluation, evaluation_sql
+from bounceback.plans import cohort_sql, evaluation, evaluation_sql
 from bounceback.workspace import small_table
 from tests.support import (
     assert_same_table,
@@ -86,7 +86,8 @@ def test_bootstrap_intervals_agree_with_plain_resampling(spark, small_dir):
         low, high = np.percentile(areas, [2.5, 97.5])
         assert row.cases == len(labels)
         assert row.roc_auc == pytest.approx(pairwise_roc_auc(labels, scores))
-        assert (row.lower_bound, row.upper_bound) == pytest.approx((low, high), abs=(high - low) / 8)
+        bounds = (row.lower_bound, row.upper_bound)
+        assert bounds == pytest.approx((low, high), abs=(high - low) / 8)
 
 
 def test_a_bootstrap_over_many_blocks_is_right_and_repeatable(spark, request):
@@ -128,6 +129,23 @@ def test_recalibration_reaches_the_minimum_or_says_there_is_none(spark, messy_di
             assert (fit.intercept, fit.slope, fit.log_loss_after) == (None, None, None)
 
 
+def test_calibrated_scores_keep_their_order_and_average_to_the_observed_rate(spark, small_dir):
+    scores = to_pandas(evaluation.calibrated_risk_scores(spark, small_dir))
+    logged = run_sql(small_dir, "FROM risk_scores").to_pandas()
+    assert len(scores) == (logged["model_name"].notna() & logged["score"].between(0, 1)).sum()
+
+    labels = run_sql(small_dir, cohort_sql.LABEL_READMISSIONS).to_pandas()
+    for _, cases in scores.merge(labels, left_on="encounter", right_on="id").groupby("model_name"):
+        assert cases.sort_values("score")["calibrated_score"].is_monotonic_increasing
+        assert cases["calibrated_score"].mean() == pytest.approx(cases["readmitted_30"].mean())
+
+
+def test_scores_without_a_correction_are_left_alone(spark):
+    separated = cases_of(spark, perfect=[(0, 0.0), (1, 0.8)])
+    applied = calibration.apply_recalibration(separated, calibration.fit_recalibration(separated))
+    assert tuples(applied.select("calibrated_score")) == [(0.0,), (0.8,)]
+
+
 def test_recalibration_copes_with_nearly_separated_labels(spark):
     cases = [(0, 0.3)] * 200 + [(1, 0.7)] * 50 + [(1, 0.499), (0, 0.501)]
     fit = calibration.fit_recalibration(cases_of(spark, sharp=cases)).first()

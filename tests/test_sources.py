@@ -10,9 +10,10 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from bounceback.plans.exports import load_clinical_export
+from bounceback.sources.csv_files import WHOLE_FILE_BYTES_SETTING
 from bounceback.sources.formats import FORMATS
 from bounceback.sources.reports import publish, read_published, write_tables
-from bounceback.sources.tables import MULTILINE_CSV_SETTING, read_table
+from bounceback.sources.tables import read_table
 from tests.support import assert_same_table, frame, settings, tuples
 
 AWKWARD_TEXT = [
@@ -66,6 +67,20 @@ def awkward(spark):
     return frame(spark, "medications", [*rows, {}, {}, {"dispenses": 3}])
 
 
+@pytest.fixture
+def huge_files(spark, tiny_slices):
+    """Makes a few kilobytes of CSV count as too much for one task."""
+    limits = {WHOLE_FILE_BYTES_SETTING: "1", "spark.sql.files.maxPartitionBytes": "4k"}
+    with settings(spark, limits):
+        yield
+
+
+@pytest.fixture(params=["whole", "divided"])
+def any_file_size(request):
+    if request.param == "divided":
+        request.getfixturevalue("huge_files")
+
+
 @pytest.mark.parametrize("file_format", FORMATS)
 def test_every_format_returns_what_was_written(spark, awkward, tmp_path, file_format):
     published = publish({"medications": awkward}, str(tmp_path), file_format)
@@ -122,16 +137,16 @@ def test_a_malformed_time_fails_the_load_and_publishes_nothing(spark, export, tm
         read_published(spark, str(tmp_path / "loaded"))
 
 
-def test_parts_with_different_headers_are_refused_not_misread(spark, tmp_path):
+def test_parts_with_different_headers_are_refused_not_misread(spark, tmp_path, any_file_size):
     parts = tmp_path / "medications.csv"
     parts.mkdir()
-    (parts / "a.csv").write_text("patient,code\np1,m1\n")
+    (parts / "a.csv").write_text('patient,code\np1,"m\n1"\n')
     (parts / "b.csv").write_text("code,patient\nm2,p2\n")
     with pytest.raises(Exception, match="CSV header does not conform"):
         read_table(spark, str(tmp_path), "medications").collect()
 
 
-def test_compressed_files_with_a_byte_order_mark_and_windows_lines(spark, tmp_path):
+def test_compressed_files_with_a_byte_order_mark_and_windows_lines(spark, tmp_path, any_file_size):
     content = '\ufeffPATIENT,DESCRIPTION\r\np1,"a\r\nb"\r\np2,c\r\n'
     (tmp_path / "medications.csv.gz").write_bytes(gzip.compress(content.encode()))
     medications = read_table(spark, str(tmp_path), "medications")
@@ -139,27 +154,32 @@ def test_compressed_files_with_a_byte_order_mark_and_windows_lines(spark, tmp_pa
 
 
 @pytest.mark.parametrize("line_end", ["\n", "\r\n"], ids=["unix", "windows"])
-def test_random_cells_from_another_csv_writer_survive(spark, tmp_path, line_end):
+def test_random_cells_from_another_csv_writer_survive(spark, tmp_path, any_file_size, line_end):
     draw = random.Random(0)
     rows = [
         tuple("".join(draw.choices('ab,"\\\r\n \t#\0é', k=draw.randint(1, 5))) for _ in range(2))
         for _ in range(5000)
     ]
     with open(tmp_path / "medications.csv", "w", newline="", encoding="utf-8") as file:
-        csv.writer(file, lineterminator=line_end).writerows([("patient", "code"), *rows])
+        csv.writer(file, lineterminator=line_end).writerows([("patient", "code"), *rows, ()])
     loaded = read_table(spark, str(tmp_path), "medications").select("patient", "code")
     assert tuples(loaded) == sorted(rows)
 
 
-def test_a_file_without_quoted_line_breaks_can_be_read_by_many_tasks(spark, tmp_path):
-    (tmp_path / "medications.csv").write_text("patient\n" + "p1\n" * 5000)
-    small_splits = {MULTILINE_CSV_SETTING: "false", "spark.sql.files.maxPartitionBytes": "4096"}
-    with settings(spark, small_splits):
-        medications = read_table(spark, str(tmp_path), "medications")
-        per_task = tuples(medications.groupBy(F.spark_partition_id()).count())
+def test_a_huge_file_is_read_by_many_tasks(spark, tmp_path, huge_files):
+    (tmp_path / "medications.csv").write_text("patient\n" + '"p,1"\n' * 5000)
+    medications = read_table(spark, str(tmp_path), "medications").where("patient = 'p,1'")
+    per_task = tuples(medications.groupBy(F.spark_partition_id()).count())
     assert len(per_task) > 1 and sum(count for _, count in per_task) == 5000
 
 
+def test_a_note_that_spans_many_blocks_of_a_huge_file_stays_whole(spark, tmp_path, huge_files):
+    note = "looks,like a record\n\n" * 2000
+    (tmp_path / "medications.csv").write_text(f'patient,description\np1,"{note}"\np2,short')
+    medications = read_table(spark, str(tmp_path), "medications")
+    assert tuples(medications.select("patient", "description")) == [("p1", note), ("p2", "short")]
+
+
 def test_a_failed_publication_leaves_the_last_one_and_a_rerun_replaces_it(spark, tmp_path):
     folder = str(tmp_path)
     publish({"a": spark.range(1), "dropped": spark.range(1)}, folder)
