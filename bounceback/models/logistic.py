@@ -1,5 +1,6 @@
 """Class-weighted, L2-penalized logistic regression on standardized features."""
 
+import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
@@ -59,6 +60,8 @@ def fit_logistic(
     where Newton's method needs under ten. MLlib's Newton solver takes full steps, though, so
     L-BFGS takes over in the rare case that it does not settle within ``newton_steps``.
     """
+    if not 0 < c < math.inf:
+        raise ValueError(f"c must be positive and finite, not {c}")
     counts = LabelCounts.of(train)
     scaler = Scaler.fit(train, features)
     inputs = list(scaler.standard_scores().values())

@@ -22,7 +22,9 @@ from bounceback.operators.splitting import SEED
 from bounceback.workspace import shared_folder, small_table
 
 # A fit runs hundreds of short stages, so a task must get enough rows to repay its own launch.
-_MIN_ROWS_PER_TASK = 5_000
+# A forest works on all its trees in each stage, and so repays it sooner.
+_MIN_ROWS_PER_FOREST_TASK = 8_000
+_MIN_ROWS_PER_BOOSTING_TASK = 25_000
 _MAX_ROWS_PER_TASK = 1_000_000
 
 
@@ -60,7 +62,8 @@ def fit_forest(
         cacheNodeIds=True,
         seed=seed,
     )
-    return TreeModel(estimator.fit(_examples(train, features)), features)
+    examples = _examples(train, features, _MIN_ROWS_PER_FOREST_TASK)
+    return TreeModel(estimator.fit(examples), features)
 
 
 def fit_boosted(
@@ -73,7 +76,8 @@ def fit_boosted(
 ) -> TreeModel:
     """Gradient-boosted trees under log loss, unweighted so that scores are true to the rate."""
     estimator = GBTClassifier(maxIter=trees, maxDepth=depth, stepSize=rate, seed=seed)
-    return TreeModel(estimator.fit(_examples(train, features)), features)
+    examples = _examples(train, features, _MIN_ROWS_PER_BOOSTING_TASK)
+    return TreeModel(estimator.fit(examples), features)
 
 
 def _vector(features: Sequence[str]) -> Column:
@@ -81,7 +85,7 @@ def _vector(features: Sequence[str]) -> Column:
     return array_to_vector(F.array(*features))
 
 
-def _examples(train: DataFrame, features: Sequence[str]) -> DataFrame:
+def _examples(train: DataFrame, features: Sequence[str], min_rows_per_task: int) -> DataFrame:
     """The training rows laid out by id, so that a seeded fit ignores how they were stored.
 
     Registering the shared folder lets MLlib checkpoint its long lineages there.
@@ -90,7 +94,7 @@ def _examples(train: DataFrame, features: Sequence[str]) -> DataFrame:
     shared_folder(spark)
     counts = LabelCounts.of(train)
     tasks = max(
-        min(math.ceil(counts.rows / _MIN_ROWS_PER_TASK), spark.sparkContext.defaultParallelism),
+        min(math.ceil(counts.rows / min_rows_per_task), spark.sparkContext.defaultParallelism),
         math.ceil(counts.rows / _MAX_ROWS_PER_TASK),
     )
     return (

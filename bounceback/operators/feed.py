@@ -1,4 +1,4 @@
-"""Parsing the raw encounter feed and merging it into stored tables.
+"""Parsing the raw encounter feed and merging it into the stored encounters.
 
 A message states a whole visit. Of the accepted messages about one visit the highest
 ``message_id`` wins, so neither arrival order nor repeated delivery affects the outcome.
@@ -9,17 +9,12 @@ from pyspark.sql import functions as F
 
 from bounceback.functions.text import null_if_missing
 from bounceback.functions.times import parse_naive_timestamp
-from bounceback.operators.cohort import LABEL, filter_cohort, index_admissions
-from bounceback.operators.skew import lookup
 from bounceback.sources.stored import KeyedTable
 from bounceback.workspace import materialize
 
 ACCEPTED = "accepted"
 VISIT_FIELDS = ("patient", "encounterclass", "start_time", "stop_time")
 RAW_FIELDS = ("id", "patient", "encounterclass", "start_text", "stop_text")
-LABEL_FIELDS = ("patient", "start_time", "stop_time", "next_admission", "days_to_next", LABEL)
-
-_REPORTED_LABEL_FIELDS = ("patient", "days_to_next", LABEL)
 
 
 def parse_messages(feed: DataFrame) -> DataFrame:
@@ -53,12 +48,14 @@ def is_accepted() -> Column:
 
 def winning_messages(feed: DataFrame) -> DataFrame:
     """Per visit ``id``, the fields of its newest accepted message, and ``last_message_id``."""
-    newest = F.max_by(F.struct(*VISIT_FIELDS), "message_id")
+    # Filtering first would make Spark parse every time twice.
+    number = F.when(is_accepted(), F.col("message_id"))
+    newest = F.max_by(F.struct(*VISIT_FIELDS), number)
     return (
         parse_messages(feed)
-        .where(is_accepted())
         .groupBy("id")
-        .agg(newest.alias("visit"), F.max("message_id").alias("last_message_id"))
+        .agg(newest.alias("visit"), F.max(number).alias("last_message_id"))
+        .where(F.isnotnull("last_message_id"))
         .select("id", "visit.*", "last_message_id")
     )
 
@@ -108,67 +105,3 @@ def merge_results(store: KeyedTable) -> DataFrame:
     )
     untouched = merged.where(~has_message).withColumn("merge_result", F.lit("unchanged"))
     return compared.unionByName(untouched)
-
-
-def open_label_store(encounter_store: KeyedTable, path: str) -> KeyedTable:
-    """The stored labels at ``path``, first built from the first load of the encounters."""
-    labels = index_admissions(encounter_store.read(before=1)).select("id", *LABEL_FIELDS)
-    store = KeyedTable(labels.sparkSession, path, labels.schema, ["id"])
-    store.merge(0, labels)
-    return store
-
-
-def refresh_labels(label_store: KeyedTable, encounter_store: KeyedTable) -> None:
-    """Relabel the patients whose visits changed since the labels were last written.
-
-    Label batches carry the number of the encounter batch they reflect, so a refresh also catches
-    up on merges whose own refresh never ran.
-    """
-    since, current = label_store.next_batch(), encounter_store.next_batch() - 1
-    if since > current:
-        return
-    encounters = encounter_store.read()
-    before_and_after = encounter_store.read(before=since).unionByName(encounters)
-    patients = materialize(
-        before_and_after.join(encounter_store.changed_keys(since), "id", "left_semi")
-        .transform(filter_cohort)
-        .select("patient")
-        .distinct()
-    )
-    admissions = filter_cohort(encounters).select("id", *VISIT_FIELDS)
-    fresh = index_admissions(materialize(lookup(admissions, patients, "patient", "left_semi")))
-    stale = lookup(label_store.read(), patients, "patient", "left_semi")
-    differences = materialize(_differences(stale, fresh, LABEL_FIELDS))
-    label_store.merge(
-        current,
-        upserts=differences.where(F.isnotnull("new")).select("id", "new.*"),
-        deletes=differences.where(F.isnull("new")),
-    )
-
-
-def label_changes(label_store: KeyedTable, since: int = 1) -> DataFrame:
-    """The labels added, removed or changed from batch ``since`` on, with old and new values."""
-    touched = label_store.changed_keys(since)
-    old, new = (
-        labels.join(touched, "id", "left_semi")
-        for labels in (label_store.read(before=since), label_store.read())
-    )
-    kind = F.when(F.isnull("old"), "added").when(F.isnull("new"), "removed").otherwise("changed")
-    return _differences(old, new, _REPORTED_LABEL_FIELDS).select(
-        "id",
-        kind.alias("change_kind"),
-        *(
-            F.col(side)[name].alias(f"{side}_{name}")
-            for name in _REPORTED_LABEL_FIELDS
-            for side in ("old", "new")
-        ),
-    )
-
-
-def _differences(old: DataFrame, new: DataFrame, fields: tuple[str, ...]) -> DataFrame:
-    """The ids whose ``fields`` differ, as structs ``old`` and ``new`` that are null if absent."""
-    return (
-        old.select("id", F.struct(*fields).alias("old"))
-        .join(new.select("id", F.struct(*fields).alias("new")), "id", "full")
-        .where(~F.col("old").eqNullSafe(F.col("new")))
-    )

@@ -18,29 +18,24 @@ _ALL_ROWS = "all_rows"
 def audit_export(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Per table and check, the ``failed_rows`` out of ``total_rows``."""
     patients, encounters = tables["patients"], tables["encounters"]
+    records = {name: tables[name] for name in _RECORD_TABLES}
     findings = [
-        *(_findings(name, table, _row_checks(name)) for name, table in tables.items()),
-        _dangling("encounters", encounters, "patient", patients),
+        *(_row_checks(name, table) for name, table in tables.items()),
+        *(_repeated(name, table) for name, table in records.items()),
+        _dangling({"encounters": encounters, **records}, "patient", patients),
+        _dangling(records, "encounter", encounters),
         _before_birth(encounters, patients),
     ]
-    for name in _RECORD_TABLES:
-        findings += [
-            _dangling(name, tables[name], "patient", patients),
-            _dangling(name, tables[name], "encounter", encounters),
-            _repeated(name, tables[name]),
-        ]
-
     is_size = F.col("check_name") == _ALL_ROWS
     size = F.max(F.when(is_size, F.col("failed_rows"))).over(Window.partitionBy("table_name"))
     return reduce(DataFrame.unionByName, findings).withColumn("total_rows", size).where(~is_size)
 
 
-def _row_checks(name: str) -> dict[str, Column]:
-    """The checks that a single row can fail, as counting aggregates."""
+def _row_checks(name: str, table: DataFrame) -> DataFrame:
+    """The table's size, and the checks that a row can fail on its own."""
     failures = {_ALL_ROWS: F.lit(True)}
     if name == "patients":
-        missing = map(F.isnull, ("birthdate", *CATEGORIES))
-        failures["null_demographics"] = F.greatest(*missing)
+        failures["null_demographics"] = F.greatest(*map(F.isnull, ("birthdate", *CATEGORIES)))
     else:
         failures["null_patient"] = F.isnull("patient")
     if name in _RECORD_TABLES:
@@ -48,32 +43,42 @@ def _row_checks(name: str) -> dict[str, Column]:
     if name in _PERIOD_TABLES:
         failures["null_start"] = F.isnull("start_time")
         failures["stop_before_start"] = F.col("stop_time") < F.col("start_time")
-    return {check: F.count_if(fails) for check, fails in failures.items()}
-
-
-def _dangling(name: str, table: DataFrame, link: str, parent: DataFrame) -> DataFrame:
-    """Rows whose ``link`` is not a parent's id. Counting per link first leaves no hot key."""
-    links = table.where(F.isnotnull(link)).groupBy(F.col(link).alias("id")).count()
-    unknown = links.join(parent, "id", "left_anti")
-    return _findings(name, unknown, {f"unknown_{link}": F.sum("count")})
+    return _findings(table, {(name, check): F.count_if(fails) for check, fails in failures.items()})
 
 
 def _repeated(name: str, table: DataFrame) -> DataFrame:
     copies = table.groupBy(*table.columns).count()
-    return _findings(name, copies, {"repeated_row": F.sum(F.col("count") - 1)})
+    return _findings(copies, {(name, "repeated_row"): F.sum(F.col("count") - 1)})
+
+
+def _dangling(children: Mapping[str, DataFrame], link: str, parent: DataFrame) -> DataFrame:
+    """Rows whose ``link`` is not a parent's id. Counting per link first leaves no hot key."""
+    links = (
+        table.select(F.col(link).alias("id"), F.lit(name).alias("source"))
+        for name, table in children.items()
+    )
+    unknown = (
+        reduce(DataFrame.unionByName, links)
+        .where(F.isnotnull("id"))
+        .groupBy("id")
+        .agg(*(F.count_if(F.col("source") == name).alias(name) for name in children))
+        .join(parent, "id", "left_anti")
+    )
+    return _findings(unknown, {(name, f"unknown_{link}"): F.sum(name) for name in children})
 
 
 def _before_birth(encounters: DataFrame, patients: DataFrame) -> DataFrame:
     births = patients.select(F.col("id").alias("patient"), "birthdate")
     early = lookup(encounters, births, "patient").where(F.col("start_time") < F.col("birthdate"))
-    return _findings("encounters", early, {"start_before_birth": F.count("*")})
+    return _findings(early, {("encounters", "start_before_birth"): F.count("*")})
 
 
-def _findings(name: str, rows: DataFrame, counts: Mapping[str, Column]) -> DataFrame:
-    totals = rows.agg(*(F.zeroifnull(count).alias(check) for check, count in counts.items()))
+def _findings(rows: DataFrame, counts: Mapping[tuple[str, str], Column]) -> DataFrame:
+    """One row per table and check, from an aggregate over ``rows`` for each."""
+    totals = rows.agg(F.array(*map(F.zeroifnull, counts.values())).alias("totals"))
     return totals.select(
         stack_rows(
-            {"table_name": name, "check_name": check, "failed_rows": F.col(check)}
-            for check in counts
+            {"table_name": name, "check_name": check, "failed_rows": F.col("totals")[position]}
+            for position, (name, check) in enumerate(counts)
         )
     )

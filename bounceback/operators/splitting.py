@@ -36,7 +36,7 @@ def stratified_split(
     test_share: float = TEST_SHARE,
     seed: int = SEED,
 ) -> DataFrame:
-    """Add ``split``, keeping the label shares. ``rows`` is read three times; ``key`` is unique."""
+    """Add ``split``, keeping the label shares. ``key`` is unique; materialize a costly input."""
 
     def borders(counts: Mapping[int, int]) -> dict[int, list[int]]:
         if 1 in counts.values():
@@ -144,17 +144,21 @@ def _deal(rows: DataFrame, key: str, stratum: Column, borders: Borders, seed: in
 
 def _locate_borders(tickets: DataFrame, borders: Borders) -> DataFrame:
     """One row per stratum and border: the bucket it falls in and its offset there."""
-    histogram = tickets.groupBy("stratum", "bucket").count().toArrow().to_pandas()
-    strata = {
-        int(value): buckets.set_index("bucket")["count"].sort_index()
-        for value, buckets in histogram.groupby("stratum")
-    }
-    located = []
-    for value, ranks in borders({value: int(n.sum()) for value, n in strata.items()}).items():
-        first_rank = strata[value].cumsum() - strata[value]
-        for border, rank in enumerate(ranks):
-            bucket = first_rank[first_rank <= rank].index[-1]
-            located.append((value, border, int(bucket), rank - int(first_rank[bucket])))
-    return small_table(
-        tickets.sparkSession, located, "stratum long, border int, bucket long, offset long"
+    counts = dict(tickets.groupBy("stratum").count().collect())
+    ranks = [
+        (stratum, border, rank)
+        for stratum, of_stratum in borders(counts).items()
+        for border, rank in enumerate(of_stratum)
+    ]
+    wanted = small_table(tickets.sparkSession, ranks, "stratum int, border int, rank long")
+    size = F.col("count")
+    first_rank = F.sum(size).over(Window.partitionBy("stratum").orderBy("bucket")) - size
+    return (
+        tickets.groupBy("stratum", "bucket")
+        .count()
+        .withColumn("first_rank", first_rank)
+        .join(wanted, "stratum")
+        .withColumn("offset", F.col("rank") - F.col("first_rank"))
+        .where(F.col("offset").between(0, size - 1))
+        .select("stratum", "bucket", "border", "offset")
     )

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from bounceback.operators import feed
+from bounceback.operators import feed, relabel
 from bounceback.operators.feed import VISIT_FIELDS
 from bounceback.sources import files
 from bounceback.sources.reports import publish
@@ -42,10 +42,10 @@ def refresh_labels_from_feed(
     """Relabel only the patients the feed touches, and list the labels that differ as a result."""
     folder = output_folder(spark, output_dir, "labels")
     encounter_store = _encounter_store(spark, data_dir, folder)
-    label_store = feed.open_label_store(encounter_store, files.join(folder, "labels"))
+    label_store = relabel.open_label_store(encounter_store, files.join(folder, "labels"))
     feed.apply_feed(encounter_store, read_table(spark, data_dir, "encounter_feed"))
-    feed.refresh_labels(label_store, encounter_store)
-    return feed.label_changes(label_store)
+    relabel.refresh_labels(label_store, encounter_store)
+    return relabel.label_changes(label_store)
 
 
 def _encounter_store(spark: SparkSession, data_dir: str, folder: str) -> KeyedTable:

@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from bounceback.operators import feed
+from bounceback.operators import feed, relabel
 from bounceback.operators.cohort import index_admissions
 from bounceback.plans import feed_sql
 from bounceback.plans.feed import ingest_encounter_feed, refresh_labels_from_feed
@@ -65,13 +65,13 @@ def test_pieces_in_any_order_end_like_the_whole_feed(spark, messy_dir, tmp_path)
     feed.apply_feed(whole, messages)
 
     pieces = feed.open_encounter_store(encounters, str(tmp_path / "pieces"))
-    labels = feed.open_label_store(pieces, str(tmp_path / "labels"))
+    labels = relabel.open_label_store(pieces, str(tmp_path / "labels"))
     number = F.col("message_id")
     feed.apply_feed(pieces, messages.where(number.between(2000, 4000)))
-    feed.refresh_labels(labels, pieces)
+    relabel.refresh_labels(labels, pieces)
     feed.apply_feed(pieces, messages.where(number > 3000))
     feed.apply_feed(pieces, messages.where(number < 2500))
-    feed.refresh_labels(labels, pieces)
+    relabel.refresh_labels(labels, pieces)
 
     assert pieces.read().columns == [*encounters.columns, "last_message_id"]
     assert_same_table(pieces.read(), whole.read())
