@@ -2,7 +2,7 @@
 
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
-from typing import TypeVar
+from typing import Any, TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
@@ -30,3 +30,8 @@ def side_by_side(
         return {item: future.result() for item, future in pending.items()}
     finally:
         pool.shutdown(cancel_futures=True)
+
+
+def together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
+    """The results of different ``actions``, run side by side."""
+    return list(side_by_side(spark, lambda action: action(), actions).values())

@@ -56,7 +56,7 @@ def fit_logistic(
 ) -> LogisticModel:
     """Minimize the balanced sum of log losses plus ``|coefficients|**2 / (2 * c)``.
 
-    The history features are nearly collinear, so L-BFGS needs hundreds of passes over the rows
+    The history features are nearly collinear, so L-BFGS needs a hundred passes or more
     where Newton's method needs under ten. MLlib's Newton solver takes full steps, though, so
     L-BFGS takes over in the rare case that it does not settle within ``newton_steps``.
     """
@@ -108,7 +108,8 @@ def _penalty_rows(spark: SparkSession, width: int, c: float) -> DataFrame:
     """The penalty as one weighted row per coefficient (a data prior; Greenland, 2007).
 
     A row with label 1/2 whose only input is ``e`` loses ``(e * b)**2 / 8`` plus a constant. The
-    Newton solver's own ``regParam`` will not do, as it is rescaled by each step's working weights.
+    Newton solver's own ``regParam`` will not do, as it is rescaled by each step's working weights;
+    its warning that the fit is unpenalized can be ignored.
     """
     inputs = (flag(F.col("id") == slot) * _PENALTY_ROW_OFFSET for slot in range(width + 1))
     return spark.range(1, width + 1, numPartitions=1).select(

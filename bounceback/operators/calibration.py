@@ -14,7 +14,7 @@ from bounceback.workspace import materialize, settle
 SCORE_BOUNDS = (0.001, 0.999)
 
 _MAX_PASSES = 100
-_STEP_TOLERANCE = 1e-6
+_STEP_TOLERANCE = 1e-8
 _LOSS_NOISE = 1e-12
 
 
@@ -53,11 +53,11 @@ def fit_recalibration(cases: DataFrame, by: Sequence[str] = BY_MODEL) -> DataFra
         )
     )
 
+    strides = [F.abs(f"step.{part}") / (1 + F.abs(f"best.{part}")) for part in ("level", "slope")]
     search = _start_search(groups.where(F.isnotnull("base_log_odds")), by)
     for _ in range(_MAX_PASSES):
         search = settle(_newton_pass(tallies, search, by))
-        stride = F.greatest(F.abs("step.level"), F.abs("step.slope"))
-        if search.where(stride > _STEP_TOLERANCE).isEmpty():
+        if search.where(F.greatest(*strides) > _STEP_TOLERANCE).isEmpty():
             break
     else:
         raise RuntimeError(f"recalibration did not converge in {_MAX_PASSES} passes")

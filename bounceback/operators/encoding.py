@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from bounceback.concurrency import together
 from bounceback.operators.cohort import filter_cohort
 from bounceback.operators.features import (
     CATEGORIES,
@@ -55,4 +56,9 @@ def label_encode(rows: DataFrame, codes: DataFrame) -> DataFrame:
 
 def numeric_table(tables: ClinicalTables) -> DataFrame:
     """The index admissions with all 17 features as numbers, ready for modelling."""
-    return label_encode(feature_table(tables), fit_codes(tables.encounters, tables.patients))
+    rows, codes = together(
+        tables.encounters.sparkSession,
+        lambda: feature_table(tables),
+        lambda: fit_codes(tables.encounters, tables.patients),
+    )
+    return label_encode(rows, codes)

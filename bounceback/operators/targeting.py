@@ -40,6 +40,7 @@ def capture_by_decile(
     inside = F.least(end, closes) - F.greatest(start, opens)
     deciles = (
         ranked.rows.withColumn("tenth", F.explode(tenths))
+        .where(inside > 0)
         .groupBy(*by, (tenth + 1).cast("int").alias("decile"))
         .agg(
             F.sum(inside).alias("cases"),

@@ -40,7 +40,7 @@ def replay_table(
     if not is_streamable:
         path = _copy_in_parts(rows, VersionedFolder(spark, parts_dir), batches)
     parts = spark.read.schema(rows.schema).parquet(path).inputFiles()
-    return read_stream(spark, path, table, math.ceil(len(parts) / batches))
+    return read_stream(spark, path, table, max(1, len(parts) // batches))
 
 
 def _copy_in_parts(rows: DataFrame, folder: VersionedFolder, batches: int) -> str:

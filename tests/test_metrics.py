@@ -2,8 +2,9 @@
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
-from bounceback.operators import bootstrap, calibration, confusion, curves
+from bounceback.operators import bootstrap, calibration, confusion, curves, targeting
 from bounceback.plans import cohort_sql, evaluation, evaluation_sql
 from bounceback.workspace import small_table
 from tests.support import (
@@ -61,6 +62,12 @@ def test_the_class_report(worked):
     }
 
 
+def test_a_few_identical_cases_fill_only_the_tenths_they_fall_in(spark, tiny_slices):
+    copies = cases_of(spark, m=[(1, 0.7)] * 4).withColumn("encounter", F.lit("e"))
+    deciles = targeting.capture_by_decile(copies).select("decile", "cases")
+    assert tuples(deciles) == [(1, 1), (3, 1), (6, 1), (8, 1)]
+
+
 def test_the_plotting_curve_lies_on_the_exact_curve(spark, messy_dir, tiny_slices):
     exact = run_sql(messy_dir, evaluation_sql.ROC_CURVE_POINTS).to_pandas()
     exact = exact.dropna(subset=["tpr", "fpr"]).sort_values(["fpr", "tpr"])
@@ -154,6 +161,14 @@ def test_recalibration_copes_with_nearly_separated_labels(spark):
     assert [fit.intercept, fit.slope] == pytest.approx(expected, abs=1e-4)
 
 
+def test_recalibration_settles_when_the_scores_barely_differ(spark):
+    low, high = 0.5, 0.5 + 1e-13
+    cases = [(0, low)] * 7 + [(1, low)] * 3 + [(0, high)] * 2 + [(1, high)] * 9
+    fit = calibration.fit_recalibration(cases_of(spark, flat=cases)).first()
+    observed = np.array([3 / 10] * 10 + [9 / 11] * 11)
+    assert fit.log_loss_after == pytest.approx(log_loss(np.array(cases)[:, 0], observed))
+
+
 @pytest.mark.parametrize(
     "job",
     [
