@@ -136,6 +136,7 @@ def _deal(rows: DataFrame, key: str, stratum: Column, borders: Borders, seed: in
         .where(F.col("seq") == F.col("offset") + 1)
     )
     part = F.lit(0)
+    # One ticket per stratum and border, however large the table.
     for opener in openers.collect():
         tied = (draw == opener.draw) & (F.col(key) >= opener.key)
         part += flag((stratum == opener.stratum) & ((draw > opener.draw) | tied))

@@ -2,7 +2,7 @@
 
 Each consumes the Parquet files that have arrived in ``landing`` since its last run on the same
 output folder. Without ``landing`` it back-fills instead, playing the table stored in ``data_dir``
-through the stream in several batches.
+through the stream in several batches; live runs can then continue from there.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -85,4 +85,4 @@ def _catch_up(job: StreamJob, data_dir: str, landing: str | None) -> DataFrame:
     if landing:
         return job.catch_up(read_stream(job.spark, landing, job.source_table))
     replay = files.join(job.folder, "replay")
-    return job.catch_up(replay_table(job.spark, data_dir, job.source_table, replay))
+    return job.backfill(replay_table(job.spark, data_dir, job.source_table, replay))

@@ -1,5 +1,6 @@
 """Reading a folder of clinical tables into typed DataFrames."""
 
+import logging
 from collections.abc import Mapping
 from typing import NamedTuple, Self
 
@@ -24,6 +25,8 @@ _FORMAT_OF_SUFFIX = {
     "json": "json",
 }
 
+_log = logging.getLogger(__name__)
+
 
 class ClinicalTables(NamedTuple):
     """The five tables that the model features are derived from."""
@@ -89,9 +92,12 @@ def _conform(stored: DataFrame, name: str, keep_extra: bool, has_missing_marks:
         column: headers.get(column) or headers.get(spec.aliases.get(column))
         for column in spec.columns
     }
-    missing = [column for column in spec.required if sources[column] is None]
+    absent = [column for column, source in sources.items() if source is None]
+    missing = [column for column in absent if column in spec.required]
     if missing:
         raise ValueError(f"table {name} lacks required columns: {', '.join(missing)}")
+    if absent:
+        _log.info("table %s has no %s; reading nulls instead", name, ", ".join(absent))
     declared = [
         _typed(sources[column], kind, name, has_missing_marks).alias(column)
         for column, kind in spec.columns.items()

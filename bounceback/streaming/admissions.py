@@ -2,6 +2,7 @@
 
 A patient's history can be of any length, so it lives in a stored table rather than in per-key
 streaming state. Each batch reruns the batch operators on the patients it touches.
+Each encounter must arrive once; corrections and repeats belong in the encounter feed.
 """
 
 from pyspark.sql import DataFrame, SparkSession

@@ -10,9 +10,17 @@ from pyspark.sql.types import StructType
 from bounceback.sources import files
 from bounceback.sources.stored import AppendTable, KeyedTable
 
+_BACKFILL_CHECKPOINT = "backfill_checkpoint"
+_BACKFILL_FINISHED = "backfill_finished"
+_LIVE_CHECKPOINT = "checkpoint"
+
+# A checkpoint is tied to one source, so the live stream counts its batches from 0 again. They are
+# stored under numbers from here on, after those of any back-fill.
+_FIRST_LIVE_BATCH = 1_000_000
+
 
 class StreamJob(ABC):
-    """A stream that keeps its checkpoint and its tables under one folder.
+    """A stream that keeps its checkpoints and its tables under one folder.
 
     Spark replays a batch that was cut short with the same rows and number, and the stored tables
     ignore a number they already hold. A restart therefore neither loses nor doubles rows. No job
@@ -37,25 +45,46 @@ class StreamJob(ABC):
     def result(self) -> DataFrame:
         """The job's table as it stands."""
 
+    def backfill(self, stream: DataFrame) -> DataFrame:
+        """Load past records before going live, or resume doing so, and return the result."""
+        if self._has(_LIVE_CHECKPOINT):
+            raise RuntimeError(f"{self.folder} is already live and cannot be back-filled")
+        self._run(stream, _BACKFILL_CHECKPOINT, first_batch=0, every=None).awaitTermination()
+        if not self._has(_BACKFILL_FINISHED):
+            files.write_text(self.spark, self._path(_BACKFILL_FINISHED), "")
+        return self.result()
+
     def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
         """Poll ``stream`` at an interval such as ``'5 minutes'``, or else only drain it."""
+        if self._has(_BACKFILL_CHECKPOINT) and not self._has(_BACKFILL_FINISHED):
+            raise RuntimeError(f"finish the back-fill of {self.folder} before going live")
+        return self._run(stream, _LIVE_CHECKPOINT, _FIRST_LIVE_BATCH, every)
+
+    def catch_up(self, stream: DataFrame) -> DataFrame:
+        """Process all that has arrived since the last run, and return the result."""
+        self.start(stream).awaitTermination()
+        return self.result()
+
+    def _run(
+        self, stream: DataFrame, checkpoint: str, first_batch: int, every: str | None
+    ) -> StreamingQuery:
         trigger = {"processingTime": every} if every else {"availableNow": True}
+        writer = self.prepare(stream).writeStream
         return (
-            self.prepare(stream)
-            .writeStream.foreachBatch(self.absorb)
-            .option("checkpointLocation", files.join(self.folder, "checkpoint"))
+            writer.foreachBatch(lambda batch, number: self.absorb(batch, first_batch + number))
+            .option("checkpointLocation", self._path(checkpoint))
             .trigger(**trigger)
             .start()
         )
 
-    def catch_up(self, stream: DataFrame) -> DataFrame:
-        """Process all that has arrived since the last run, and return the result."""
-        self.start(stream).awaitTermination()
-        return self.result()
+    def _path(self, name: str) -> str:
+        return files.join(self.folder, name)
+
+    def _has(self, name: str) -> bool:
+        return files.exists(self.spark, self._path(name))
 
     def _append_table(self, name: str, columns: str) -> AppendTable:
-        return AppendTable(self.spark, files.join(self.folder, name), StructType.fromDDL(columns))
+        return AppendTable(self.spark, self._path(name), StructType.fromDDL(columns))
 
     def _keyed_table(self, name: str, columns: str, *key: str) -> KeyedTable:
-        path = files.join(self.folder, name)
-        return KeyedTable(self.spark, path, StructType.fromDDL(columns), key)
+        return KeyedTable(self.spark, self._path(name), StructType.fromDDL(columns), key)

@@ -11,6 +11,8 @@ from bounceback.sources.versions import VersionedFolder
 FILES_PER_BATCH = 1000
 REPLAY_BATCHES = 3
 
+# By default Spark silently skips a file that is a week older than the newest one it has seen.
+_ANY_AGE = "36500d"
 _MIN_ROWS_PER_FILE = 50_000
 
 
@@ -18,7 +20,7 @@ def read_stream(
     spark: SparkSession, landing: str, table: str, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
     """The Parquet files that arrive in ``landing``, under the declared schema of ``table``."""
-    reader = spark.readStream.schema(TABLES[table].schema)
+    reader = spark.readStream.schema(TABLES[table].schema).option("maxFileAge", _ANY_AGE)
     return reader.option("maxFilesPerTrigger", files_per_batch).parquet(landing)
 
 
@@ -37,8 +39,9 @@ def replay_table(
         and len(rows.inputFiles()) >= batches
         and set(rows.dtypes) <= set(spark.read.parquet(path).dtypes)
     )
-    if not is_streamable:
-        path = _copy_in_parts(rows, VersionedFolder(spark, parts_dir), batches)
+    copy = VersionedFolder(spark, parts_dir)
+    if copy.versions() or not is_streamable:
+        path = _copy_in_parts(rows, copy, batches)
     parts = spark.read.schema(rows.schema).parquet(path).inputFiles()
     return read_stream(spark, path, table, max(1, len(parts) // batches))
 

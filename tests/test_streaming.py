@@ -1,14 +1,23 @@
 """Streaming jobs under late rows, repeated deliveries and restarts."""
 
+import os
+from datetime import datetime
+from functools import partial
+
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from bounceback.models.deployment import Scorer
+from bounceback.models.logistic import fit_logistic
+from bounceback.operators.encoding import fit_codes
+from bounceback.operators.features import describe_admissions
 from bounceback.plans import feed_sql, streams, streams_sql
 from bounceback.sources.reports import write_tables
-from bounceback.sources.tables import read_table
+from bounceback.sources.tables import read_clinical_tables, read_table
 from bounceback.streaming.feed import CurrentEncounters
 from bounceback.streaming.inputs import read_stream
+from bounceback.workspace import materialize
 from tests.samples import message, visit
 from tests.support import (
     arrow_table,
@@ -17,6 +26,7 @@ from tests.support import (
     stop_after_commit,
     stop_before_commit,
     tuples,
+    write_hospital,
 )
 
 
@@ -52,12 +62,25 @@ def test_restarts_neither_lose_nor_double_rows(spark, messy_dir, tmp_path, job,
     assert_same_table(job(spark, messy_dir, str(tmp_path)), run_sql(messy_dir, statement))
 
 
+def test_scores_of_a_hot_patient_survive_a_restart(spark, messy_dir, tmp_path, tiny_slices):
+    tables = read_clinical_tables(spark, messy_dir)
+    admissions = materialize(describe_admissions(tables))
+    scorer = Scorer.fit(admissions, fit_codes(tables.encounters, tables.patients), fit_logistic)
+    scorer.save(str(tmp_path / "model"))
+
+    with stop_before_commit("scores", batch=1), pytest.raises(StreamingQueryException):
+        streams.stream_discharge_scoring(spark, messy_dir, str(tmp_path))
+    streamed = streams.stream_discharge_scoring(spark, messy_dir, str(tmp_path))
+    expected = scorer.score(admissions.where("stop_time IS NOT NULL"))
+    assert_same_table(streamed, expected.select(*streamed.columns))
+
+
 def test_a_table_in_parts_is_replayed_in_batches_without_a_copy(spark, messy_dir, tmp_path):
     encounters = read_table(spark, messy_dir, "encounters")
     write_tables({"encounters": encounters.repartition(6)}, str(tmp_path))
     counts = streams.stream_daily_class_counts(spark, str(tmp_path), str(tmp_path / "out"))
     assert_same_table(counts, run_sql(messy_dir, streams_sql.DAILY_CLASS_COUNTS))
-    assert len(list(tmp_path.glob("out/checkpoint/commits/[0-9]*"))) == 3
+    assert len(list(tmp_path.glob("out/backfill_checkpoint/commits/[0-9]*"))) == 3
     assert not (tmp_path / "out" / "replay").exists()
 
 
@@ -74,6 +97,29 @@ def test_a_late_admission_revises_the_label_before_it(spark, landing, tmp_path):
     assert labels() == [("first", 7, 1), ("late", 1, 1)]
 
 
+def test_a_back_fill_continues_live_and_takes_files_of_any_age(spark, landing, tmp_path):
+    stored = write_hospital(tmp_path / "in", encounters=[visit("a", "p", "2020-01-01", None)])
+    run = partial(streams.stream_daily_class_counts, spark, stored, str(tmp_path / "out"))
+    run()
+    deliver(landing, "encounters", visit("b", "p", "2020-01-01", "2020-01-02"))
+    assert tuples(run(str(landing)).select("encounter_count", "open_count")) == [(2, 1)]
+
+    deliver(landing, "encounters", visit("c", "p", "2020-01-01", "2020-01-02"))
+    long_ago = datetime(2020, 1, 2).timestamp()
+    os.utime(landing / "1.parquet", (long_ago, long_ago))
+    assert tuples(run(str(landing)).select("encounter_count", "open_count")) == [(3, 1)]
+    with pytest.raises(RuntimeError, match="already live"):
+        run()
+
+
+def test_an_unfinished_back_fill_blocks_going_live(spark, messy_dir, landing, tmp_path):
+    run = partial(streams.stream_daily_class_counts, spark, messy_dir, str(tmp_path / "out"))
+    with stop_before_commit("daily_counts", batch=0), pytest.raises(StreamingQueryException):
+        run()
+    with pytest.raises(RuntimeError, match="finish the back-fill"):
+        run(str(landing))
+
+
 def test_old_and_repeated_messages_never_overwrite_or_count_twice(spark, landing, tmp_path):
     newer, older = message(5, "e", "right", None, None), message(2, "e", "wrong", None, None)
     # The broken time is made up for the test.
