@@ -1,7 +1,8 @@
 """Tokenizing texts through their distinct words, which are far fewer than their words.
 
-A text is cut before every space that follows a visible character. Byte-level BPE tokenizers never
-let a token reach across such a cut, so the ids of the pieces are exactly the ids of the text.
+A text is cut where white space follows a visible character, and where a comma or full stop follows
+a letter. The usual byte-level BPE tokenizers never let a token reach across such a cut, so the ids
+of the pieces are exactly the ids of the text.
 """
 
 import os
@@ -16,7 +17,7 @@ from bounceback.llm.ragged import cut_bytes, flat_bytes, row_sums
 
 TOKENIZER_FOLDER_VARIABLE = "TOKENIZER_DIR"
 
-_REMEMBERED_PIECES = 400_000
+_REMEMBERED_PIECES = 600_000
 _LONGEST_REMEMBERED = 48
 _PROBE = "In the  end,\u00a0 it's 12 345 of them .\n\n New \u0301line\t - été 東京 "
 
@@ -30,25 +31,30 @@ def load_tokenizer(path: str) -> Tokenizer:
     tokenizer = Tokenizer.from_str(location.read_text(encoding="utf-8"))
     tokenizer.no_truncation()
     tokenizer.no_padding()
-    pieces = cut_pieces(pa.array([_PROBE]))[0].to_pylist()
+    probe = _PROBE + " ".join(map(str, tokenizer.get_added_tokens_decoder().values()))
+    pieces = cut_pieces(pa.array([probe]))[0].to_pylist()
     by_piece = tokenizer.encode(pieces, is_pretokenized=True, add_special_tokens=False)
-    if by_piece.ids != tokenizer.encode(_PROBE, add_special_tokens=False).ids:
-        raise ValueError(f"{location} has tokens that reach across spaces, which is not supported")
+    if by_piece.ids != tokenizer.encode(probe, add_special_tokens=False).ids:
+        raise ValueError(f"{location} has tokens that reach across words, which is not supported")
     return tokenizer
 
 
 def cut_pieces(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     """All pieces, which put together are the texts again, and their number in each text."""
     content, offsets = flat_bytes(texts)
-    spaces = np.flatnonzero(content[3:] == ord(" ")) + 3
+    here = content[3:]
+    blanks = np.flatnonzero((here == ord(" ")) | ((here >= ord("\t")) & (here <= ord("\r")))) + 3
     # White space beyond ASCII has two bytes led by C2, or three led by E1, E2 or E3.
     may_follow_blank = (
-        (content[spaces - 1] <= ord(" "))
-        | (content[spaces - 2] == 0xC2)
-        | ((content[spaces - 3] >= 0xE1) & (content[spaces - 3] <= 0xE3))
+        (content[blanks - 1] <= ord(" "))
+        | (content[blanks - 2] == 0xC2)
+        | ((content[blanks - 3] >= 0xE1) & (content[blanks - 3] <= 0xE3))
     )
+    marks = np.flatnonzero((here == ord(",")) | (here == ord("."))) + 3
+    follows_letter = (content[marks - 1] >= ord("a")) & (content[marks - 1] <= ord("z"))
+
     is_cut = np.zeros(len(content) + 1, bool)
-    is_cut[offsets] = is_cut[spaces[~may_follow_blank]] = True
+    is_cut[offsets] = is_cut[blanks[~may_follow_blank]] = is_cut[marks[follows_letter]] = True
     cuts = np.flatnonzero(is_cut)
     return cut_bytes(content, cuts).view(pa.large_string()), np.diff(np.searchsorted(cuts, offsets))
 

@@ -1,5 +1,6 @@
 """Running NumPy and Arrow code on texts inside Spark tasks, in bounded memory."""
 
+import pickle
 import sys
 from collections.abc import Callable, Iterator
 from itertools import pairwise
@@ -7,8 +8,8 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import cloudpickle
-from pyspark.sql import Column
+from pyspark import Broadcast, cloudpickle
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 SLICE_BYTES = 2 * 2**20
@@ -18,6 +19,21 @@ _ROW_OVERHEAD_BYTES = 256
 cloudpickle.register_pickle_by_value(sys.modules[__package__])
 
 
+class _WithCode:
+    """Unpickles as ``value``. A broadcast on its own would name classes, not carry them."""
+
+    def __init__(self, value: object):
+        self._pickled = cloudpickle.dumps(value)
+
+    def __reduce__(self) -> tuple:
+        return pickle.loads, (self._pickled,)
+
+
+def per_worker(model: object) -> Broadcast:
+    """Broadcast a ``model`` of bounded size. A worker's copy, with any cache, outlasts a task."""
+    return SparkSession.active().sparkContext.broadcast(_WithCode(model))
+
+
 def readable_text(text: Column | str) -> Column:
     """``text`` with null as the empty text and malformed UTF-8 as replacement characters."""
     return F.coalesce(F.make_valid_utf8(text), F.lit(""))
@@ -45,11 +61,12 @@ def map_texts(
 ) -> Column:
     """The column of type ``returns`` that ``compute`` makes of slices of readable texts.
 
-    Every task works with its own copy of ``compute``, which may therefore keep a cache.
+    Every Python worker has its own copy of ``compute``, which may therefore keep a cache.
     """
+    shipped = per_worker(compute)
 
     def over_slices(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
-            yield from map(compute, bounded_slices(batch, slice_bytes))
+            yield from map(shipped.value, bounded_slices(batch, slice_bytes))
 
     return F.arrow_udf(over_slices, returns)(readable_text(text))

@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from bounceback.llm.part_files import PartWriter, read_ranges, with_file_names
 from bounceback.llm.pieces import PieceCache, load_tokenizer
 from bounceback.llm.ragged import as_lists, offsets_of
-from bounceback.llm.tasks import bounded_ranges, readable_text
+from bounceback.llm.tasks import bounded_ranges, per_worker, readable_text
 from bounceback.sources import files
 from bounceback.sources.versions import VersionedFolder
 
@@ -125,7 +125,8 @@ def write_token_store(
     spark = docs.sparkSession
     serializer = _Serializer(tokenizer_file, end_id)
     texts = docs.select(F.col("doc_id").cast("long"), readable_text("text").alias("text"))
-    samples = _Serializer(tokenizer_file, end_id).serialize(_sample(texts, sample_documents))
+    shipped = per_worker(serializer)
+    samples = serializer.serialize(_sample(texts, sample_documents))
     dictionary = _train_dictionary(samples, dictionary_bytes, level)
     manifest = {
         "dictionary_sha256": hashlib.sha256(dictionary).hexdigest(),
@@ -138,7 +139,7 @@ def write_token_store(
     with VersionedFolder(spark, folder).writing() as path:
         frames = files.uri(spark, files.join(path, "frames"))
         texts.repartitionByRange(*order).sortWithinPartitions(*order).mapInArrow(
-            lambda batches: _pack(batches, frames, serializer, dictionary, level), _INDEX
+            lambda batches: _pack(batches, frames, shipped.value, dictionary, level), _INDEX
         ).write.parquet(files.join(path, "index"))
         files.write_bytes(spark, files.join(path, "dictionary.zdict"), dictionary)
         files.write_text(spark, files.join(path, "manifest.json"), json.dumps(manifest, indent=2))
