@@ -14,6 +14,14 @@ _RECORD_TABLES = ("conditions", "medications", "procedure_records", "observation
 _PERIOD_TABLES = ("encounters", "conditions", "medications")
 _ALL_ROWS = "all_rows"
 
+# The optional columns that the checks look at.
+AUDITED_COLUMNS = {
+    "conditions": ("encounter", "stop_time"),
+    "medications": ("encounter", "start_time", "stop_time"),
+    "procedure_records": ("patient",),
+    "observations": ("patient", "encounter"),
+}
+
 
 def audit_export(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Per table and check, the ``failed_rows`` out of ``total_rows``."""
@@ -47,7 +55,8 @@ def _row_checks(name: str, table: DataFrame) -> DataFrame:
 
 
 def _repeated(name: str, table: DataFrame) -> DataFrame:
-    copies = table.groupBy(*table.columns).count()
+    cells = [f"cell_{position}" for position in range(len(table.columns))]
+    copies = table.toDF(*cells).groupBy(*cells).count()
     return _findings(copies, {(name, "repeated_row"): F.sum(F.col("count") - 1)})
 
 
@@ -69,7 +78,8 @@ def _dangling(children: Mapping[str, DataFrame], link: str, parent: DataFrame) -
 
 def _before_birth(encounters: DataFrame, patients: DataFrame) -> DataFrame:
     births = patients.select(F.col("id").alias("patient"), "birthdate")
-    early = lookup(encounters, births, "patient").where(F.col("start_time") < F.col("birthdate"))
+    starts = encounters.select("patient", "start_time")
+    early = lookup(starts, births, "patient").where(F.col("start_time") < F.col("birthdate"))
     return _findings(early, {("encounters", "start_before_birth"): F.count("*")})
 
 

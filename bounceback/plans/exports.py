@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from bounceback.functions.times import elapsed_hours
 from bounceback.operators import profiling
 from bounceback.operators.cohort import index_admissions
-from bounceback.operators.integrity import audit_export
+from bounceback.operators.integrity import AUDITED_COLUMNS, audit_export
 from bounceback.sources.reports import publish
 from bounceback.sources.tables import read_export, read_table
 from bounceback.workspace import output_folder
@@ -17,7 +17,8 @@ def load_clinical_export(
 ) -> DataFrame:
     """Convert the six tables of a CSV export to typed Parquet, and profile what was stored."""
     folder = output_folder(spark, output_dir, "clinical-tables")
-    return profiling.profile_columns(publish(read_export(spark, data_dir), folder))
+    export = read_export(spark, data_dir, keep_extra=True)
+    return profiling.profile_columns(publish(export, folder))
 
 
 def export_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -27,7 +28,7 @@ def export_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def export_integrity_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count dangling keys, missing or impossible times and repeated rows in an export."""
-    return audit_export(read_export(spark, data_dir))
+    return audit_export(read_export(spark, data_dir, AUDITED_COLUMNS, keep_extra=True))
 
 
 def approx_distinct_patients(spark: SparkSession, data_dir: str) -> DataFrame:

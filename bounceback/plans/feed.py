@@ -29,7 +29,8 @@ def upsert_encounter_feed(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Merge the feed into a stored copy of the encounters, and say what became of each visit."""
-    store = _encounter_store(spark, data_dir, output_folder(spark, output_dir, "encounters"))
+    folder = output_folder(spark, output_dir, "encounters")
+    store = _encounter_store(spark, data_dir, folder, "organization")
     feed.apply_feed(store, read_table(spark, data_dir, "encounter_feed"))
     return feed.merge_results(store).select(
         "id", *VISIT_FIELDS, "organization", "last_message_id", "merge_result"
@@ -48,6 +49,6 @@ def refresh_labels_from_feed(
     return relabel.label_changes(label_store)
 
 
-def _encounter_store(spark: SparkSession, data_dir: str, folder: str) -> KeyedTable:
-    encounters = read_table(spark, data_dir, "encounters", keep_extra=True)
+def _encounter_store(spark: SparkSession, data_dir: str, folder: str, *needs: str) -> KeyedTable:
+    encounters = read_table(spark, data_dir, "encounters", needs, keep_extra=True)
     return feed.open_encounter_store(encounters, files.join(folder, "encounters"))

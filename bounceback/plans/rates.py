@@ -38,7 +38,7 @@ def readmission_rate_by_condition(spark: SparkSession, data_dir: str) -> DataFra
 def organization_observed_expected(spark: SparkSession, data_dir: str) -> DataFrame:
     """Set each hospital's readmissions against those its case mix would lead one to expect."""
     return rates.observed_and_expected(
-        read_table(spark, data_dir, "encounters"),
+        read_table(spark, data_dir, "encounters", needs=["organization"]),
         read_table(spark, data_dir, "patients"),
         read_table(spark, data_dir, "conditions"),
     )

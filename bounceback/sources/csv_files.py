@@ -1,78 +1,22 @@
-"""Reading headered CSV in parallel, however large a file is.
+"""Reading headered CSV. A file means the same whatever its size.
 
-Spark gives a whole file to one task once quoted fields may hold line breaks. That is fine for a
-table delivered in parts, but not for one huge file, which is therefore divided here.
+Quoted cells may hold line breaks, so each file goes to one task, and a table delivered in parts is
+read in parallel. Whoever knows that every record is one line can say so in the session's settings,
+and Spark then also divides single files among tasks.
 """
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from bounceback.functions.integers import flag
-from bounceback.operators.ordered import OrderedGroups
-from bounceback.operators.scans import running_sum
 from bounceback.sources.formats import READ_OPTIONS
-from bounceback.workspace import materialize
 
-WHOLE_FILE_BYTES_SETTING = "spark.bounceback.csvWholeFileBytes"
-DEFAULT_WHOLE_FILE_BYTES = 512 * 2**20
+SINGLE_LINE_SETTING = "spark.bounceback.csvSingleLineRecords"
 
 
 def read_csv(spark: SparkSession, path: str) -> DataFrame:
     """The cells of a file, or of a folder of parts, as text columns named by the header."""
-    options = READ_OPTIONS["csv"]
+    reader = spark.read.options(**READ_OPTIONS["csv"])
+    if spark.conf.get(SINGLE_LINE_SETTING, "false").lower() == "true":
+        return reader.csv(path, multiLine=False)
     header = spark.read.text(path, lineSep="\n").first()
     # Left to detect Windows line ends itself, Spark would also rewrite those inside quotes.
-    line_end = "\r\n" if header and header.value.endswith("\r") else None
-    by_file = spark.read.options(**options).csv(path, lineSep=line_end)
-
-    limit = int(spark.conf.get(WHOLE_FILE_BYTES_SETTING, str(DEFAULT_WHOLE_FILE_BYTES)))
-    if spark.read.format("binaryFile").load(path).where(F.col("length") > limit).isEmpty():
-        return by_file
-    if _lines(spark, path, line_end=None).where("toggles").isEmpty():
-        return spark.read.options(**options).csv(path, multiLine=False)
-    return materialize(_parse(_records(spark, path), header.value, by_file.schema))
-
-
-def _lines(spark: SparkSession, path: str, line_end: str | None) -> DataFrame:
-    """Each line, with its position and whether it ``toggles`` a quoted field open or shut."""
-    return spark.read.text(path, lineSep=line_end).select(
-        F.xxhash64("_metadata.file_path").alias("file"),
-        F.col("_metadata.file_block_start").alias("block"),
-        F.monotonically_increasing_id().alias("line"),
-        (F.regexp_count("value", F.lit('"')) % 2 == 1).alias("toggles"),
-        "value",
-    )
-
-
-def _records(spark: SparkSession, path: str) -> DataFrame:
-    """Each file's records, numbered from 1. A line continues a record while a quote is open."""
-    toggles = F.col("toggles")
-    starts_record = (F.col("toggled") - flag(toggles)) % 2 == 0
-    numbered = (
-        OrderedGroups.of(materialize(_lines(spark, path, "\n")), ["file"], ["block", "line"])
-        .scan(toggled=running_sum(flag(toggles)))
-        .scan(record=running_sum(flag(starts_record)))
-        .rows
-    )
-    is_whole = starts_record & ~toggles
-    pieces = F.sort_array(F.collect_list(F.struct("block", "line", "value")))["value"]
-    rejoined = (
-        numbered.where(~is_whole)
-        .groupBy("file", "record")
-        .agg(F.array_join(pieces, "\n").alias("value"))
-    )
-    return numbered.where(is_whole).select(*rejoined.columns).unionByName(rejoined)
-
-
-def _parse(records: DataFrame, header: str, schema: StructType) -> DataFrame:
-    """Split records into cells, and check that each file begins with ``header``."""
-    text = F.nullif(F.regexp_replace("value", r"\r\z", ""), F.lit(""))
-    cells = F.from_csv(text, schema.toDDL(), READ_OPTIONS["csv"])
-    complaint = F.concat(F.lit("CSV header does not conform to that of the other parts: "), text)
-    is_data = (
-        F.when(F.col("record") > 1, text.isNotNull())
-        .when(F.col("value") == header, False)
-        .otherwise(F.raise_error(complaint))
-    )
-    return records.where(is_data).select(F.inline_outer(F.array(cells)))
+    return reader.csv(path, lineSep="\r\n" if header and header.value.endswith("\r") else None)

@@ -1,5 +1,6 @@
 """Small file operations through Hadoop, so that any path Spark can read works here too."""
 
+import re
 import uuid
 
 from py4j.java_gateway import JavaObject
@@ -11,6 +12,11 @@ def join(folder: str, *names: str) -> str:
     return "/".join([folder.rstrip("/"), *names])
 
 
+def as_pattern(path: str) -> str:
+    """The pattern that matches only ``path``, as Spark's readers take every path for a pattern."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at ``path``."""
     system, location = _locate(spark, path)

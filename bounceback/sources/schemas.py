@@ -24,7 +24,7 @@ class TableSpec:
 
     Attributes:
         columns: every column that is loaded, with its type.
-        required: the columns an input must have; the others load as nulls when absent.
+        required: the columns every input must have. A job names any others that it needs.
         aliases: a second accepted header for a column. Headers match in any case.
         other_names: further accepted file names for the table.
     """
@@ -136,7 +136,15 @@ TABLES = {
             "start_text": TEXT,
             "stop_text": TEXT,
         },
-        required=("message_id", "id", "patient", "encounterclass", "start_text", "stop_text"),
+        required=(
+            "message_id",
+            "sent_at",
+            "id",
+            "patient",
+            "encounterclass",
+            "start_text",
+            "stop_text",
+        ),
     ),
 }
 

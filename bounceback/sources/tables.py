@@ -1,7 +1,8 @@
 """Reading a folder of clinical tables into typed DataFrames."""
 
-import logging
-from collections.abc import Mapping
+from collections import defaultdict
+from collections.abc import Mapping, Sequence
+from functools import partial, reduce
 from typing import NamedTuple, Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -25,7 +26,8 @@ _FORMAT_OF_SUFFIX = {
     "json": "json",
 }
 
-_log = logging.getLogger(__name__)
+# By table, the optional columns that a job cannot do without.
+Needs = Mapping[str, Sequence[str]] | None
 
 
 class ClinicalTables(NamedTuple):
@@ -39,8 +41,8 @@ class ClinicalTables(NamedTuple):
 
     @classmethod
     def among(cls, tables: Mapping[str, DataFrame]) -> Self:
-        """Pick the five out of a whole export."""
-        return cls(*(tables[name] for name in cls._fields))
+        """Pick the five out of a whole export, leaving out any undeclared columns."""
+        return cls(*(conform(tables[name], name) for name in cls._fields))
 
 
 def find_table(spark: SparkSession, folder: str, name: str) -> tuple[str, str]:
@@ -60,62 +62,99 @@ def find_table(spark: SparkSession, folder: str, name: str) -> tuple[str, str]:
     raise FileNotFoundError(f"table {name} is missing from {folder}: expected one of {expected}")
 
 
-def read_table(spark: SparkSession, folder: str, name: str, keep_extra: bool = False) -> DataFrame:
+def read_table(
+    spark: SparkSession,
+    folder: str,
+    name: str,
+    needs: Sequence[str] = (),
+    keep_extra: bool = False,
+) -> DataFrame:
     """One table with its declared columns and types, whatever its format and column order.
 
-    Other columns are left out unless ``keep_extra`` is set. A missing table or required column
-    raises at once, and a malformed time or number fails the job that reads it. In CSV, missing
+    A missing table, required column or optional column that the caller ``needs`` raises at once.
+    Absent optional columns are left out, never made up, and so are undeclared ones unless
+    ``keep_extra`` is set. A malformed time or number fails the job that reads it. In CSV, missing
     marks such as ``NA`` become null.
     """
     path, file_format = find_table(spark, folder, name)
     if file_format == "csv":
-        return _conform(read_csv(spark, path), name, keep_extra, has_missing_marks=True)
-    stored = spark.read.load(path, file_format, **READ_OPTIONS[file_format])
-    return _conform(stored, name, keep_extra, has_missing_marks=False)
-
-
-def read_clinical_tables(spark: SparkSession, folder: str) -> ClinicalTables:
+        cells = read_csv(spark, path)
+        stored = cells.select([null_if_missing(_column(it)).alias(it) for it in cells.columns])
+    else:
+        stored = spark.read.load(path, file_format, **READ_OPTIONS[file_format])
+    return conform(stored, name, needs, keep_extra)
+
+
+def read_parts(
+    spark: SparkSession, folder: str, paths: Sequence[str], name: str, needs: Sequence[str] = ()
+) -> DataFrame:
+    """Some Parquet files under ``folder`` as one table; the columns of each are checked apart."""
+
+    def load(*some: str) -> DataFrame:
+        return spark.read.option("basePath", folder).parquet(*map(files.as_pattern, some))
+
+    alike = defaultdict(list)
+    for path, part in side_by_side(spark, load, paths).items():
+        alike[part.schema.json()].append((path, part))
+    tables = []
+    for (first, part), *others in alike.values():
+        stored = load(first, *(path for path, _ in others)) if others else part
+        try:
+            tables.append(conform(stored, name, needs))
+        except ValueError as error:
+            raise ValueError(f"{first}: {error}") from None
+    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), tables)
+
+
+def read_clinical_tables(spark: SparkSession, folder: str, needs: Needs = None) -> ClinicalTables:
     """The inputs of the model features."""
-    return ClinicalTables(**_read_all(spark, folder, ClinicalTables._fields))
+    return ClinicalTables(**_read_all(spark, folder, ClinicalTables._fields, needs))
 
 
-def read_export(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
+def read_export(
+    spark: SparkSession, folder: str, needs: Needs = None, keep_extra: bool = False
+) -> dict[str, DataFrame]:
     """All six tables of a clinical export, by name."""
-    return _read_all(spark, folder, EXPORT_TABLES)
+    return _read_all(spark, folder, EXPORT_TABLES, needs, keep_extra)
 
 
-def _conform(stored: DataFrame, name: str, keep_extra: bool, has_missing_marks: bool) -> DataFrame:
+def conform(
+    stored: DataFrame, name: str, needs: Sequence[str] = (), keep_extra: bool = False
+) -> DataFrame:
     """Pick a table's declared columns out of ``stored`` by header, and give them their types."""
     spec = TABLES[name]
     headers = {field.name.lower(): field for field in stored.schema}
     sources = {
-        column: headers.get(column) or headers.get(spec.aliases.get(column))
+        column: source
         for column in spec.columns
+        if (source := headers.get(column) or headers.get(spec.aliases.get(column)))
     }
-    absent = [column for column, source in sources.items() if source is None]
-    missing = [column for column in absent if column in spec.required]
+    missing = [column for column in (*spec.required, *needs) if column not in sources]
     if missing:
         raise ValueError(f"table {name} lacks required columns: {', '.join(missing)}")
-    if absent:
-        _log.info("table %s has no %s; reading nulls instead", name, ", ".join(absent))
     declared = [
-        _typed(sources[column], kind, name, has_missing_marks).alias(column)
-        for column, kind in spec.columns.items()
+        _typed(source, spec.columns[column], name).alias(column)
+        for column, source in sources.items()
     ]
-    extra = [f"`{field.name}`" for field in stored.schema if field not in sources.values()]
+    extra = [_column(field.name) for field in stored.schema if field not in sources.values()]
     return stored.select(declared + extra if keep_extra else declared)
 
 
-def _read_all(spark: SparkSession, folder: str, names: tuple[str, ...]) -> dict[str, DataFrame]:
-    return side_by_side(spark, lambda name: read_table(spark, folder, name), names)
+def _read_all(
+    spark: SparkSession, folder: str, names: Sequence[str], needs: Needs, keep_extra: bool = False
+) -> dict[str, DataFrame]:
+    def read(name: str) -> DataFrame:
+        return read_table(spark, folder, name, (needs or {}).get(name, ()), keep_extra)
+
+    return side_by_side(spark, read, names)
+
+
+def _column(header: str) -> Column:
+    return F.col("`" + header.replace("`", "``") + "`")
 
 
-def _typed(
-    source: StructField | None, kind: DataType, table: str, has_missing_marks: bool
-) -> Column:
-    if source is None:
-        return F.lit(None).cast(kind)
-    cell = null_if_missing(F.col(source.name)) if has_missing_marks else F.col(source.name)
+def _typed(source: StructField, kind: DataType, table: str) -> Column:
+    cell = _column(source.name)
     if source.dataType == kind:
         return cell
     if (source.dataType, kind) == (TimestampType(), TIME):

@@ -32,6 +32,21 @@ def settings(spark, values):
                 spark.conf.set(key, value)
 
 
+def rows_read(spark, action):
+    """The rows that tasks read from files during ``action``, by Spark's own stage metrics."""
+    context = spark.sparkContext._jsc.sc()
+    store, tracker = context.statusStore(), spark.sparkContext.statusTracker()
+
+    def next_stage():
+        spark.range(1).collect()
+        context.listenerBus().waitUntilEmpty()
+        return max(tracker.getJobInfo(max(tracker.getJobIdsForGroup())).stageIds)
+
+    first = next_stage() + 1
+    action()
+    return sum(store.lastStageAttempt(stage).inputRecords() for stage in range(first, next_stage()))
+
+
 class Stopped(Exception):
     """Stands for a run that was killed."""
 
@@ -76,9 +91,9 @@ def write_hospital(folder, **tables):
     return str(folder)
 
 
-def run_sql(data_dir, statement):
+def run_sql(data_dir, statement, also=()):
     with duckdb.connect() as database:
-        for name in TABLES:
+        for name in (*TABLES, *also):
             database.read_parquet(str(Path(data_dir, f"{name}.parquet"))).create_view(name)
         return database.sql(statement).to_arrow_table()
 

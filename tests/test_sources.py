@@ -10,7 +10,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from bounceback.plans.exports import load_clinical_export
-from bounceback.sources.csv_files import WHOLE_FILE_BYTES_SETTING
+from bounceback.sources.csv_files import SINGLE_LINE_SETTING
 from bounceback.sources.formats import FORMATS
 from bounceback.sources.reports import publish, read_published, write_tables
 from bounceback.sources.tables import read_table
@@ -68,16 +68,15 @@ def awkward(spark):
 
 
 @pytest.fixture
-def huge_files(spark, tiny_slices):
-    """Makes a few kilobytes of CSV count as too much for one task."""
-    limits = {WHOLE_FILE_BYTES_SETTING: "1", "spark.sql.files.maxPartitionBytes": "4k"}
-    with settings(spark, limits):
+def huge_files(spark):
+    """Makes a few kilobytes of CSV as many blocks as a huge file has."""
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "4k"}):
         yield
 
 
-@pytest.fixture(params=["whole", "divided"])
+@pytest.fixture(params=["one_block", "many_blocks"])
 def any_file_size(request):
-    if request.param == "divided":
+    if request.param == "many_blocks":
         request.getfixturevalue("huge_files")
 
 
@@ -90,9 +89,10 @@ def test_every_format_returns_what_was_written(spark, awkward, tmp_path, file_fo
 
 def test_columns_are_found_by_header_in_any_order_and_case(spark, export):
     encounters = read_table(spark, str(export), "encounters")
-    assert tuples(encounters.select("id", "start_time", "stop_time", "organization")) == [
-        ("e1", datetime(2020, 3, 7, 8), datetime(2020, 3, 8, 2, 30), None),
-        ("e2", datetime(2020, 4, 1), None, None),
+    assert encounters.columns == ["id", "patient", "encounterclass", "start_time", "stop_time"]
+    assert tuples(encounters.select("id", "start_time", "stop_time")) == [
+        ("e1", datetime(2020, 3, 7, 8), datetime(2020, 3, 8, 2, 30)),
+        ("e2", datetime(2020, 4, 1), None),
     ]
 
 
@@ -110,7 +110,9 @@ def test_loading_stores_typed_tables_and_profiles_them(spark, export, tmp_path):
     assert profile["encounters", "encounterclass"] == (2, 0, 2, 18, None, None)
     assert profile["medications", "patient"] == (2, 0, 1, 4, None, None)
     assert profile["procedure_records", "encounter"] == (0, 0, 0, 0, None, None)
-    assert profile["observations", "observed_at"] == (2, 2, 0, None, None, None)
+    assert profile["observations", "UNUSED"] == (2, 0, 2, 2, None, None)
+    with pytest.raises(ValueError, match="observations lacks required columns: observed_at"):
+        read_table(spark, loaded, "observations", needs=["observed_at"])
     assert read_table(spark, loaded, "conditions").first().description == 'Stroke, "old"\nnote'
 
 
@@ -166,9 +168,20 @@ def test_random_cells_from_another_csv_writer_survive(spark, tmp_path, any_file_
     assert tuples(loaded) == sorted(rows)
 
 
-def test_a_huge_file_is_read_by_many_tasks(spark, tmp_path, huge_files):
+@pytest.mark.parametrize("single_line", ["false", "true"])
+def test_a_quote_inside_an_unquoted_cell_loses_no_row(spark, tmp_path, any_file_size, single_line):
+    rows = [("p1", "a"), ('p"2', "b"), *((f"p{n}", "c") for n in range(3, 1000))]
+    rows[500] = ("p501", 'gauze 4" roll')
+    lines = ["patient,description", *map(",".join, rows)]
+    (tmp_path / "medications.csv").write_text("\n".join(lines))
+    with settings(spark, {SINGLE_LINE_SETTING: single_line}):
+        assert tuples(read_table(spark, str(tmp_path), "medications")) == sorted(rows)
+
+
+def test_a_huge_file_of_single_lines_is_read_by_many_tasks_on_request(spark, tmp_path, huge_files):
     (tmp_path / "medications.csv").write_text("patient\n" + '"p,1"\n' * 5000)
-    medications = read_table(spark, str(tmp_path), "medications").where("patient = 'p,1'")
+    with settings(spark, {SINGLE_LINE_SETTING: "true"}):
+        medications = read_table(spark, str(tmp_path), "medications").where("patient = 'p,1'")
     per_task = tuples(medications.groupBy(F.spark_partition_id()).count())
     assert len(per_task) > 1 and sum(count for _, count in per_task) == 5000
 
