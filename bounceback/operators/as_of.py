@@ -2,7 +2,7 @@
 
 Joining admissions to a patient's records pairs every one with every other. Instead both are laid
 on one timeline per patient, and each admission reads off a running total as it passes.
-All operators here take admissions and return them with ``is_last`` and the new columns.
+The operators that take admissions return them with ``is_last`` and the new columns.
 """
 
 from collections.abc import Sequence
@@ -10,18 +10,26 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from bounceback.functions.clinical import polypharmacy_flag
+from bounceback.functions.clinical import READMISSION_WINDOW_DAYS, polypharmacy_flag
 from bounceback.functions.integers import flag
 from bounceback.functions.rows import stack_rows
 from bounceback.functions.text import plain_decimal
-from bounceback.functions.times import epoch_micros, epoch_micros_nulls_last
+from bounceback.functions.times import (
+    epoch_micros,
+    epoch_micros_nulls_last,
+    shift_days,
+    whole_days,
+)
 from bounceback.operators import scans
-from bounceback.operators.cohort import MOMENT
+from bounceback.operators.cohort import MOMENT, labelled_timelines
 from bounceback.operators.ordered import OrderedGroups, TieMerges
 from bounceback.workspace import materialize
 
 DISCHARGE_OBSERVATIONS = ("systolic", "glucose", "creatinine")
 
+# The encounter classes that count as care after a discharge, matched exactly.
+FOLLOW_UP_CLASSES = ("ambulatory", "outpatient", "wellness", "home", "virtual")
+
 
 def totals_at_admission(
     admissions: DataFrame, conditions: DataFrame, medications: DataFrame
@@ -102,6 +110,47 @@ def readings_at_discharge(
     )
 
 
+def visits_after_discharge(
+    encounters: DataFrame,
+    classes: Sequence[str] = FOLLOW_UP_CLASSES,
+    window: int = READMISSION_WINDOW_DAYS,
+) -> DataFrame:
+    """The number, and the first, of the visits from each discharge until the next admission.
+
+    Only visits up to ``window`` whole days after the discharge count. The timeline runs backwards,
+    and both ends of an admission's span read off the visits that start there or later.
+    """
+    stop = F.col("stop_time")
+    end = F.greatest(stop, F.least(shift_days(stop, window + 1), "next_admission"))
+    borders = stack_rows([{"time": stop, "sign": 1}, {"time": end, "sign": -1}])
+    discharges = labelled_timelines(encounters).rows.where(stop.isNotNull())
+    visits = encounters.where(F.col("encounterclass").isin(*classes)).select(
+        "patient", "id", F.col("start_time").alias("time")
+    )
+    timeline = (
+        discharges.select("patient", "id", "next_admission", borders)
+        .unionByName(visits.dropna(subset=["patient", "time"]), allowMissingColumns=True)
+        .withColumn("backwards", -epoch_micros(F.col("time")))
+    )
+
+    # Visits have no sign, so they sort before a border of the same instant and count for it.
+    is_visit = F.isnull("sign")
+    passed = OrderedGroups.of(materialize(timeline), ["patient"], ["backwards", "sign", "id"]).scan(
+        later=scans.running_sum(flag(is_visit)),
+        soonest=scans.preceding_min(F.when(is_visit, F.struct("time", "id"))),
+    )
+    spans = passed.rows.where(~is_visit).groupBy("id", "patient", "next_admission")
+    counted = spans.agg(
+        F.sum(F.col("sign") * F.col("later")).alias("visit_count"),
+        F.min("soonest").alias("soonest"),
+        F.min("time").alias("discharged"),
+    )
+    first = F.when(F.col("visit_count") > 0, F.col("soonest"))
+    waited = whole_days(F.col("discharged"), first["time"])
+    found = counted.withColumns({"first_visit_id": first["id"], "days_to_first_visit": waited})
+    return found.drop("soonest", "discharged")
+
+
 def _read_off(
     admissions: DataFrame, at: str, events: DataFrame, merge_ties: TieMerges, **running: scans.Scan
 ) -> DataFrame:
@@ -116,7 +165,8 @@ def _read_off(
     )
     timeline = probes.unionByName(events.where(F.isnotnull("patient")), allowMissingColumns=True)
     return (
-        OrderedGroups.of(timeline, ["patient"], [MOMENT, "id"], merge_ties)
+        OrderedGroups.of_costly(timeline, ["patient"], [MOMENT, "id"])
+        .cut(merge_ties)
         .scan(last_turn=scans.group_max("turn"), **running)
         .rows.where(F.col("id").isNotNull())
         .withColumn("is_last", F.col("id") == F.col("last_turn")["id"])
@@ -140,7 +190,8 @@ def _drug_count_changes(medications: DataFrame) -> DataFrame:
     courses = F.col("courses")
     change = flag(courses > 0) - flag(courses - F.col("step") > 0)
     return (
-        OrderedGroups.of(edges, ["patient", "code"], [MOMENT], merge_ties={"step": F.sum})
+        OrderedGroups.of_costly(edges, ["patient", "code"], [MOMENT])
+        .cut(merge_ties={"step": F.sum})
         .scan(courses=scans.running_sum("step"))
         .rows.select("patient", MOMENT, change.alias("change"))
         .where(F.col("change") != 0)

@@ -13,7 +13,7 @@ from bounceback.functions.clinical import READMISSION_WINDOW_DAYS, readmission_f
 from bounceback.functions.rows import stack_rows
 from bounceback.functions.times import epoch_micros_nulls_last, whole_days
 from bounceback.operators.ordered import OrderedGroups
-from bounceback.operators.scans import next_row
+from bounceback.operators.scans import Scan, next_row
 
 # The encounter classes that count as a hospital admission, matched exactly.
 ADMISSION_CLASSES = ("inpatient", "emergency")
@@ -32,24 +32,34 @@ def filter_cohort(encounters: DataFrame, classes: Sequence[str] = ADMISSION_CLAS
     return encounters.where(has_admission_class(classes) & F.col("patient").isNotNull())
 
 
+def admissions_among(encounters: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
+    """The admissions with just their ids, class and times, and the columns to ``carry`` along."""
+    columns = ("id", "patient", "encounterclass", "start_time", "stop_time", *carry)
+    return filter_cohort(encounters).select(*columns)
+
+
 def patient_timelines(admissions: DataFrame) -> OrderedGroups:
     """Each patient's admissions by start, undated ones last, ties by id."""
     placed = admissions.withColumn(MOMENT, epoch_micros_nulls_last(F.col("start_time")))
-    return OrderedGroups.of(placed, ["patient"], [MOMENT, "id"])
+    return OrderedGroups.of_costly(placed, ["patient"], [MOMENT, "id"])
 
 
 def with_next_admission(
-    timelines: OrderedGroups, window: int = READMISSION_WINDOW_DAYS, also: Sequence[str] = ()
+    timelines: OrderedGroups,
+    window: int = READMISSION_WINDOW_DAYS,
+    also: Sequence[str] = (),
+    **other_scans: Scan,
 ) -> OrderedGroups:
     """Add ``next_id``, ``next_admission``, ``is_last``, ``days_to_next`` and the label.
 
     Only the very next admission counts: if it overlaps or follows within a day, the label is 0
     even when a later one falls inside the window. The label keeps its name for any ``window``.
-    Each column in ``also`` is fetched from the next admission too, as ``next_<name>``.
+    Each column in ``also`` is fetched from the next admission too, as ``next_<name>``, and
+    ``other_scans`` are computed in the same pass.
     """
     following = F.col("_next")
     return (
-        timelines.scan(_next=next_row("id", "start_time", *also))
+        timelines.scan(_next=next_row("id", "start_time", *also), **other_scans)
         .with_columns(
             next_id=following["id"],
             next_admission=following["start_time"],
@@ -62,10 +72,10 @@ def with_next_admission(
 
 
 def labelled_timelines(
-    encounters: DataFrame, window: int = READMISSION_WINDOW_DAYS
+    encounters: DataFrame, window: int = READMISSION_WINDOW_DAYS, carry: Sequence[str] = ()
 ) -> OrderedGroups:
     """Every admission among ``encounters``, last ones included, with its outcome."""
-    return with_next_admission(patient_timelines(filter_cohort(encounters)), window)
+    return with_next_admission(patient_timelines(admissions_among(encounters, carry)), window)
 
 
 def drop_last_admission(admissions: DataFrame) -> DataFrame:
@@ -77,9 +87,12 @@ def drop_last_admission(admissions: DataFrame) -> DataFrame:
     return admissions.where(~F.col("is_last")).drop("is_last")
 
 
-def index_admissions(encounters: DataFrame, window: int = READMISSION_WINDOW_DAYS) -> DataFrame:
-    """The labelled index admissions, with all columns of ``encounters``."""
-    return drop_last_admission(labelled_timelines(encounters, window).rows).drop(MOMENT, "_next")
+def index_admissions(
+    encounters: DataFrame, window: int = READMISSION_WINDOW_DAYS, carry: Sequence[str] = ()
+) -> DataFrame:
+    """The labelled index admissions, with the columns of ``admissions_among``."""
+    labelled = labelled_timelines(encounters, window, carry).rows
+    return drop_last_admission(labelled).drop(MOMENT, "_next")
 
 
 def attrition(encounters: DataFrame) -> DataFrame:

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bounceback.concurrency import together
+from bounceback.functions.clinical import READMISSION_WINDOW_DAYS
 from bounceback.operators.cohort import filter_cohort
 from bounceback.operators.features import (
     CATEGORIES,
@@ -54,11 +55,11 @@ def label_encode(rows: DataFrame, codes: DataFrame) -> DataFrame:
     return encoded.select(*rows.columns)
 
 
-def numeric_table(tables: ClinicalTables) -> DataFrame:
+def numeric_table(tables: ClinicalTables, window: int = READMISSION_WINDOW_DAYS) -> DataFrame:
     """The index admissions with all 17 features as numbers, ready for modelling."""
     rows, codes = together(
         tables.encounters.sparkSession,
-        lambda: feature_table(tables),
+        lambda: feature_table(tables, window),
         lambda: fit_codes(tables.encounters, tables.patients),
     )
     return label_encode(rows, codes)

@@ -10,9 +10,11 @@ from bounceback.functions.times import shift_days, wall_clock, whole_days
 from bounceback.operators import scans
 from bounceback.operators.cohort import (
     LABEL,
+    admissions_among,
     filter_cohort,
     labelled_timelines,
     patient_timelines,
+    with_next_admission,
 )
 
 
@@ -106,9 +108,9 @@ def find_chains(encounters: DataFrame, window: int = READMISSION_WINDOW_DAYS) ->
     Only the two ends of a chain are kept, and these are neighbours once its middle is gone.
     """
     days_since_previous = whole_days(F.col("previous")["stop_time"], F.col("start_time"))
+    looking_back = {"seq": scans.row_number(), "previous": scans.previous_row("stop_time")}
     ends = (
-        labelled_timelines(encounters, window)
-        .scan(seq=scans.row_number(), previous=scans.previous_row("stop_time"))
+        with_next_admission(patient_timelines(admissions_among(encounters)), window, **looking_back)
         .where(F.col(LABEL) != readmission_flag(days_since_previous, window))
         .scan(far_end=scans.next_row("id", "start_time", "seq"))
     )

@@ -10,10 +10,16 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from bounceback.functions.clinical import age_in_years, polypharmacy_flag, weekend_flag
+from bounceback.functions.clinical import (
+    READMISSION_WINDOW_DAYS,
+    age_in_years,
+    polypharmacy_flag,
+    weekend_flag,
+)
 from bounceback.functions.times import MICROS_PER_DAY, wall_clock, whole_days
 from bounceback.operators.cohort import (
     LABEL,
+    admissions_among,
     drop_last_admission,
     filter_cohort,
     patient_timelines,
@@ -122,28 +128,28 @@ def complete_features(admissions: DataFrame, procedures: DataFrame) -> DataFrame
     return fill_zero(derived.join(procedures, "id", "left"))
 
 
-def describe_admissions(tables: ClinicalTables) -> DataFrame:
+def describe_admissions(tables: ClinicalTables, window: int = READMISSION_WINDOW_DAYS) -> DataFrame:
     """Every admission, last ones included, with its features and label.
 
     ``total_conditions``, ``total_medications`` and ``polypharmacy`` count the patient's whole
     record, later entries too, so models built on them flatter their own foresight.
     ``bounceback.operators.as_of.totals_at_admission`` gives the counts as they then stood.
     """
-    timelines = patient_timelines(filter_cohort(tables.encounters))
+    timelines = patient_timelines(admissions_among(tables.encounters))
     admissions = (
-        with_next_admission(with_prior_admissions(timelines))
+        with_next_admission(with_prior_admissions(timelines), window)
         .attach(project_demographics(tables.patients))
         .attach(condition_history(tables.conditions))
         .attach(medication_counts(tables.medications))
     )
     return complete_features(admissions.rows, procedure_counts(tables.procedure_records)).select(
-        "id", "patient", "start_time", "stop_time", "is_last", *FEATURES, LABEL
+        "id", "patient", "start_time", "stop_time", "days_to_next", "is_last", *FEATURES, LABEL
     )
 
 
-def feature_table(tables: ClinicalTables) -> DataFrame:
+def feature_table(tables: ClinicalTables, window: int = READMISSION_WINDOW_DAYS) -> DataFrame:
     """The index admissions with their features and label; categories are still text."""
-    return drop_last_admission(describe_admissions(tables))
+    return drop_last_admission(describe_admissions(tables, window))
 
 
 def summarize_patients(

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from bounceback.operators.scans import Scan
-from bounceback.operators.skew import SLICE, Cuts, HotGroups
+from bounceback.operators.skew import HOT, SLICE, Cuts, HotGroups
 
 TieMerges = Mapping[str, Callable[[str], Column]]
 
@@ -26,7 +26,8 @@ class OrderedGroups:
     sliced_rows: DataFrame
     keys: Sequence[str]
     order: Sequence[str]
-    cuts: Cuts | None
+    hot: HotGroups | None
+    cuts: Cuts | None = None
 
     @classmethod
     def of(
@@ -36,28 +37,41 @@ class OrderedGroups:
         order: Sequence[str],
         merge_ties: TieMerges | None = None,
     ) -> Self:
-        """Probe ``rows`` for hot groups and cut those.
+        """Probe ``rows``, a table that is cheap to read several times, and cut its hot groups."""
+        return cls(rows, keys, order, HotGroups.find(rows, keys)).cut(merge_ties)
 
-        The probe and the slice summaries read ``rows`` again, so materialize a costly input.
+    @classmethod
+    def of_costly(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Self:
+        """Read the keys of ``rows`` once and its other columns once, whatever steps follow.
+
+        If a group is hot, all columns are stored, so select the needed ones first. Cuts and slice
+        summaries then read only the hot rows. The first step that needs the cuts plans them.
+        """
+        hot = HotGroups.find(rows, keys)
+        if hot:
+            rows, hot = hot.set_apart(rows)
+        return cls(rows, keys, order, hot)
+
+    def cut(self, merge_ties: TieMerges | None = None) -> Self:
+        """Cut the hot groups, unless that has been done.
 
         Args:
             merge_ties: needed when ``order`` is not unique in a group, because no cut can part
                 tied rows. If ties are many enough to fill a slice, rows that differ only in these
                 columns are first merged with the given aggregate functions.
         """
-        hot = HotGroups.find(rows, keys)
-        if not hot:
-            return cls(rows, keys, order, None)
-        place = [F.col(name) for name in order]
-        cuts = Cuts.plan(hot, rows, place)
+        if self.cuts or not self.hot:
+            return self
+        rows, place = self.sliced_rows, [F.col(name) for name in self.order]
+        cuts = Cuts.plan(self.hot, rows, place)
         if merge_ties and cuts.has_heavy_ties:
-            rows = _merge_ties(rows, hot.is_hot, merge_ties)
-        return cls(cuts.assign(rows, place), keys, order, cuts)
+            rows = _merge_ties(rows, self.hot.is_hot, merge_ties)
+        return replace(self, sliced_rows=cuts.assign(rows, place), cuts=cuts)
 
     @property
     def rows(self) -> DataFrame:
         """The rows as a plain DataFrame."""
-        return self.sliced_rows.drop(SLICE)
+        return self.sliced_rows.drop(SLICE, HOT)
 
     def where(self, condition: Column) -> Self:
         """Keep the matching rows; later scans see only those."""
@@ -77,12 +91,16 @@ class OrderedGroups:
         The slice serves as the salt: a cut group's row is copied to each of its slices, so the
         join is balanced and reuses the partitioning of the windows.
         """
+        if self.hot and not self.cuts:
+            return self.cut().attach(per_group, how)
         if self.cuts:
             per_group = self.cuts.copy_to_slices(per_group)
         return self._holding(self.sliced_rows.join(per_group, self._partition, how))
 
     def scan(self, **scans: Scan) -> Self:
         """Add one new column per named window function of ``bounceback.operators.scans``."""
+        if self.hot and not self.cuts:
+            return self.cut().scan(**scans)
         window = Window.partitionBy(*self._partition).orderBy(*self.order)
         rows = self.sliced_rows.select(
             "*", *(scan.within(window).alias(name) for name, scan in scans.items())
@@ -109,7 +127,7 @@ class OrderedGroups:
         slices = Window.partitionBy(*self.keys).orderBy(SLICE)
         carried = (scan.carried(F.col(name), slices).alias(name) for name, scan in scans.items())
         return (
-            self.sliced_rows.where(self.cuts.groups.is_hot)
+            self.sliced_rows.where(self.hot.is_hot)
             .groupBy(*self._partition)
             .agg(*(scan.summary(place).alias(name) for name, scan in scans.items()))
             .select(*self._partition, F.struct(*carried).alias("_carried"))

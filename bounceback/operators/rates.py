@@ -11,6 +11,7 @@ from bounceback.functions.times import month_start
 from bounceback.operators.cohort import (
     LABEL,
     drop_last_admission,
+    filter_cohort,
     index_admissions,
     labelled_timelines,
 )
@@ -36,6 +37,17 @@ def readmission_summary(encounters: DataFrame) -> DataFrame:
     return _with_rate(labelled_timelines(encounters).rows.agg(*_admission_counts()))
 
 
+def summary_of_labelled(encounters: DataFrame, labelled: DataFrame) -> DataFrame:
+    """The same row from index admissions that are already ``labelled``, without a second sort."""
+    unlabelled = filter_cohort(encounters).select(F.lit(None).cast("int").alias(LABEL))
+    counts = unlabelled.union(labelled.select(LABEL)).agg(
+        F.count_if(F.isnull(LABEL)).alias("admissions"),
+        F.count(LABEL).alias("index_admissions"),
+        F.count_if(F.col(LABEL) == 1).alias("readmissions"),
+    )
+    return _with_rate(counts)
+
+
 def rate_by_window(
     encounters: DataFrame, windows: Sequence[int] = COMPARED_WINDOW_DAYS
 ) -> DataFrame:
@@ -141,7 +153,7 @@ def observed_and_expected(
     that pools a stratum sees one row per organization.
     """
     timelines = (
-        labelled_timelines(encounters)
+        labelled_timelines(encounters, carry=["organization"])
         .attach(project_demographics(patients))
         .attach(condition_history(conditions))
     )

@@ -43,12 +43,12 @@ def row_number() -> Scan:
 
 def preceding_max(value: Column | str) -> Scan:
     """The largest value in the rows before this one."""
-    return Scan(
-        within=lambda rows: F.max(value).over(rows.rowsBetween(_FIRST, -1)),
-        summary=lambda place: F.max(value),
-        carried=lambda maxima, slices: F.max(maxima).over(slices.rowsBetween(_FIRST, -1)),
-        combine=F.greatest,
-    )
+    return _preceding(F.max, F.greatest, value)
+
+
+def preceding_min(value: Column | str) -> Scan:
+    """The smallest value in the rows before this one."""
+    return _preceding(F.min, F.least, value)
 
 
 def group_sum(value: Column | str) -> Scan:
@@ -71,6 +71,17 @@ def previous_row(*names: str) -> Scan:
     return _neighbour(F.lag, F.max_by, names)
 
 
+def _preceding(
+    extreme: Callable[..., Column], of_two: Callable[..., Column], value: Column | str
+) -> Scan:
+    return Scan(
+        within=lambda rows: extreme(value).over(rows.rowsBetween(_FIRST, -1)),
+        summary=lambda place: extreme(value),
+        carried=lambda parts, slices: extreme(parts).over(slices.rowsBetween(_FIRST, -1)),
+        combine=of_two,
+    )
+
+
 def _whole_group(aggregate: Callable[..., Column], value: Column | str) -> Scan:
     return Scan(
         within=lambda rows: aggregate(value).over(rows.rowsBetween(_FIRST, _LAST)),

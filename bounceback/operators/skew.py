@@ -6,14 +6,18 @@ gives the same results.
 """
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from itertools import pairwise
 from typing import Self
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
+from bounceback.functions.integers import flag
+from bounceback.workspace import materialize_apart
+
 SLICE = "_slice"
+HOT = "_hot"
 MIN_SLICE_ROWS_SETTING = "spark.bounceback.minSliceRows"
 DEFAULT_MIN_SLICE_ROWS = 10_000
 
@@ -59,6 +63,11 @@ class HotGroups:
         hot = [group for group in groups if group["_size"] > slice_rows]
         return cls(list(keys), _is_among(hot, keys), slice_rows) if hot else None
 
+    def set_apart(self, rows: DataFrame) -> tuple[DataFrame, Self]:
+        """Store ``rows`` with the hot ones in a folder of their own, which ``is_hot`` picks."""
+        stored = materialize_apart(rows.withColumn(HOT, flag(self.is_hot)), HOT)
+        return stored, replace(self, is_hot=F.col(HOT) == 1)
+
 
 @dataclass(frozen=True)
 class Cuts:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from bounceback.operators.ordered import OrderedGroups
 from bounceback.operators.scans import Scan, running_sum
-from bounceback.operators.skew import Cuts
+from bounceback.operators.skew import SLICE, Cuts
 
 _DELAY = "_delay"
 
@@ -20,8 +20,8 @@ _DELAY = "_delay"
 def trailing_counts(groups: OrderedGroups, spans: Mapping[str, int]) -> OrderedGroups:
     """Count the group's rows in ``[position - span, position)``, once per named span.
 
-    The position is the first order column, a non-null whole number. Hot groups are cut afresh,
-    so call this before any other step to keep to a single shuffle.
+    The position is the first order column, a non-null whole number. Hot groups need cuts of their
+    own here, so call this before any other step to plan them once and keep to a single shuffle.
     """
     delays = sorted({1, *(span + 1 for span in spans.values())})
     reached = {f"_back_{delay}": _rows_at_least_back(groups, delay) for delay in delays}
@@ -43,12 +43,11 @@ def with_markers(groups: OrderedGroups, delays: Sequence[int]) -> OrderedGroups:
     The cuts are planned with the markers, which may crowd where there are few rows or none.
     """
     no_delay = F.lit(None).cast("long")
-    if not groups.cuts:
+    if not (hot := groups.hot):
         return groups.with_columns(**{_DELAY: no_delay})
 
-    hot = groups.cuts.groups
     copies = F.when(hot.is_hot, F.array(no_delay, *map(F.lit, delays)))
-    marked = groups.rows.withColumn(_DELAY, F.explode_outer(copies))
+    marked = groups.sliced_rows.drop(SLICE).withColumn(_DELAY, F.explode_outer(copies))
     position, *tie_breakers = map(F.col, groups.order)
     is_original = F.isnull(_DELAY)
     place = [position + F.coalesce(_DELAY, F.lit(0)), is_original, *tie_breakers]
@@ -62,8 +61,8 @@ def with_markers(groups: OrderedGroups, delays: Sequence[int]) -> OrderedGroups:
 def _rows_at_least_back(groups: OrderedGroups, delay: int) -> Scan:
     """Counts the markers of ``delay``, or the rows themselves in a group that is not cut."""
     counted = F.lit(1)
-    if groups.cuts:
-        counted = F.when(~groups.cuts.groups.is_hot | (F.col(_DELAY) == delay), 1)
+    if groups.hot:
+        counted = F.when(~groups.hot.is_hot | (F.col(_DELAY) == delay), 1)
 
     def within(rows: WindowSpec) -> Column:
         far_enough = rows.orderBy(groups.order[0]).rangeBetween(Window.unboundedPreceding, -delay)

@@ -5,12 +5,12 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bounceback.functions.clinical import polypharmacy_flag
+from bounceback.functions.clinical import READMISSION_WINDOW_DAYS, polypharmacy_flag
 from bounceback.operators import as_of, comorbidity, features
 from bounceback.operators.cohort import (
     LABEL,
+    admissions_among,
     drop_last_admission,
-    filter_cohort,
     index_admissions,
     labelled_timelines,
     patient_timelines,
@@ -21,10 +21,12 @@ from bounceback.plans.cohort import DATA_END
 from bounceback.sources.tables import read_clinical_tables, read_table
 
 
-def admission_features(spark: SparkSession, data_dir: str) -> DataFrame:
+def admission_features(
+    spark: SparkSession, data_dir: str, window: int = READMISSION_WINDOW_DAYS
+) -> DataFrame:
     """Describe each index admission by the 17 model features, gaps filled, and its label."""
     tables = read_clinical_tables(spark, data_dir)
-    return features.feature_table(tables).select("id", *FEATURES, LABEL)
+    return features.feature_table(tables, window).select("id", *FEATURES, LABEL)
 
 
 def admission_demographics(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -105,23 +107,25 @@ def point_in_time_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     totals = as_of.totals_at_admission(
         _admissions(spark, data_dir),
         read_table(spark, data_dir, "conditions"),
-        read_table(spark, data_dir, "medications"),
+        read_table(spark, data_dir, "medications", needs=["start_time"]),
     )
     return drop_last_admission(totals)
 
 
 def active_medications_at_discharge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the distinct drugs each patient went home on, a truer measure of polypharmacy."""
-    medications = read_table(spark, data_dir, "medications")
+    needs = ["code", "start_time", "stop_time"]
+    medications = read_table(spark, data_dir, "medications", needs)
     return drop_last_admission(as_of.drugs_at_discharge(_admissions(spark, data_dir), medications))
 
 
 def latest_observations_at_discharge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Look up the last systolic pressure, glucose and creatinine measured by each discharge."""
-    observations = read_table(spark, data_dir, "observations")
+    needs = ["patient", "observed_at", "code", "reading"]
+    observations = read_table(spark, data_dir, "observations", needs)
     readings = as_of.readings_at_discharge(_admissions(spark, data_dir), observations)
     return drop_last_admission(readings)
 
 
 def _admissions(spark: SparkSession, data_dir: str) -> DataFrame:
-    return filter_cohort(read_table(spark, data_dir, "encounters"))
+    return admissions_among(read_table(spark, data_dir, "encounters"))

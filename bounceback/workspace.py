@@ -45,10 +45,17 @@ def scratch_path(spark: SparkSession) -> str:
     return files.join(files.make_scratch_folder(spark, shared_folder(spark)), "content")
 
 
-def materialize(frame: DataFrame) -> DataFrame:
-    """Compute ``frame`` once, into a scratch table, and continue from that table."""
+def materialize(frame: DataFrame, schema: StructType | None = None) -> DataFrame:
+    """Compute ``frame`` once, into a scratch table, and read that, under ``schema`` if given."""
     scratch = scratch_path(frame.sparkSession)
     frame.write.parquet(scratch)
+    return frame.sparkSession.read.schema(schema or frame.schema).parquet(scratch)
+
+
+def materialize_apart(frame: DataFrame, column: str) -> DataFrame:
+    """Materialize with one folder per value of ``column``, so that a filter on it reads no more."""
+    scratch = scratch_path(frame.sparkSession)
+    frame.write.partitionBy(column).parquet(scratch)
     return frame.sparkSession.read.schema(frame.schema).parquet(scratch)
 
 

@@ -1,11 +1,14 @@
 """The properties of the physical plans on which running at scale depends."""
 
 import re
+from unittest import mock
 
 import pytest
 
+from bounceback.operators import skew
 from bounceback.plans import cohort, evaluation, features
-from tests.support import settings
+from bounceback.sources.reports import write_tables
+from tests.support import rows_read, settings
 
 
 @pytest.fixture
@@ -41,10 +44,36 @@ def test_no_step_sees_a_whole_table_or_group_or_leaves_the_jvm(plan_of, job):
 
 
 def test_labelling_reads_only_its_rows_and_columns_and_shuffles_them_once(plan_of):
-    main_branch = plan_of(cohort.label_readmissions).split("BroadcastExchange")[0]
+    with mock.patch.object(skew, "materialize_apart", wraps=skew.materialize_apart) as storing:
+        main_branch = plan_of(cohort.label_readmissions).split("BroadcastExchange")[0]
     assert main_branch.count("Exchange hashpartitioning") == 1
-    assert "In(encounterclass, [emergency,inpatient])" in main_branch
-    assert "description" not in main_branch and "organization" not in main_branch
+
+    scan = plan_of(lambda *_: storing.call_args.args[0].select("*"))
+    assert "In(encounterclass, [emergency,inpatient])" in scan
+    assert not re.search("Exchange|description|organization", scan)
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        cohort.label_readmissions,
+        cohort.merged_hospital_stays,
+        cohort.readmission_chains,
+        features.prior_admission_counts,
+    ],
+)
+def test_encounters_are_read_twice_despite_a_hot_patient(spark, tmp_path, tiny_slices, job):
+    size = 200_000
+    encounters = spark.range(size, numPartitions=2).selectExpr(
+        "string(id) AS id",
+        "if(id % 3 = 0, 'hot', string(id div 2000)) AS patient",
+        "if(id % 500 = 0, 'inpatient', 'home') AS encounterclass",
+        "TIMESTAMP_NTZ '2020-01-01' + make_dt_interval(0, 0, int(id)) AS start_time",
+        "start_time AS stop_time",
+    )
+    write_tables({"encounters": encounters}, str(tmp_path))
+    passes = rows_read(spark, lambda: job(spark, str(tmp_path)).collect()) / size
+    assert passes == pytest.approx(2, abs=0.02)
 
 
 def test_patient_joins_reuse_the_shuffle_of_the_timelines(plan_of):
