@@ -36,7 +36,16 @@ class LabelCounts(NamedTuple):
     @classmethod
     def of(cls, train: DataFrame) -> Self:
         """Count ``train``, which must hold both labels."""
-        rows, positives = train.agg(F.count("*"), F.count_if(F.col(LABEL) == 1)).first()
+        return cls.checked(*train.agg(*cls.aggregates()).first())
+
+    @staticmethod
+    def aggregates() -> list[Column]:
+        """The two counts, for a caller that measures other things in the same pass."""
+        return [F.count("*"), F.count_if(F.col(LABEL) == 1)]
+
+    @classmethod
+    def checked(cls, rows: int, positives: int) -> Self:
+        """The counts, if they are those of a set with both labels."""
         if not 0 < positives < rows:
             raise ValueError(f"training needs both labels; {positives} of {rows} rows are positive")
         return cls(rows, positives)

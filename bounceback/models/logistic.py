@@ -62,14 +62,35 @@ def fit_logistic(
     """
     if not 0 < c < math.inf:
         raise ValueError(f"c must be positive and finite, not {c}")
-    counts = LabelCounts.of(train)
-    scaler = Scaler.fit(train, features)
+    scaler, counted = Scaler.fit_beside(train, features, *LabelCounts.aggregates())
+    counts = LabelCounts.checked(*(counted or (0, 0)))
     inputs = list(scaler.standard_scores().values())
     solution = _by_newton(train, inputs, counts, c, newton_steps)
-    intercept, *coefficients = solution or _by_lbfgs(train, inputs, counts, c, max_iterations)
+    if solution is None:
+        solution = fit_by_lbfgs(_examples(train, inputs, counts), counts, c, max_iterations)
+    intercept, *coefficients = solution
     return LogisticModel(scaler, intercept, dict(zip(features, coefficients)))
 
 
+def fit_by_lbfgs(
+    examples: DataFrame, counts: LabelCounts, c: float, max_iterations: int = 5000
+) -> list[float]:
+    """Intercept and coefficients for ``features``, ``label`` and ``weight``; raises if unsettled.
+
+    MLlib divides the loss by the total weight, the row count, so the penalty is divided too.
+    """
+    fit = LogisticRegression(
+        regParam=1 / (c * counts.rows),
+        standardization=False,
+        weightCol="weight",
+        maxIter=max_iterations,
+        tol=1e-9,
+    ).fit(examples)
+    if fit.summary.totalIterations >= max_iterations:
+        raise RuntimeError(f"the logistic fit did not converge in {max_iterations} iterations")
+    return [fit.intercept, *fit.coefficients.toArray().tolist()]
+
+
 def _by_newton(
     train: DataFrame, inputs: list[Column], counts: LabelCounts, c: float, steps: int
 ) -> list[float] | None:
@@ -82,20 +103,6 @@ def _by_newton(
     return fit.coefficients.toArray().tolist() if fit.summary.numIterations < steps else None
 
 
-def _by_lbfgs(
-    train: DataFrame, inputs: list[Column], counts: LabelCounts, c: float, iterations: int
-) -> list[float]:
-    """MLlib divides the loss by the total weight, the row count, so the penalty is divided too."""
-    fit = LogisticRegression(
-        regParam=1 / (c * counts.rows),
-        standardization=False,
-        weightCol="weight",
-        maxIter=iterations,
-        tol=1e-9,
-    ).fit(_examples(train, inputs, counts))
-    return [fit.intercept, *fit.coefficients.toArray().tolist()]
-
-
 def _examples(train: DataFrame, inputs: list[Column], counts: LabelCounts) -> DataFrame:
     return train.select(
         array_to_vector(F.array(*inputs)).alias("features"),

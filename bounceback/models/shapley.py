@@ -3,14 +3,15 @@
 A feature that is left out sends a row down both branches, in the shares seen in training (the
 path-dependent definition of Lundberg, Erion and Lee, 2018). Each leaf is then a small game among
 the few features on its path, and a row's payoffs depend only on which of the path's conditions it
-meets. These payoffs are tabulated once, and explaining a row takes one lookup per leaf.
+meets. Each batch of rows works them out for the patterns that it has, so any depth will do.
 """
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
+from pyspark import Broadcast
 from pyspark.ml.classification import GBTClassificationModel
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
@@ -20,9 +21,6 @@ from bounceback.models.trees import TreeModel
 from bounceback.sources import files
 from bounceback.workspace import scratch_path
 
-# The payoff tables are shipped to every executor, and grow fourfold with each level of depth.
-_MAX_PAYOFFS = 20_000_000
-
 
 class _Condition(NamedTuple):
     """``low < value <= high``, and the share of training rows that went this way."""
@@ -44,29 +42,15 @@ def explain(model: TreeModel, rows: DataFrame, key: str = "id") -> DataFrame:
     """
     spark = rows.sparkSession
     leaves = _leaves(spark, model.ensemble)
-    if sum(len(leaf.path) << len(leaf.path) for leaf in leaves) > _MAX_PAYOFFS:
-        raise ValueError("the trees are too deep to explain; fit shallower or fewer trees")
     base = sum(leaf.log_odds * np.prod([c.share for c in leaf.path.values()]) for leaf in leaves)
     games = spark.sparkContext.broadcast(
         [
-            ([(feature, c.low, c.high) for feature, c in leaf.path.items()], _payoffs(leaf))
+            (leaf.log_odds, list(leaf.path), np.array(list(leaf.path.values())))
             for leaf in leaves
             if leaf.path
         ]
     )
-
-    @F.pandas_udf("array<double>")
-    def contributions(batch: pd.DataFrame) -> pd.Series:
-        values = np.ascontiguousarray(batch.to_numpy(dtype=float).T)
-        totals = np.zeros_like(values)
-        for conditions, payoffs in games.value:
-            met = np.zeros(len(batch), dtype=np.intp)
-            for feature, low, high in conditions:
-                met = 2 * met + ((values[feature] > low) & (values[feature] <= high))
-            for (feature, _, _), payoff in zip(conditions, payoffs):
-                totals[feature] += payoff[met]
-        return pd.Series(list(totals.T))
-
+    contributions = F.pandas_udf(_explainer(games), "array<double>")
     per_feature = stack_rows(
         {
             "feature": name,
@@ -108,16 +92,34 @@ def _leaves(spark: SparkSession, ensemble: GBTClassificationModel) -> list[_Leaf
     return [leaf for tree in range(len(weights)) for leaf in descend(tree, nodes[tree, 0], {})]
 
 
-def _payoffs(leaf: _Leaf) -> np.ndarray:
-    """The Shapley value of each path feature under each pattern of met conditions.
+def _explainer(games: Broadcast) -> Callable[[pd.DataFrame], pd.Series]:
+    """Sums the payoffs of all leaves. Self-contained, so executors need not have this package."""
 
-    The game is a product of one factor per feature, so a Shapley value is the integral of a
-    polynomial along the diagonal (Owen, 1972), which Gauss-Legendre quadrature gives exactly.
-    """
-    size = len(leaf.path)
-    shares = np.array([condition.share for condition in leaf.path.values()])[:, np.newaxis]
-    met = np.arange(1 << size) >> np.arange(size)[::-1, np.newaxis] & 1
-    points, weights = np.polynomial.legendre.leggauss(size // 2 + 1)
-    factors = shares + (points[:, np.newaxis, np.newaxis] + 1) / 2 * (met - shares)
-    others = factors.prod(axis=1, keepdims=True) / factors
-    return leaf.log_odds * (met - shares) * np.tensordot(weights / 2, others, axes=1)
+    def payoffs(met: np.ndarray, shares: np.ndarray, rule: tuple) -> np.ndarray:
+        """The Shapley value of each path feature under each pattern of ``met`` conditions.
+
+        The game is a product of one factor per feature, so a Shapley value is the integral of a
+        polynomial along the diagonal (Owen, 1972), which a Gauss-Legendre ``rule`` gives exactly.
+        """
+        points, weights = rule
+        factors = shares + (points[:, np.newaxis, np.newaxis] + 1) / 2 * (met - shares)
+        others = factors.prod(axis=1, keepdims=True) / factors
+        return (met - shares) * np.tensordot(weights / 2, others, axes=1)
+
+    def contributions(batch: pd.DataFrame) -> pd.Series:
+        values = np.ascontiguousarray(batch.to_numpy(dtype=float).T)
+        totals = np.zeros_like(values)
+        sizes = {len(features) for _, features, _ in games.value}
+        rules = {size: np.polynomial.legendre.leggauss(size // 2 + 1) for size in sizes}
+        for log_odds, features, conditions in games.value:
+            codes = np.zeros(len(batch), dtype=np.int64)
+            for feature, (low, high, _) in zip(features, conditions):
+                codes = 2 * codes + ((values[feature] > low) & (values[feature] <= high))
+            pattern_of_row, patterns = pd.factorize(codes)
+            met = patterns >> np.arange(len(features))[::-1, np.newaxis] & 1
+            table = log_odds * payoffs(met, conditions[:, 2:], rules[len(features)])
+            for feature, payoff in zip(features, table):
+                totals[feature] += payoff[pattern_of_row]
+        return pd.Series(list(totals.T))
+
+    return contributions

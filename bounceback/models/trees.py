@@ -25,8 +25,12 @@ from bounceback.workspace import shared_folder, small_table
 # A forest works on all its trees in each stage, and so repays it sooner.
 _MIN_ROWS_PER_FOREST_TASK = 8_000
 _MIN_ROWS_PER_BOOSTING_TASK = 25_000
+_MAX_SMALL_TASKS = 64
 _MAX_ROWS_PER_TASK = 1_000_000
 
+# Weights that are multiples of this add up without rounding, and so alike in any order of tasks.
+_WEIGHT_STEP = 2.0**-16
+
 
 @dataclass(frozen=True)
 class TreeModel(RiskModel):
@@ -86,15 +90,15 @@ def _vector(features: Sequence[str]) -> Column:
 
 
 def _examples(train: DataFrame, features: Sequence[str], min_rows_per_task: int) -> DataFrame:
-    """The training rows laid out by id, so that a seeded fit ignores how they were stored.
+    """The training rows in a layout that depends on nothing but their ids.
 
-    Registering the shared folder lets MLlib checkpoint its long lineages there.
+    MLlib seeds its draws per partition, so neither the way the rows were stored nor the size of
+    the cluster may have a say. Registering the shared folder lets it checkpoint its lineages there.
     """
-    spark = train.sparkSession
-    shared_folder(spark)
+    shared_folder(train.sparkSession)
     counts = LabelCounts.of(train)
     tasks = max(
-        min(math.ceil(counts.rows / min_rows_per_task), spark.sparkContext.defaultParallelism),
+        min(math.ceil(counts.rows / min_rows_per_task), _MAX_SMALL_TASKS),
         math.ceil(counts.rows / _MAX_ROWS_PER_TASK),
     )
     return (
@@ -103,6 +107,6 @@ def _examples(train: DataFrame, features: Sequence[str], min_rows_per_task: int)
         .select(
             _vector(features).alias("features"),
             F.col(LABEL).alias("label"),
-            counts.weight().alias("weight"),
+            (F.rint(counts.weight() / _WEIGHT_STEP) * _WEIGHT_STEP).alias("weight"),
         )
     )

@@ -27,18 +27,26 @@ class Scaler:
     @classmethod
     def fit(cls, rows: DataFrame, features: Sequence[str] = FEATURES) -> Self:
         """Measure ``features`` in one pass over ``rows``."""
+        return cls.fit_beside(rows, features)[0]
+
+    @classmethod
+    def fit_beside(
+        cls, rows: DataFrame, features: Sequence[str], *aggregates: Column
+    ) -> tuple[Self, list | None]:
+        """The scaler, and further ``aggregates`` from the same pass unless there are no rows."""
         vector = array_to_vector(F.array(*features))
         moments = Summarizer.metrics("count", "mean", "variance").summary(vector)
         # Grouping by a constant gives no row, rather than an error, for an empty table.
-        measured = rows.groupBy(F.lit("all")).agg(moments.alias("moments")).first()
+        measured = rows.groupBy(F.lit("all")).agg(moments, *aggregates).first()
         if not measured:
-            return cls(dict.fromkeys(features, 0.0), dict.fromkeys(features, 1.0))
-        count, means, sample_variances = measured.moments
+            return cls(dict.fromkeys(features, 0.0), dict.fromkeys(features, 1.0)), None
+        _, (count, means, sample_variances), *others = measured
         deviations = np.sqrt(sample_variances.toArray() * (count - 1) / count)
-        return cls(
+        scaler = cls(
             dict(zip(features, means.toArray().tolist())),
             {name: deviation or 1.0 for name, deviation in zip(features, deviations.tolist())},
         )
+        return scaler, others
 
     def standard_scores(self) -> dict[str, Column]:
         """Each feature as its distance from the mean, in divisors."""

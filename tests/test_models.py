@@ -3,11 +3,13 @@
 import math
 from functools import partial
 from itertools import combinations
+from unittest import mock
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pytest
+from pyspark import SparkContext
 from pyspark.sql import functions as F
 
 from bounceback.models import shapley, validation
@@ -19,7 +21,7 @@ from bounceback.operators.features import describe_admissions
 from bounceback.operators.splitting import stratified_folds, stratified_split, train_and_test
 from bounceback.sources.tables import read_clinical_tables
 from bounceback.workspace import materialize
-from tests.support import balanced_logistic, pairwise_roc_auc, sigmoid, to_pandas, tuples
+from tests.support import balanced_logistic, pairwise_roc_auc, settings, sigmoid, to_pandas, tuples
 
 INPUTS = ("signal", "helper", "noise", "constant")
 logistic = partial(fit_logistic, features=INPUTS)
@@ -76,6 +78,27 @@ def test_trees_find_the_signal_whatever_the_layout(spark, planted, fitter):
     assert tuples(refitted.score(test)) == tuples(model.score(test))
 
 
+@pytest.mark.parametrize("fitter", [forest, boosted], ids=["forest", "boosted"])
+def test_trees_of_several_partitions_do_not_depend_on_the_cluster(spark, planted, fitter):
+    copies = planted.withColumn("copy", F.explode(F.lit(list(range(35))))).withColumns(
+        {"id": F.expr("id * 35 + copy"), "signal": F.expr("signal + copy / 7")}
+    )
+    train, scores = materialize(copies), []
+    for cores in (2, 5):
+        with (
+            mock.patch.object(SparkContext, "defaultParallelism", cores),
+            settings(spark, {"spark.sql.shuffle.partitions": str(cores)}),
+        ):
+            scored = to_pandas(fitter(train.repartition(cores)).score(planted))
+        scores.append(scored.sort_values("id")["score"].tolist())
+    assert scores[0] == scores[1]
+
+
+def test_a_fit_that_does_not_converge_is_refused(planted):
+    with pytest.raises(RuntimeError, match="did not converge in 2 iterations"):
+        logistic(planted, newton_steps=1, max_iterations=2)
+
+
 def test_only_the_forest_is_class_weighted(planted):
     rate = planted.agg(F.avg("readmitted_30")).first()[0]
     weighted, plain = (
