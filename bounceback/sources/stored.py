@@ -1,43 +1,145 @@
-"""Parquet tables that grow batch by batch. Writing a batch number twice changes nothing."""
+"""Parquet tables that grow batch by batch. Writing a batch number twice changes nothing.
+
+Every few batches are merged into one folder, every few of those into one again, and so on. So both
+the folders that a read opens and the times that a row is rewritten grow only with the logarithm of
+the number of batches. A table with a ``lookup_key`` is sorted by a hash of it within small pages,
+which lets Parquet skip all but the pages of the keys that are looked up.
+"""
 
 from collections.abc import Iterable, Sequence
+from functools import reduce
+from itertools import count
+from operator import or_
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from bounceback.operators.skew import lookup
 from bounceback.sources import files
 from bounceback.sources.versions import VersionedFolder
 
+MERGE_EVERY = 8
+
 _BATCH = "_batch"
 _DELETED = "_deleted"
+_HASH = "_key_hash"
+_PAGE_ROWS = 1000
+_RANGE_BITS = 6
+_MAX_BROADCAST_KEYS = 200_000
 
 
-class AppendTable:
-    """A table to which each batch only adds rows."""
+class _BatchTable:
+    """The folders of a table's batches, and of their merges."""
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        stored_schema: StructType,
+        lookup_key: str | None,
+        merge_every: int,
+    ):
         self._spark = spark
-        self._schema = schema
-        self._batches = VersionedFolder(spark, path)
+        self._path = path
+        self._stored_schema = StructType(list(stored_schema)).add(_HASH, "integer")
+        self._lookup_key = lookup_key
+        self._merge_every = merge_every
+
+    def _level(self, level: int) -> VersionedFolder:
+        """Level 0 holds single batches. A merge is numbered like the last batch in it."""
+        path = files.join(self._path, f"merged-{level}") if level else self._path
+        return VersionedFolder(self._spark, path)
+
+    def _unmerged(self, before: int | None = None) -> list[dict[int, str]]:
+        """By level, the folders that together hold each batch below ``before`` exactly once."""
+        levels = []
+        while versions := self._level(len(levels)).versions(before):
+            levels.append(versions)
+        merged_up_to = [*map(max, levels[1:]), -1]
+        return [
+            {number: folder for number, folder in versions.items() if number > last}
+            for versions, last in zip(levels, merged_up_to)
+        ]
+
+    def _folders(self, before: int | None) -> list[str]:
+        """Those folders, oldest first."""
+        return [folder for level in self._unmerged(before)[::-1] for folder in level.values()]
+
+    def _scan(self, folders: Iterable[str]) -> DataFrame:
+        return self._spark.read.schema(self._stored_schema).parquet(*folders)
+
+    def _combine(self, folders: list[str]) -> DataFrame:
+        """The stored rows that stand for ``folders``."""
+        return self._scan(folders)
+
+    def _find(self, keys: DataFrame, before: int | None) -> DataFrame:
+        folders = self._folders(before)
+        rows, keys = self._combine(folders), keys.select(self._lookup_key).distinct()
+        if not folders:
+            return rows
+        hashed = F.hash(self._lookup_key)
+        ranges = (
+            keys.groupBy(F.shiftright(hashed, 32 - _RANGE_BITS))
+            .agg(F.min(hashed).alias("low"), F.max(hashed).alias("high"), F.count("*").alias("n"))
+            .collect()
+        )
+        tests = (F.expr(f"{_HASH} BETWEEN {span.low} AND {span.high}") for span in ranges)
+        nearby = rows.where(reduce(or_, tests, F.lit(False)))
+        if sum(span.n for span in ranges) <= _MAX_BROADCAST_KEYS:
+            return nearby.join(F.broadcast(keys), self._lookup_key, "left_semi")
+        return lookup(nearby, keys, self._lookup_key, "left_semi")
+
+    def _add(self, batch: int, rows: DataFrame) -> None:
+        self._write(0, batch, rows)
+        for level in count():
+            folders = list(self._unmerged()[level].values())
+            if len(folders) < self._merge_every:
+                return
+            self._write(level + 1, batch, self._combine(folders).hint("rebalance"))
+
+    def _write(self, level: int, number: int, rows: DataFrame) -> None:
+        writer = rows.drop(_HASH).write
+        if self._lookup_key:
+            clustered = rows.withColumn(_HASH, F.hash(self._lookup_key)).sortWithinPartitions(_HASH)
+            writer = clustered.write.option("parquet.page.row.count.limit", _PAGE_ROWS)
+        with self._level(level).writing(number) as folder:
+            writer.parquet(folder)
+
+
+class AppendTable(_BatchTable):
+    """A table to which each batch only adds rows."""
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: StructType,
+        lookup_key: str | None = None,
+        merge_every: int = MERGE_EVERY,
+    ):
+        super().__init__(spark, path, schema, lookup_key, merge_every)
+        self._columns = schema.names
 
     def append(self, batch: int, rows: DataFrame) -> DataFrame:
         """Store ``rows`` unless ``batch`` is already there, and return that batch as stored."""
-        if batch not in self._batches.versions():
-            with self._batches.writing(batch) as folder:
-                rows.select(*self._schema.names).write.parquet(folder)
-        return _read_folders(self._spark, self._schema, [self._batches.versions()[batch]])
+        if batch not in self._level(0).versions():
+            self._add(batch, rows.select(*self._columns))
+        return self._scan([self._level(0).versions()[batch]]).select(*self._columns)
 
     def read(self, before: int | None = None) -> DataFrame:
         """All rows, or those of the batches below ``before``."""
-        return _read_folders(self._spark, self._schema, self._batches.versions(before).values())
+        return self._combine(self._folders(before)).select(*self._columns)
 
+    def find(self, keys: DataFrame, before: int | None = None) -> DataFrame:
+        """Those rows of ``read`` whose lookup key occurs in ``keys``."""
+        return self._find(keys, before).select(*self._columns)
 
-class KeyedTable:
+
+class KeyedTable(_BatchTable):
     """A table with one row per non-null key, changed by upserts and deletes.
 
-    A batch writes only the rows it changes, and readers lay those over the last full snapshot.
-    After ``snapshot_every`` such batches a new snapshot is written, which keeps reads cheap.
+    A batch writes only the rows it changes, and readers lay those over the oldest folder.
     """
 
     def __init__(
@@ -46,71 +148,52 @@ class KeyedTable:
         path: str,
         schema: StructType,
         key: Sequence[str],
-        snapshot_every: int = 16,
+        lookup_key: str | None = None,
+        merge_every: int = MERGE_EVERY,
     ):
-        self._spark = spark
-        self._schema = schema
+        stored = StructType(list(schema)).add(_DELETED, "boolean").add(_BATCH, "long")
+        super().__init__(spark, path, stored, lookup_key, merge_every)
+        self._columns = schema.names
         self._key = list(key)
-        self._snapshot_every = snapshot_every
-        self._snapshots = VersionedFolder(spark, files.join(path, "snapshots"))
-        self._changes = VersionedFolder(spark, files.join(path, "changes"))
 
     def next_batch(self) -> int:
         """The number after that of the last stored batch; 0 for a new table."""
-        return max([-1, *self._snapshots.versions(), *self._changes.versions()]) + 1
+        return max(self._level(0).versions(), default=-1) + 1
 
     def merge(self, batch: int, upserts: DataFrame, deletes: DataFrame | None = None) -> None:
         """Store a batch unless it is already there. It must not name any key twice."""
-        next_batch = self.next_batch()
-        if batch < next_batch:
-            return
-        upserts = upserts.select(*self._schema.names)
-        if next_batch == 0:
-            self._write_snapshot(batch, upserts)
+        if batch < self.next_batch():
             return
-
-        changes = upserts.withColumn(_DELETED, F.lit(False))
+        changes = upserts.select(*self._columns, F.lit(False).alias(_DELETED))
         if deletes is not None:
             tombstones = deletes.select(*self._key, F.lit(True).alias(_DELETED))
             changes = changes.unionByName(tombstones, allowMissingColumns=True)
-        with self._changes.writing(batch) as folder:
-            changes.withColumn(_BATCH, F.lit(batch).cast("long")).write.parquet(folder)
-        if len(self._layers(None)[1]) >= self._snapshot_every:
-            self._write_snapshot(batch, self.read())
+        self._add(batch, changes.withColumn(_BATCH, F.lit(batch).cast("long")))
 
     def read(self, before: int | None = None) -> DataFrame:
         """The current rows, or the table as it stood before batch ``before``."""
-        snapshot, later = self._layers(before)
-        rows = _read_folders(self._spark, self._schema, snapshot)
-        if not later:
-            return rows
+        return self._live(self._combine(self._folders(before)))
 
-        schema = StructType(list(self._schema)).add(_DELETED, "boolean").add(_BATCH, "long")
-        newest = changes = _read_folders(self._spark, schema, later)
-        if len(later) > 1:
-            age = F.row_number().over(Window.partitionBy(*self._key).orderBy(F.desc(_BATCH)))
-            newest = changes.withColumn("_age", age).where(F.col("_age") == 1)
-        unchanged = rows.join(changes, self._key, "left_anti")
-        return newest.where(~F.col(_DELETED)).select(*self._schema.names).unionByName(unchanged)
+    def find(self, keys: DataFrame, before: int | None = None) -> DataFrame:
+        """Those rows of ``read`` whose lookup key, a part of their key, occurs in ``keys``."""
+        return self._live(self._find(keys, before))
 
     def changed_keys(self, since: int) -> DataFrame:
         """The keys upserted or deleted from batch ``since`` on, not counting the first load."""
-        folders = [path for batch, path in self._changes.versions().items() if batch >= since]
-        return _read_folders(self._spark, self._schema, folders).select(*self._key)
-
-    def _layers(self, before: int | None) -> tuple[list[str], list[str]]:
-        """The folder of the last snapshot, if any, and those of the changes after it."""
-        snapshots = self._snapshots.versions(before)
-        if not snapshots:
-            return [], []
-        taken = max(snapshots)
-        changes = self._changes.versions(before)
-        return [snapshots[taken]], [path for batch, path in changes.items() if batch > taken]
-
-    def _write_snapshot(self, batch: int, rows: DataFrame) -> None:
-        with self._snapshots.writing(batch) as folder:
-            rows.write.parquet(folder)
-
-
-def _read_folders(spark: SparkSession, schema: StructType, folders: Iterable[str]) -> DataFrame:
-    return spark.read.schema(schema).parquet(*folders)
+        later = list(self._level(0).versions().items())[1:]
+        return self._scan(path for batch, path in later if batch >= since).select(*self._key)
+
+    def _live(self, stored: DataFrame) -> DataFrame:
+        return stored.where(~F.col(_DELETED)).select(*self._columns)
+
+    def _combine(self, folders: list[str]) -> DataFrame:
+        oldest = self._scan(folders[:1])
+        if len(folders) < 2:
+            return oldest
+        newest = changes = self._scan(folders[1:])
+        if len(folders) > 2:
+            # The key determines its hash; naming both lets a lookup's filter pass below the window.
+            age = Window.partitionBy(*self._key, _HASH).orderBy(F.desc(_BATCH))
+            newest = changes.withColumn("_age", F.row_number().over(age)).where("_age = 1")
+        changed = [*self._key, _HASH] if self._lookup_key else self._key
+        return newest.drop("_age").unionByName(oldest.join(changes, changed, "left_anti"))

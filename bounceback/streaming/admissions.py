@@ -1,7 +1,7 @@
 """Labels, risk factors and scores for admissions as they arrive, in any order.
 
 A patient's history can be of any length, so it lives in a stored table rather than in per-key
-streaming state. Each batch reruns the batch operators on the patients it touches.
+streaming state. Each batch looks up the patients it touches and reruns the batch operators on them.
 Each encounter must arrive once; corrections and repeats belong in the encounter feed.
 """
 
@@ -20,8 +20,7 @@ from bounceback.operators.cohort import (
     with_next_admission,
 )
 from bounceback.operators.skew import lookup
-from bounceback.streaming.base import StreamJob
-from bounceback.workspace import materialize
+from bounceback.streaming.base import StreamJob, on_first_use
 
 _ADMISSION = "id string, patient string, start_time timestamp_ntz, stop_time timestamp_ntz"
 
@@ -31,8 +30,8 @@ class _AdmissionJob(StreamJob):
 
     source_table = "encounters"
 
-    def prepare(self, stream: DataFrame) -> DataFrame:
-        return filter_cohort(stream).select("id", "patient", "start_time", "stop_time")
+    def prepare(self, rows: DataFrame) -> DataFrame:
+        return filter_cohort(rows).select("id", "patient", "start_time", "stop_time")
 
 
 class ReadmissionLabels(_AdmissionJob):
@@ -40,7 +39,7 @@ class ReadmissionLabels(_AdmissionJob):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self._history = self._append_table("admissions", _ADMISSION)
+        self._history = self._append_table("admissions", _ADMISSION, lookup_key="patient")
         self._labels = self._keyed_table(
             "labels",
             "id string, patient string, next_admission timestamp_ntz, "
@@ -50,10 +49,8 @@ class ReadmissionLabels(_AdmissionJob):
 
     def absorb(self, batch: DataFrame, number: int) -> None:
         arrived = self._history.append(number, batch).withColumn("is_new", F.lit(True))
-        earlier = self._history.read(before=number).withColumn("is_new", F.lit(False))
-        touched = patient_timelines(arrived.unionByName(earlier)).attach(
-            arrived.select("patient").distinct(), "inner"
-        )
+        earlier = self._history.find(arrived, before=number).withColumn("is_new", F.lit(False))
+        touched = patient_timelines(arrived.unionByName(earlier))
         labelled = with_next_admission(touched, also=["is_new"]).rows
         revised = labelled.where(F.col("is_new") | F.col("next_is_new"))
         self._labels.merge(number, drop_last_admission(revised))
@@ -67,7 +64,7 @@ class AdmissionRiskFactors(_AdmissionJob):
 
     def __init__(self, spark: SparkSession, folder: str, profiles: DataFrame):
         super().__init__(spark, folder)
-        self._profiles = materialize(profiles)
+        self._profiles = on_first_use(lambda: profiles)
         self._enriched = self._append_table(
             "risk_factors",
             "id string, patient string, age_at_admission double, high_risk_conditions int, "
@@ -75,7 +72,7 @@ class AdmissionRiskFactors(_AdmissionJob):
         )
 
     def absorb(self, batch: DataFrame, number: int) -> None:
-        admissions = lookup(batch, self._profiles, "patient", "left")
+        admissions = lookup(batch, self._profiles(), "patient", "left")
         self._enriched.append(
             number, features.fill_zero(admissions.withColumns(features.risk_factors()))
         )
@@ -97,9 +94,9 @@ class DischargeScores(_AdmissionJob):
     ):
         super().__init__(spark, folder)
         self._scorer = scorer
-        self._profiles = materialize(profiles)
-        self._procedures = materialize(features.procedure_counts(procedure_records))
-        self._history = self._append_table("admissions", _ADMISSION)
+        self._profiles = on_first_use(lambda: profiles)
+        self._procedures = on_first_use(lambda: features.procedure_counts(procedure_records))
+        self._history = self._append_table("admissions", _ADMISSION, lookup_key="patient")
         self._scores = self._keyed_table(
             "scores",
             "id string, patient string, prior_admits_30 long, prior_admits_365 long, score double",
@@ -108,24 +105,23 @@ class DischargeScores(_AdmissionJob):
 
     def absorb(self, batch: DataFrame, number: int) -> None:
         start = epoch_micros_nulls_last(F.col("start_time"))
-        arrivals = (
-            self._history.append(number, batch)
-            .groupBy("patient")
-            .agg(F.min(start).alias("first_arrival"), F.max(start).alias("last_arrival"))
+        arrived = self._history.append(number, batch)
+        arrivals = arrived.groupBy("patient").agg(
+            F.min(start).alias("first_arrival"), F.max(start).alias("last_arrival")
         )
         reach = max(features.LOOKBACK_DAYS) * MICROS_PER_DAY
         first, last = F.col("first_arrival"), F.col("last_arrival")
         within_reach = (
-            patient_timelines(self._history.read(before=number + 1))
+            patient_timelines(arrived.unionByName(self._history.find(arrived, before=number)))
             .attach(arrivals, "inner")
             .where(F.col(MOMENT).between(first - reach, last + reach))
         )
         affected = (
             features.with_prior_admissions(within_reach)
             .where((F.col(MOMENT) >= first) & F.isnotnull("stop_time"))
-            .attach(self._profiles)
+            .attach(self._profiles())
         )
-        described = features.complete_features(affected.rows, self._procedures)
+        described = features.complete_features(affected.rows, self._procedures())
         self._scores.merge(number, self._scorer.score(described))
 
     def result(self) -> DataFrame:

@@ -1,6 +1,8 @@
 """What all streaming jobs share."""
 
 from abc import ABC, abstractmethod
+from collections.abc import Callable
+from functools import cache
 from typing import ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,6 +11,8 @@ from pyspark.sql.types import StructType
 
 from bounceback.sources import files
 from bounceback.sources.stored import AppendTable, KeyedTable
+from bounceback.streaming.inputs import checked_rows
+from bounceback.workspace import materialize
 
 _BACKFILL_CHECKPOINT = "backfill_checkpoint"
 _BACKFILL_FINISHED = "backfill_finished"
@@ -19,27 +23,34 @@ _LIVE_CHECKPOINT = "checkpoint"
 _FIRST_LIVE_BATCH = 1_000_000
 
 
+def on_first_use(build: Callable[[], DataFrame]) -> Callable[[], DataFrame]:
+    """A fixed table that is materialized only if a batch arrives, and then only once."""
+    return cache(lambda: materialize(build()))
+
+
 class StreamJob(ABC):
     """A stream that keeps its checkpoints and its tables under one folder.
 
     Spark replays a batch that was cut short with the same rows and number, and the stored tables
     ignore a number they already hold. A restart therefore neither loses nor doubles rows. No job
-    sets a watermark, since clinical records may be late by any amount.
+    sets a watermark, since clinical records may be late by any amount. A batch that lacks a column
+    which is required, or which the job ``needs``, fails before anything is stored or committed.
     """
 
     source_table: ClassVar[str]
+    needs: ClassVar[tuple[str, ...]] = ()
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder
 
-    def prepare(self, stream: DataFrame) -> DataFrame:
-        """The rows and columns of the stream that the job needs."""
-        return stream
+    def prepare(self, rows: DataFrame) -> DataFrame:
+        """The rows and columns of a batch that the job works on."""
+        return rows
 
     @abstractmethod
     def absorb(self, batch: DataFrame, number: int) -> None:
-        """Bring the stored tables up to date with one batch of the prepared stream."""
+        """Bring the stored tables up to date with one prepared batch."""
 
     @abstractmethod
     def result(self) -> DataFrame:
@@ -68,10 +79,13 @@ class StreamJob(ABC):
     def _run(
         self, stream: DataFrame, checkpoint: str, first_batch: int, every: str | None
     ) -> StreamingQuery:
+        def take_in(batch: DataFrame, number: int) -> None:
+            rows = checked_rows(batch, self.source_table, self.needs)
+            self.absorb(self.prepare(rows), first_batch + number)
+
         trigger = {"processingTime": every} if every else {"availableNow": True}
-        writer = self.prepare(stream).writeStream
         return (
-            writer.foreachBatch(lambda batch, number: self.absorb(batch, first_batch + number))
+            stream.writeStream.foreachBatch(take_in)
             .option("checkpointLocation", self._path(checkpoint))
             .trigger(**trigger)
             .start()
@@ -83,8 +97,11 @@ class StreamJob(ABC):
     def _has(self, name: str) -> bool:
         return files.exists(self.spark, self._path(name))
 
-    def _append_table(self, name: str, columns: str) -> AppendTable:
-        return AppendTable(self.spark, self._path(name), StructType.fromDDL(columns))
+    def _append_table(self, name: str, columns: str, lookup_key: str | None = None) -> AppendTable:
+        return AppendTable(self.spark, self._path(name), StructType.fromDDL(columns), lookup_key)
 
-    def _keyed_table(self, name: str, columns: str, *key: str) -> KeyedTable:
-        return KeyedTable(self.spark, self._path(name), StructType.fromDDL(columns), key)
+    def _keyed_table(
+        self, name: str, columns: str, *key: str, lookup_key: str | None = None
+    ) -> KeyedTable:
+        schema = StructType.fromDDL(columns)
+        return KeyedTable(self.spark, self._path(name), schema, key, lookup_key)

@@ -9,8 +9,7 @@ from bounceback.functions.times import month_start
 from bounceback.operators.cases import scored_admissions
 from bounceback.operators.cohort import LABEL, index_admissions
 from bounceback.operators.confusion import CELLS, cell_counts
-from bounceback.streaming.base import StreamJob
-from bounceback.workspace import materialize
+from bounceback.streaming.base import StreamJob, on_first_use
 
 
 class RunningTotals(StreamJob):
@@ -54,8 +53,8 @@ class DailyClassCounts(RunningTotals):
         columns = "visit_date date, encounterclass string, encounter_count long, open_count long"
         super().__init__(spark, folder, "daily_counts", columns, "visit_date", "encounterclass")
 
-    def prepare(self, stream: DataFrame) -> DataFrame:
-        return stream.where(F.isnotnull("start_time") & F.isnotnull("encounterclass")).select(
+    def prepare(self, rows: DataFrame) -> DataFrame:
+        return rows.where(F.isnotnull("start_time") & F.isnotnull("encounterclass")).select(
             F.col("start_time").cast("date").alias("visit_date"), "encounterclass", "stop_time"
         )
 
@@ -70,6 +69,7 @@ class ScoreMonitor(RunningTotals):
     """Each model's hits and misses per month of scoring, against fixed ``encounters``."""
 
     source_table = "risk_scores"
+    needs = ("scored_at",)
 
     def __init__(self, spark: SparkSession, folder: str, encounters: DataFrame):
         columns = (
@@ -77,15 +77,15 @@ class ScoreMonitor(RunningTotals):
             "tp long, fp long, fn long, tn long, score_sum double"
         )
         super().__init__(spark, folder, "monthly_outcomes", columns, "model_name", "score_month")
-        self._labels = materialize(index_admissions(encounters).select("id", LABEL))
+        self._labels = on_first_use(lambda: index_admissions(encounters).select("id", LABEL))
 
-    def prepare(self, stream: DataFrame) -> DataFrame:
-        dated = stream.where(F.isnotnull("scored_at"))
+    def prepare(self, rows: DataFrame) -> DataFrame:
+        dated = rows.where(F.isnotnull("scored_at"))
         return dated.withColumn("score_month", month_start(F.col("scored_at")))
 
     def tally(self, batch: DataFrame) -> DataFrame:
         return (
-            scored_admissions(batch, self._labels)
+            scored_admissions(batch, self._labels())
             .groupBy("model_name", "score_month")
             .agg(*cell_counts(), F.sum("score").alias("score_sum"))
         )

@@ -25,31 +25,34 @@ class CurrentEncounters(StreamJob):
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         self._log = self._append_table(
-            "messages", f"message_id long, id string, {_VISIT}, status string, raw struct<{_RAW}>"
+            "messages",
+            f"message_id long, id string, {_VISIT}, status string, raw struct<{_RAW}>",
+            lookup_key="message_id",
         )
         self._quarantine = self._append_table(
             "quarantine", f"message_id long, sent_at timestamp_ntz, {_RAW}, reason string"
         )
         self._visits = self._keyed_table(
-            "visits", f"id string, last_message_id long, {_VISIT}, messages long", "id"
+            "visits",
+            f"id string, last_message_id long, {_VISIT}, messages long",
+            "id",
+            lookup_key="id",
         )
 
     def absorb(self, batch: DataFrame, number: int) -> None:
-        seen = self._log.read(before=number)
+        seen = self._log.find(batch, before=number)
         fresh = self._log.append(
             number, distinct_messages(batch).join(seen, "message_id", "left_anti")
         )
         rejected = fresh.where(~is_accepted()).withColumnRenamed("status", "reason")
         self._quarantine.append(number, rejected.select("message_id", "sent_at", "raw.*", "reason"))
 
-        stored = self._visits.read(before=number)
-        news = (
-            fresh.where(is_accepted())
-            .withColumns({"last_message_id": F.col("message_id"), "messages": F.lit(1)})
-            .select(*stored.columns)
+        news = fresh.where(is_accepted()).withColumns(
+            {"last_message_id": F.col("message_id"), "messages": F.lit(1)}
         )
+        stored = self._visits.find(news, before=number)
         visits = (
-            news.unionByName(stored.join(news.select("id").distinct(), "id", "left_semi"))
+            stored.unionByName(news.select(*stored.columns))
             .groupBy("id")
             .agg(
                 F.max("last_message_id").alias("last_message_id"),

@@ -1,11 +1,18 @@
-"""Tables as streams: files arriving in a folder, or a stored table played back."""
+"""Tables as streams: files arriving in a folder, or a stored table played back.
+
+Spark would read a column that a file lacks, or calls by another name, as nulls. So a file stream
+only announces its files, and each batch then reads them as the batch jobs would.
+"""
 
 import math
+from collections.abc import Sequence
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from bounceback.sources.schemas import TABLES
-from bounceback.sources.tables import find_table, read_table
+from bounceback.sources.tables import conform, find_table, read_parts, read_table
 from bounceback.sources.versions import VersionedFolder
 
 FILES_PER_BATCH = 1000
@@ -14,14 +21,30 @@ REPLAY_BATCHES = 3
 # By default Spark silently skips a file that is a week older than the newest one it has seen.
 _ANY_AGE = "36500d"
 _MIN_ROWS_PER_FILE = 50_000
+_ANNOUNCEMENT = ["_landing", "_file"]
 
 
 def read_stream(
     spark: SparkSession, landing: str, table: str, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
-    """The Parquet files that arrive in ``landing``, under the declared schema of ``table``."""
+    """The Parquet files of ``table`` that arrive in the folder ``landing``, for a stream job."""
     reader = spark.readStream.schema(TABLES[table].schema).option("maxFileAge", _ANY_AGE)
-    return reader.option("maxFilesPerTrigger", files_per_batch).parquet(landing)
+    arriving = reader.option("maxFilesPerTrigger", files_per_batch).parquet(landing)
+    return arriving.select(F.lit(landing), "_metadata.file_path").toDF(*_ANNOUNCEMENT)
+
+
+def checked_rows(batch: DataFrame, table: str, needs: Sequence[str] = ()) -> DataFrame:
+    """A batch of ``read_stream``, or of any stream of rows, with the declared columns of ``table``.
+
+    Raises if a required column, or one that the job ``needs``, is missing.
+    """
+    if batch.columns != _ANNOUNCEMENT:
+        return conform(batch, table, needs)
+    announced = batch.distinct().collect()
+    if not announced:
+        return batch.sparkSession.read.schema(TABLES[table].schema).parquet()
+    paths = sorted(unquote(path) for _, path in announced)
+    return read_parts(batch.sparkSession, announced[0][0], paths, table, needs)
 
 
 def replay_table(
@@ -34,13 +57,8 @@ def replay_table(
     """
     rows = read_table(spark, data_dir, table)
     path, file_format = find_table(spark, data_dir, table)
-    is_streamable = (
-        file_format == "parquet"
-        and len(rows.inputFiles()) >= batches
-        and set(rows.dtypes) <= set(spark.read.parquet(path).dtypes)
-    )
     copy = VersionedFolder(spark, parts_dir)
-    if copy.versions() or not is_streamable:
+    if copy.versions() or file_format != "parquet" or len(rows.inputFiles()) < batches:
         path = _copy_in_parts(rows, copy, batches)
     parts = spark.read.schema(rows.schema).parquet(path).inputFiles()
     return read_stream(spark, path, table, max(1, len(parts) // batches))

@@ -1,19 +1,22 @@
 """Tables that change batch by batch."""
 
 import random
+from pathlib import Path
 
 import pytest
 from pyspark.sql.types import StructType
 
 from bounceback.sources.stored import AppendTable, KeyedTable
 from bounceback.workspace import small_table
-from tests.support import Stopped, stop_before_commit, tuples
+from tests.support import Stopped, rows_read, stop_before_commit, tuples
 
 COLUMNS = "key int, value string"
 
 
-def test_a_keyed_table_behaves_like_a_dictionary_across_snapshots(spark, tmp_path):
-    table = KeyedTable(spark, str(tmp_path), StructType.fromDDL(COLUMNS), ["key"], snapshot_every=3)
+@pytest.mark.parametrize("lookup_key", [None, "key"])
+def test_a_keyed_table_behaves_like_a_dictionary_across_merges(spark, tmp_path, lookup_key):
+    schema = StructType.fromDDL(COLUMNS)
+    table = KeyedTable(spark, str(tmp_path), schema, ["key"], lookup_key, merge_every=2)
     draw, expected, history = random.Random(0), {}, []
     for batch in range(6):
         history.append(sorted(expected.items()))
@@ -35,3 +38,24 @@ def test_a_batch_counts_once_however_often_it_is_tried(spark, tmp_path):
     table.append(0, rows)
     table.append(0, rows)
     assert tuples(table.read()) == [(1, "a")]
+
+
+def test_fifty_batches_are_read_from_a_few_folders(spark, tmp_path):
+    table = AppendTable(spark, str(tmp_path), StructType.fromDDL(COLUMNS), lookup_key="key")
+    for batch in range(50):
+        table.append(batch, small_table(spark, [(batch, "v")], COLUMNS))
+    assert len({Path(file).parent for file in table.read().inputFiles()}) == 6 + 2
+    assert tuples(table.read()) == [(batch, "v") for batch in range(50)]
+    assert tuples(table.read(before=21)) == [(batch, "v") for batch in range(21)]
+
+
+@pytest.mark.parametrize("wanted", [1, 250_000], ids=["few_keys", "too_many_to_broadcast"])
+def test_a_lookup_finds_the_newest_rows_and_skips_other_pages(spark, tmp_path, wanted):
+    table = KeyedTable(spark, str(tmp_path), StructType.fromDDL(COLUMNS), ["key"], "key")
+    keys = spark.range(50_000, numPartitions=1).selectExpr("int(id) AS key")
+    for batch in range(3):
+        table.merge(batch, keys.where(f"key >= {batch}").selectExpr("key", f"'v{batch}' AS value"))
+
+    found = table.find(spark.range(1, 1 + wanted).selectExpr("int(id) AS key"))
+    assert wanted > 1 or rows_read(spark, found.count) <= 10_000
+    assert tuples(found) == [(key, f"v{min(key, 2)}") for key in range(1, 50_000)][:wanted]

@@ -4,6 +4,7 @@ import os
 from datetime import datetime
 from functools import partial
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -12,7 +13,7 @@ from bounceback.models.deployment import Scorer
 from bounceback.models.logistic import fit_logistic
 from bounceback.operators.encoding import fit_codes
 from bounceback.operators.features import describe_admissions
-from bounceback.plans import feed_sql, streams, streams_sql
+from bounceback.plans import cohort, feed_sql, streams, streams_sql
 from bounceback.sources.reports import write_tables
 from bounceback.sources.tables import read_clinical_tables, read_table
 from bounceback.streaming.feed import CurrentEncounters
@@ -22,6 +23,7 @@ from tests.samples import message, visit
 from tests.support import (
     arrow_table,
     assert_same_table,
+    rows_read,
     run_sql,
     stop_after_commit,
     stop_before_commit,
@@ -38,9 +40,13 @@ def landing(tmp_path):
 
 
 def deliver(landing, table, *rows):
+    deliver_file(landing, arrow_table(table, rows))
+
+
+def deliver_file(landing, content):
     """A running stream must only ever see whole files."""
     draft = landing.parent / "draft.parquet"
-    pq.write_table(arrow_table(table, rows), draft)
+    pq.write_table(content, draft)
     draft.rename(landing / f"{len(list(landing.iterdir()))}.parquet")
 
 
@@ -135,3 +141,78 @@ def test_old_and_repeated_messages_never_overwrite_or_count_twice(spark, landing
     visits = job.result().select("id", "last_message_id", "patient", "messages")
     assert tuples(visits) == [("e", 5, "right", 2)]
     assert tuples(job.quarantine().select("start_text", "reason")) == [("soon", "bad_start")]
+
+
+def test_landing_files_may_name_and_type_their_columns_as_tables_may(
+    spark, messy_dir, landing, tmp_path
+):
+    encounters = pq.read_table(f"{messy_dir}/encounters.parquet")
+    renamed = encounters[200:].rename_columns({"start_time": "START", "stop_time": "STOP"})
+    as_text = renamed[200:].cast(pa.schema(dict.fromkeys(renamed.column_names, pa.string())))
+    for content in (encounters[:100], encounters[100:200], renamed[:200]):
+        deliver_file(landing, content)
+    pq.write_table(as_text, landing / "100% text.parquet")
+
+    streamed = streams.stream_readmission_labels(spark, "", str(tmp_path / "out"), str(landing))
+    in_batch = cohort.label_readmissions(spark, messy_dir)
+    assert_same_table(streamed, in_batch.select(streamed.columns))
+
+
+@pytest.mark.parametrize(
+    ("job", "table", "column"),
+    [
+        (streams.stream_readmission_labels, "encounters", "stop_time"),
+        (streams.stream_score_monitor, "risk_scores", "scored_at"),
+    ],
+)
+def test_a_file_without_a_needed_column_commits_nothing_until_it_is_mended(
+    spark, messy_dir, landing, tmp_path, job, table, column
+):
+    rows = pq.read_table(f"{messy_dir}/{table}.parquet")
+    deliver_file(landing, rows[:100])
+    deliver_file(landing, rows[100:].drop_columns(column))
+    run = partial(job, spark, messy_dir, str(tmp_path / "out"), str(landing))
+    with pytest.raises(StreamingQueryException, match=f"1.parquet: .* required columns: {column}"):
+        run()
+    assert not [*tmp_path.glob("out/checkpoint/commits/[0-9]*"), *tmp_path.glob("out/*/_committed")]
+
+    pq.write_table(rows[100:], landing / "1.parquet")
+    assert_same_table(run(), job(spark, messy_dir))
+
+
+@pytest.mark.parametrize(
+    ("job", "tables_looked_up"),
+    [
+        (streams.stream_readmission_labels, 1),
+        (streams.stream_discharge_scoring, 1),
+        (streams.stream_feed_current_encounters, 2),
+    ],
+)
+def test_one_more_row_reads_a_small_part_of_the_history(
+    spark, messy_dir, landing, tmp_path, job, tables_looked_up
+):
+    size = 150_000
+    history = spark.range(size + 1).selectExpr(
+        "string(id) AS id",
+        "if(id % 3 = 1, 'hot', string(id div 9)) AS patient",
+        "'inpatient' AS encounterclass",
+        "TIMESTAMP_NTZ '2020-01-01' + make_dt_interval(0, 0, int(id)) AS start_time",
+        "start_time AS stop_time",
+        "id AS message_id",
+        "start_time AS sent_at",
+        "string(start_time) AS start_text",
+        "start_text AS stop_text",
+    )
+    rows, folder = history.toArrow(), tmp_path / "out"
+    if job is streams.stream_discharge_scoring:
+        tables = read_clinical_tables(spark, messy_dir)
+        codes = fit_codes(tables.encounters, tables.patients)
+        scorer = Scorer.fit(materialize(describe_admissions(tables)), codes, fit_logistic)
+        scorer.save(str(folder / "model"))
+    run = partial(job, spark, messy_dir, str(folder), str(landing))
+    deliver_file(landing, rows[:size])
+    before = run().count()
+
+    deliver_file(landing, rows[size:])
+    assert rows_read(spark, run) < tables_looked_up * size / 20
+    assert run().count() == before + 1
