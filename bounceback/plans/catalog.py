@@ -15,6 +15,7 @@ from bounceback.plans import (
 
 JOBS = (
     study.readmission_study,
+    study.publish_study_scores,
     exports.load_clinical_export,
     exports.export_profile,
     exports.export_integrity_audit,
@@ -24,6 +25,7 @@ JOBS = (
     cohort.admission_timeline,
     cohort.cohort_attrition,
     cohort.follow_up_labels,
+    cohort.post_discharge_follow_up,
     cohort.time_to_next_admission_curve,
     cohort.merged_hospital_stays,
     cohort.readmission_chains,
@@ -60,6 +62,7 @@ JOBS = (
     training.gradient_boosting_scores,
     training.forest_top_features,
     training.logistic_risk_factors,
+    training.coded_history_risk_factors,
     training.explain_boosted_scores,
     training.cross_validate_models,
     training.grid_search_logistic,
@@ -71,6 +74,7 @@ JOBS = (
     evaluation.compare_model_areas,
     evaluation.approx_roc_curve,
     evaluation.roc_area_bootstrap_interval,
+    evaluation.paired_model_differences,
     evaluation.best_f1_thresholds,
     evaluation.confusion_counts,
     evaluation.per_class_report,

@@ -1,11 +1,12 @@
 """Jobs on the admission cohort: timelines, labels, and other readings of the same timelines."""
 
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
 from bounceback.functions.clinical import READMISSION_WINDOW_DAYS
-from bounceback.operators import cohort, episodes
+from bounceback.operators import as_of, cohort, episodes
 from bounceback.operators.cohort import LABEL
 from bounceback.operators.scans import row_number
 from bounceback.sources.tables import read_table
@@ -47,9 +48,19 @@ def follow_up_labels(
     spark: SparkSession, data_dir: str, data_end: datetime = DATA_END
 ) -> DataFrame:
     """Give last admissions an outcome too, telling deaths and short follow-up from negatives."""
-    return episodes.follow_up_outcomes(
-        read_table(spark, data_dir, "encounters"), read_table(spark, data_dir, "patients"), data_end
-    )
+    patients = read_table(spark, data_dir, "patients", needs=["deathdate"])
+    encounters = read_table(spark, data_dir, "encounters")
+    return episodes.follow_up_outcomes(encounters, patients, data_end)
+
+
+def post_discharge_follow_up(
+    spark: SparkSession,
+    data_dir: str,
+    classes: Sequence[str] = as_of.FOLLOW_UP_CLASSES,
+    window: int = READMISSION_WINDOW_DAYS,
+) -> DataFrame:
+    """Count the visits after each discharge and before any return, to show who went without."""
+    return as_of.visits_after_discharge(read_table(spark, data_dir, "encounters"), classes, window)
 
 
 def time_to_next_admission_curve(

@@ -68,6 +68,20 @@ SELECT a.id, patient, days_to_next, is_last,
 FROM ({LABELLED_ADMISSIONS}) a LEFT JOIN patients p ON p.id = a.patient
 """
 
+POST_DISCHARGE_FOLLOW_UP = f"""
+SELECT a.id, a.patient, a.next_admission, count(v.id) AS visit_count,
+       first(v.id ORDER BY v.start_time, v.id) AS first_visit_id,
+       min({days("a.stop_time", "v.start_time")}) AS days_to_first_visit
+FROM ({LABELLED_ADMISSIONS}) a
+LEFT JOIN encounters v
+  ON v.patient = a.patient
+ AND v.encounterclass IN ('ambulatory', 'outpatient', 'wellness', 'home', 'virtual')
+ AND v.start_time >= a.stop_time
+ AND v.start_time < least(a.stop_time + INTERVAL 31 DAY, a.next_admission)
+WHERE a.stop_time IS NOT NULL
+GROUP BY a.id, a.patient, a.next_admission
+"""
+
 TIME_TO_NEXT_ADMISSION_CURVE = f"""
 WITH spells AS (
     SELECT encounterclass, is_last,

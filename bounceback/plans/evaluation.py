@@ -1,12 +1,16 @@
-"""Jobs that judge the scores logged by risk tools against the readmissions that followed."""
+"""Jobs that judge the scores logged by risk tools against the readmissions that followed.
+
+``risk_scores`` is read from ``scores_dir`` if one is given, such as the output folder of a study.
+A readmission is a return within ``window`` days.
+"""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bounceback.functions.clinical import DECISION_THRESHOLD
-from bounceback.operators import bootstrap, calibration, confusion, curves, targeting
+from bounceback.functions.clinical import DECISION_THRESHOLD, READMISSION_WINDOW_DAYS
+from bounceback.operators import bootstrap, calibration, confusion, curves, paired, targeting
 from bounceback.operators.cases import riskiest_discharges, scored_admissions, valid_scores
 from bounceback.operators.cohort import (
     LABEL,
@@ -19,105 +23,160 @@ from bounceback.sources.reports import publish
 from bounceback.sources.tables import read_table
 from bounceback.workspace import materialize, output_folder
 
+_DAYS = READMISSION_WINDOW_DAYS
+
 
-def roc_curve_points(spark: SparkSession, data_dir: str) -> DataFrame:
+def roc_curve_points(
+    spark: SparkSession, data_dir: str, scores_dir: str | None = None, window: int = _DAYS
+) -> DataFrame:
     """Trace each model's exact ROC curve, leaving out points in the middle of equal steps."""
-    return curves.roc_curve(_thresholds(spark, data_dir))
+    return curves.roc_curve(_thresholds(spark, data_dir, scores_dir, window))
 
 
-def precision_recall_points(spark: SparkSession, data_dir: str) -> DataFrame:
+def precision_recall_points(
+    spark: SparkSession, data_dir: str, scores_dir: str | None = None, window: int = _DAYS
+) -> DataFrame:
     """Trace each model's precision and recall through every distinct score."""
-    return curves.pr_curve(_thresholds(spark, data_dir))
+    return curves.pr_curve(_thresholds(spark, data_dir, scores_dir, window))
 
 
-def compare_model_areas(spark: SparkSession, data_dir: str) -> DataFrame:
+def compare_model_areas(
+    spark: SparkSession, data_dir: str, scores_dir: str | None = None, window: int = _DAYS
+) -> DataFrame:
     """Set the models side by side by the exact areas under both curves."""
-    return curves.compare_models(_thresholds(spark, data_dir))
+    return curves.compare_models(_thresholds(spark, data_dir, scores_dir, window))
 
 
-def approx_roc_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_roc_curve(
+    spark: SparkSession, data_dir: str, scores_dir: str | None = None, window: int = _DAYS
+) -> DataFrame:
     """Shrink each ROC curve to 101 evenly spaced points, few enough to plot."""
-    return curves.roc_by_percent(_thresholds(spark, data_dir))
+    return curves.roc_by_percent(_thresholds(spark, data_dir, scores_dir, window))
 
 
-def roc_area_bootstrap_interval(spark: SparkSession, data_dir: str) -> DataFrame:
+def roc_area_bootstrap_interval(
+    spark: SparkSession, data_dir: str, scores_dir: str | None = None, window: int = _DAYS
+) -> DataFrame:
     """Bootstrap a 95 percent interval for each ROC area, to tell real leads from noise."""
-    return bootstrap.roc_auc_interval(_thresholds(spark, data_dir))
+    return bootstrap.roc_auc_interval(_thresholds(spark, data_dir, scores_dir, window))
+
+
+def paired_model_differences(
+    spark: SparkSession, data_dir: str, scores_dir: str | None = None, window: int = _DAYS
+) -> DataFrame:
+    """Test whether one model's ROC area beats another's on the admissions that both scored."""
+    return paired.paired_differences(_cases(spark, data_dir, scores_dir, window, "scored_at"))
 
 
-def best_f1_thresholds(spark: SparkSession, data_dir: str) -> DataFrame:
+def best_f1_thresholds(
+    spark: SparkSession, data_dir: str, scores_dir: str | None = None, window: int = _DAYS
+) -> DataFrame:
     """Find each model's best threshold by F1, and what the default of 0.5 gives up."""
-    return curves.best_f1(_thresholds(spark, data_dir))
+    return curves.best_f1(_thresholds(spark, data_dir, scores_dir, window))
 
 
 def confusion_counts(
-    spark: SparkSession, data_dir: str, threshold: float = DECISION_THRESHOLD
+    spark: SparkSession,
+    data_dir: str,
+    threshold: float = DECISION_THRESHOLD,
+    scores_dir: str | None = None,
+    window: int = _DAYS,
 ) -> DataFrame:
     """Tabulate each model's predictions against the actual outcomes."""
-    cells = confusion.cells_of_cases(_cases(spark, data_dir), threshold=threshold)
+    cases = _cases(spark, data_dir, scores_dir, window)
+    cells = confusion.cells_of_cases(cases, threshold=threshold)
     return confusion.confusion_matrix(cells)
 
 
 def per_class_report(
-    spark: SparkSession, data_dir: str, threshold: float = DECISION_THRESHOLD
+    spark: SparkSession,
+    data_dir: str,
+    threshold: float = DECISION_THRESHOLD,
+    scores_dir: str | None = None,
+    window: int = _DAYS,
 ) -> DataFrame:
     """Give each model's precision, recall and F1 per class, with accuracy and averages."""
-    cells = confusion.cells_of_cases(_cases(spark, data_dir), threshold=threshold)
+    cases = _cases(spark, data_dir, scores_dir, window)
+    cells = confusion.cells_of_cases(cases, threshold=threshold)
     return confusion.classification_report(cells)
 
 
-def score_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
+def score_calibration(
+    spark: SparkSession, data_dir: str, scores_dir: str | None = None, window: int = _DAYS
+) -> DataFrame:
     """Compare claimed with observed risk in ten score bands per model."""
-    return calibration.calibration_bands(_cases(spark, data_dir))
+    return calibration.calibration_bands(_cases(spark, data_dir, scores_dir, window))
 
 
-def recalibrate_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+def recalibrate_scores(
+    spark: SparkSession, data_dir: str, scores_dir: str | None = None, window: int = _DAYS
+) -> DataFrame:
     """Fit per model the logistic correction that makes its scores honest probabilities."""
-    return calibration.fit_recalibration(_cases(spark, data_dir))
+    return calibration.fit_recalibration(_cases(spark, data_dir, scores_dir, window))
 
 
-def calibrated_risk_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+def calibrated_risk_scores(
+    spark: SparkSession, data_dir: str, scores_dir: str | None = None, window: int = _DAYS
+) -> DataFrame:
     """Apply each model's correction to all its valid scores, also those with no outcome yet."""
-    scores = valid_scores(read_table(spark, data_dir, "risk_scores"))
-    return calibration.apply_recalibration(scores, recalibrate_scores(spark, data_dir))
+    scores = valid_scores(read_table(spark, scores_dir or data_dir, "risk_scores"))
+    corrections = recalibrate_scores(spark, data_dir, scores_dir, window)
+    return calibration.apply_recalibration(scores, corrections)
 
 
-def risk_capture_by_decile(spark: SparkSession, data_dir: str) -> DataFrame:
+def risk_capture_by_decile(
+    spark: SparkSession, data_dir: str, scores_dir: str | None = None, window: int = _DAYS
+) -> DataFrame:
     """Show the readmissions reached by each further tenth of a model's ranking."""
-    return targeting.capture_by_decile(_cases(spark, data_dir))
+    return targeting.capture_by_decile(_cases(spark, data_dir, scores_dir, window))
 
 
 def outreach_net_benefit(
-    spark: SparkSession, data_dir: str, thresholds: Sequence[float] = targeting.RISK_THRESHOLDS
+    spark: SparkSession,
+    data_dir: str,
+    thresholds: Sequence[float] = targeting.RISK_THRESHOLDS,
+    scores_dir: str | None = None,
+    window: int = _DAYS,
 ) -> DataFrame:
     """Weigh true against false alarms, to show where a model beats calling everyone or no one."""
-    return targeting.net_benefit(_cases(spark, data_dir), thresholds=thresholds)
+    cases = _cases(spark, data_dir, scores_dir, window)
+    return targeting.net_benefit(cases, thresholds=thresholds)
 
 
-def subgroup_model_performance(spark: SparkSession, data_dir: str) -> DataFrame:
+def subgroup_model_performance(
+    spark: SparkSession, data_dir: str, scores_dir: str | None = None, window: int = _DAYS
+) -> DataFrame:
     """Judge each model within every gender, race and ethnicity, as a fairness check."""
     demographics = project_demographics(read_table(spark, data_dir, "patients"))
-    timelines = labelled_timelines(read_table(spark, data_dir, "encounters")).attach(demographics)
+    timelines = labelled_timelines(read_table(spark, data_dir, "encounters"), window)
     cases = scored_admissions(
-        read_table(spark, data_dir, "risk_scores"), fill_zero(drop_last_admission(timelines.rows))
+        read_table(spark, scores_dir or data_dir, "risk_scores"),
+        fill_zero(drop_last_admission(timelines.attach(demographics).rows)),
     ).unpivot(["model_name", "score", LABEL], list(CATEGORIES), "attribute", "category")
     by = ["model_name", "attribute", "category"]
     areas = curves.curve_areas(curves.threshold_counts(cases, by), by)
     return areas.select(*by, "cases", "positives", "roc_auc", "tpr", "fpr")
 
 
-def outreach_worklist(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
+def outreach_worklist(
+    spark: SparkSession, data_dir: str, k: int = 5, scores_dir: str | None = None
+) -> DataFrame:
     """Pick the discharged patients each hospital should call first, per month and model."""
-    return riskiest_discharges(
-        read_table(spark, data_dir, "risk_scores"), read_table(spark, data_dir, "encounters"), k
-    )
+    scores = read_table(spark, scores_dir or data_dir, "risk_scores")
+    encounters = read_table(spark, data_dir, "encounters", needs=["organization"])
+    return riskiest_discharges(scores, encounters, k)
 
 
 def publish_evaluation_report(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, file_format: str = "parquet"
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    file_format: str = "parquet",
+    scores_dir: str | None = None,
+    window: int = _DAYS,
 ) -> DataFrame:
     """Publish both curves, the areas, confusion matrix and class report; sum up what was stored."""
-    thresholds = materialize(_thresholds(spark, data_dir))
+    thresholds = materialize(_thresholds(spark, data_dir, scores_dir, window))
     cells = confusion.cells_of_thresholds(thresholds)
     stored = publish(
         {
@@ -143,10 +202,15 @@ def publish_evaluation_report(
     )
 
 
-def _cases(spark: SparkSession, data_dir: str) -> DataFrame:
-    admissions = index_admissions(read_table(spark, data_dir, "encounters"))
-    return scored_admissions(read_table(spark, data_dir, "risk_scores"), admissions)
+def _cases(
+    spark: SparkSession, data_dir: str, scores_dir: str | None, window: int, *needs: str
+) -> DataFrame:
+    scores = read_table(spark, scores_dir or data_dir, "risk_scores", needs)
+    admissions = index_admissions(read_table(spark, data_dir, "encounters"), window)
+    return scored_admissions(scores, admissions)
 
 
-def _thresholds(spark: SparkSession, data_dir: str) -> DataFrame:
-    return curves.threshold_counts(_cases(spark, data_dir))
+def _thresholds(
+    spark: SparkSession, data_dir: str, scores_dir: str | None, window: int
+) -> DataFrame:
+    return curves.threshold_counts(_cases(spark, data_dir, scores_dir, window))

@@ -70,6 +70,32 @@ SELECT * FROM roc
 JOIN (SELECT model_name, sum(area) AS pr_auc FROM strips GROUP BY model_name) USING (model_name)
 """
 
+PAIRED_MODEL_DIFFERENCES = f"""
+WITH latest AS (
+    SELECT * FROM ({CASES})
+    QUALIFY row_number() OVER (PARTITION BY model_name, encounter
+                               ORDER BY scored_at DESC NULLS LAST, score DESC) = 1
+), shared AS (
+    SELECT a.model_name AS model_a, b.model_name AS model_b, encounter, a.actual,
+           a.score AS score_a, b.score AS score_b
+    FROM latest a JOIN latest b USING (encounter) WHERE a.model_name < b.model_name
+), placed AS (
+    SELECT own.model_a, own.model_b, own.actual,
+           avg((1 + sign(own.score_a - other.score_a) * (own.actual - other.actual)) / 2) AS a,
+           avg((1 + sign(own.score_b - other.score_b) * (own.actual - other.actual)) / 2) AS b
+    FROM shared own LEFT JOIN shared other
+      ON own.model_a = other.model_a AND own.model_b = other.model_b AND own.actual <> other.actual
+    GROUP BY own.model_a, own.model_b, own.encounter, own.actual
+)
+SELECT model_a, model_b, count(*) AS cases, sum(actual)::BIGINT AS positives,
+       avg(a) FILTER (actual = 1) AS auc_a, avg(b) FILTER (actual = 1) AS auc_b,
+       sqrt(var_samp(a - b) FILTER (actual = 0) / (cases - positives)
+            + var_samp(a - b) FILTER (actual = 1) / positives) AS std_error,
+       auc_a - auc_b - 1.96 * std_error AS lower_bound,
+       auc_a - auc_b + 1.96 * std_error AS upper_bound
+FROM placed GROUP BY model_a, model_b
+"""
+
 BEST_F1_THRESHOLDS = f"""
 WITH at_half AS (
     SELECT model_name,

@@ -3,22 +3,29 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from bounceback.functions.clinical import READMISSION_WINDOW_DAYS
 from bounceback.operators import distributions, splitting
 from bounceback.operators.cohort import LABEL, filter_cohort, index_admissions
 from bounceback.operators.encoding import fit_codes, numeric_table
 from bounceback.operators.features import FEATURES, feature_table
 from bounceback.operators.profiling import table_shapes, value_counts
 from bounceback.operators.scaling import Scaler
+from bounceback.operators.splitting import SEED
 from bounceback.sources import files
 from bounceback.sources.reports import publish
 from bounceback.sources.tables import ClinicalTables, read_clinical_tables, read_export, read_table
 from bounceback.workspace import materialize, output_folder
 
 
-def modeling_table(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def modeling_table(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    window: int = READMISSION_WINDOW_DAYS,
+) -> DataFrame:
     """Store the all-numeric table that models learn from, with its shape and label counts."""
     folder = output_folder(spark, output_dir, "modeling-table")
-    rows = numeric_rows(spark, data_dir).select("id", *FEATURES, LABEL)
+    rows = numeric_rows(spark, data_dir, window).select("id", *FEATURES, LABEL)
     stored = publish({"modeling_table": rows}, files.join(folder, "table"))["modeling_table"]
     summary = {
         "shape": table_shapes({"modeling_table": stored.drop("id")}),
@@ -30,10 +37,12 @@ def modeling_table(spark: SparkSession, data_dir: str, output_dir: str | None =
 
 def study_table_shapes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the rows and columns of every table on the way from the export to the models."""
-    export = read_export(spark, data_dir)
+    export = read_export(spark, data_dir, keep_extra=True)
+    described = feature_table(ClinicalTables.among(export))
     derived = {
         "admissions": filter_cohort(export["encounters"]),
-        "modeling_table": feature_table(ClinicalTables.among(export)).select(*FEATURES, LABEL),
+        "feature_table": described,
+        "modeling_table": described.select(*FEATURES, LABEL),
     }
     return table_shapes({**export, **derived})
 
@@ -50,22 +59,30 @@ def category_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def stratified_split(spark: SparkSession, data_dir: str, seed: int = splitting.SEED) -> DataFrame:
+def stratified_split(
+    spark: SparkSession, data_dir: str, seed: int = SEED, window: int = READMISSION_WINDOW_DAYS
+) -> DataFrame:
     """Hold out a random fifth of the index admissions, with the labels in proportion."""
-    labels = index_admissions(read_table(spark, data_dir, "encounters")).select("id", LABEL)
+    labels = index_admissions(read_table(spark, data_dir, "encounters"), window).select("id", LABEL)
     return splitting.stratified_split(materialize(labels), seed=seed)
 
 
-def split_balance_and_weights(spark: SparkSession, data_dir: str) -> DataFrame:
+def split_balance_and_weights(
+    spark: SparkSession, data_dir: str, seed: int = SEED, window: int = READMISSION_WINDOW_DAYS
+) -> DataFrame:
     """Count each label on both sides of the split, and give the balancing training weights."""
-    return splitting.split_summary(stratified_split(spark, data_dir))
+    return splitting.split_summary(stratified_split(spark, data_dir, seed, window))
 
 
 def standardized_train_test_sets(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    seed: int = SEED,
+    window: int = READMISSION_WINDOW_DAYS,
 ) -> DataFrame:
     """Standardize both sets by the training rows alone, and publish their sizes and rates."""
-    rows = split_rows(spark, data_dir)
+    rows = split_rows(spark, data_dir, seed, window)
     folder = output_folder(spark, output_dir, "train-test-sets")
     publish({"split_sizes": splitting.split_sizes(rows)}, folder)
     train, _ = splitting.train_and_test(rows)
@@ -88,12 +105,18 @@ def yearly_feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     return distributions.drift(rows, "admission_year")
 
 
-def numeric_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+def numeric_rows(
+    spark: SparkSession, data_dir: str, window: int = READMISSION_WINDOW_DAYS
+) -> DataFrame:
     """The modelling table as a plan, still with each admission's patient and times."""
-    return numeric_table(read_clinical_tables(spark, data_dir))
+    return numeric_table(read_clinical_tables(spark, data_dir), window)
+
+
+def stored_rows(spark: SparkSession, data_dir: str, window: int) -> DataFrame:
+    """The materialized modelling table."""
+    return materialize(numeric_rows(spark, data_dir, window).select("id", *FEATURES, LABEL))
 
 
-def split_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+def split_rows(spark: SparkSession, data_dir: str, seed: int, window: int) -> DataFrame:
     """The materialized modelling table with its ``split`` column."""
-    rows = numeric_rows(spark, data_dir).select("id", *FEATURES, LABEL)
-    return splitting.stratified_split(materialize(rows))
+    return splitting.stratified_split(stored_rows(spark, data_dir, window), seed=seed)

@@ -25,6 +25,10 @@ FROM ({MODELING_TABLE})
 _STUDY_TABLES = {
     **{name: f"FROM {name}" for name in EXPORT_TABLES},
     "admissions": ADMISSIONS,
+    "feature_table": f"""
+        SELECT described.*, patient, start_time, stop_time, days_to_next
+        FROM ({ADMISSION_FEATURES}) described JOIN ({INDEX_ADMISSIONS}) USING (id)
+    """,
     "modeling_table": f"SELECT * EXCLUDE (id) FROM ({MODELING_TABLE})",
 }
 

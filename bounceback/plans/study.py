@@ -1,68 +1,131 @@
 """The whole readmission study, from a clinical export to a published evaluation."""
 
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bounceback.concurrency import side_by_side
+from bounceback.functions.clinical import READMISSION_WINDOW_DAYS, readmission_flag
 from bounceback.models.base import RiskModel
 from bounceback.operators import confusion, curves, profiling, rates, splitting
 from bounceback.operators.cohort import LABEL
 from bounceback.operators.encoding import numeric_table
 from bounceback.operators.features import FEATURES
-from bounceback.plans.training import STUDY_MODELS
+from bounceback.operators.splitting import SEED
+from bounceback.plans.training import study_models
+from bounceback.sources import files
 from bounceback.sources.reports import publish
-from bounceback.sources.tables import ClinicalTables, read_export
+from bounceback.sources.tables import ClinicalTables, read_clinical_tables, read_export
 from bounceback.workspace import materialize, output_folder
 
 FINAL_MODEL = "gradient_boosting"
 IMPORTANCE_MODEL = "random_forest"
 
+# The study as defined, and once more under a longer window and another draw.
+SENSITIVITY_WINDOWS = (READMISSION_WINDOW_DAYS, 90)
+SENSITIVITY_SEEDS = (SEED, 7)
+
 
 def readmission_study(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, file_format: str = "parquet"
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    file_format: str = "parquet",
+    window: int = READMISSION_WINDOW_DAYS,
+    seed: int = SEED,
 ) -> DataFrame:
     """Profile an export, train the three models on one split, and publish their evaluation.
 
     The published tables are ``table_shapes``, ``encounter_classes``, ``readmission_rate``,
     ``label_counts``, ``split_sizes``, ``roc_curve``, ``pr_curve``, ``confusion_matrix`` and
-    ``class_report`` (of the boosted model), ``top_features`` (of the forest) and ``models``,
-    which is also returned.
+    ``class_report`` (of the boosted model), ``top_features`` (of the forest), ``risk_scores`` (of
+    the test set, ready for the jobs that judge logged scores) and ``models``, which is returned.
     """
-    export = read_export(spark, data_dir)
+    export = read_export(spark, data_dir, keep_extra=True)
     tables = ClinicalTables.among(export)
-    modelled = materialize(numeric_table(tables).select("id", *FEATURES, LABEL))
-    rows = splitting.stratified_split(modelled)
+    modelled = materialize(numeric_table(tables, window))
+    rows = splitting.stratified_split(modelled, seed=seed)
+    derived = {"feature_table": modelled, "modeling_table": modelled.select(*FEATURES, LABEL)}
     report = {
-        "table_shapes": profiling.table_shapes({**export, "modeling_table": modelled.drop("id")}),
+        "table_shapes": profiling.table_shapes({**export, **derived}),
         "encounter_classes": profiling.value_counts(tables.encounters, "encounterclass"),
-        "readmission_rate": rates.readmission_summary(tables.encounters),
+        "readmission_rate": rates.summary_of_labelled(tables.encounters, modelled),
         "label_counts": profiling.value_counts(modelled, LABEL),
         "split_sizes": splitting.split_sizes(rows),
-        **_train_and_evaluate(*splitting.train_and_test(rows)),
+        **_train_and_evaluate(rows, seed),
     }
     return publish(report, output_folder(spark, output_dir, "study"), file_format)["models"]
 
 
-def _train_and_evaluate(train: DataFrame, test: DataFrame) -> dict[str, DataFrame]:
-    spark = train.sparkSession
-    models: dict[str, RiskModel] = {}
+def publish_study_scores(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    windows: Sequence[int] = SENSITIVITY_WINDOWS,
+    seeds: Sequence[int] = SENSITIVITY_SEEDS,
+) -> DataFrame:
+    """Repeat the study for each window with its seed, and publish all models' test scores.
+
+    A run publishes ``risk_scores`` to ``window-<days>-seed-<seed>``, and the ``areas`` of these
+    stored scores to ``evaluation`` within that. A rerun replaces only that folder's tables.
+    """
+    folder = output_folder(spark, output_dir, "study-scores")
+    runs = dict.fromkeys(zip(windows, seeds, strict=True))
+    described = materialize(numeric_table(read_clinical_tables(spark, data_dir)))
+
+    def publish_run(run: tuple[int, int]) -> DataFrame:
+        window, seed = run
+        labelled = described.withColumn(LABEL, readmission_flag(F.col("days_to_next"), window))
+        _, scores = _fit_and_score(splitting.stratified_split(labelled, seed=seed), seed)
+        run_folder = files.join(folder, f"window-{window}-seed-{seed}")
+        stored = publish({"risk_scores": _as_published(scores)}, run_folder)["risk_scores"]
+        thresholds = curves.threshold_counts(stored.withColumnRenamed("readmitted", LABEL))
+        publish({"areas": curves.compare_models(thresholds)}, files.join(run_folder, "evaluation"))
+        settings = F.lit(window).alias("window_days"), F.lit(seed).alias("seed")
+        return stored.select(*settings, "model_name", "encounter", "readmitted", "score")
+
+    return reduce(DataFrame.unionByName, side_by_side(spark, publish_run, runs).values())
+
+
+def _fit_and_score(rows: DataFrame, seed: int) -> tuple[dict[str, RiskModel], DataFrame]:
+    """The models fitted to the training rows, and their stored scores of the test rows."""
+    train, test = splitting.train_and_test(rows)
+    fitters = study_models(seed)
+
+    def fit_and_score(name: str) -> tuple[RiskModel, DataFrame]:
+        model = fitters[name](train)
+        scores = materialize(model.score(test).select("id", "stop_time", LABEL, "score"))
+        return model, scores.withColumn("model_name", F.lit(name))
+
+    models, scores = zip(*side_by_side(rows.sparkSession, fit_and_score, fitters).values())
+    return dict(zip(fitters, models)), reduce(DataFrame.unionByName, scores)
+
+
+def _as_published(scores: DataFrame) -> DataFrame:
+    """Test scores as if a tool had logged them at discharge, with their label."""
+    return scores.select(
+        F.col("id").alias("encounter"),
+        "model_name",
+        F.col("stop_time").alias("scored_at"),
+        "score",
+        F.col(LABEL).alias("readmitted"),
+    )
 
-    def test_scores(name: str) -> DataFrame:
-        models[name] = STUDY_MODELS[name](train)
-        scores = materialize(models[name].score(test).select(LABEL, "score"))
-        return scores.withColumn("model_name", F.lit(name))
 
-    cases = reduce(DataFrame.unionByName, side_by_side(spark, test_scores, STUDY_MODELS).values())
-    thresholds = curves.threshold_counts(cases)
+def _train_and_evaluate(rows: DataFrame, seed: int) -> dict[str, DataFrame]:
+    models, cases = _fit_and_score(rows, seed)
+    train, _ = splitting.train_and_test(rows)
+    thresholds = materialize(curves.threshold_counts(cases))
     final_cells = confusion.cells_of_cases(cases.where(F.col("model_name") == FINAL_MODEL))
     return {
+        "risk_scores": _as_published(cases),
         "roc_curve": curves.roc_curve(thresholds),
         "pr_curve": curves.pr_curve(thresholds),
         "confusion_matrix": confusion.confusion_matrix(final_cells),
         "class_report": confusion.classification_report(final_cells),
-        "top_features": models[IMPORTANCE_MODEL].top_features(spark),
+        "top_features": models[IMPORTANCE_MODEL].top_features(rows.sparkSession),
         "models": curves.curve_areas(thresholds).select(
             "model_name",
             F.lit(train.count()).cast("long").alias("train_rows"),

@@ -6,8 +6,10 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from bounceback.functions.clinical import READMISSION_WINDOW_DAYS
 from bounceback.models import shapley, validation
 from bounceback.models.base import Fitter
+from bounceback.models.coded_history import code_effects
 from bounceback.models.deployment import Scorer
 from bounceback.models.logistic import fit_logistic
 from bounceback.models.trees import fit_boosted, fit_forest
@@ -16,20 +18,13 @@ from bounceback.operators.cohort import LABEL, filter_cohort
 from bounceback.operators.curves import compare_models, threshold_counts
 from bounceback.operators.encoding import fit_codes, numeric_table
 from bounceback.operators.features import FEATURES, describe_admissions
-from bounceback.operators.splitting import grouped_split, train_and_test
-from bounceback.plans.preparation import numeric_rows, split_rows
+from bounceback.operators.splitting import SEED, grouped_split, train_and_test
+from bounceback.plans.preparation import numeric_rows, split_rows, stored_rows
 from bounceback.sources import files
 from bounceback.sources.reports import publish
-from bounceback.sources.tables import read_clinical_tables
+from bounceback.sources.tables import read_clinical_tables, read_table
 from bounceback.workspace import materialize, output_folder
 
-# Slowest first, so that side by side they finish soonest.
-STUDY_MODELS: dict[str, Fitter] = {
-    "gradient_boosting": fit_boosted,
-    "random_forest": fit_forest,
-    "logistic_regression": fit_logistic,
-}
-
 # Inverse strengths of the logistic penalty, strongest penalty first.
 PENALTY_GRID = (0.01, 0.1, 1.0, 10.0)
 BACKTEST_YEARS = (2022, 2023, 2024)
@@ -42,60 +37,105 @@ _KNOWN_AT_ADMISSION = {
 }
 
 
-def logistic_regression_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+def study_models(seed: int = SEED) -> dict[str, Fitter]:
+    """The three models by name; the slowest first, so that side by side they finish soonest."""
+    return {
+        "gradient_boosting": partial(fit_boosted, seed=seed),
+        "random_forest": partial(fit_forest, seed=seed),
+        "logistic_regression": fit_logistic,
+    }
+
+
+def logistic_regression_scores(
+    spark: SparkSession, data_dir: str, seed: int = SEED, window: int = READMISSION_WINDOW_DAYS
+) -> DataFrame:
     """Score the test set with a class-weighted logistic regression, the linear baseline."""
-    return _test_scores(spark, data_dir, fit_logistic)
+    return _test_scores(spark, data_dir, "logistic_regression", seed, window)
 
 
-def random_forest_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+def random_forest_scores(
+    spark: SparkSession, data_dir: str, seed: int = SEED, window: int = READMISSION_WINDOW_DAYS
+) -> DataFrame:
     """Score the test set with a class-weighted forest of 100 trees of depth 10."""
-    return _test_scores(spark, data_dir, fit_forest)
+    return _test_scores(spark, data_dir, "random_forest", seed, window)
 
 
-def gradient_boosting_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+def gradient_boosting_scores(
+    spark: SparkSession, data_dir: str, seed: int = SEED, window: int = READMISSION_WINDOW_DAYS
+) -> DataFrame:
     """Score the test set with 100 boosted trees of depth 5, the model that gets deployed."""
-    return _test_scores(spark, data_dir, fit_boosted)
+    return _test_scores(spark, data_dir, "gradient_boosting", seed, window)
 
 
-def forest_top_features(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+def forest_top_features(
+    spark: SparkSession,
+    data_dir: str,
+    k: int = 10,
+    seed: int = SEED,
+    window: int = READMISSION_WINDOW_DAYS,
+) -> DataFrame:
     """Rank the features that the random forest leans on most."""
-    train, _ = train_and_test(split_rows(spark, data_dir))
-    return fit_forest(train).top_features(spark, k)
+    train, _ = train_and_test(split_rows(spark, data_dir, seed, window))
+    return fit_forest(train, seed=seed).top_features(spark, k)
 
 
-def logistic_risk_factors(spark: SparkSession, data_dir: str) -> DataFrame:
+def logistic_risk_factors(
+    spark: SparkSession, data_dir: str, window: int = READMISSION_WINDOW_DAYS
+) -> DataFrame:
     """Give each feature's odds ratio per standard deviation, fitted on all index admissions."""
-    rows = materialize(numeric_rows(spark, data_dir).select("id", *FEATURES, LABEL))
-    return fit_logistic(rows).terms(spark)
+    return fit_logistic(stored_rows(spark, data_dir, window)).terms(spark)
+
+
+def coded_history_risk_factors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fit readmission on every diagnosis, drug and procedure code, to find further risk factors."""
+    return code_effects(
+        read_table(spark, data_dir, "encounters"),
+        read_table(spark, data_dir, "conditions", needs=["code"]),
+        read_table(spark, data_dir, "medications", needs=["code", "start_time"]),
+        read_table(spark, data_dir, "procedure_records", needs=["code"]),
+    )
 
 
-def explain_boosted_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+def explain_boosted_scores(
+    spark: SparkSession, data_dir: str, seed: int = SEED, window: int = READMISSION_WINDOW_DAYS
+) -> DataFrame:
     """Break each test admission's boosted score down into exact Shapley contributions."""
-    train, test = train_and_test(split_rows(spark, data_dir))
-    return shapley.explain(fit_boosted(train), test)
+    train, test = train_and_test(split_rows(spark, data_dir, seed, window))
+    return shapley.explain(fit_boosted(train, seed=seed), test)
 
 
-def cross_validate_models(spark: SparkSession, data_dir: str) -> DataFrame:
+def cross_validate_models(
+    spark: SparkSession, data_dir: str, seed: int = SEED, window: int = READMISSION_WINDOW_DAYS
+) -> DataFrame:
     """Judge all three models on the same five folds, to see how much one hold-out is luck."""
-    rows = materialize(numeric_rows(spark, data_dir).select("id", *FEATURES, LABEL))
-    return validation.cross_validate(rows, STUDY_MODELS).drop("train_positives")
+    rows = stored_rows(spark, data_dir, window)
+    return validation.cross_validate(rows, study_models(seed), seed=seed).drop("train_positives")
 
 
 def grid_search_logistic(
-    spark: SparkSession, data_dir: str, grid: Sequence[float] = PENALTY_GRID
+    spark: SparkSession,
+    data_dir: str,
+    grid: Sequence[float] = PENALTY_GRID,
+    seed: int = SEED,
+    window: int = READMISSION_WINDOW_DAYS,
 ) -> DataFrame:
     """Choose the logistic penalty by cross-validation, and test the choice once."""
     candidates = {repr(c): partial(fit_logistic, c=c) for c in sorted(grid)}
-    results = validation.grid_search(split_rows(spark, data_dir), candidates)
+    rows = split_rows(spark, data_dir, seed, window)
+    results = validation.grid_search(rows, candidates, seed=seed)
     return results.select(F.col("model_name").cast("double").alias("c"), "*").drop("model_name")
 
 
 def patient_grouped_validation(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    seed: int = SEED,
+    window: int = READMISSION_WINDOW_DAYS,
 ) -> DataFrame:
     """Score all rows by a logistic model that never saw the test patients; publish both areas."""
-    rows = numeric_rows(spark, data_dir).select("id", "patient", *FEATURES, LABEL)
-    rows = grouped_split(materialize(rows))
+    rows = numeric_rows(spark, data_dir, window).select("id", "patient", *FEATURES, LABEL)
+    rows = grouped_split(materialize(rows), seed=seed)
     train, _ = train_and_test(rows)
     scores = fit_logistic(train).score(rows).select("id", "patient", LABEL, "split", "score")
     areas = compare_models(threshold_counts(scores, ["split"]), ["split"])
@@ -104,30 +144,38 @@ def patient_grouped_validation(
 
 
 def temporal_backtest(
-    spark: SparkSession, data_dir: str, years: Sequence[int] = BACKTEST_YEARS
+    spark: SparkSession,
+    data_dir: str,
+    years: Sequence[int] = BACKTEST_YEARS,
+    window: int = READMISSION_WINDOW_DAYS,
 ) -> DataFrame:
     """Predict each year from earlier ones, using only what was on record at each admission."""
-    tables = read_clinical_tables(spark, data_dir)
+    tables = read_clinical_tables(spark, data_dir, needs={"medications": ["start_time"]})
     admissions = filter_cohort(tables.encounters)
     rows = materialize(
-        numeric_table(tables)
+        numeric_table(tables, window)
         .join(totals_at_admission(admissions, tables.conditions, tables.medications), "id")
         .withColumns({name: F.col(known) for name, known in _KNOWN_AT_ADMISSION.items()})
         .select("id", "start_time", "stop_time", *FEATURES, LABEL)
     )
-    results = validation.backtest(rows, {"logistic_regression": fit_logistic}, years)
+    results = validation.backtest(rows, {"logistic_regression": fit_logistic}, years, window)
     return results.drop("model_name")
 
 
 def score_latest_admissions(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    seed: int = SEED,
+    window: int = READMISSION_WINDOW_DAYS,
 ) -> DataFrame:
     """Save the boosted model under ``model``, and score each patient's last admission with it."""
     folder = output_folder(spark, output_dir, "latest-scores")
     tables = read_clinical_tables(spark, data_dir)
-    admissions = materialize(describe_admissions(tables))
+    admissions = materialize(describe_admissions(tables, window))
     model_folder = files.join(folder, "model")
-    Scorer.fit(admissions, fit_codes(tables.encounters, tables.patients)).save(model_folder)
+    codes = fit_codes(tables.encounters, tables.patients)
+    Scorer.fit(admissions, codes, partial(fit_boosted, seed=seed)).save(model_folder)
 
     scored = Scorer.load(spark, model_folder).score(admissions.where("is_last"))
     scores = scored.select(
@@ -142,6 +190,9 @@ def score_latest_admissions(
     return publish({"scores": scores}, files.join(folder, "scores"))["scores"]
 
 
-def _test_scores(spark: SparkSession, data_dir: str, fitter: Fitter) -> DataFrame:
-    train, test = train_and_test(split_rows(spark, data_dir))
-    return fitter(train).score(test).select("id", LABEL, "score", "prediction")
+def _test_scores(
+    spark: SparkSession, data_dir: str, model_name: str, seed: int, window: int
+) -> DataFrame:
+    train, test = train_and_test(split_rows(spark, data_dir, seed, window))
+    model = study_models(seed)[model_name](train)
+    return model.score(test).select("id", LABEL, "score", "prediction")

@@ -32,6 +32,7 @@ STATEMENTS = {
     cohort.admission_timeline: cohort_sql.ADMISSION_TIMELINE,
     cohort.cohort_attrition: cohort_sql.COHORT_ATTRITION,
     cohort.follow_up_labels: cohort_sql.FOLLOW_UP_LABELS,
+    cohort.post_discharge_follow_up: cohort_sql.POST_DISCHARGE_FOLLOW_UP,
     cohort.time_to_next_admission_curve: cohort_sql.TIME_TO_NEXT_ADMISSION_CURVE,
     cohort.merged_hospital_stays: cohort_sql.MERGED_HOSPITAL_STAYS,
     cohort.readmission_chains: cohort_sql.READMISSION_CHAINS,
@@ -64,6 +65,7 @@ STATEMENTS = {
     evaluation.roc_curve_points: evaluation_sql.ROC_CURVE_POINTS,
     evaluation.precision_recall_points: evaluation_sql.PRECISION_RECALL_POINTS,
     evaluation.compare_model_areas: evaluation_sql.COMPARE_MODEL_AREAS,
+    evaluation.paired_model_differences: evaluation_sql.PAIRED_MODEL_DIFFERENCES,
     evaluation.best_f1_thresholds: evaluation_sql.BEST_F1_THRESHOLDS,
     evaluation.confusion_counts: evaluation_sql.CONFUSION_COUNTS,
     evaluation.per_class_report: evaluation_sql.PER_CLASS_REPORT,

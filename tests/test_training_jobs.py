@@ -1,19 +1,33 @@
 """The training jobs from end to end, with their full settings."""
 
+from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime, timedelta
+from functools import partial
 
 import numpy as np
+import pandas as pd
 import pytest
 
 from bounceback.models.deployment import Scorer
 from bounceback.operators.features import FEATURES, describe_admissions
-from bounceback.plans import features_sql, preparation_sql, streams, study, training
+from bounceback.plans import (
+    evaluation,
+    features_sql,
+    preparation,
+    preparation_sql,
+    rates_sql,
+    streams,
+    study,
+    training,
+    training_sql,
+)
 from bounceback.sources.reports import read_published
 from bounceback.sources.tables import read_clinical_tables
 from tests.samples import visit
 from tests.support import (
     assert_same_table,
     balanced_logistic,
+    newton_logistic,
     pairwise_roc_auc,
     run_sql,
     sigmoid,
@@ -27,10 +41,35 @@ def modelling_rows(data_dir):
     return run_sql(data_dir, preparation_sql.MODELING_TABLE).to_pandas().set_index("id")
 
 
-def test_the_study_publishes_an_evaluation_that_agrees_with_itself(spark, medium_dir, tmp_path):
-    models = to_pandas(study.readmission_study(spark, medium_dir, str(tmp_path)))
-    models = models.set_index("model_name")
-    report = {name: to_pandas(rows) for name, rows in read_published(spark, str(tmp_path)).items()}
+@pytest.fixture(scope="module")
+def outputs(tmp_path_factory):
+    return tmp_path_factory.mktemp("outputs")
+
+
+@pytest.fixture(scope="module")
+def full_runs(spark, medium_dir, outputs):
+    """The results of the jobs that boost, run side by side since boosting mostly waits."""
+    jobs = {
+        "folds": training.cross_validate_models,
+        "study": partial(study.readmission_study, output_dir=str(outputs / "study")),
+        "sensitivity": partial(study.publish_study_scores, output_dir=str(outputs / "sensitivity")),
+        "boosted": training.gradient_boosting_scores,
+        "explained": training.explain_boosted_scores,
+    }
+
+    def run(job):
+        return job(spark, medium_dir).toArrow()
+
+    with ThreadPoolExecutor(len(jobs)) as pool:
+        return {name: pool.submit(run, job) for name, job in jobs.items()}
+
+
+def test_the_study_publishes_an_evaluation_that_agrees_with_itself(
+    spark, medium_dir, full_runs, outputs
+):
+    models = full_runs["study"].result().to_pandas().set_index("model_name")
+    published = read_published(spark, str(outputs / "study"))
+    report = {name: to_pandas(rows) for name, rows in published.items()}
 
     index_admissions = len(modelling_rows(medium_dir))
     assert set(models.index) == {"logistic_regression", "random_forest", "gradient_boosting"}
@@ -51,10 +90,98 @@ def test_the_study_publishes_an_evaluation_that_agrees_with_itself(spark, medium
     assert report["readmission_rate"]["index_admissions"].item() == index_admissions
     assert report["split_sizes"]["row_count"].sum() == index_admissions
     assert "high_risk_conditions" in set(report["top_features"]["feature"])
-    lengths = {"table_shapes": 7, "label_counts": 2, "class_report": 5, "top_features": 10}
+    lengths = {"table_shapes": 8, "label_counts": 2, "class_report": 5, "top_features": 10}
     assert {name: len(report[name]) for name in lengths} == lengths
 
 
+def test_the_published_scores_give_the_studys_own_areas(spark, medium_dir, full_runs, outputs):
+    own = full_runs["study"].result()
+    judged = evaluation.compare_model_areas(spark, medium_dir, str(outputs / "study"))
+    columns = ["model_name", "roc_auc", "pr_auc"]
+    assert_same_table(judged.select(columns), own.select(columns))
+    rate = read_published(spark, str(outputs / "study"))["readmission_rate"]
+    assert_same_table(rate, run_sql(medium_dir, rates_sql.READMISSION_RATE))
+
+
+def test_boosted_scores_cover_the_test_set_and_are_true_to_its_rate(spark, medium_dir, full_runs):
+    scored = full_runs["boosted"].result().to_pandas()
+    test = preparation.stratified_split(spark, medium_dir).where("split = 'test'").drop("split")
+    assert sorted(zip(scored["id"], scored["readmitted_30"])) == tuples(test)
+    assert 0.65 < pairwise_roc_auc(scored["readmitted_30"], scored["score"]) < 0.95
+    assert scored["score"].mean() == pytest.approx(scored["readmitted_30"].mean(), abs=0.06)
+    assert (scored["prediction"] == (scored["score"] >= 0.5)).all()
+
+
+def test_explanations_add_up_to_the_log_odds_of_the_boosted_scores(medium_dir, full_runs):
+    explained = full_runs["explained"].result().to_pandas()
+    scores = full_runs["boosted"].result().to_pandas().set_index("id")["score"].sort_index()
+    values = explained.pivot(index="id", columns="feature", values="feature_value")
+    assert list(values.index) == list(scores.index) and len(explained) == 17 * len(scores)
+    np.testing.assert_allclose(values, modelling_rows(medium_dir).loc[values.index, values.columns])
+
+    per_id = explained.groupby("id")
+    log_odds = per_id["base_log_odds"].first() + per_id["contribution"].sum()
+    np.testing.assert_allclose(log_odds, np.log(scores / (1 - scores)), atol=1e-9)
+
+
+def test_all_models_are_judged_on_the_same_five_even_folds(medium_dir, full_runs):
+    results = full_runs["folds"].result().to_pandas()
+    negatives, positives = np.bincount(modelling_rows(medium_dir)["readmitted_30"])
+    expected = []
+    for fold in range(5):
+        sizes = [count // 5 + (fold < count % 5) for count in (negatives, positives)]
+        expected.append([fold, negatives + positives - sum(sizes), sum(sizes), sizes[1]])
+
+    assert len(results) == 15 and set(results["model_name"]) == set(training.study_models())
+    for _, of_model in results.sort_values("fold").groupby("model_name"):
+        sizes = of_model[["fold", "train_rows", "test_rows", "test_positives"]]
+        assert sizes.to_numpy().tolist() == expected
+    assert results["roc_auc"].between(0.65, 0.95).all()
+
+
+def test_each_window_and_seed_has_its_own_split_and_output(spark, medium_dir, full_runs, outputs):
+    published = full_runs["sensitivity"].result().to_pandas()
+    runs = published.groupby(["window_days", "seed"])
+    assert list(runs.groups) == [(30, 42), (90, 7)]
+    for (window, seed), run in runs:
+        split = preparation.stratified_split(spark, medium_dir, int(seed), int(window))
+        test = tuples(split.where("split = 'test'").drop("split"))
+        folder = outputs / "sensitivity" / f"window-{window}-seed-{seed}"
+        areas = read_published(spark, str(folder / "evaluation"))["areas"]
+        judged = evaluation.compare_model_areas(spark, medium_dir, str(folder), int(window))
+        assert_same_table(areas, judged)
+        for name, area in areas.select("model_name", "roc_auc").collect():
+            scored = run[run["model_name"] == name]
+            assert sorted(zip(scored["encounter"], scored["readmitted"])) == test
+            assert area == pytest.approx(pairwise_roc_auc(scored["readmitted"], scored["score"]))
+            assert 0.6 < area < 0.95
+
+    alone = full_runs["boosted"].result().to_pandas()
+    first = published.query("seed == 42 and model_name == 'gradient_boosting'")
+    assert dict(zip(first["encounter"], first["score"])) == dict(zip(alone["id"], alone["score"]))
+
+
+def test_code_effects_minimize_the_penalized_loss(spark, messy_dir, small_dir, tiny_slices):
+    for data_dir in (messy_dir, small_dir):
+        found = to_pandas(training.coded_history_risk_factors(spark, data_dir))
+        found = found.set_index(["source_table", "code"])
+        codes = run_sql(data_dir, training_sql.CODES_OF_ADMISSIONS).to_pandas()
+        labels = modelling_rows(data_dir)["readmitted_30"]
+        has = pd.crosstab(codes["id"], [codes["source_table"], codes["code"]])
+        x, y = has.reindex(labels.index, fill_value=0).to_numpy(), labels.to_numpy()
+        design, weights = np.column_stack([np.ones(len(y)), x]), len(y) / (2 * np.bincount(y)[y])
+
+        assert len(found) == design.shape[1]
+        found = found.loc[[("intercept", "intercept"), *has.columns]]
+        assert found["index_admissions"].tolist() == design.sum(axis=0).tolist()
+        assert found["readmissions"].tolist() == (y @ design).tolist()
+        reached, least = (
+            weights @ np.logaddexp(0, (1 - 2 * y) * (design @ beta)) + beta[1:] @ beta[1:] / 2
+            for beta in (found["coefficient"].to_numpy(), newton_logistic(x, y, weights, 1.0))
+        )
+        assert reached == pytest.approx(least, rel=1e-6)
+
+
 def test_the_study_stops_without_both_labels_or_without_an_input(spark, tmp_path):
     yearly = [visit(f"e{n}", "p", f"201{n}-01-01", f"201{n}-01-02") for n in range(10)]
     data_dir = write_hospital(tmp_path, encounters=yearly)
