@@ -15,9 +15,9 @@ from bounceback.sources.reports import publish
 _PREVIEW_ROWS = 40
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def main(arguments: Sequence[str] | None = None, jobs: Sequence[Callable] = JOBS) -> None:
     """Run one job, then publish its result or print the start of it."""
-    options = vars(build_parser().parse_args(arguments))
+    options = vars(build_parser(jobs).parse_args(arguments))
     job, result_dir, result_format = map(options.pop, ("job", "result_dir", "result_format"))
     logging.basicConfig(format="%(message)s")
     logging.getLogger("bounceback").setLevel(logging.INFO)
@@ -29,11 +29,11 @@ def main(arguments: Sequence[str] | None = None) -> None:
         result.show(_PREVIEW_ROWS, truncate=False)
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(jobs: Sequence[Callable] = JOBS) -> argparse.ArgumentParser:
     """The parser of all sub-commands."""
-    parser = argparse.ArgumentParser("bounceback", description="Hospital readmission analytics.")
+    parser = argparse.ArgumentParser("bounceback", description="Run one job on Apache Spark.")
     commands = parser.add_subparsers(metavar="JOB", required=True)
-    for job in JOBS:
+    for job in jobs:
         purpose = inspect.getdoc(job)
         command = commands.add_parser(
             job.__name__, help=purpose.splitlines()[0], description=purpose
