@@ -86,8 +86,7 @@ def clean_documents(docs: DataFrame, rules: LineRules = LineRules()) -> DataFram
         F.split(text, "\n").alias("lines"),
         F.regexp_count(text, F.lit(SYMBOL)).cast("long").alias("n_symbols"),
     )
-    measured = split.select(
-        "doc_id",
+    measures = F.struct(
         F.size("words").cast("long").alias("n_words"),
         _total_length(F.col("words")).alias("word_chars"),
         "n_symbols",
@@ -98,6 +97,8 @@ def clean_documents(docs: DataFrame, rules: LineRules = LineRules()) -> DataFram
             lambda line: F.struct(line.alias("line"), failed_rule(line, rules).alias("rule")),
         ).alias("judged"),
     )
+    # A generator stops Spark from copying all these expressions into a caller's filter.
+    measured = split.select("doc_id", F.inline(F.array(measures)))
 
     words = F.col("n_words")
     too_repetitive = 100 * F.col("n_repeat_words") > rules.max_repeat_percent * words

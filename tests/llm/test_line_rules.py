@@ -62,9 +62,10 @@ def test_good_documents_stay_and_junk_goes(spark, medium_dir):
 
 
 def test_the_plan_has_no_shuffle_and_no_python_and_splits_words_once(spark, small_dir):
-    plan = plan_of(line_rule_verdicts(spark, small_dir))
-    assert "Exchange" not in plan and "Python" not in plan
-    assert plan.count(r"regexp_extract_all(coalesce(text") == 2
+    verdicts = line_rule_verdicts(spark, small_dir)
+    for plan in map(plan_of, (verdicts, verdicts.where("kept"))):
+        assert "Exchange" not in plan and "Python" not in plan
+        assert plan.count(r"regexp_extract_all(coalesce(text") == 2
 
 
 def test_clean_prose_is_left_as_it_is(spark):
