@@ -34,7 +34,8 @@ def salted_join(
     """
     salts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     salted = rows.withColumn("salt", F.pmod(F.xxhash64(spread_by), F.lit(salts)))
-    repeated = salted.select(key, "salt").distinct().join(table, key)
+    in_use = salted.groupBy(key).agg(F.collect_set("salt").alias("salt"))
+    repeated = in_use.join(table, key).withColumn("salt", F.explode("salt"))
     return salted.join(repeated, [key, "salt"], how).drop("salt")
 
 
@@ -54,9 +55,10 @@ def numbered(
         .withColumn("_tick", F.monotonically_increasing_id())
     )
     so_far = Window.partitionBy(*(f"_run.{column}" for column in within)).orderBy("_run.range")
-    shifts = (
+    shifts = materialize(
         ranges.groupBy("_run")
         .agg(F.count("*").alias("rows"), F.max("_tick").alias("last_tick"))
+        .coalesce(1)
         .select("_run", (F.sum("rows").over(so_far) - 1 - F.col("last_tick")).alias("_shift"))
     )
     return ranges.join(F.broadcast(shifts), "_run").select(

@@ -7,7 +7,7 @@ the remaining places at the end. After Ugander and Backstrom, "Balanced label pr
 partitioning massive graphs" (2013). Only DataFrame operations are used, and no text is shuffled.
 """
 
-from itertools import accumulate
+from itertools import accumulate, cycle, islice
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -15,6 +15,10 @@ from pyspark.sql import functions as F
 from bounceback.llm.frames import numbered, salted_join, store_with_row_keys
 from bounceback.workspace import materialize
 
+# Two neighbours that chased each other would swap places for ever. So within one sweep all nodes
+# follow only neighbours of one of these kinds, and the kinds take turns.
+_LEADERS = {"lower": "neighbour < node", "higher": "neighbour > node"}
+
 
 def shard_documents(
     docs: DataFrame, shards: int, links: DataFrame | None = None, max_sweeps: int = 6
@@ -30,8 +34,8 @@ def shard_documents(
     A link to a repeated id holds for one of its rows; one to a null or unknown id is ignored.
     Among equally good shards a hash decides. Other input columns are ignored.
     """
-    if shards < 1:
-        raise ValueError(f"need at least one shard, not {shards}")
+    if min(shards, max_sweeps) < 1:
+        raise ValueError(f"need at least one shard and one sweep, not {shards} and {max_sweeps}")
     nodes = _number_documents(docs)
     edges = _equal_text_edges(nodes)
     if links is not None:
@@ -47,19 +51,21 @@ def partition_graph(nodes: DataFrame, edges: DataFrame, shards: int, max_sweeps:
     """
     even, spare = divmod(nodes.count(), shards)
     capacities = [even + (shard < spare) for shard in range(shards)]
-    mirrored = edges.select(F.col("neighbour").alias("node"), F.col("node").alias("neighbour"))
-    edges = materialize(edges.unionByName(mirrored).where("node != neighbour").distinct())
-    labels = materialize(
-        edges.select("node", (F.col("node") % shards).cast("int").alias("shard")).distinct()
-    )
+    both_ways = F.expr("stack(2, node, neighbour, neighbour, node) AS (node, neighbour)")
+    edges = materialize(edges.where("node != neighbour").select(both_ways))
+    labels = nodes.select("node", (F.col("node") % shards).cast("int").alias("shard"))
 
-    idle_sweeps = 0
+    leaders = cycle(_LEADERS)
     for sweep in range(max_sweeps):
-        requests = materialize(_requests(edges, labels, sweep))
-        quotas = None if requests.isEmpty() else materialize(_quotas(requests, labels, capacities))
-        if quotas is not None and not quotas.isEmpty():
-            labels, idle_sweeps = materialize(_move(labels, requests, quotas)), 0
-        elif (idle_sweeps := idle_sweeps + 1) == 2:
+        wishes = materialize(_wishes(edges, labels, sweep))
+        labels = wishes.select("node", "shard")
+        for leader in islice(leaders, len(_LEADERS)):
+            requests = wishes.select("node", "shard", f"{leader}.*")
+            quotas = materialize(_quotas(requests, capacities))
+            if not quotas.isEmpty():
+                labels = _move(requests, quotas)
+                break
+        else:
             break
     return _fill_up(nodes, labels, capacities)
 
@@ -75,14 +81,14 @@ def _number_documents(docs: DataFrame) -> DataFrame:
         )
     )
     order = [F.xxhash64("doc_id"), "doc_id", "digest", "row"]
-    return materialize(numbered(measured, "node", order).drop("row"))
+    return numbered(measured, "node", order).drop("row")
 
 
 def _equal_text_edges(nodes: DataFrame) -> DataFrame:
     """A star for each repeated text: every copy is linked to the first."""
     hubs = nodes.groupBy("digest").agg(F.min("node").alias("neighbour"), F.count("*").alias("n"))
     copies = salted_join(nodes.select("digest", "node"), hubs.where("n > 1"), "digest", "node")
-    return materialize(copies.select("node", "neighbour"))
+    return copies.select("node", "neighbour")
 
 
 def _given_edges(nodes: DataFrame, links: DataFrame) -> DataFrame:
@@ -93,68 +99,67 @@ def _given_edges(nodes: DataFrame, links: DataFrame) -> DataFrame:
     return whole.select("node", "neighbour")
 
 
-def _requests(edges: DataFrame, labels: DataFrame, sweep: int) -> DataFrame:
-    """The ``target`` of each node that would cut fewer edges there, and by how many: ``gain``.
+def _wishes(edges: DataFrame, labels: DataFrame, sweep: int) -> DataFrame:
+    """Each linked node's ``shard`` and, per kind of leader, its best ``target`` and the ``gain``.
 
-    Two neighbours that chased each other would swap places for ever. So a node may follow only
-    lower-numbered neighbours in even sweeps, and only higher-numbered ones in odd sweeps.
+    The gain is the number of edges that the move would mend; without any, the wish is null.
     """
-    is_lower = F.col("neighbour") < F.col("node")
-    leads = is_lower if sweep % 2 == 0 else ~is_lower
+    led = (F.bool_or(F.expr(test)).alias(leader) for leader, test in _LEADERS.items())
     votes = (
         salted_join(edges, labels.toDF("neighbour", "target"), "neighbour", "node")
         .groupBy("node", "target")
-        .agg(F.count("*").alias("votes"), F.bool_or(leads).alias("may_follow"))
+        .agg(F.count("*").alias("votes"), *led)
         .join(labels, "node")
     )
-    at_home = F.col("target") == F.col("shard")
     choice = F.struct("votes", F.xxhash64("node", "target", F.lit(sweep)), "target")
-    return (
-        votes.groupBy("node", "shard")
-        .agg(
-            F.max(F.when(F.col("may_follow") & ~at_home, choice)).alias("best"),
-            F.max(F.when(at_home, F.col("votes")).otherwise(0)).alias("home_votes"),
-        )
-        .select("node", "shard", "best.target", F.expr("best.votes - home_votes").alias("gain"))
-        .where("gain > 0")
+    best = votes.groupBy("node", "shard").agg(
+        F.max(F.expr("if(target = shard, votes, 0)")).alias("at_home"),
+        *(F.max(F.when(F.col(leader), choice)).alias(leader) for leader in _LEADERS),
     )
 
+    def wish(leader: str) -> Column:
+        gain = F.col(leader)["votes"] - F.col("at_home")
+        return F.when(gain > 0, F.struct(f"{leader}.target", gain.alias("gain"))).alias(leader)
+
+    return best.select("node", "shard", *map(wish, _LEADERS))
+
 
-def _quotas(requests: DataFrame, labels: DataFrame, capacities: list[int]) -> DataFrame:
+def _quotas(requests: DataFrame, capacities: list[int]) -> DataFrame:
     """How many nodes may go from each ``shard`` to each ``target``, where any may.
 
     Opposite requests cancel out and are all granted. The others share the target's free places,
-    those of the shard with the highest mean gain first.
+    those of the shard with the highest mean gain first. One task will do for a row per two shards.
     """
-    demand = requests.groupBy("shard", "target").agg(
-        F.count("*").alias("wanted"), F.avg("gain").alias("mean_gain")
+    demand = (
+        requests.groupBy("shard", "target")
+        .agg(F.count("*").alias("wanted"), F.avg("gain").alias("mean_gain"))
+        .coalesce(1)
     )
     opposite = demand.select("target", "shard", "wanted").toDF("shard", "target", "returning")
-    free = labels.groupBy(F.col("shard").alias("target")).agg(F.count("*").alias("load"))
-    free = free.select("target", (_pick(capacities, F.col("target")) - F.col("load")).alias("free"))
+    loads = demand.groupBy("shard").agg(F.sum("wanted")).toDF("target", "load")
 
     swapped = F.least("wanted", F.coalesce("returning", F.lit(0)))
     unmatched = F.col("wanted") - swapped
     queue = Window.partitionBy("target").orderBy(F.desc("mean_gain"), "shard")
-    still_free = F.greatest(F.col("free") - (F.sum(unmatched).over(queue) - unmatched), F.lit(0))
+    taken = F.col("load") + F.sum(unmatched).over(queue) - unmatched
+    free = F.greatest(_pick(capacities, F.col("target")) - taken, F.lit(0))
     return (
-        demand.join(opposite, ["shard", "target"], "left")
-        .join(free, "target")
-        .select("shard", "target", (swapped + F.least(unmatched, still_free)).alias("quota"))
+        demand.join(F.broadcast(opposite), ["shard", "target"], "left")
+        .join(F.broadcast(loads), "target")
+        .select("shard", "target", (swapped + F.least(unmatched, free)).alias("quota"))
         .where("quota > 0")
     )
 
 
-def _move(labels: DataFrame, requests: DataFrame, quotas: DataFrame) -> DataFrame:
+def _move(requests: DataFrame, quotas: DataFrame) -> DataFrame:
     """The labels after each quota has gone to the requests with the highest gains."""
-    granted = (
-        numbered(requests, "place", [F.desc("gain"), "node"], within=["shard", "target"])
-        .join(F.broadcast(quotas), ["shard", "target"])
-        .where("place < quota")
-        .select("node", "target")
+    asking, route = F.col("target").isNotNull(), ["shard", "target"]
+    decided = (
+        numbered(requests.where(asking), "place", [F.desc("gain"), "node"], within=route)
+        .join(F.broadcast(quotas), route, "left")
+        .selectExpr("node", "if(place < quota, target, shard) AS shard")
     )
-    moved = labels.join(granted, "node", "left")
-    return moved.select("node", F.coalesce("target", "shard").alias("shard"))
+    return requests.where(~asking).select("node", "shard").unionByName(decided)
 
 
 def _fill_up(nodes: DataFrame, labels: DataFrame, capacities: list[int]) -> DataFrame:
