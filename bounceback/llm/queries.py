@@ -18,6 +18,8 @@ from bounceback.llm import (
     simhash,
     suffix_tree,
     token_store,
+    warc,
+    warc_derivatives,
 )
 from bounceback.sources import files
 from bounceback.workspace import output_folder
@@ -135,6 +137,14 @@ def line_rule_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def archive_derivatives(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Derive metadata and plain-text archives from a folder of WARC files, and list their index."""
+    folder = output_folder(spark, output_dir, "derivatives")
+    return warc_derivatives.build_derivatives(warc.read_archives(spark, data_dir), folder).index()
+
+
 def bpe_digests(
     spark: SparkSession, data_dir: str, tokenizer_file: str = WORD_TOKENIZER
 ) -> DataFrame:
@@ -153,3 +163,17 @@ def with_token_digests(coded: DataFrame) -> DataFrame:
         F.sha2("decoded", 256).alias("decoded_sha256"),
         "ids",
     )
+
+
+JOBS = (
+    archive_derivatives,
+    document_languages,
+    line_rule_verdicts,
+    quality_scores,
+    suffix_tree_scores,
+    simhash_groups,
+    benchmark_contamination,
+    balanced_shards,
+    bpe_digests,
+    stored_token_ids,
+)

@@ -11,7 +11,8 @@ import pytest
 from pyspark.errors import PythonException
 from pyspark.sql import functions as F
 
-from bounceback.llm import warc
+from bounceback import cli
+from bounceback.llm import queries, warc
 from bounceback.llm.warc_derivatives import Derivatives, build_derivatives, derive
 from bounceback.llm.web_pages import parse_html, read_page
 from tests.llm.corpus import frame_of, prose, unordered
@@ -107,7 +108,8 @@ def test_archives_are_read_derived_written_and_read_again(spark, tmp_path):
     (tmp_path / "a crawl/a.warc").write_bytes(b"".join([opening, *crawl[:3]]))
     (tmp_path / "a crawl/b.warc.gz").write_bytes(b"".join(map(gzip.compress, crawl[3:])))
 
-    build_derivatives(warc.read_archives(spark, str(tmp_path / "a crawl")), str(tmp_path / "out"))
+    folders = [str(tmp_path / "a crawl"), "--output-dir", str(tmp_path / "out")]
+    cli.main(["archive_derivatives", *folders], queries.JOBS)
     derived = Derivatives.open(spark, str(tmp_path / "out"))
     converted = derived.read(F.col("warc_type") == "conversion").select("refers_to", "content")
     assert unordered(converted) == [(f"<urn:test:{n}>", text) for n, text in texts.items()]
