@@ -48,8 +48,7 @@ class _BatchTable:
 
     def _level(self, level: int) -> VersionedFolder:
         """Level 0 holds single batches. A merge is numbered like the last batch in it."""
-        path = files.join(self._path, f"merged-{level}") if level else self._path
-        return VersionedFolder(self._spark, path)
+        return VersionedFolder(self._spark, files.join(self._path, f"level-{level}"))
 
     def _unmerged(self, before: int | None = None) -> list[dict[int, str]]:
         """By level, the folders that together hold each batch below ``before`` exactly once."""

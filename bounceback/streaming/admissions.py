@@ -20,7 +20,7 @@ from bounceback.operators.cohort import (
     with_next_admission,
 )
 from bounceback.operators.skew import lookup
-from bounceback.streaming.base import StreamJob, on_first_use
+from bounceback.streaming.base import FixedTable, StreamJob
 
 _ADMISSION = "id string, patient string, start_time timestamp_ntz, stop_time timestamp_ntz"
 
@@ -64,7 +64,7 @@ class AdmissionRiskFactors(_AdmissionJob):
 
     def __init__(self, spark: SparkSession, folder: str, profiles: DataFrame):
         super().__init__(spark, folder)
-        self._profiles = on_first_use(lambda: profiles)
+        self._profiles = FixedTable(lambda: profiles, "patient")
         self._enriched = self._append_table(
             "risk_factors",
             "id string, patient string, age_at_admission double, high_risk_conditions int, "
@@ -72,7 +72,7 @@ class AdmissionRiskFactors(_AdmissionJob):
         )
 
     def absorb(self, batch: DataFrame, number: int) -> None:
-        admissions = lookup(batch, self._profiles(), "patient", "left")
+        admissions = lookup(batch, self._profiles.find(batch), "patient", "left")
         self._enriched.append(
             number, features.fill_zero(admissions.withColumns(features.risk_factors()))
         )
@@ -94,8 +94,8 @@ class DischargeScores(_AdmissionJob):
     ):
         super().__init__(spark, folder)
         self._scorer = scorer
-        self._profiles = on_first_use(lambda: profiles)
-        self._procedures = on_first_use(lambda: features.procedure_counts(procedure_records))
+        self._profiles = FixedTable(lambda: profiles, "patient")
+        self._procedures = FixedTable(lambda: features.procedure_counts(procedure_records), "id")
         self._history = self._append_table("admissions", _ADMISSION, lookup_key="patient")
         self._scores = self._keyed_table(
             "scores",
@@ -106,22 +106,23 @@ class DischargeScores(_AdmissionJob):
     def absorb(self, batch: DataFrame, number: int) -> None:
         start = epoch_micros_nulls_last(F.col("start_time"))
         arrived = self._history.append(number, batch)
+        touched = arrived.unionByName(self._history.find(arrived, before=number))
         arrivals = arrived.groupBy("patient").agg(
             F.min(start).alias("first_arrival"), F.max(start).alias("last_arrival")
         )
         reach = max(features.LOOKBACK_DAYS) * MICROS_PER_DAY
         first, last = F.col("first_arrival"), F.col("last_arrival")
         within_reach = (
-            patient_timelines(arrived.unionByName(self._history.find(arrived, before=number)))
+            patient_timelines(touched)
             .attach(arrivals, "inner")
             .where(F.col(MOMENT).between(first - reach, last + reach))
         )
         affected = (
             features.with_prior_admissions(within_reach)
             .where((F.col(MOMENT) >= first) & F.isnotnull("stop_time"))
-            .attach(self._profiles())
+            .attach(self._profiles.find(arrived))
         )
-        described = features.complete_features(affected.rows, self._procedures())
+        described = features.complete_features(affected.rows, self._procedures.find(touched))
         self._scores.merge(number, self._scorer.score(described))
 
     def result(self) -> DataFrame:

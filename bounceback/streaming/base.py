@@ -2,7 +2,7 @@
 
 from abc import ABC, abstractmethod
 from collections.abc import Callable
-from functools import cache
+from functools import cached_property
 from typing import ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,7 +12,7 @@ from pyspark.sql.types import StructType
 from bounceback.sources import files
 from bounceback.sources.stored import AppendTable, KeyedTable
 from bounceback.streaming.inputs import checked_rows
-from bounceback.workspace import materialize
+from bounceback.workspace import scratch_path
 
 _BACKFILL_CHECKPOINT = "backfill_checkpoint"
 _BACKFILL_FINISHED = "backfill_finished"
@@ -23,9 +23,24 @@ _LIVE_CHECKPOINT = "checkpoint"
 _FIRST_LIVE_BATCH = 1_000_000
 
 
-def on_first_use(build: Callable[[], DataFrame]) -> Callable[[], DataFrame]:
-    """A fixed table that is materialized only if a batch arrives, and then only once."""
-    return cache(lambda: materialize(build()))
+class FixedTable:
+    """A table beside a stream. It is built once, when the first batch looks up its keys."""
+
+    def __init__(self, build: Callable[[], DataFrame], key: str):
+        self._build = build
+        self._key = key
+
+    def find(self, keys: DataFrame) -> DataFrame:
+        """The rows whose key occurs in ``keys``."""
+        return self._stored.find(keys)
+
+    @cached_property
+    def _stored(self) -> AppendTable:
+        rows = self._build()
+        spark = rows.sparkSession
+        stored = AppendTable(spark, scratch_path(spark), rows.schema, self._key)
+        stored.append(0, rows)
+        return stored
 
 
 class StreamJob(ABC):

@@ -9,7 +9,7 @@ from bounceback.functions.times import month_start
 from bounceback.operators.cases import scored_admissions
 from bounceback.operators.cohort import LABEL, index_admissions
 from bounceback.operators.confusion import CELLS, cell_counts
-from bounceback.streaming.base import StreamJob, on_first_use
+from bounceback.streaming.base import FixedTable, StreamJob
 
 
 class RunningTotals(StreamJob):
@@ -77,15 +77,16 @@ class ScoreMonitor(RunningTotals):
             "tp long, fp long, fn long, tn long, score_sum double"
         )
         super().__init__(spark, folder, "monthly_outcomes", columns, "model_name", "score_month")
-        self._labels = on_first_use(lambda: index_admissions(encounters).select("id", LABEL))
+        self._labels = FixedTable(lambda: index_admissions(encounters).select("id", LABEL), "id")
 
     def prepare(self, rows: DataFrame) -> DataFrame:
         dated = rows.where(F.isnotnull("scored_at"))
         return dated.withColumn("score_month", month_start(F.col("scored_at")))
 
     def tally(self, batch: DataFrame) -> DataFrame:
+        labels = self._labels.find(batch.select(F.col("encounter").alias("id")))
         return (
-            scored_admissions(batch, self._labels())
+            scored_admissions(batch, labels)
             .groupBy("model_name", "score_month")
             .agg(*cell_counts(), F.sum("score").alias("score_sum"))
         )

@@ -174,7 +174,7 @@ def test_a_file_without_a_needed_column_commits_nothing_until_it_is_mended(
     run = partial(job, spark, messy_dir, str(tmp_path / "out"), str(landing))
     with pytest.raises(StreamingQueryException, match=f"1.parquet: .* required columns: {column}"):
         run()
-    assert not [*tmp_path.glob("out/checkpoint/commits/[0-9]*"), *tmp_path.glob("out/*/_committed")]
+    assert not [*tmp_path.glob("out/checkpoint/commits/[0-9]*"), *tmp_path.rglob("_committed")]
 
     pq.write_table(rows[100:], landing / "1.parquet")
     assert_same_table(run(), job(spark, messy_dir))
