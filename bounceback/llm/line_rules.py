@@ -80,25 +80,23 @@ def clean_documents(docs: DataFrame, rules: LineRules = LineRules()) -> DataFram
     whole, in time n log n. Other input columns are ignored, whatever their names.
     """
     text = F.coalesce(F.col("text"), F.lit(""))
-    split = docs.select(
-        "doc_id",
-        F.regexp_extract_all(text, F.lit(WORD), 0).alias("words"),
-        F.split(text, "\n").alias("lines"),
-        F.regexp_count(text, F.lit(SYMBOL)).cast("long").alias("n_symbols"),
+    split = _compute_once(
+        docs.select("doc_id", "text"),
+        words=F.regexp_extract_all(text, F.lit(WORD), 0),
+        lines=F.split(text, "\n"),
+        n_symbols=F.regexp_count(text, F.lit(SYMBOL)).cast("long"),
     )
-    measures = F.struct(
-        F.size("words").cast("long").alias("n_words"),
-        _total_length(F.col("words")).alias("word_chars"),
-        "n_symbols",
-        _repeated_lines(F.col("lines")).cast("long").alias("n_dup_lines"),
-        _repeated_words(F.col("words")).cast("long").alias("n_repeat_words"),
-        F.transform(
+    measured = _compute_once(
+        _compute_once(split, windows=_hashed_windows(F.col("words"))),
+        n_words=F.size("words").cast("long"),
+        word_chars=_total_length(F.col("words")),
+        n_dup_lines=_repeated_lines(F.col("lines")).cast("long"),
+        n_repeat_words=_repeated_words(F.col("words"), F.col("windows")).cast("long"),
+        judged=F.transform(
             "lines",
             lambda line: F.struct(line.alias("line"), failed_rule(line, rules).alias("rule")),
-        ).alias("judged"),
-    )
-    # A generator stops Spark from copying all these expressions into a caller's filter.
-    measured = split.select("doc_id", F.inline(F.array(measures)))
+        ),
+    ).drop("text", "words", "lines", "windows")
 
     words = F.col("n_words")
     too_repetitive = 100 * F.col("n_repeat_words") > rules.max_repeat_percent * words
@@ -148,12 +146,23 @@ def _repeated_lines(lines: Column) -> Column:
     return _let(worded, lambda found: F.size(found) - F.size(F.array_distinct(found)))
 
 
-def _repeated_words(words: Column) -> Column:
-    """Sort the three-word windows, so that equal ones are neighbours, and count their words."""
+def _hashed_windows(words: Column) -> Column:
+    """The three-word windows as sorted longs: a hash in the upper half, the start in the lower."""
+
+    def pack(start: Column) -> Column:
+        return F.shiftleft(F.hash(*_window(words, start)).cast("long"), 32).bitwiseOR(start)
+
+    starts = F.sequence(F.lit(0), F.size(words) - 3)
+    return F.when(F.size(words) > 3, F.sort_array(F.transform(starts, pack)))
+
+
+def _repeated_words(words: Column, hashed: Column) -> Column:
+    """Only windows that share a hash are spelled out and sorted, to find the truly equal ones."""
 
-    def window_at(start: Column) -> Column:
-        phrase = F.concat_ws(" ", words[start], words[start + 1], words[start + 2])
-        return F.struct(F.hash(phrase), phrase.alias("phrase"), start.alias("start"))
+    def spelled(packed: Column) -> Column:
+        start = packed.bitwiseAND(2**31 - 1).cast("int")
+        phrase = F.concat_ws(" ", *_window(words, start))
+        return F.struct(phrase.alias("phrase"), start.alias("start"))
 
     def covered_words(windows: Column) -> Column:
         repeats = F.filter(
@@ -164,8 +173,17 @@ def _repeated_words(words: Column) -> Column:
         spans = F.transform(repeats["start"], lambda start: F.array(start, start + 1, start + 2))
         return F.size(F.array_distinct(F.flatten(spans)))
 
-    windows = F.transform(F.sequence(F.lit(0), F.size(words) - 3), window_at)
-    return F.when(F.size(words) > 3, _let(F.sort_array(windows), covered_words)).otherwise(0)
+    like_previous = F.filter(
+        F.sequence(F.lit(1), F.size(hashed) - 1),
+        lambda rank: F.shiftright(hashed[rank].bitwiseXOR(hashed[rank - 1]), 32) == 0,
+    )
+    alike = F.transform(like_previous, lambda rank: F.array(hashed[rank - 1], hashed[rank]))
+    suspects = F.sort_array(F.transform(F.array_distinct(F.flatten(alike)), spelled))
+    return F.when(hashed.isNotNull(), _let(suspects, covered_words)).otherwise(0)
+
+
+def _window(words: Column, start: Column) -> list[Column]:
+    return [words[start], words[start + 1], words[start + 2]]
 
 
 def _lines_where(test: Callable[[Column], Column]) -> Column:
@@ -180,6 +198,12 @@ def _total_length(strings: Column) -> Column:
     return F.length(F.concat_ws("", strings)).cast("long")
 
 
+def _compute_once(rows: DataFrame, **columns: Column) -> DataFrame:
+    """Add columns by a generator. A projection's would be copied into lambdas and filters."""
+    fields = F.struct(*(column.alias(name) for name, column in columns.items()))
+    return rows.select("*", F.inline(F.array(fields)))
+
+
 def _let(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body(value)`` with ``value`` computed once; inside a lambda Spark would repeat it."""
     return F.transform(F.array(value), body)[0]

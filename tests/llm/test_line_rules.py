@@ -48,6 +48,12 @@ def test_base_measures_and_their_borders(spark):
     assert sorted(key for key, row in found.items() if row.kept) == [4, 5]
 
 
+def test_windows_that_only_share_a_hash_are_no_repeats(spark):
+    # Among this many different windows, some 32-bit hashes are all but certain to collide.
+    text = " ".join(map(str, range(400_000)))
+    assert clean_documents(frame_of(spark, [(1, text)])).first().n_repeat_words == 0
+
+
 def test_the_job_matches_its_sql(spark, small_dir, odd_corpus, empty_corpus):
     for data_dir in (small_dir, odd_corpus, empty_corpus):
         expected = query_documents(stored(data_dir).select(["doc_id", "text"]), LINE_RULE_VERDICTS)
