@@ -16,6 +16,8 @@ _SETTINGS = {
     # which a class loader per stream, or the default cache of 100 classes, would discard.
     "spark.sql.artifact.isolation.enabled": "false",
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # With ICU, the first call of lower() spends many seconds building tables on every executor.
+    "spark.sql.icu.caseMappings.enabled": "false",
 }
 
 
