@@ -26,6 +26,7 @@ from bounceback.llm.tasks import bounded_ranges
 from bounceback.workspace import materialize
 
 _BITS = np.uint64(1) << np.arange(64, dtype=np.uint64)
+_MAX_BROADCAST_BUCKETS = 100_000
 
 
 def near_links(fingerprints: DataFrame, max_distance: int, max_bucket: int = 256) -> DataFrame:
@@ -37,15 +38,11 @@ def near_links(fingerprints: DataFrame, max_distance: int, max_bucket: int = 256
     if not 0 <= max_distance < max_bucket.bit_length():
         raise ValueError("max_distance must be 0 or more, and max_bucket at least 2 to its power")
     pending = fingerprints.select("fingerprint", F.lit(-1).cast("long").alias("open_bits"))
-    found = []
-    while True:
-        entries = materialize(_deal(pending, max_distance + 1))
-        crowded = materialize(entries.groupBy("bucket").count().where(F.col("count") > max_bucket))
-        if crowded.isEmpty():
-            return reduce(DataFrame.unionByName, found, _search(entries, max_distance))
-        sized = materialize(salted_join(entries, crowded, "bucket", "fingerprint", "left"))
-        found.append(_search(sized.where(F.col("count").isNull()), max_distance))
-        pending = sized.where(F.col("count").isNotNull())
+    searchable = []
+    while pending is not None:
+        small, pending = _part_by_size(materialize(_deal(pending, max_distance + 1)), max_bucket)
+        searchable.append(small)
+    return _search(reduce(DataFrame.unionByName, searchable), max_distance)
 
 
 def ring_segments(open_bits: np.ndarray, size: int) -> np.ndarray:
@@ -72,6 +69,18 @@ def _deal(pending: DataFrame, ring_size: int) -> DataFrame:
     )
 
 
+def _part_by_size(entries: DataFrame, max_bucket: int) -> tuple[DataFrame, DataFrame | None]:
+    """The entries of small buckets, and those of crowded ones if there are any."""
+    crowded = materialize(entries.groupBy("bucket").count().where(F.col("count") > max_bucket))
+    if not (n_crowded := crowded.count()):
+        return entries, None
+    if n_crowded <= _MAX_BROADCAST_BUCKETS:
+        sized = entries.join(F.broadcast(crowded), "bucket", "left")
+    else:
+        sized = salted_join(entries, crowded, "bucket", "fingerprint", "left")
+    return sized.where("count IS NULL").drop("count"), sized.where("count IS NOT NULL")
+
+
 def _search(entries: DataFrame, max_distance: int) -> DataFrame:
     def link_buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -116,7 +116,7 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
 def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every document its fingerprint in hex and the smallest id among its near duplicates."""
     groups = simhash.near_duplicate_groups(read_corpus_table(spark, data_dir))
-    return groups.withColumn("fingerprint", F.lpad(F.lower(F.hex("fingerprint")), 16, "0"))
+    return groups.withColumn("fingerprint", F.format_string("%016x", "fingerprint"))
 
 
 def line_rule_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:

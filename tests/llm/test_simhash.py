@@ -41,7 +41,10 @@ def test_the_job_matches_brute_force(spark, request, folder):
 
 
 @pytest.mark.parametrize(("distance", "max_bucket"), [(3, 1024), (3, 16), (5, 128)])
-def test_no_link_is_lost_by_chains_or_by_dividing_crowded_buckets(spark, distance, max_bucket):
+def test_no_link_is_lost_by_chains_or_by_dividing_crowded_buckets(
+    spark, monkeypatch, distance, max_bucket
+):
+    monkeypatch.setattr("bounceback.llm.pigeonring._MAX_BROADCAST_BUCKETS", 15)
     draw = random.Random(distance)
     values = [draw.getrandbits(64) for _ in range(3)]
     for _ in range(500):
