@@ -46,6 +46,9 @@ BOILERPLATE_PHRASES = (
     "use cookies",
     "uses cookies",
 )
+# Both ignore case by a flag: the first call of Spark's lower() can stall an executor for a minute.
+NAVIGATION_LABEL = f"(?i)^[.!»› ]*(?:{'|'.join(NAVIGATION_LABELS)})[.!»› ]*$"
+BOILERPLATE_PHRASE = f"(?i)(?:^|[^a-z])(?:{'|'.join(BOILERPLATE_PHRASES)})"
 
 _BLANKS = " \t\n\x0b\x0c\r"
 _SENTENCE_END_CHARS = 8
@@ -124,21 +127,18 @@ def failed_rule(line: Column, rules: LineRules = LineRules()) -> Column:
         is_menu = (separators >= 2) & (
             words - separators <= rules.max_words_per_menu_entry * (separators + 1)
         )
-        is_label = F.btrim(content, F.lit(".!»› ")).isin(*NAVIGATION_LABELS)
-        is_notice = F.exists(F.lit(list(BOILERPLATE_PHRASES)), lambda it: content.contains(it)) & (
-            words <= rules.max_notice_words
-        )
+        is_notice = content.rlike(BOILERPLATE_PHRASE) & (words <= rules.max_notice_words)
         loud_marks = F.regexp_count(content, F.lit(LOUD_MARK))
         is_loud = 100 * (loud_marks - 1) > rules.max_loud_percent * F.length(content).cast("long")
         is_finished = F.right(content, F.lit(_SENTENCE_END_CHARS)).rlike(SENTENCE_END)
         return (
             F.when(content == "", None)
-            .when(is_menu | is_label, "navigation")
+            .when(is_menu | content.rlike(NAVIGATION_LABEL), "navigation")
             .when(is_notice, "boilerplate")
             .when(~is_finished | is_loud, "punctuation")
         )
 
-    return _let(F.lower(F.btrim(line, F.lit(_BLANKS))), judge)
+    return _let(F.btrim(line, F.lit(_BLANKS)), judge)
 
 
 def _repeated_lines(lines: Column) -> Column:

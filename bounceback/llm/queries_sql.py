@@ -7,6 +7,7 @@ def _literal(text: str) -> str:
     return "'" + text.replace("'", "''") + "'"
 
 
+# DuckDB has no CRC-32, so the documents must come with their `held_out` column.
 UNIGRAM_SCORES = r"""
 WITH lowered AS (
     SELECT doc_id, held_out,
@@ -54,7 +55,7 @@ WITH texts AS MATERIALIZED (
         WHEN n_words = 0 THEN NULL
         WHEN separators >= 2 AND n_words - separators <= 4 * (separators + 1)
           OR trim(content, '.!»› ') IN {line_rules.NAVIGATION_LABELS} THEN 'navigation'
-        WHEN regexp_matches(content, '{"|".join(line_rules.BOILERPLATE_PHRASES)}')
+        WHEN regexp_matches(content, '{line_rules.BOILERPLATE_PHRASE}')
          AND n_words <= 40 THEN 'boilerplate'
         WHEN NOT regexp_matches(right(content, 8), {_literal(line_rules.SENTENCE_END)})
           OR 100 * (loud_marks - 1) > 15 * length(content) THEN 'punctuation'
