@@ -60,14 +60,15 @@ def materialize_apart(frame: DataFrame, column: str) -> DataFrame:
 
 
 def settle(frame: DataFrame, max_rows: int = SMALL_TABLE_ROWS) -> DataFrame:
-    """Compute a lookup table that is usually tiny but has no guaranteed size.
+    """Compute once a lookup table that is usually tiny but has no guaranteed size.
 
-    Up to ``max_rows`` rows are held in the plan itself; a larger table is materialized. Either
-    way Spark then knows its true size, and broadcasts it only if it fits.
+    Up to ``max_rows`` rows are then held in the plan itself; a larger table is read from scratch
+    storage. Either way Spark knows its true size, and broadcasts it only if it fits.
     """
-    head = frame.limit(max_rows + 1).toArrow()
+    stored = materialize(frame)
+    head = stored.limit(max_rows + 1).toArrow()
     if head.num_rows > max_rows:
-        return materialize(frame)
+        return stored
     return frame.sparkSession.createDataFrame(head, frame.schema)
 
 

@@ -6,6 +6,7 @@ import pytest
 
 from bounceback import workspace
 from bounceback.concurrency import side_by_side
+from tests.support import rows_read
 
 
 def test_intermediate_tables_go_to_the_folder_the_session_names(spark):
@@ -28,6 +29,12 @@ def test_a_lookup_table_beyond_the_bound_is_written_out_whole(spark, rows, is_wr
     assert (settled.count(), bool(settled.inputFiles())) == (rows, is_written)
 
 
+def test_a_lookup_table_beyond_the_bound_reads_its_source_once(spark):
+    source = workspace.materialize(spark.range(10_000))
+    keys = source.selectExpr("id % 50 AS key").distinct()
+    assert 10_000 <= rows_read(spark, lambda: workspace.settle(keys, max_rows=10)) <= 10_050
+
+
 def test_parallel_actions_inherit_the_callers_job_tags(spark):
     context = spark.sparkContext
     context.addJobTag("nightly")
