@@ -7,7 +7,8 @@ state that its history ends with.
 
 The root's distribution is the whole vocabulary. It grows with the corpus, so it stays a table and
 is joined. The rest of the tree holds at most ``1 / min_share`` phrases of each length, so it is
-sent to the tasks; that also keeps all frequent words, the hot keys, out of the join.
+sent to the tasks; that also keeps all frequent words out of the join. A word that was rare in
+training may still flood the texts being scored, and is then looked up without being shuffled.
 """
 
 import hashlib
@@ -26,6 +27,7 @@ from pyspark.sql import functions as F
 from bounceback.llm.frames import store_with_row_keys
 from bounceback.llm.ragged import as_lists, as_structs, positions_in, row_sums
 from bounceback.llm.tasks import bounded_slices, map_texts, readable_text
+from bounceback.operators.skew import lookup
 from bounceback.workspace import materialize
 
 # The token that ends a text, and the context in which one begins. No word is empty.
@@ -149,8 +151,7 @@ def score_documents(docs: DataFrame, tree: SuffixTree) -> DataFrame:
     walk = map_texts("text", descend, _WALK_RESULT, _SLICE_BYTES).alias("walk")
     walked = store_with_row_keys(docs.select("doc_id", walk).select("doc_id", "walk.*"))
     rare = (
-        walked.select("row", F.explode("rare").alias("word"))
-        .join(tree.vocabulary, "word")
+        lookup(walked.select("row", F.explode("rare").alias("word")), tree.vocabulary, "word")
         .groupBy("row")
         .agg(F.count("*").alias("n_rare"), F.sum(F.log10(F.col("count") + 1)).alias("log_rare"))
     )

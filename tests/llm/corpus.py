@@ -27,6 +27,8 @@ CLASHING_NAMES = (
     "bucket count fingerprint found held_out identity ids item kept n_tokens n_words node part "
     "root row salt score seed shard size start statistics target ticket word words"
 ).split()
+# Plans as they are when every table is too large for Spark to broadcast of its own accord.
+NO_AUTOMATIC_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 SYLLABLES = {
     "aa": ("ka", "lo", "mi", "tu", "ne", "sa", "po"),
     "bb": ("sch", "ung", "ber", "eit", "zü", "pf", "ach"),

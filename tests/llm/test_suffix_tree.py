@@ -11,8 +11,17 @@ import pytest
 from bounceback.llm.queries import suffix_tree_scores
 from bounceback.llm.queries_sql import UNIGRAM_SCORES
 from bounceback.llm.suffix_tree import fit_suffix_tree, score_documents
-from tests.llm.corpus import frame_of, odd_rows, query_documents, stored, unordered, words_of
-from tests.support import assert_same_table
+from tests.llm.corpus import (
+    NO_AUTOMATIC_BROADCASTS,
+    frame_of,
+    odd_rows,
+    plan_of,
+    query_documents,
+    stored,
+    unordered,
+    words_of,
+)
+from tests.support import assert_same_table, settings
 
 END = None
 DEPTH, MIN_COUNT, MIN_DIVERGENCE, SMOOTHING = 3, 3, 1.5, 5.0
@@ -111,6 +120,20 @@ def test_the_job_has_exact_base_scores_and_beats_them_on_held_out_texts(spark, m
     assert (held_out.score < 0).all() and (held_out.score > held_out.base_score).mean() > 0.7
 
 
+def test_a_rare_word_that_floods_the_scored_texts_is_not_shuffled(spark, tiny_slices):
+    training = ["to be or not to be"] * 5 + ["seldom said"]
+    flooded = [(n, "seldom unseen " * 50 + "to be" + " said" * (n == 0)) for n in range(20)]
+    docs = frame_of(spark, list(enumerate(training)))
+    tree = fit_suffix_tree(docs, DEPTH, 0, MIN_COUNT, MIN_DIVERGENCE, SMOOTHING)
+
+    with settings(spark, NO_AUTOMATIC_BROADCASTS):
+        scores = score_documents(frame_of(spark, flooded), tree)
+        assert "BroadcastHashJoin [word" in plan_of(scores)
+        found = sorted(map(tuple, scores.collect()))
+    plain = PlainTree(training)
+    assert found == [pytest.approx((key, *plain.score(text)), rel=1e-9) for key, text in flooded]
+
+
 def test_a_tree_of_no_documents_scores_everything_zero(spark):
     tree = fit_suffix_tree(frame_of(spark, []))
     scores = score_documents(frame_of(spark, [(1, "any text")]), tree)
