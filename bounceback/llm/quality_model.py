@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from bounceback.llm.tasks import map_texts
 from bounceback.llm.text_statistics import STATISTICS, as_matrix, measure, text_statistics
+from bounceback.operators.skew import lookup
 from bounceback.workspace import materialize
 
 _FOLDS = 4
@@ -85,7 +86,7 @@ def fit_quality_model(
     targets = labels.groupBy("doc_id").agg(F.avg("quality").alias("target")).dropna()
     fold = F.pmod(F.xxhash64("statistics", F.lit(seed)), F.lit(_FOLDS)).alias("fold")
     examples = materialize(
-        described.join(materialize(targets), "doc_id").select("statistics", "target", fold)
+        lookup(described, materialize(targets), "doc_id").select("statistics", "target", fold)
     )
     features = FourierFeatures.draw(frequencies, bandwidth, seed)
     if examples.isEmpty():

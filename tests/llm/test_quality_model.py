@@ -66,6 +66,18 @@ def test_summed_equations_give_the_direct_ridge_solution(spark):
     assert unordered(from_text) == unordered(quality_model.score_described(described, model))
 
 
+def test_every_row_of_a_hot_id_counts_in_the_fit(spark, tiny_slices):
+    rows = ROWS + [(0, prose(-n)) for n in range(45)]
+    described = quality_model.describe_documents(frame_of(spark, rows + [(None, "no id")] * 45))
+    labels = frame_of(spark, [*TRUE_LABELS, (None, 0)], LABELS)
+    model = quality_model.fit_quality_model(described, labels, frequencies=16, penalty=0.5)
+
+    design = model.features.of(measure(pa.array([text for _, text in rows])))
+    targets = np.array([dict(TRUE_LABELS)[key] for key, _ in rows])
+    direct = np.linalg.solve(design.T @ design + 0.5 * np.eye(33), design.T @ targets)
+    assert model.weights == pytest.approx(direct, abs=1e-9)
+
+
 def test_odd_rows_are_scored_and_held_out_labels_are_not_used(spark, tmp_path):
     rows = ROWS + odd_rows()
     odd_labels = [(None, 0), (2, None), (4, 1), (4, 1), (77_777, 0)]
