@@ -5,107 +5,86 @@ over the corpus for as long as they stay frequent. A context becomes a state of
 follows it diverges enough from what follows its suffix, and each token is predicted by the longest
 state that its history ends with.
 
-The root's distribution is the whole vocabulary. It grows with the corpus, so it stays a table and
-is joined. The rest of the tree holds at most ``1 / min_share`` phrases of each length, so it is
-sent to the tasks; that also keeps all frequent words out of the join. A word that was rare in
-training may still flood the texts being scored, and is then looked up without being shuffled.
+The vocabulary, the phrases and the states grow with the corpus, so they stay tables and are joined.
+A head of bounded size is sent to the tasks, which keeps the commonest words and phrases out of the
+joins. One that was rare in training may still flood the texts being scored, and is then looked up
+without being shuffled.
 """
 
 import hashlib
 import math
 from collections.abc import Callable, Iterator
-from dataclasses import dataclass, field
 from functools import partial
+from itertools import islice
 from typing import NamedTuple
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bounceback.llm.frames import store_with_row_keys
+from bounceback.llm.phrases import KeyFilter, count_phrases, phrase_keys, word_keys
 from bounceback.llm.ragged import as_lists, as_structs, positions_in, row_sums
 from bounceback.llm.tasks import bounded_slices, map_texts, readable_text
 from bounceback.operators.skew import lookup
-from bounceback.workspace import materialize
+from bounceback.workspace import materialize, small_table
 
 # The token that ends a text, and the context in which one begins. No word is empty.
 BOUNDARY = ""
 
-_BOUNDARY_SYMBOL = 0
 _LONGEST_SPELLED_WORD = 64
 _SLICE_BYTES = 8 * 2**20
+_PHRASE_SLICE_BYTES = 4 * 2**20
+_PHRASES_PER_HEAD_WORD = 8
+_SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_WEIGHTS = "key long, count long, lift double, depth byte"
 _WALK_RESULT = (
     "n_tokens long, n_frequent long, log_counts double, log_lift double, depth long, "
-    "rare array<string>"
+    "rare array<string>, rare_phrases array<long>"
 )
 
 
-@dataclass
-class Phrases:
-    """The frequent phrases of each length, with their counts.
+class SuffixTree(NamedTuple):
+    """A fitted model: the ``vocabulary`` table (``word``, ``count``) and the tree above it.
 
-    A phrase of one word is numbered by its place in ``words``. A longer one has the key
-    ``number of all but its last word * len(words) + number of its last word``, and is numbered by
-    its place among the sorted keys of its length.
+    The tree is the table ``weights``. Under a phrase's ``key`` it has the ``count`` in training,
+    and the ``lift`` and ``depth`` that each occurrence adds to a text. A lift is log10 of a
+    probability over that under the suffix; the depth is 1 for a state and 0 otherwise.
     """
 
-    words: pa.Array
-    word_counts: np.ndarray
-    keys: list[np.ndarray] = field(default_factory=list)
-    counts: list[np.ndarray] = field(default_factory=list)
-
-    def walk(self, symbols: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """Per context length: the context before each token, and the phrase they form, or -1."""
-        ending = symbols
-        for length, known in enumerate(self.keys, start=1):
-            contexts, possible, keys = self._extend(symbols, ending, length)
-            ending = np.full_like(symbols, -1)
-            ending[possible] = positions_in(keys, known)
-            yield contexts, ending
-
-    def candidates(self, texts: pa.Array) -> pa.Array:
-        """The key of every occurrence of a next longer phrase that can still be frequent."""
-        ending = symbols = positions_in(_tokens(texts)[0], self.words)
-        for _, longer in self.walk(symbols):
-            ending = longer
-        return pa.array(self._extend(symbols, ending, len(self.keys) + 1)[2])
-
-    def _extend(
-        self, symbols: np.ndarray, ending: np.ndarray, length: int
-    ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        # The end of one text serves as the start of the next; no context reaches beyond it.
-        contexts = np.roll(ending, 1)
-        if length > 1:
-            contexts[np.roll(symbols, 1) == _BOUNDARY_SYMBOL] = -1
-        possible = np.flatnonzero((contexts >= 0) & (ending >= 0))
-        keys = contexts[possible].astype(np.int64) * len(self.words) + symbols[possible]
-        return contexts, possible, keys
-
-
-class States(NamedTuple):
-    """The contexts of one length. A lift is log10 of a probability over that under the suffix."""
-
-    retained: np.ndarray
-    phrase_lift: np.ndarray
-    other_lift: np.ndarray
-
-
-class SuffixTree(NamedTuple):
-    """A fitted model: the ``vocabulary`` table (``word``, ``count``) and the tree above it."""
-
     vocabulary: DataFrame
     train_tokens: int
     distinct_tokens: int
-    phrases: Phrases
-    states: list[States]
+    weights: DataFrame
+    depth: int
+    head_size: int
+
+
+class _Level(NamedTuple):
+    """The contexts of one length that have a frequent continuation, and the phrases so formed."""
+
+    contexts: DataFrame
+    phrases: DataFrame
+
+
+class _Head(NamedTuple):
+    """The commonest words and weights, and a filter of the keys of all weights."""
+
+    words: pa.Array
+    word_counts: np.ndarray
+    keys: pd.Index
+    lifts: np.ndarray
+    depths: np.ndarray
+    weighted: KeyFilter
 
 
 def fit_suffix_tree(
     docs: DataFrame,
     max_depth: int = 3,
-    min_share: float = 1e-6,
+    head_size: int = 2_000_000,
     min_count: int = 4,
     min_divergence: float = 2.0,
     smoothing: float = 8.0,
@@ -114,28 +93,52 @@ def fit_suffix_tree(
 
     Tokens are the words between ASCII white space, with A-Z lowered, and one end per text. A null
     text is the empty text. Contexts have up to ``max_depth`` tokens. A phrase is frequent if it
-    ends at ``min_share`` of all tokens and occurs ``min_count`` times. A context is retained if its
+    occurs ``min_count`` times, whatever the size of the corpus. A context is retained if its
     count times its Kullback-Leibler divergence from its suffix reaches ``min_divergence`` nats for
     each frequent continuation, or if it is the suffix of a retained one. Each state's counts are
     blended with ``smoothing`` imagined tokens drawn from its suffix; the root adds one to each.
+    Phrases are told apart by a 64-bit hash.
+
+    Scoring sends at most ``head_size`` phrases, and an eighth as many words, to the tasks and joins
+    all others. That decides how the work is spread; any size gives the same scores.
     """
-    vocabulary = materialize(_count(docs, lambda texts: _tokens(texts)[0], "word", "string"))
+    if smoothing <= 0:
+        raise ValueError("smoothing must be positive, or unseen continuations have no probability")
+    vocabulary = _store(_count(docs, lambda texts: _tokens(texts)[0], "word", "string"))
     total, distinct = vocabulary.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count("*")).first()
-    is_frequent = F.col("count") >= max(min_count, math.ceil(min_share * total))
 
-    common = vocabulary.where(is_frequent | (F.col("word") == BOUNDARY)).toArrow().sort_by("word")
-    phrases = Phrases(common["word"].combine_chunks(), common["count"].to_numpy())
-    for _ in range(max_depth):
-        longer = _count(docs, phrases.candidates, "key", "long").where(is_frequent).toArrow()
-        if not longer.num_rows:
+    shorter = vocabulary.where(F.col("count") >= min_count).select(
+        F.xxhash64("word").alias("key"), F.lit(None).cast("long").alias("suffix"), "count"
+    )
+    chances = shorter.withColumn("chance", (F.col("count") + 1) / (total + distinct + 1))
+    smoothed = (F.col("count") + smoothing * F.col("expected")) / (F.col("total") + smoothing)
+    levels = []
+    for length in range(1, max_depth + 1):
+        candidates = partial(_candidates, length=length, frequent=KeyFilter.of(shorter))
+        counts = _store(count_phrases(docs, candidates, total, min_count, _PHRASE_SLICE_BYTES))
+        if counts.isEmpty():
             break
-        longer = longer.sort_by("key")
-        phrases.keys.append(longer["key"].to_numpy())
-        phrases.counts.append(longer["count"].to_numpy())
-
-    root = (phrases.word_counts + 1) / (total + distinct + 1)
-    states = _test_and_smooth(phrases, root, min_divergence, smoothing)
-    return SuffixTree(vocabulary, total, distinct, phrases, states)
+        expected = chances.selectExpr("key AS suffix", "chance AS expected")
+        phrases = _store(lookup(counts, expected, "suffix"))
+        contexts = _store(_test_contexts(phrases, shorter, min_divergence, smoothing))
+        levels.append(_Level(contexts, phrases))
+        totals = contexts.select("context", "total")
+        chances = lookup(phrases, totals, "context").withColumn("chance", smoothed)
+        shorter = phrases
+
+    weights = small_table(docs.sparkSession, [], _WEIGHTS)
+    lift = F.log10(smoothed / F.col("expected")) - F.col("other_lift")
+    for states, phrases in _retained(levels):
+        # A state lifts whatever follows it as "any other"; a frequent continuation corrects that.
+        continued = lookup(phrases, states.select("context", "total", "other_lift"), "context")
+        weights = weights.union(states.select("context", "total", "other_lift", F.lit(1)))
+        weights = weights.union(continued.select("key", "count", lift, F.lit(0)))
+    weights = weights.groupBy("key").agg(
+        F.max("count").alias("count"),
+        F.sum("lift").alias("lift"),
+        F.max("depth").cast("byte").alias("depth"),
+    )
+    return SuffixTree(vocabulary, total, distinct, _store(weights), len(levels), head_size)
 
 
 def score_documents(docs: DataFrame, tree: SuffixTree) -> DataFrame:
@@ -147,23 +150,29 @@ def score_documents(docs: DataFrame, tree: SuffixTree) -> DataFrame:
     words count as one symbol, so a tree that learned from nothing scores every text 0. Other
     input columns are ignored.
     """
-    descend = partial(_walk, phrases=tree.phrases, states=tree.states)
-    walk = map_texts("text", descend, _WALK_RESULT, _SLICE_BYTES).alias("walk")
+    descend = partial(_walk, head=_head_of(tree), longest=tree.depth + 1)
+    walk = map_texts("text", descend, _WALK_RESULT, _PHRASE_SLICE_BYTES).alias("walk")
     walked = store_with_row_keys(docs.select("doc_id", walk).select("doc_id", "walk.*"))
     rare = (
         lookup(walked.select("row", F.explode("rare").alias("word")), tree.vocabulary, "word")
         .groupBy("row")
         .agg(F.count("*").alias("n_rare"), F.sum(F.log10(F.col("count") + 1)).alias("log_rare"))
     )
+    rare_phrases = (
+        lookup(walked.select("row", F.explode("rare_phrases").alias("key")), tree.weights, "key")
+        .groupBy("row")
+        .agg(F.sum("lift").alias("rare_lift"), F.sum("depth").alias("rare_depth"))
+    )
     log_total = math.log10(tree.train_tokens + tree.distinct_tokens + 1)
     base = F.col("log_counts") + F.zeroifnull("log_rare") - F.col("n_tokens") * log_total
-    return walked.join(rare, "row", "left").select(
+    joined = walked.join(rare, "row", "left").join(rare_phrases, "row", "left")
+    return joined.select(
         "doc_id",
         "n_tokens",
         (F.col("n_frequent") + F.zeroifnull("n_rare")).alias("n_known"),
         base.alias("base_score"),
-        (base + F.col("log_lift")).alias("score"),
-        (F.col("depth") / F.col("n_tokens")).alias("mean_depth"),
+        (base + F.col("log_lift") + F.zeroifnull("rare_lift")).alias("score"),
+        ((F.col("depth") + F.zeroifnull("rare_depth")) / F.col("n_tokens")).alias("mean_depth"),
     )
 
 
@@ -200,58 +209,121 @@ def _count(
     )
 
 
-def _test_and_smooth(
-    phrases: Phrases, root: np.ndarray, min_divergence: float, smoothing: float
-) -> list[States]:
+def _store(frame: DataFrame) -> DataFrame:
+    """Materialize ``frame``, and have Spark free its shuffles now, so that they do not pile up."""
+    conf = frame.sparkSession.conf
+    before = conf.get(_SHUFFLE_CLEANUP_SETTING)
+    conf.set(_SHUFFLE_CLEANUP_SETTING, "true")
+    try:
+        return materialize(frame)
+    finally:
+        conf.set(_SHUFFLE_CLEANUP_SETTING, before)
+
+
+def _endings(tokens: pa.DictionaryArray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Per length: the key of the phrase that ends at each token, and whether it is in one text."""
+    symbols = tokens.indices.to_numpy()
+    keys, within = word_keys(tokens.dictionary)[symbols], np.ones(len(symbols), bool)
+    yield keys, within
+    # The end of one text serves as the start of the next; no context reaches beyond it.
+    follows_word = np.roll(symbols, 1) != tokens.dictionary.index(BOUNDARY).as_py()
+    while True:
+        keys = phrase_keys(np.roll(keys, 1), keys)
+        yield keys, within
+        within = np.roll(within, 1) & follows_word
+
+
+def _candidates(texts: pa.Array, length: int, frequent: KeyFilter) -> tuple[np.ndarray, np.ndarray]:
+    """Context and suffix, of ``length`` tokens each, wherever a phrase can still be frequent."""
+    endings = _endings(_tokens(texts)[0].dictionary_encode())
+    (keys, _), (_, within) = islice(endings, length - 1, length + 1)
+    is_frequent = frequent.may_hold(keys)
+    at = np.flatnonzero(within & is_frequent & np.roll(is_frequent, 1))
+    return keys[at - 1], keys[at]
+
+
+def _test_contexts(
+    phrases: DataFrame, shorter: DataFrame, min_divergence: float, smoothing: float
+) -> DataFrame:
     """Estimate each context's distribution over its frequent continuations and "any other"."""
-    levels, suffixes = [], []
-    context_counts, shorter = phrases.word_counts, root
-    for length, (keys, counts) in enumerate(zip(phrases.keys, phrases.counts, strict=True)):
-        context, suffix = np.divmod(keys, len(phrases.words))
-        if length:
-            suffix_keys = suffixes[-1][context] * len(phrases.words) + suffix
-            suffix = np.searchsorted(phrases.keys[length - 1], suffix_keys)
-        expected = shorter[suffix]
-        smoothed = (counts + smoothing * expected) / (context_counts[context] + smoothing)
-
-        size = len(context_counts)
-        others = context_counts - np.bincount(context, counts, size)
-        others_expected = 1 - np.bincount(context, expected, size)
-        others_smoothed = (others + smoothing * others_expected) / (context_counts + smoothing)
-        surprise = counts * np.log(counts / (context_counts[context] * expected))
-        others_ratio = np.maximum(others, 1) / (context_counts * others_expected)
-        divergence = np.bincount(context, surprise, size) + others * np.log(others_ratio)
-        continuations = np.bincount(context, minlength=size)
-
-        levels.append(
-            States(
-                retained=(continuations > 0) & (divergence >= min_divergence * continuations),
-                phrase_lift=np.log10(smoothed / expected),
-                other_lift=np.log10(others_smoothed / others_expected),
-            )
-        )
-        suffixes.append(suffix)
-        context_counts, shorter = counts, smoothed
-
-    for length in reversed(range(len(levels) - 1)):
-        levels[length].retained[suffixes[length][levels[length + 1].retained]] = True
-    return levels
-
-
-def _walk(texts: pa.Array, phrases: Phrases, states: list[States]) -> pa.Array:
-    """Descend to each token's longest state; the lifts on the way add up to that state's."""
-    tokens, lengths = _tokens(texts)
-    symbols = positions_in(tokens, phrases.words)
-    log_lift, depth = np.zeros(len(symbols)), np.zeros(len(symbols), np.int16)
-    for level, (contexts, ending) in zip(states, phrases.walk(symbols), strict=True):
-        at = np.flatnonzero((contexts >= 0) & level.retained[contexts])
-        phrase, context = ending[at], contexts[at]
-        log_lift[at] += np.where(phrase >= 0, level.phrase_lift[phrase], level.other_lift[context])
-        depth[at] += 1
+    count, total = F.col("count"), F.col("total")
+    sums = phrases.groupBy("context").agg(
+        F.count("*").alias("continuations"),
+        F.sum(count).alias("listed"),
+        F.sum("expected").alias("expected"),
+        F.sum(count * F.log(count / F.col("expected"))).alias("surprise"),
+    )
+    others = total - F.col("listed")
+    others_ratio = F.when(others > 0, others / (1 - F.col("expected")))
+    surprise = F.col("surprise") + F.zeroifnull(others * F.log(others_ratio))
+    divergence = surprise - total * F.log(total)
+    totals = shorter.selectExpr("key AS context", "suffix", "count AS total")
+    return sums.join(totals, "context").select(
+        *totals.columns,
+        (divergence >= min_divergence * F.col("continuations")).alias("diverges"),
+        F.log10((F.zeroifnull(others_ratio) + smoothing) / (total + smoothing)).alias("other_lift"),
+    )
+
 
+def _retained(levels: list[_Level]) -> Iterator[_Level]:
+    """The levels, deepest first, with only the contexts that diverge or end a longer state."""
+    states = None
+    for contexts, phrases in reversed(levels):
+        if states is None:
+            states = contexts.where("diverges")
+        else:
+            needed = states.selectExpr("suffix AS context", "true AS needed").distinct()
+            marked = contexts.join(needed, "context", "left")
+            states = _store(marked.where("diverges OR needed").drop("needed"))
+        yield _Level(states, phrases)
+
+
+def _head_of(tree: SuffixTree) -> _Head:
+    words = _commonest(tree.vocabulary, tree.head_size // _PHRASES_PER_HEAD_WORD).toArrow()
+    weights = _commonest(tree.weights, tree.head_size).drop("count").toArrow()
+    return _Head(
+        words["word"].combine_chunks(),
+        words["count"].to_numpy(),
+        pd.Index(weights["key"].to_numpy()),
+        weights["lift"].to_numpy(),
+        weights["depth"].to_numpy(),
+        KeyFilter.of(tree.weights),
+    )
+
+
+def _commonest(table: DataFrame, size: int) -> DataFrame:
+    """At most ``size`` rows, those of the highest ``count``; equal counts stay together."""
+    tally = table.groupBy("count").agg(F.count("*").alias("rows")).toArrow()
+    tally = tally.sort_by([("count", "descending")])
+    left_out = tally["count"].to_numpy()[np.cumsum(tally["rows"].to_numpy()) > size]
+    return table.where(F.col("count") > int(left_out.max(initial=0)))
+
+
+def _walk(texts: pa.Array, head: _Head, longest: int) -> pa.Array:
+    """Add up what the head knows of each text, and list the words and phrases left to look up.
+
+    The lifts on the way down to a token's longest state add up to that state's.
+    """
+    tokens, lengths = _tokens(texts)
+    coded = tokens.dictionary_encode()
+    log_lift, depth = np.zeros(len(tokens)), np.zeros(len(tokens), np.int16)
+    places, rare_keys = [], []
+    for keys, within in islice(_endings(coded), longest):
+        at = np.flatnonzero(within & head.weighted.may_hold(keys))
+        entries = head.keys.get_indexer(keys[at])
+        found, left, entries = at[entries >= 0], at[entries < 0], entries[entries >= 0]
+        log_lift[found] += head.lifts[entries]
+        depth[found] += head.depths[entries]
+        places.append(left)
+        rare_keys.append(keys[left])
+    places = np.concatenate(places)
+    rare_phrases = np.concatenate(rare_keys)[np.argsort(places, kind="stable")]
+    n_rare_phrases = row_sums(np.bincount(places, minlength=len(tokens)), lengths)
+
+    symbols = positions_in(coded.dictionary, head.words)[coded.indices.to_numpy()]
     is_rare = symbols < 0
     n_rare = row_sums(is_rare, lengths)
-    log_counts = np.append(np.log10(phrases.word_counts + 1), 0.0)
+    log_counts = np.append(np.log10(head.word_counts + 1), 0.0)
     return as_structs(
         n_tokens=lengths,
         n_frequent=lengths - n_rare,
@@ -259,4 +331,5 @@ def _walk(texts: pa.Array, phrases: Phrases, states: list[States]) -> pa.Array:
         log_lift=row_sums(log_lift, lengths),
         depth=row_sums(depth, lengths),
         rare=as_lists(tokens.filter(is_rare), n_rare),
+        rare_phrases=as_lists(rare_phrases, n_rare_phrases),
     )

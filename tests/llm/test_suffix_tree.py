@@ -16,6 +16,7 @@ from tests.llm.corpus import (
     frame_of,
     odd_rows,
     plan_of,
+    prose,
     query_documents,
     stored,
     unordered,
@@ -134,6 +135,37 @@ def test_a_rare_word_that_floods_the_scored_texts_is_not_shuffled(spark, tiny_sl
     assert found == [pytest.approx((key, *plain.score(text)), rel=1e-9) for key, text in flooded]
 
 
+def test_a_phrase_seen_four_times_among_millions_of_tokens_gets_its_states(spark):
+    filler = [(n, "a " * 100_000) for n in range(45)]
+    passage = [(100 + n, "seldom said passage") for n in range(4)]
+    tree = fit_suffix_tree(frame_of(spark, filler + passage))
+    found = score_documents(frame_of(spark, passage[:1]), tree).first()
+
+    assert tree.train_tokens > 4_000_000
+    assert found.mean_depth >= 1 and found.score > -3 > -20 > found.base_score
+
+
+@pytest.mark.parametrize("head_size, slot_bits", [(40, 22), (40, 1), (100_000, 22)])
+def test_scores_depend_neither_on_the_head_nor_on_a_full_filter(
+    spark, monkeypatch, head_size, slot_bits
+):
+    monkeypatch.setattr("bounceback.llm.phrases._MAX_SLOT_BITS", slot_bits)
+    training = [(n, prose(n % 25, 40)) for n in range(60)] + [(60, None), (61, ""), (62, " ")]
+    scored = [*training, (500, prose("unseen"))]
+    docs = frame_of(spark, training)
+    tree = fit_suffix_tree(docs, DEPTH, head_size, MIN_COUNT, MIN_DIVERGENCE, SMOOTHING)
+    plain = PlainTree([text for _, text in training])
+
+    assert tree.weights.where("depth = 1").count() == len(plain.states) > 40
+    found = sorted(map(tuple, score_documents(frame_of(spark, scored), tree).collect()))
+    assert found == [pytest.approx((key, *plain.score(text)), rel=1e-9) for key, text in scored]
+
+
+def test_a_tree_without_smoothing_is_refused(spark):
+    with pytest.raises(ValueError, match="smoothing must be positive"):
+        fit_suffix_tree(frame_of(spark, []), smoothing=0)
+
+
 def test_a_tree_of_no_documents_scores_everything_zero(spark):
     tree = fit_suffix_tree(frame_of(spark, []))
     scores = score_documents(frame_of(spark, [(1, "any text")]), tree)
