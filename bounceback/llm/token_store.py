@@ -31,7 +31,7 @@ from bounceback.llm.tasks import bounded_ranges, per_worker, readable_text
 from bounceback.sources import files
 from bounceback.sources.versions import VersionedFolder
 
-_SAMPLE_CHARS = 2048
+_SAMPLE_SLICE_BYTES = 2048
 _PIECES_PER_CALL = 256
 _INDEX = "doc_id long, part long, offset long, length long, first long, n_tokens long, file string"
 _INDEX_NUMBERS = ("doc_id", "part", "offset", "length", "first", "n_tokens")
@@ -110,13 +110,14 @@ def write_token_store(
     tokenizer_file: str,
     end_id: int,
     dictionary_bytes: int = 110 * 1024,
-    sample_documents: int = 2000,
+    sample_bytes: int = 2000 * _SAMPLE_SLICE_BYTES,
     level: int = 3,
 ) -> TokenStore:
     """Encode every whole ``text``, add ``end_id``, and commit the ids as a new version of a store.
 
-    The dictionary is trained on the openings of at most ``sample_documents`` texts, drawn by hash.
-    If they are too few to train on, it is empty and the frames stand alone.
+    The dictionary is trained on the ids of at most ``sample_bytes`` bytes of text. Every text is
+    cut from start to end into slices of 2 KiB, which are drawn by hash, each with the same chance.
+    If they are too few to train on, the dictionary is empty and the frames stand alone.
 
     A null or empty text is stored as the end id alone. Every repeated row is stored. Null ids come
     first, and rows with one id are ordered by a hash of their text. An empty table gives an empty
@@ -126,7 +127,7 @@ def write_token_store(
     serializer = _Serializer(tokenizer_file, end_id)
     texts = docs.select(F.col("doc_id").cast("long"), readable_text("text").alias("text"))
     shipped = per_worker(serializer)
-    samples = serializer.serialize(_sample(texts, sample_documents))
+    samples = serializer.serialize(_sample(texts, sample_bytes))
     dictionary = _train_dictionary(samples, dictionary_bytes, level)
     manifest = {
         "dictionary_sha256": hashlib.sha256(dictionary).hexdigest(),
@@ -146,17 +147,27 @@ def write_token_store(
     return TokenStore.open(spark, folder)
 
 
-def _sample(texts: DataFrame, size: int) -> pa.Array:
-    ticket = F.xxhash64("text")
-    one_in = max(texts.count() // size, 1)
+def _sample(texts: DataFrame, budget: int) -> pa.Array:
+    """Slices from all parts of the texts, ``budget`` bytes at most; copies of a text count once."""
+    size = budget // _SAMPLE_SLICE_BYTES
+    # Each text has a slice or more, so thinning by the number of rows leaves enough to draw from.
+    one_in = max(texts.count() // max(size, 1), 1)
+    last = F.greatest(F.octet_length("text"), F.lit(1))
+    starts = F.sequence(F.lit(1), last, F.lit(_SAMPLE_SLICE_BYTES))
+    ticket = F.xxhash64("text_hash", "start")
+    content = F.substring("text", F.col("start"), _SAMPLE_SLICE_BYTES)
     chosen = (
-        texts.where(F.pmod(ticket, F.lit(one_in)) == 0)
-        .select(ticket.alias("ticket"), F.substring("text", 1, _SAMPLE_CHARS).alias("text"))
+        texts.select(F.col("text").cast("binary"), F.xxhash64("text").alias("text_hash"))
+        .withColumn("start", F.explode(starts))
+        .where(F.pmod(ticket, F.lit(one_in)) == 0)
+        .select(ticket.alias("ticket"), content.alias("content"))
         .distinct()
-        .orderBy("ticket", "text")
+        .orderBy("ticket", "content")
         .limit(size)
     )
-    return chosen.toArrow()["text"].combine_chunks()
+    # A slice may begin or end inside a character.
+    slices = chosen.toArrow()["content"].to_pylist()
+    return pa.array([piece.decode(errors="ignore") for piece in slices], pa.string())
 
 
 def _train_dictionary(samples: list[np.ndarray], size: int, level: int) -> bytes:

@@ -9,7 +9,7 @@ import zstandard
 from pyspark.sql import functions as F
 
 from bounceback.llm.queries import BYTE_TOKENIZER, stored_token_ids
-from bounceback.llm.token_store import TokenStore, write_token_store
+from bounceback.llm.token_store import TokenStore, _sample, write_token_store
 from tests.llm.corpus import frame_of, library_tokenizer, prose, stored_texts, unordered
 from tests.support import Stopped, settings, stop_before_commit
 
@@ -56,6 +56,27 @@ def test_the_files_are_plain_zstandard_and_the_dictionary_pays(store, ids_of):
     assert len(frames) < 0.9 * sum(len(zstandard.compress(document)) for document in documents)
 
 
+def test_the_dictionary_learns_a_footer_far_into_long_texts(spark, tmp_path, ids_of):
+    footer = prose("footer", 150, "bb")
+    rows = [(n, prose(n, 900 + n) + "\n" + footer) for n in range(200)]
+    assert min(text.index(footer) for _, text in rows) > 4096
+    store = write_token_store(frame_of(spark, rows), str(tmp_path), BYTE_TOKENIZER, end_id=2)
+
+    ids = np.array(ids_of(footer), "<u2").tobytes()
+    compressor = zstandard.ZstdCompressor(dict_data=zstandard.ZstdCompressionDict(store.dictionary))
+    assert len(compressor.compress(ids)) < 0.5 * len(zstandard.compress(ids))
+
+
+def test_the_sample_keeps_its_byte_budget_and_draws_from_all_parts(spark):
+    text = "".join(prose(lang, 20_000, lang) for lang in ("aa", "bb", "cc"))
+    docs = frame_of(spark, [(1, text), (2, text), (3, "")])
+    drawn = "".join(_sample(docs, 100_000).to_pylist())
+
+    assert 50_000 < len(drawn.encode()) <= 100_000
+    assert all(syllable in drawn for syllable in ("ka", "sch", "жа"))
+    assert "".join(_sample(docs.repartition(3), 100_000).to_pylist()) == drawn
+
+
 def test_single_documents_are_fetched_through_the_index(store, ids_of):
     found = store.read(F.col("doc_id").isin(3, 4, 411)).select("doc_id", "ids")
     assert unordered(found) == [(key, ids_of(ROWS[key][1])) for key in (3, 4, 411)]
