@@ -1,4 +1,4 @@
-"""The random forest and the gradient-boosted trees, fitted with MLlib on unscaled features."""
+"""The random forest and the gradient-boosted trees, as MLlib models of unscaled features."""
 
 import math
 from collections.abc import Sequence
@@ -14,6 +14,7 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from bounceback.models import boosting
 from bounceback.models.base import LabelCounts, RiskModel
 from bounceback.operators.cohort import LABEL
 from bounceback.operators.features import FEATURES
@@ -28,6 +29,9 @@ _MIN_ROWS_PER_BOOSTING_TASK = 25_000
 _MAX_SMALL_TASKS = 64
 _MAX_ROWS_PER_TASK = 1_000_000
 
+# Below this, the passes of boosting are too short to repay the launch of Python tasks.
+_MIN_ROWS_IN_BLOCKS = 150_000
+
 # Weights that are multiples of this add up without rounding, and so alike in any order of tasks.
 _WEIGHT_STEP = 2.0**-16
 
@@ -66,7 +70,8 @@ def fit_forest(
         cacheNodeIds=True,
         seed=seed,
     )
-    examples = _examples(train, features, _MIN_ROWS_PER_FOREST_TASK)
+    counts = LabelCounts.of(train)
+    examples = _examples(_laid_out(train, counts, _MIN_ROWS_PER_FOREST_TASK), features, counts)
     return TreeModel(estimator.fit(examples), features)
 
 
@@ -80,8 +85,13 @@ def fit_boosted(
 ) -> TreeModel:
     """Gradient-boosted trees under log loss, unweighted so that scores are true to the rate."""
     estimator = GBTClassifier(maxIter=trees, maxDepth=depth, stepSize=rate, seed=seed)
-    examples = _examples(train, features, _MIN_ROWS_PER_BOOSTING_TASK)
-    return TreeModel(estimator.fit(examples), features)
+    counts = LabelCounts.of(train)
+    rows = _laid_out(train, counts, _MIN_ROWS_PER_BOOSTING_TASK)
+    if counts.rows >= _MIN_ROWS_IN_BLOCKS and 0 < depth <= boosting.MAX_DEPTH:
+        ensemble = boosting.boost(rows.select(*features, LABEL), counts.rows, estimator)
+    else:
+        ensemble = estimator.fit(_examples(rows, features, counts))
+    return TreeModel(ensemble, features)
 
 
 def _vector(features: Sequence[str]) -> Column:
@@ -89,24 +99,23 @@ def _vector(features: Sequence[str]) -> Column:
     return array_to_vector(F.array(*features))
 
 
-def _examples(train: DataFrame, features: Sequence[str], min_rows_per_task: int) -> DataFrame:
+def _laid_out(train: DataFrame, counts: LabelCounts, min_rows_per_task: int) -> DataFrame:
     """The training rows in a layout that depends on nothing but their ids.
 
     MLlib seeds its draws per partition, so neither the way the rows were stored nor the size of
     the cluster may have a say. Registering the shared folder lets it checkpoint its lineages there.
     """
     shared_folder(train.sparkSession)
-    counts = LabelCounts.of(train)
     tasks = max(
         min(math.ceil(counts.rows / min_rows_per_task), _MAX_SMALL_TASKS),
         math.ceil(counts.rows / _MAX_ROWS_PER_TASK),
     )
-    return (
-        train.repartition(tasks, "id")
-        .sortWithinPartitions("id")
-        .select(
-            _vector(features).alias("features"),
-            F.col(LABEL).alias("label"),
-            (F.rint(counts.weight() / _WEIGHT_STEP) * _WEIGHT_STEP).alias("weight"),
-        )
+    return train.repartition(tasks, "id").sortWithinPartitions("id")
+
+
+def _examples(rows: DataFrame, features: Sequence[str], counts: LabelCounts) -> DataFrame:
+    return rows.select(
+        _vector(features).alias("features"),
+        F.col(LABEL).alias("label"),
+        (F.rint(counts.weight() / _WEIGHT_STEP) * _WEIGHT_STEP).alias("weight"),
     )
