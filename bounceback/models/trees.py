@@ -1,7 +1,9 @@
 """The random forest and the gradient-boosted trees, as MLlib models of unscaled features."""
 
 import math
+import threading
 from collections.abc import Sequence
+from contextlib import nullcontext
 from dataclasses import dataclass
 
 from pyspark.ml.classification import (
@@ -35,6 +37,11 @@ _MIN_ROWS_IN_BLOCKS = 150_000
 # Weights that are multiples of this add up without rounding, and so alike in any order of tasks.
 _WEIGHT_STEP = 2.0**-16
 
+# A forest caches each row's draws and nodes for all its trees. A large one has tasks enough to fill
+# the cluster, so several side by side would only push each other's rows out of memory.
+_LARGE_FOREST_ROWS = _MAX_SMALL_TASKS * _MIN_ROWS_PER_FOREST_TASK
+_large_forest_turn = threading.Lock()
+
 
 @dataclass(frozen=True)
 class TreeModel(RiskModel):
@@ -72,7 +79,8 @@ def fit_forest(
     )
     counts = LabelCounts.of(train)
     examples = _examples(_laid_out(train, counts, _MIN_ROWS_PER_FOREST_TASK), features, counts)
-    return TreeModel(estimator.fit(examples), features)
+    with _large_forest_turn if counts.rows >= _LARGE_FOREST_ROWS else nullcontext():
+        return TreeModel(estimator.fit(examples), features)
 
 
 def fit_boosted(

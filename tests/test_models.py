@@ -1,6 +1,7 @@
 """Fitting, validating, saving and explaining models, on rows with a planted signal."""
 
 import math
+import threading
 from functools import partial
 from itertools import combinations
 from unittest import mock
@@ -10,8 +11,10 @@ import pandas as pd
 import pyarrow as pa
 import pytest
 from pyspark import SparkContext
+from pyspark.ml.classification import RandomForestClassifier
 from pyspark.sql import functions as F
 
+from bounceback.concurrency import side_by_side
 from bounceback.models import shapley, validation
 from bounceback.models.deployment import Scorer
 from bounceback.models.logistic import fit_logistic
@@ -94,6 +97,23 @@ def test_trees_of_several_partitions_do_not_depend_on_the_cluster(spark, planted
     assert scores[0] == scores[1]
 
 
+@pytest.mark.parametrize(("large_from", "meet"), [(1500, False), (1501, True)])
+def test_only_large_forests_take_turns(spark, planted, monkeypatch, large_from, meet):
+    both_fitting = threading.Barrier(2, timeout=60 if meet else 3)
+
+    def fit(estimator, examples):
+        try:
+            both_fitting.wait()
+        except threading.BrokenBarrierError:
+            return False
+        return True
+
+    monkeypatch.setattr("bounceback.models.trees._LARGE_FOREST_ROWS", large_from)
+    monkeypatch.setattr(RandomForestClassifier, "fit", fit)
+    models = side_by_side(spark, lambda seed: forest(planted, seed=seed), [1, 2])
+    assert [model.ensemble for model in models.values()] == [meet, meet]
+
+
 def test_a_fit_that_does_not_converge_is_refused(planted):
     with pytest.raises(RuntimeError, match="did not converge in 2 iterations"):
         logistic(planted, newton_steps=1, max_iterations=2)
