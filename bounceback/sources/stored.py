@@ -26,6 +26,7 @@ _DELETED = "_deleted"
 _HASH = "_key_hash"
 _PAGE_ROWS = 1000
 _RANGE_BITS = 6
+_MAX_COVERED_SHARE = 0.9
 _MAX_BROADCAST_KEYS = 200_000
 
 
@@ -83,8 +84,11 @@ class _BatchTable:
             .agg(F.min(hashed).alias("low"), F.max(hashed).alias("high"), F.count("*").alias("n"))
             .collect()
         )
-        tests = (F.expr(f"{_HASH} BETWEEN {span.low} AND {span.high}") for span in ranges)
-        nearby = rows.where(reduce(or_, tests, F.lit(False)))
+        nearby = rows
+        # Ranges that cover nearly all hashes skip no page, and would still be tested on every row.
+        if sum(span.high - span.low for span in ranges) < _MAX_COVERED_SHARE * 2**32:
+            tests = (F.expr(f"{_HASH} BETWEEN {span.low} AND {span.high}") for span in ranges)
+            nearby = rows.where(reduce(or_, tests, F.lit(False)))
         if sum(span.n for span in ranges) <= _MAX_BROADCAST_KEYS:
             return nearby.join(F.broadcast(keys), self._lookup_key, "left_semi")
         return lookup(nearby, keys, self._lookup_key, "left_semi")

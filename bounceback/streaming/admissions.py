@@ -104,9 +104,19 @@ class DischargeScores(_AdmissionJob):
         )
 
     def absorb(self, batch: DataFrame, number: int) -> None:
-        start = epoch_micros_nulls_last(F.col("start_time"))
         arrived = self._history.append(number, batch)
-        touched = arrived.unionByName(self._history.find(arrived, before=number))
+        touched = arrived.unionByName(self._history.find(arrived, before=number)).persist()
+        try:
+            self._scores.merge(number, self._rescored(arrived, touched))
+        finally:
+            touched.unpersist()
+
+    def result(self) -> DataFrame:
+        return self._scores.read()
+
+    def _rescored(self, arrived: DataFrame, touched: DataFrame) -> DataFrame:
+        """The scores that the arrivals add or revise, given their patients' whole histories."""
+        start = epoch_micros_nulls_last(F.col("start_time"))
         arrivals = arrived.groupBy("patient").agg(
             F.min(start).alias("first_arrival"), F.max(start).alias("last_arrival")
         )
@@ -123,7 +133,4 @@ class DischargeScores(_AdmissionJob):
             .attach(self._profiles.find(arrived))
         )
         described = features.complete_features(affected.rows, self._procedures.find(touched))
-        self._scores.merge(number, self._scorer.score(described))
-
-    def result(self) -> DataFrame:
-        return self._scores.read()
+        return self._scorer.score(described)

@@ -59,3 +59,12 @@ def test_a_lookup_finds_the_newest_rows_and_skips_other_pages(spark, tmp_path, w
     found = table.find(spark.range(1, 1 + wanted).selectExpr("int(id) AS key"))
     assert wanted > 1 or rows_read(spark, found.count) <= 10_000
     assert tuples(found) == [(key, f"v{min(key, 2)}") for key in range(1, 50_000)][:wanted]
+
+
+@pytest.mark.parametrize(("keys", "by_ranges"), [(20, True), (20_000, False)])
+def test_hash_ranges_are_tested_only_if_they_can_skip_pages(spark, tmp_path, keys, by_ranges):
+    table = AppendTable(spark, str(tmp_path), StructType.fromDDL(COLUMNS), "key")
+    table.append(0, spark.range(30_000).selectExpr("int(id) AS key", "string(id) AS value"))
+    found = table.find(spark.range(keys).selectExpr("int(id) AS key"))
+    assert ("Filter" in found._jdf.queryExecution().analyzed().toString()) == by_ranges
+    assert tuples(found) == [(key, str(key)) for key in range(keys)]
