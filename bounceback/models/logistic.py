@@ -3,22 +3,24 @@
 import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from functools import partial
 
+import numpy as np
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bounceback.functions.integers import flag
 from bounceback.models.base import LabelCounts, RiskModel
+from bounceback.models.blocks import cached_blocks, sum_over
 from bounceback.operators.cohort import LABEL
 from bounceback.operators.features import FEATURES
 from bounceback.operators.scaling import Scaler
+from bounceback.operators.splitting import balanced_weight
 from bounceback.workspace import small_table
 
-# How far a penalty row lies from the origin; near enough for its log loss to be a parabola.
-_PENALTY_ROW_OFFSET = 1e-4
+# After a Newton step this short, the error left is of the order of its square.
+_SETTLED_STEP = 1e-6
 
 
 @dataclass(frozen=True)
@@ -57,16 +59,16 @@ def fit_logistic(
     """Minimize the balanced sum of log losses plus ``|coefficients|**2 / (2 * c)``.
 
     The history features are nearly collinear, so L-BFGS needs a hundred passes or more
-    where Newton's method needs under ten. MLlib's Newton solver takes full steps, though, so
-    L-BFGS takes over in the rare case that it does not settle within ``newton_steps``.
+    where Newton's method needs under ten. It takes full steps, though, so L-BFGS takes over in
+    the rare case that it does not settle within ``newton_steps``.
     """
     if not 0 < c < math.inf:
         raise ValueError(f"c must be positive and finite, not {c}")
     scaler, counted = Scaler.fit_beside(train, features, *LabelCounts.aggregates())
     counts = LabelCounts.checked(*(counted or (0, 0)))
-    inputs = list(scaler.standard_scores().values())
-    solution = _by_newton(train, inputs, counts, c, newton_steps)
+    solution = _by_newton(train, scaler, counts, c, newton_steps)
     if solution is None:
+        inputs = list(scaler.standard_scores().values())
         solution = fit_by_lbfgs(_examples(train, inputs, counts), counts, c, max_iterations)
     intercept, *coefficients = solution
     return LogisticModel(scaler, intercept, dict(zip(features, coefficients)))
@@ -92,15 +94,58 @@ def fit_by_lbfgs(
 
 
 def _by_newton(
-    train: DataFrame, inputs: list[Column], counts: LabelCounts, c: float, steps: int
+    train: DataFrame, scaler: Scaler, counts: LabelCounts, c: float, steps: int
 ) -> list[float] | None:
-    """Intercept and coefficients by reweighted least squares, or ``None`` if that fails."""
-    examples = _examples(train, [F.lit(1.0), *inputs], counts)
-    penalized = examples.unionByName(_penalty_rows(train.sparkSession, len(inputs), c))
-    fit = GeneralizedLinearRegression(
-        family="binomial", fitIntercept=False, weightCol="weight", maxIter=steps
-    ).fit(penalized)
-    return fit.coefficients.toArray().tolist() if fit.summary.numIterations < steps else None
+    """Intercept and coefficients, or ``None`` if they do not settle. Reads ``train`` once."""
+    derivatives = partial(
+        _derivatives,
+        means=np.array(list(scaler.means.values())),
+        divisors=np.array(list(scaler.divisors.values())),
+        weights=balanced_weight(
+            counts.rows, np.array([counts.rows - counts.positives, counts.positives])
+        ),
+    )
+    penalty = np.diag([0.0] + [1 / c] * len(scaler.means))
+    solution = np.zeros(len(penalty))
+    columns = [F.col(name).cast("double") for name in (*scaler.means, LABEL)]
+    with cached_blocks(train.select(*columns), _narrowed) as blocks:
+        for _ in range(steps):
+            sums = sum_over(blocks, partial(derivatives, solution=solution))
+            try:
+                step = np.linalg.solve(sums[1:] + penalty, sums[0] + penalty @ solution)
+            except np.linalg.LinAlgError:
+                return None
+            solution = solution - step
+            if np.abs(step).max() < _SETTLED_STEP:
+                return solution.tolist()
+    return None
+
+
+def _narrowed(columns: list[np.ndarray]) -> list[np.ndarray]:
+    """The columns, those of small whole numbers in two bytes a value."""
+    with np.errstate(invalid="ignore"):
+        short = [column.astype(np.int16) for column in columns]
+    return [small if (small == full).all() else full for small, full in zip(short, columns)]
+
+
+def _derivatives(
+    block: list[np.ndarray],
+    means: np.ndarray,
+    divisors: np.ndarray,
+    weights: np.ndarray,
+    solution: np.ndarray,
+) -> np.ndarray:
+    """The gradient of a block's weighted log loss, and below it the Hessian."""
+    *features, labels = block
+    inputs = np.array([np.ones(len(labels)), *features])
+    inputs[1:] -= means[:, np.newaxis]
+    inputs[1:] /= divisors[:, np.newaxis]
+    with np.errstate(over="ignore"):
+        chances = 1 / (1 + np.exp(-solution @ inputs))
+    weight = np.where(labels == 1, weights[1], weights[0])
+    gradient = inputs @ (weight * (chances - labels))
+    inputs *= np.sqrt(weight * chances * (1 - chances))
+    return np.vstack([gradient, inputs @ inputs.T])
 
 
 def _examples(train: DataFrame, inputs: list[Column], counts: LabelCounts) -> DataFrame:
@@ -109,18 +154,3 @@ def _examples(train: DataFrame, inputs: list[Column], counts: LabelCounts) -> Da
         F.col(LABEL).alias("label"),
         counts.weight().alias("weight"),
     )
-
-
-def _penalty_rows(spark: SparkSession, width: int, c: float) -> DataFrame:
-    """The penalty as one weighted row per coefficient (a data prior; Greenland, 2007).
-
-    A row with label 1/2 whose only input is ``e`` loses ``(e * b)**2 / 8`` plus a constant. The
-    Newton solver's own ``regParam`` will not do, as it is rescaled by each step's working weights;
-    its warning that the fit is unpenalized can be ignored.
-    """
-    inputs = (flag(F.col("id") == slot) * _PENALTY_ROW_OFFSET for slot in range(width + 1))
-    return spark.range(1, width + 1, numPartitions=1).select(
-        array_to_vector(F.array(*inputs)).alias("features"),
-        F.lit(0.5).alias("label"),
-        F.lit(4 / (c * _PENALTY_ROW_OFFSET**2)).alias("weight"),
-    )

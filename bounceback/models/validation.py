@@ -66,7 +66,8 @@ def cross_validate(
 ) -> DataFrame:
     """One row per model and ``fold`` of a stratified k-fold division that all models share."""
     trials = {fold: Trial(F.col("fold") != fold, F.col("fold") == fold) for fold in range(folds)}
-    folded = stratified_folds(rows, folds=folds, seed=seed)
+    # A row's fold takes many hashes to work out, which no fit should have to repeat.
+    folded = materialize(stratified_folds(rows, folds=folds, seed=seed))
     return run_trials(folded, fitters, trials).withColumnRenamed("trial", "fold")
 
 
