@@ -13,11 +13,13 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from bounceback.llm.ragged import as_lists
-from bounceback.llm.tasks import bounded_slices, per_worker, readable_text
+from bounceback.llm.ragged import as_lists, offsets_of, owners_of, positions_in
+from bounceback.llm.tasks import bounded_ranges, bounded_slices, per_worker, readable_text
 
 _SPARK_HASH_SEED = 42
 _TOKENS_PER_BUCKET = 2**21
+_WEIGHTS_PER_BUCKET = 2**19
+_KEYS_PER_RUN = 2**12
 _KEYS_PER_SLOT = 4
 _MAX_SLOT_BITS = 22
 _MARK_SHIFTS = (0, 6, 12)
@@ -89,7 +91,7 @@ def count_phrases(
             for texts in bounded_slices(batch["text"], slice_bytes):
                 contexts, suffixes = shipped.value(texts)
                 counted = _add_up(contexts, suffixes, np.ones(len(contexts), np.int32))
-                bucket = ((counted.pop("key") >> 32) + 2**31) * buckets >> 32
+                bucket = _bucket_of(counted.pop("key"), buckets)
                 used, sizes = np.unique(bucket.astype(np.int32), return_counts=True)
                 lists = {name: as_lists(values, sizes) for name, values in counted.items()}
                 yield pa.record_batch({"bucket": used, **lists})
@@ -111,6 +113,92 @@ def count_phrases(
     )
 
 
+def sum_weights(listed: DataFrame, weights: DataFrame) -> DataFrame:
+    """Per ``row``, the ``lift`` and ``depth`` summed over its ``keys`` that ``weights`` has.
+
+    Both are stored tables. Keys travel as arrays, not as rows, to the bucket of their weights, and
+    only sums return. A bucket gets as many tasks as its keys need, so one key may flood the rows.
+    """
+    spark = listed.sparkSession
+    buckets = weights.count() // _WEIGHTS_PER_BUCKET + spark.sparkContext.defaultParallelism
+
+    def slices(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, ...]]:
+        for batch in batches:
+            lengths = batch["keys"].value_lengths().to_numpy().astype(np.int64)
+            for part in bounded_ranges(8 * lengths):
+                rows, keys = batch["row"][part], batch["keys"][part].flatten()
+                yield rows.to_numpy(), lengths[part], keys.to_numpy()
+
+    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        loads = np.zeros(buckets, np.int64)
+        for _, _, keys in slices(batches):
+            loads += np.bincount(_bucket_of(keys, buckets), minlength=buckets)
+        yield pa.record_batch({"bucket": np.arange(buckets), "load": loads})
+
+    measured = listed.mapInArrow(measure, "bucket long, load long").groupBy("bucket").sum("load")
+    shares = np.zeros(buckets, np.int64)
+    for bucket, load in measured.collect():
+        shares[bucket] = -(-load // _TOKENS_PER_BUCKET)
+    first_task = offsets_of(shares)
+
+    def deal_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows, lengths, keys in slices(batches):
+            rows, bucket = np.repeat(rows, lengths), _bucket_of(keys, buckets)
+            turn = (rows + _places_in(lengths) // _KEYS_PER_RUN) % shares[bucket]
+            yield _by_task(first_task[bucket] + turn, row=rows, wanted=keys)
+
+    def deal_weights(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            bucket = _bucket_of(batch["key"].to_numpy(), buckets)
+            at = owners_of(shares[bucket])
+            copies = {name: batch[name].to_numpy()[at] for name in batch.schema.names}
+            yield _by_task(first_task[bucket[at]] + _places_in(shares[bucket]), **copies)
+
+    def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if parts := list(batches):
+            rows, wanted, keys, lifts, depths = (
+                np.concatenate([part[name].flatten().to_numpy() for part in parts])
+                for name in ("row", "wanted", "key", "lift", "depth")
+            )
+            parts.clear()
+            entries = positions_in(wanted, keys)
+            rows, entries = rows[entries >= 0], entries[entries >= 0]
+            starts = np.flatnonzero(np.diff(rows, prepend=~rows[:1]))
+            lift = np.add.reduceat(lifts[entries], starts)
+            depth = np.add.reduceat(depths[entries], starts, dtype=np.int64)
+            yield pa.record_batch({"row": rows[starts], "lift": lift, "depth": depth})
+
+    known = weights.select("key", "lift", "depth").mapInArrow(
+        deal_weights, "task int, key array<long>, lift array<double>, depth array<byte>"
+    )
+    return (
+        listed.mapInArrow(deal_keys, "task int, row array<long>, wanted array<long>")
+        .unionByName(known, allowMissingColumns=True)
+        .repartitionById(max(int(shares.sum()), 1), "task")
+        .mapInArrow(look_up, "row long, lift double, depth long")
+        .groupBy("row")
+        .agg(F.sum("lift").alias("lift"), F.sum("depth").alias("depth"))
+    )
+
+
+def _bucket_of(keys: np.ndarray, buckets: int) -> np.ndarray:
+    """Equal ranges of keys, numbered in their order."""
+    return ((keys >> 32) + 2**31) * buckets >> 32
+
+
+def _places_in(lengths: np.ndarray) -> np.ndarray:
+    """The place of each flat element within its row."""
+    return np.arange(lengths.sum()) - np.repeat(offsets_of(lengths)[:-1], lengths)
+
+
+def _by_task(tasks: np.ndarray, **columns: np.ndarray) -> pa.RecordBatch:
+    """One row per task, with its part of each column as a list."""
+    order = np.argsort(tasks, kind="stable")
+    used, sizes = np.unique(tasks.astype(np.int32), return_counts=True)
+    lists = {name: as_lists(values[order], sizes) for name, values in columns.items()}
+    return pa.record_batch({"task": used, **lists})
+
+
 def _add_up(contexts: np.ndarray, suffixes: np.ndarray, counts: np.ndarray) -> dict:
     """The distinct phrases in the order of their keys, with the sums of their counts."""
     keys = phrase_keys(contexts, suffixes)

@@ -7,8 +7,8 @@ state that its history ends with.
 
 The vocabulary, the phrases and the states grow with the corpus, so they stay tables and are joined.
 A head of bounded size is sent to the tasks, which keeps the commonest words and phrases out of the
-joins. One that was rare in training may still flood the texts being scored, and is then looked up
-without being shuffled.
+joins. One that was rare in training may still flood the texts being scored. Such a word is then
+looked up without being shuffled, and such a phrase is spread over many tasks.
 """
 
 import hashlib
@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bounceback.llm.frames import store_with_row_keys
-from bounceback.llm.phrases import KeyFilter, count_phrases, phrase_keys, word_keys
+from bounceback.llm.phrases import KeyFilter, count_phrases, phrase_keys, sum_weights, word_keys
 from bounceback.llm.ragged import as_lists, as_structs, positions_in, row_sums
 from bounceback.llm.tasks import bounded_slices, map_texts, readable_text
 from bounceback.operators.skew import lookup
@@ -158,11 +158,8 @@ def score_documents(docs: DataFrame, tree: SuffixTree) -> DataFrame:
         .groupBy("row")
         .agg(F.count("*").alias("n_rare"), F.sum(F.log10(F.col("count") + 1)).alias("log_rare"))
     )
-    rare_phrases = (
-        lookup(walked.select("row", F.explode("rare_phrases").alias("key")), tree.weights, "key")
-        .groupBy("row")
-        .agg(F.sum("lift").alias("rare_lift"), F.sum("depth").alias("rare_depth"))
-    )
+    listed = walked.selectExpr("row", "rare_phrases AS keys")
+    rare_phrases = sum_weights(listed, tree.weights).toDF("row", "rare_lift", "rare_depth")
     log_total = math.log10(tree.train_tokens + tree.distinct_tokens + 1)
     base = F.col("log_counts") + F.zeroifnull("log_rare") - F.col("n_tokens") * log_total
     joined = walked.join(rare, "row", "left").join(rare_phrases, "row", "left")

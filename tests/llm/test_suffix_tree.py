@@ -135,6 +135,19 @@ def test_a_rare_word_that_floods_the_scored_texts_is_not_shuffled(spark, tiny_sl
     assert found == [pytest.approx((key, *plain.score(text)), rel=1e-9) for key, text in flooded]
 
 
+def test_rare_phrases_stay_arrays_and_a_flood_of_them_is_spread(spark, monkeypatch):
+    training = ["to be or not to be"] * 5 + ["seldom said"]
+    flooded = [(n, "to be or not " * 50 * n) for n in range(20)]
+    docs = frame_of(spark, list(enumerate(training)))
+    tree = fit_suffix_tree(docs, DEPTH, 0, MIN_COUNT, MIN_DIVERGENCE, SMOOTHING)
+    monkeypatch.setattr("bounceback.llm.phrases._TOKENS_PER_BUCKET", 5000)
+
+    scores = score_documents(frame_of(spark, flooded), tree)
+    assert "explode(rare_phrases" not in plan_of(scores)
+    found, plain = sorted(map(tuple, scores.collect())), PlainTree(training)
+    assert found == [pytest.approx((key, *plain.score(text)), rel=1e-9) for key, text in flooded]
+
+
 def test_a_phrase_seen_four_times_among_millions_of_tokens_gets_its_states(spark):
     filler = [(n, "a " * 100_000) for n in range(45)]
     passage = [(100 + n, "seldom said passage") for n in range(4)]
