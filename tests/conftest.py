@@ -19,6 +19,8 @@ def spark(tmp_path_factory):
         {
             "spark.driver.memory": "4g",
             "spark.sql.shuffle.partitions": "8",
+            # Beyond this many stages Spark forgets some, even new ones that ``rows_read`` needs.
+            "spark.ui.retainedStages": "1000000",
             "spark.sql.session.timeZone": "America/New_York",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         },
