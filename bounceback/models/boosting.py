@@ -7,8 +7,6 @@ are those of ``GBTClassifier``, so the trees are too, but for the choice among e
 Residuals are rounded to a grid on which they add up exactly, and so alike in any layout.
 """
 
-import json
-import math
 from collections.abc import Sequence
 from functools import partial
 from typing import NamedTuple
@@ -18,17 +16,14 @@ from pyspark import RDD, StorageLevel
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.sql import DataFrame, SparkSession
 
+from bounceback.models.binning import MAX_BINS, binned, spread
 from bounceback.models.blocks import cached_blocks, sum_over
-from bounceback.sources import files
-from bounceback.workspace import scratch_path, small_table
+from bounceback.models.ensembles import save_ensemble
+from bounceback.workspace import small_table
 
 # The nodes of a tree are numbered in one byte: the root is 1, and n has the children 2n and 2n + 1.
 MAX_DEPTH = 7
 
-_BINS = 32
-_ROWS_FOR_BORDERS = 10_000
-_MIN_ROWS_PER_TASK = 100_000
-_MAX_ROWS_PER_TASK = 4_000_000
 _TREES_PER_LINEAGE = 10
 _NODES = (
     "treeID int, id int, prediction double, rawCount long, gain double, "
@@ -57,36 +52,33 @@ class _Tree(NamedTuple):
     gains: np.ndarray
 
 
-def boost(examples: DataFrame, rows: int, settings: GBTClassifier) -> GBTClassificationModel:
-    """Fit to ``examples``, ``rows`` rows of features and then the label, in their seeded layout.
+def boost(
+    examples: DataFrame, rows: int, borders: Sequence[np.ndarray], settings: GBTClassifier
+) -> GBTClassificationModel:
+    """Fit to ``examples``, ``rows`` rows of features and then the label.
 
-    The number of trees, their depth, the learning rate and the seed are those of ``settings``.
+    The number of trees, their depth and the learning rate are those of ``settings``.
     The model does not record the variance within its nodes, on which no result depends.
     """
     spark = examples.sparkSession
-    borders = _bin_borders(examples, rows, settings.getSeed())
-    tasks = max(
-        min(math.ceil(rows / _MIN_ROWS_PER_TASK), spark.sparkContext.defaultParallelism),
-        math.ceil(rows / _MAX_ROWS_PER_TASK),
-    )
     # No residual exceeds 4, so no sum of them needs more than the 53 bits of a double.
     grid = 2.0 ** (rows.bit_length() - 51)
     weights = [1.0] + [settings.getStepSize()] * (settings.getMaxIter() - 1)
     trees, steps = [], []
-    with cached_blocks(examples.repartition(tasks), partial(_binned, borders=borders)) as binned:
-        earlier = blocks = binned
+    with cached_blocks(spread(examples, rows), partial(_packed, borders=borders)) as packed:
+        earlier = blocks = packed
         try:
             for weight in weights:
                 if steps:
                     afresh = len(steps) % _TREES_PER_LINEAGE == 0
-                    start, pending = (binned, steps[:]) if afresh else (blocks, steps[-1:])
+                    start, pending = (packed, steps[:]) if afresh else (blocks, steps[-1:])
                     earlier, blocks = blocks, start.map(partial(_advanced, steps=pending))
                     blocks.persist(StorageLevel.MEMORY_AND_DISK)
                 # The first tree is fitted to the labels themselves, which is half the gradient.
                 tally = partial(_tally, scale=4 if steps else 2, grid=grid)
                 trees.append(tree := _grow(blocks, tally, settings.getMaxDepth()))
                 steps.append((tree.splits, weight * tree.means))
-                if earlier is not binned:
+                if earlier is not packed:
                     earlier.unpersist()
         finally:
             earlier.unpersist()
@@ -94,36 +86,9 @@ def boost(examples: DataFrame, rows: int, settings: GBTClassifier) -> GBTClassif
     return _as_model(spark, trees, weights, borders, settings)
 
 
-def _bin_borders(examples: DataFrame, rows: int, seed: int) -> list[np.ndarray]:
-    """Each feature's borders, from the very rows that MLlib draws for them under ``seed``."""
-    spark, share = examples.sparkSession, min(1.0, _ROWS_FOR_BORDERS / rows)
-    draw = spark._jvm.org.apache.spark.util.random.XORShiftRandom(seed).nextInt()
-    drawn = examples._jdf.javaRDD().sample(False, share, draw)
-    sample = DataFrame(spark._jsparkSession.createDataFrame(drawn, examples._jdf.schema()), spark)
-    return [_borders(values.to_numpy(), share * rows) for values in sample.toArrow().columns[:-1]]
-
-
-def _borders(sample: np.ndarray, expected: float) -> np.ndarray:
-    """Midpoints that part ``sample`` into even bins; zeros fill it to its ``expected`` size."""
-    values, counts = np.unique(sample[sample != 0].astype(float), return_counts=True)
-    if (zeros := expected - counts.sum()) > 0.5:
-        at = np.searchsorted(values, 0)
-        values, counts = np.insert(values, at, 0), np.insert(counts.astype(float), at, zeros)
-    midpoints = (values[:-1] + values[1:]) / 2
-    if len(midpoints) < _BINS:
-        return midpoints
-    below, target, chosen = np.cumsum(counts).tolist(), expected / _BINS, []
-    for midpoint, here, further in zip(midpoints, below, below[1:]):
-        if abs(here - target) < abs(further - target):
-            chosen.append(midpoint)
-            target += expected / _BINS
-    return np.array(chosen)
-
-
-def _binned(columns: list[np.ndarray], borders: Sequence[np.ndarray]) -> _Block:
+def _packed(columns: list[np.ndarray], borders: Sequence[np.ndarray]) -> _Block:
     *features, labels = columns
-    bins = np.array(list(map(np.searchsorted, borders, features)), np.uint8)
-    return bins, (2 * labels - 1).astype(np.int8), np.zeros(len(labels))
+    return binned(features, borders), (2 * labels - 1).astype(np.int8), np.zeros(len(labels))
 
 
 def _nodes(bins: np.ndarray, splits: _Splits) -> np.ndarray:
@@ -146,8 +111,7 @@ def _tally(
 ) -> np.ndarray:
     """Rows and sums of residuals, in this order, by ``wanted`` node, feature and bin."""
     bins, signs, margins = block
-    # A sample that is larger than expected can yield one bin more.
-    width = _BINS + 1
+    width = MAX_BINS
     starts = np.full(2 ** (MAX_DEPTH + 1), -1)
     starts[wanted] = width * np.arange(len(wanted))
     starts = starts.take(_nodes(bins, splits))
@@ -218,26 +182,13 @@ def _as_model(
                 split = (tree.gains[node], left, left + 1, feature, borders[feature][last_left])
             nodes.append((number, place, tree.means[node], int(tree.sizes[node]), *split))
 
-    def described(kind: str, names: Sequence[str], **sizes: int) -> str:
-        chosen = {name: settings.getOrDefault(name) for name in ("impurity", "maxDepth", *names)}
-        head = {"class": f"org.apache.spark.ml.{kind}", "uid": settings.uid, "timestamp": 0}
-        params = {"sparkVersion": spark.version, "paramMap": chosen, "defaultParamMap": {}}
-        return json.dumps(head | params | sizes)
-
-    of_tree = described("regression.DecisionTreeRegressionModel", ())
-    of_model = described(
-        "classification.GBTClassificationModel",
-        ("maxIter", "stepSize", "seed"),
-        numFeatures=len(borders),
-        numTrees=len(trees),
+    saved = save_ensemble(
+        small_table(spark, nodes, _NODES).selectExpr("treeID", _SAVED_NODE),
+        weights,
+        model_class="classification.GBTClassificationModel",
+        tree_class="regression.DecisionTreeRegressionModel",
+        settings=settings,
+        params=("maxIter", "stepSize", "seed"),
+        sizes={"numFeatures": len(borders)},
     )
-    saved = scratch_path(spark)
-    listing = [(number, of_tree, weight) for number, weight in enumerate(weights)]
-    tables = {
-        "data": small_table(spark, nodes, _NODES).selectExpr("treeID", _SAVED_NODE),
-        "treesMetadata": small_table(spark, listing, "treeID int, metadata string, weights double"),
-    }
-    for name, table in tables.items():
-        table.coalesce(1).write.parquet(files.join(saved, name))
-    files.write_text(spark, files.join(saved, "metadata"), of_model)
     return GBTClassificationModel.load(saved)

@@ -16,12 +16,13 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bounceback.models import boosting
+from bounceback.models import boosting, forest
 from bounceback.models.base import LabelCounts, RiskModel
+from bounceback.models.binning import bin_borders
 from bounceback.operators.cohort import LABEL
 from bounceback.operators.features import FEATURES
 from bounceback.operators.ranking import top_k
-from bounceback.operators.splitting import SEED
+from bounceback.operators.splitting import SEED, balanced_weight
 from bounceback.workspace import shared_folder, small_table
 
 # A fit runs hundreds of short stages, so a task must get enough rows to repay its own launch.
@@ -37,11 +38,14 @@ _MIN_ROWS_IN_BLOCKS = 150_000
 # Weights that are multiples of this add up without rounding, and so alike in any order of tasks.
 _WEIGHT_STEP = 2.0**-16
 
-# A forest caches each row's draws and nodes for all its trees. A large one has tasks enough to fill
+# MLlib caches each row's draws and nodes for all trees. A large forest has tasks enough to fill
 # the cluster, so several side by side would only push each other's rows out of memory.
 _LARGE_FOREST_ROWS = _MAX_SMALL_TASKS * _MIN_ROWS_PER_FOREST_TASK
 _large_forest_turn = threading.Lock()
 
+# A large forest is grown on blocks, unless it has too many leaves for that.
+_MIN_FOREST_ROWS_IN_BLOCKS = _LARGE_FOREST_ROWS
+
 
 @dataclass(frozen=True)
 class TreeModel(RiskModel):
@@ -78,9 +82,14 @@ def fit_forest(
         seed=seed,
     )
     counts = LabelCounts.of(train)
-    examples = _examples(_laid_out(train, counts, _MIN_ROWS_PER_FOREST_TASK), features, counts)
+    rows = _laid_out(train, counts, _MIN_ROWS_PER_FOREST_TASK)
+    if counts.rows >= _MIN_FOREST_ROWS_IN_BLOCKS and trees < trees * 2**depth <= forest.MAX_LEAVES:
+        weights, inputs = _label_weights(counts), [*features, LABEL]
+        borders = bin_borders(rows.select(inputs), counts.rows, seed, counts.positives, weights)
+        examples = train.select("id", *inputs)
+        return TreeModel(forest.grow(examples, counts.rows, borders, weights, estimator), features)
     with _large_forest_turn if counts.rows >= _LARGE_FOREST_ROWS else nullcontext():
-        return TreeModel(estimator.fit(examples), features)
+        return TreeModel(estimator.fit(_examples(rows, features, counts)), features)
 
 
 def fit_boosted(
@@ -96,7 +105,8 @@ def fit_boosted(
     counts = LabelCounts.of(train)
     rows = _laid_out(train, counts, _MIN_ROWS_PER_BOOSTING_TASK)
     if counts.rows >= _MIN_ROWS_IN_BLOCKS and 0 < depth <= boosting.MAX_DEPTH:
-        ensemble = boosting.boost(rows.select(*features, LABEL), counts.rows, estimator)
+        borders = bin_borders(rows.select(*features, LABEL), counts.rows, seed)
+        ensemble = boosting.boost(train.select(*features, LABEL), counts.rows, borders, estimator)
     else:
         ensemble = estimator.fit(_examples(rows, features, counts))
     return TreeModel(ensemble, features)
@@ -121,9 +131,18 @@ def _laid_out(train: DataFrame, counts: LabelCounts, min_rows_per_task: int) ->
     return train.repartition(tasks, "id").sortWithinPartitions("id")
 
 
+def _label_weights(counts: LabelCounts) -> list[float]:
+    """The balancing weights of label 0 and label 1."""
+    return [
+        round(balanced_weight(counts.rows, of_label) / _WEIGHT_STEP) * _WEIGHT_STEP
+        for of_label in (counts.rows - counts.positives, counts.positives)
+    ]
+
+
 def _examples(rows: DataFrame, features: Sequence[str], counts: LabelCounts) -> DataFrame:
+    negative, positive = _label_weights(counts)
     return rows.select(
         _vector(features).alias("features"),
         F.col(LABEL).alias("label"),
-        (F.rint(counts.weight() / _WEIGHT_STEP) * _WEIGHT_STEP).alias("weight"),
+        F.when(F.col(LABEL) == 1, positive).otherwise(negative).alias("weight"),
     )
