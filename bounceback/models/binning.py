@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame
 
 _BINS = 32
 _ROWS_FOR_BORDERS = 10_000
-_MIN_ROWS_PER_TASK = 100_000
 _MAX_ROWS_PER_TASK = 4_000_000
 
 # A sample that is larger than expected can yield one bin more.
@@ -38,11 +37,11 @@ def binned(features: Sequence[np.ndarray], borders: Sequence[np.ndarray]) -> np.
     return np.array(list(map(np.searchsorted, borders, features)), np.uint8)
 
 
-def spread(examples: DataFrame, rows: int) -> DataFrame:
+def spread(examples: DataFrame, rows: int, min_rows_per_task: int) -> DataFrame:
     """The ``rows`` rows in even parts: one per core, unless that is too few or too many rows."""
     cores = examples.sparkSession.sparkContext.defaultParallelism
     return examples.repartition(
-        max(min(math.ceil(rows / _MIN_ROWS_PER_TASK), cores), math.ceil(rows / _MAX_ROWS_PER_TASK))
+        max(min(math.ceil(rows / min_rows_per_task), cores), math.ceil(rows / _MAX_ROWS_PER_TASK))
     )
 
 

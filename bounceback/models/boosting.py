@@ -24,7 +24,13 @@ from bounceback.workspace import small_table
 # The nodes of a tree are numbered in one byte: the root is 1, and n has the children 2n and 2n + 1.
 MAX_DEPTH = 7
 
-_TREES_PER_LINEAGE = 10
+# A pass over fewer rows takes less time than the launch of its Python task.
+_MIN_ROWS_PER_TASK = 750_000
+
+# Caching the blocks with new margins costs more than taking their rows through a few trees again.
+_TREES_PER_CACHE = 5
+_TREES_PER_LINEAGE = 10 * _TREES_PER_CACHE
+
 _NODES = (
     "treeID int, id int, prediction double, rawCount long, gain double, "
     "leftChild int, rightChild int, featureIndex int, border double"
@@ -41,6 +47,8 @@ _SAVED_NODE = """struct(
 _Block = tuple[np.ndarray, np.ndarray, np.ndarray]
 # By node, parents first: the feature, and the last of its bins that goes left.
 _Splits = dict[int, tuple[int, int]]
+# For each of some trees: its splits, and by node what it adds to the margin.
+_Steps = Sequence[tuple[_Splits, np.ndarray]]
 
 
 class _Tree(NamedTuple):
@@ -65,20 +73,23 @@ def boost(
     grid = 2.0 ** (rows.bit_length() - 51)
     weights = [1.0] + [settings.getStepSize()] * (settings.getMaxIter() - 1)
     trees, steps = [], []
-    with cached_blocks(spread(examples, rows), partial(_packed, borders=borders)) as packed:
+    parts = spread(examples, rows, _MIN_ROWS_PER_TASK)
+    with cached_blocks(parts, partial(_packed, borders=borders)) as packed:
         earlier = blocks = packed
+        cached = 0
         try:
             for weight in weights:
-                if steps:
+                if renew := len(steps) == cached + _TREES_PER_CACHE:
                     afresh = len(steps) % _TREES_PER_LINEAGE == 0
-                    start, pending = (packed, steps[:]) if afresh else (blocks, steps[-1:])
+                    start, pending = (packed, steps[:]) if afresh else (blocks, steps[cached:])
                     earlier, blocks = blocks, start.map(partial(_advanced, steps=pending))
                     blocks.persist(StorageLevel.MEMORY_AND_DISK)
+                    cached = len(steps)
                 # The first tree is fitted to the labels themselves, which is half the gradient.
-                tally = partial(_tally, scale=4 if steps else 2, grid=grid)
+                tally = partial(_tally, pending=steps[cached:], scale=4 if steps else 2, grid=grid)
                 trees.append(tree := _grow(blocks, tally, settings.getMaxDepth()))
                 steps.append((tree.splits, weight * tree.means))
-                if earlier is not packed:
+                if renew and earlier is not packed:
                     earlier.unpersist()
         finally:
             earlier.unpersist()
@@ -99,7 +110,7 @@ def _nodes(bins: np.ndarray, splits: _Splits) -> np.ndarray:
     return nodes
 
 
-def _advanced(block: _Block, steps: Sequence[tuple[_Splits, np.ndarray]]) -> _Block:
+def _advanced(block: _Block, steps: _Steps) -> _Block:
     bins, signs, margins = block
     for splits, values in steps:
         margins = margins + values.take(_nodes(bins, splits))
@@ -107,9 +118,12 @@ def _advanced(block: _Block, steps: Sequence[tuple[_Splits, np.ndarray]]) -> _Bl
 
 
 def _tally(
-    block: _Block, splits: _Splits, wanted: list[int], scale: int, grid: float
+    block: _Block, pending: _Steps, splits: _Splits, wanted: list[int], scale: int, grid: float
 ) -> np.ndarray:
-    """Rows and sums of residuals, in this order, by ``wanted`` node, feature and bin."""
+    """Rows and sums of residuals, in this order, by ``wanted`` node, feature and bin.
+
+    The block's margins do not yet include the ``pending`` trees.
+    """
     bins, signs, margins = block
     width = MAX_BINS
     starts = np.full(2 ** (MAX_DEPTH + 1), -1)
@@ -118,6 +132,7 @@ def _tally(
     if splits:
         at = np.flatnonzero(starts >= 0)
         bins, signs, margins, starts = (part.take(at, axis=-1) for part in (*block, starts))
+    _, _, margins = _advanced((bins, signs, margins), pending)
     with np.errstate(over="ignore"):
         residuals = np.rint(scale * signs / (1 + np.exp(2 * signs * margins)) / grid) * grid
     tallies = np.empty((len(wanted), 2, len(bins), width))

@@ -27,6 +27,8 @@ from bounceback.workspace import small_table
 # A task holds the tallies of a whole level of every tree, which bounds ``trees * 2**depth``.
 MAX_LEAVES = 2**19
 
+_MIN_ROWS_PER_TASK = 100_000
+
 # The Poisson distribution of mean 1 in 2**16 equally likely steps.
 _DRAWS = np.searchsorted(
     np.cumsum([math.exp(-1) / math.factorial(times) for times in range(12)]),
@@ -89,7 +91,8 @@ def grow(
     ]
     width = 1 + max(map(len, borders))
     hashed = examples.select(*inputs, F.xxhash64(F.lit(seed), *examples.columns).alias("_hash"))
-    with cached_blocks(spread(hashed, rows), partial(_packed, borders=borders)) as blocks:
+    parts = spread(hashed, rows, _MIN_ROWS_PER_TASK)
+    with cached_blocks(parts, partial(_packed, borders=borders)) as blocks:
         for level in range(settings.getMaxDepth()):
             first = 2**level
             splits = [(tree.features[:first], tree.last_left[:first]) for tree in trees]

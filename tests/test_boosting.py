@@ -4,10 +4,10 @@ from unittest import mock
 
 import numpy as np
 import pytest
-from pyspark import SparkContext
+from pyspark import RDD, SparkContext
 from pyspark.ml.classification import GBTClassifier
 
-from bounceback.models import shapley
+from bounceback.models import boosting, shapley
 from bounceback.models.trees import fit_boosted
 from bounceback.workspace import materialize
 from tests.support import to_pandas
@@ -48,10 +48,28 @@ def test_a_large_table_is_boosted_in_blocks_to_the_trees_of_mllib(large, monkeyp
     np.testing.assert_allclose(*contributions, atol=1e-9)
 
 
-def test_blocks_give_the_same_scores_on_any_cluster(large):
+def test_blocks_give_the_same_scores_on_any_cluster(large, monkeypatch):
+    monkeypatch.setattr(boosting, "_MIN_ROWS_PER_TASK", 30_000)
     found = []
     for cores in (1, 5):
         with mock.patch.object(SparkContext, "defaultParallelism", cores):
             model = fit_boosted(large.repartition(cores), trees=3, features=INPUTS)
         found.append(scores(model, large).tolist())
     assert found[0] == found[1]
+
+
+def test_blocks_are_cached_anew_only_every_few_trees_to_the_same_scores(large, monkeypatch):
+    with mock.patch.object(RDD, "persist", autospec=True, side_effect=RDD.persist) as persist:
+        model = fit_boosted(large, trees=12, depth=2, features=INPUTS)
+    assert [call.args[0].is_cached for call in persist.call_args_list] == [False] * 3
+
+    monkeypatch.setattr(boosting, "_TREES_PER_CACHE", 1)
+    monkeypatch.setattr(boosting, "_TREES_PER_LINEAGE", 4)
+    expected = fit_boosted(large, trees=12, depth=2, features=INPUTS)
+    assert scores(model, large).tolist() == scores(expected, large).tolist()
+
+
+def test_a_short_pass_is_not_spread_over_tasks(large):
+    with mock.patch.object(boosting, "sum_over", wraps=boosting.sum_over) as passes:
+        fit_boosted(large, trees=1, depth=2, features=INPUTS)
+    assert [call.args[0].getNumPartitions() for call in passes.call_args_list] == [1, 1]
